@@ -1,4 +1,4 @@
-"""Upkeep of the result tables: expiry, removal of repeats, and repair of density.
+"""Upkeep of the result tables: expiry, compaction, removal of repeats, and repair of density.
 
 Each job rewrites only the days that it changes, and can be run again after a stop without losing rows.
 """
@@ -47,6 +47,14 @@ def expire_rows(table: DayTable, cutoff: datetime) -> None:
     table.empty_days(expired_days)
 
 
+def compact(table: DayTable, before_day: int) -> None:
+    """Rewrite the days before `before_day` that consist of appended loads, such as one per micro-batch, as one."""
+    table.finish_interrupted()
+    days = [day for day in table.appended_days() if day < before_day]
+    if days:
+        table.replace_days(table.read(days))
+
+
 def remove_repeated_events(table: DayTable, days: list[int] | None = None) -> None:
     """Merge events that differ only in `processing_time` into the earliest, counting them in `copies`."""
     table.finish_interrupted()

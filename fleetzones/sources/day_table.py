@@ -65,6 +65,10 @@ class DayTable:
         """The stored days, from the folder names alone."""
         return [_day_of(name) for name in self._folder.find("day_key=*")]
 
+    def appended_days(self) -> list[int]:
+        """The days that have had loads appended since they were last rewritten."""
+        return [day for day in self.days() if self._has_appended_loads(day)]
+
     def days_of(self, rows: DataFrame) -> list[int]:
         """The days that `rows` would be stored in."""
         return sorted(day for (day,) in rows.select(day_key(self.layout.time_column)).distinct().collect())
@@ -116,14 +120,16 @@ class DayTable:
                 self.spark.catalog.dropTempView(view)
 
     def _publish(self, stage: Location) -> None:
-        staged_days = stage.find("day_key=*")
+        staged_days = [_day_of(name) for name in stage.find("day_key=*")]
         if staged_days:
-            only_base = {f"load_id={BASE_LOAD}"}
-            appended_to = [day for day in staged_days if set(self._folder.child(day).find("load_id=*")) - only_base]
-            self.empty_days(map(_day_of, appended_to))
+            self.empty_days(filter(self._has_appended_loads, staged_days))
             self._overwrite_partitions(self._sorted(self._load(stage.path)))
         stage.child(_PUBLISHED).write_text("")
 
+    def _has_appended_loads(self, day: int) -> bool:
+        loads = f"day_key={day}/load_id="
+        return self._folder.count(f"{loads}*") > self._folder.count(f"{loads}{BASE_LOAD}")
+
     def _arranged(self, rows: DataFrame, load_id: str) -> DataFrame:
         """Rebalancing keeps a zone's rows together, splits a busy zone's day and merges quiet ones."""
         absent = set(self.layout.optional_columns) - set(rows.columns)

@@ -36,8 +36,11 @@ class Location:
     def find(self, pattern: str) -> list[str]:
         """Sorted relative paths that match a glob pattern."""
         depth = pattern.count("/") + 1
-        matches = self._files.globStatus(self.child(pattern)._hadoop_path) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in self._glob(pattern))
+
+    def count(self, pattern: str) -> int:
+        """How many paths match a glob pattern."""
+        return len(self._glob(pattern))
 
     def write_text(self, text: str) -> None:
         stream = self._files.create(self._hadoop_path)
@@ -46,6 +49,9 @@ class Location:
         finally:
             stream.close()
 
+    def _glob(self, pattern: str):
+        return self._files.globStatus(self._hadoop_path.suffix(f"/{pattern}")) or []
+
 
 class OwnFolder(Location):
     """A uniquely named folder that this run makes. It is the only kind of path that the library removes."""

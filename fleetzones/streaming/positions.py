@@ -8,12 +8,14 @@ from fleetzones import schemas
 from fleetzones.functions.ids import utf8_text
 from fleetzones.operators.messages import MESSAGE_ID, accepted, message_pings, parse_messages, rejected
 from fleetzones.operators.pings import to_pings
+from fleetzones.operators.timeline import running_sum, scan
 from fleetzones.operators.zone_index import ZoneIndex
 from fleetzones.schemas import DOUBLE, INT, LONG, TEXT, TEXT_LIST, TIME
 from fleetzones.session import cached, side_by_side
 from fleetzones.sources.day_table import DayTable, Layout
 from fleetzones.sources.quarantine import rejected_messages_table
-from fleetzones.sources.topic import Topic
+from fleetzones.sources.storage import materialize
+from fleetzones.sources.topic import BROKER_ORDER, Topic
 from fleetzones.sources.versioned_table import VersionedTable
 from fleetzones.streaming.runner import SKIP_EMPTY_BATCHES, Batch, StreamSettings, start_stream
 
@@ -63,6 +65,12 @@ def start_archive(spark: SparkSession, topic: Topic, settings: StreamSettings) -
     return [start_stream(ARCHIVE.name, messages, handle, settings, spark_settings=SKIP_EMPTY_BATCHES)]
 
 
+def archived_positions(spark: SparkSession, output: str) -> DataFrame:
+    """What `start_archive` has stored, with the arrival number `seq` that the batch jobs order and identify by."""
+    records = DayTable(spark, output, ARCHIVE).read()
+    return materialize(scan(records, [], BROKER_ORDER, seq=running_sum(F.lit(1))).select(*schemas.VEHICLE_POSITIONS.names))
+
+
 def start_report_dedup(
     spark: SparkSession, topic: Topic, settings: StreamSettings, horizon: str | None = None
 ) -> list[StreamingQuery]:

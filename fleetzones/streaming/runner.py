@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fleetzones.session import cached, configured
+from fleetzones.sources.console import print_rows
 from fleetzones.sources.database import Database
 from fleetzones.sources.day_table import DayTable
 from fleetzones.sources.result_tables import ResultLayout
@@ -65,7 +66,7 @@ class Batch:
             if database:
                 database.insert(results, table.layout)
             if self.settings.console:
-                _print(results)
+                print_rows(results)
 
 
 def start_stream(
@@ -104,10 +105,3 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-def _print(results: DataFrame) -> None:
-    """Print every row as a line of JSON, holding one partition at a time."""
-    lines = results.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false', 'timeZone', 'UTC'))")
-    for (line,) in lines.toLocalIterator():
-        print(line)
