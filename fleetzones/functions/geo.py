@@ -24,6 +24,11 @@ def distance_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     return f"({2 * EARTH_RADIUS_M} * asin(sqrt({clamped})))"
 
 
+def to_centre_sql(circle: str) -> str:
+    """SQL for the distance from a row's `latitude` and `longitude` to a struct with `lat` and `lon`."""
+    return distance_sql("latitude", "longitude", f"{circle}.lat", f"{circle}.lon")
+
+
 def distance_m(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
     """Haversine distance in metres. Null and NaN pass through."""
     return F.expr(distance_sql(lat1, lon1, lat2, lon2))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from fleetzones import schemas
 from fleetzones.operators.feed import decode_snapshots, failed_snapshots, feed_entities
-from fleetzones.operators.messages import parse_messages, rejected, with_message
+from fleetzones.operators.messages import PING_FIELDS, parse_messages, rejected, with_message
 from fleetzones.schemas import FLAG, INT, LONG, TIME
 from fleetzones.session import cached, side_by_side
 from fleetzones.sources.day_table import DayTable, Layout
@@ -45,7 +45,7 @@ def decode_archive(snapshots: DataFrame, output: str, load_id: str) -> DayTable:
 def quarantine_rejects(messages: DataFrame, output: str, load_id: str) -> DayTable:
     """Store each unreadable message of a dump once, with its bytes and the reason. Returns that table."""
     table = rejected_messages_table(messages.sparkSession, output, "validation")
-    table.append(rejected(parse_messages(messages)).distinct(), load_id)
+    table.append(rejected(parse_messages(messages, PING_FIELDS)).distinct(), load_id)
     return table
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from fleetzones.operators.timeline import SLICE, Timeline, latest_before
 from fleetzones.schemas import LONG, extended
-from fleetzones.session import cached, ship_with_tasks
+from fleetzones.session import ship_with_tasks
+from fleetzones.sources.storage import materialized
 
 ship_with_tasks(__name__)
 
@@ -57,7 +58,7 @@ def _settle_handovers(sliced: DataFrame, timeline: Timeline, rule: AnchorRule) -
     row = F.struct(*[name for name in sliced.columns if name not in (*timeline.keys, SLICE, _BORROWED)])
     is_anchor = F.col("anchor") == F.col(rule.label)
     measures = {"anchor": latest_before(F.when(is_anchor, row)), "preceding": latest_before(row)}
-    with cached(timeline.oversized(sliced)) as oversized:
+    with materialized(timeline.oversized(sliced)) as oversized:
         attempt, guess = oversized, None
         while True:
             carries = timeline.carries(_walk_slices(attempt, timeline, rule), **measures)

@@ -1,5 +1,7 @@
 """Positions and results as JSON messages, and messages back as positions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,47 +10,47 @@ from fleetzones.functions.ids import message_key
 from fleetzones.operators.pings import to_pings
 
 MESSAGE_ID = ("partition_no", "msg_offset")
+# The least that can be parsed: what a ping is made of, and all that decides whether a message is rejected.
+PING_FIELDS = ("vehicle_id", "route_id", "latitude", "longitude", "timestamp_s")
 
 _WIRE_NAMES = {"timestamp_s": "timestamp"}
-# These fields are read as variants because their JSON type matters. Any JSON value can be read as a string.
-_TYPED_FIELDS = ("latitude", "longitude", "timestamp_s")
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+_FIELD_TYPES = {field.name: field.dataType.simpleString() for field in schemas.POSITION_FIELDS}
+# Any JSON value can be read as a string, or as a variant where its JSON type matters, as it does for these.
+_VARIANT_FIELDS = ("latitude", "longitude", "timestamp_s")
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """`messages` with the position fields of their values, and `reason`: why a message is rejected, or null.
+def parse_messages(messages: DataFrame, fields: Sequence[str] = tuple(_FIELD_TYPES)) -> DataFrame:
+    """`messages` with the position `fields` of their values, and `reason`: why a message is rejected, or null.
 
     The reasons are `empty`, `malformed` (not exactly one JSON object in UTF-8) and `bad_coordinate` (a latitude or
     longitude that is neither a number nor null). Absent fields are null and extra ones are ignored.
     Only rejected messages keep their `msg_value`.
+
+    Nearly all messages have the declared types and are parsed once. The others get a second, slower reading.
     """
-    wire = ", ".join(
-        f"`{_WIRE_NAMES.get(name, name)}` {'VARIANT' if name in _TYPED_FIELDS else 'STRING'}"
-        for name in schemas.POSITION_FIELDS.names
-    )
-    # On its own the parser stops after the first value; inside an envelope it must accept all of the text.
-    enveloped = F.concat(F.lit('{"items":['), F.expr("try_validate_utf8(string(msg_value))"), F.lit('],"whole":true}'))
-    parsed = F.from_json(enveloped, f"items ARRAY<STRUCT<{wire}>>, whole BOOLEAN, broken STRING", _STRICT_JSON)
+    declared = {name: _FIELD_TYPES[name] for name in fields}
+    lenient = dict.fromkeys(fields, "string") | dict.fromkeys(_VARIANT_FIELDS, "variant")
     # A generator is evaluated once, whereas a plain column would be parsed again by every filter on it.
-    opened = messages.withColumn("_envelope", F.explode(F.array(parsed))).selectExpr(
-        "*", "get(_envelope.items, 0) AS _item"
+    opened = messages.selectExpr("*", f"explode(array({_envelope(declared)})) AS _typed").selectExpr(
+        "*", f"explode(array(if({_is_one_object('_typed')}, NULL, {_envelope(lenient)}))) AS _loose"
+    )
+    typed, loose = (
+        {name: f"get({envelope}.items, 0).{_WIRE_NAMES.get(name, name)}" for name in fields}
+        for envelope in ("_typed", "_loose")
     )
     reason = f"""
-        CASE WHEN coalesce(length(msg_value), 0) = 0 THEN 'empty'
-             WHEN _item IS NULL OR size(_envelope.items) > 1
-                  OR _envelope.whole IS NULL OR _envelope.broken IS NOT NULL THEN 'malformed'
-             WHEN {_is_mistyped("_item.latitude")} OR {_is_mistyped("_item.longitude")} THEN 'bad_coordinate'
+        CASE WHEN {_is_one_object("_typed")} THEN NULL
+             WHEN coalesce(length(msg_value), 0) = 0 THEN 'empty'
+             WHEN NOT {_is_one_object("_loose")} THEN 'malformed'
+             WHEN {_is_mistyped(loose["latitude"])} OR {_is_mistyped(loose["longitude"])} THEN 'bad_coordinate'
         END AS reason"""
-    timestamp = f"""
-        CASE WHEN {_is_number("_item.timestamp")} OR string(_item.timestamp) RLIKE r'\\A[0-9]+\\z'
-             THEN try_cast(_item.timestamp AS BIGINT)
-        END AS timestamp_s"""
-    others = [
-        f"try_cast(_item.{field.name} AS {field.dataType.simpleString()}) AS {field.name}"
-        for field in schemas.POSITION_FIELDS
-        if field.name != "timestamp_s"
+    clock = loose["timestamp_s"]
+    loose["timestamp_s"] = rf"if({_is_number(clock)} OR string({clock}) RLIKE r'\A[0-9]+\z', {clock}, NULL)"
+    columns = [
+        f"if(_loose IS NULL, {typed[name]}, try_cast({loose[name]} AS {kind})) AS {name}"
+        for name, kind in declared.items()
     ]
-    read = opened.selectExpr("*", *others, timestamp, reason).drop("_envelope", "_item")
+    read = opened.selectExpr("*", *columns, reason).drop("_typed", "_loose")
     return read.withColumn("msg_value", F.expr("if(reason IS NULL, NULL, msg_value)"))
 
 
@@ -63,7 +65,7 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 def message_pings(messages: DataFrame) -> DataFrame:
     """The pings in a table or stream of messages."""
-    return to_pings(accepted(parse_messages(messages)))
+    return to_pings(accepted(parse_messages(messages, PING_FIELDS)))
 
 
 def with_message(positions: DataFrame) -> DataFrame:
@@ -105,6 +107,20 @@ def _json(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
+def _envelope(types: dict[str, str]) -> str:
+    """SQL that parses `msg_value` inside an envelope. On its own, the parser would ignore text after the object."""
+    fields = ", ".join(f"`{_WIRE_NAMES.get(name, name)}` {kind}" for name, kind in types.items())
+    return f"""from_json(
+        '{{"items":[' || try_validate_utf8(string(msg_value)) || '],"whole":true}}',
+        'items ARRAY<STRUCT<{fields}>>, whole BOOLEAN, broken STRING',
+        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken'))"""
+
+
+def _is_one_object(envelope: str) -> str:
+    is_whole = f"{envelope}.broken IS NULL AND {envelope}.whole"
+    return f"coalesce({is_whole} AND size({envelope}.items) = 1 AND get({envelope}.items, 0) IS NOT NULL, false)"
+
+
 def _is_number(variant: str) -> str:
     return f"substring_index(schema_of_variant({variant}), '(', 1) IN ('BIGINT', 'DOUBLE', 'DECIMAL')"
 

@@ -1,12 +1,14 @@
 """Exact nearest neighbours without comparing all pairs: to the zones of a catalog, and among points."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetzones.functions.geo import METRES_PER_DEGREE, cube_of, distance_m, distance_sql, with_cubes_in_reach
+from fleetzones.functions.arrays import least_by_sql
+from fleetzones.functions.geo import METRES_PER_DEGREE, cube_of, distance_m, to_centre_sql, with_cubes_in_reach
 from fleetzones.sources.storage import materialize, materialize_counted
 
 # Map cells are numbered at 1,024 per degree; dropping `n` bits of the numbers gives cells 2**n times as wide.
@@ -32,16 +34,17 @@ def with_nearest_zone(fixes: DataFrame, zones: DataFrame) -> DataFrame:
     placed = fixes.selectExpr(
         "*", f"floor(latitude * {cells_per_degree}) AS row_no", f"floor(longitude * {cells_per_degree}) AS column_no"
     )
-    circle = F.struct("zone_id", "lat", "lon", "radius_m")
+    circles = F.expr("sort_array(collect_list(struct(zone_id, lat, lon, radius_m))) AS circles")
     contenders = _contenders(placed.select("row_no", "column_no").distinct(), zones, levels)
     # Once stored, the lists have a known size: Spark broadcasts them if they are small, and splits skew if not.
-    lists = materialize(contenders.groupBy("row_no", "column_no").agg(F.collect_list(circle).alias("circles")))
+    lists = materialize(contenders.groupBy("row_no", "column_no").agg(circles))
 
-    distance = distance_sql("latitude", "longitude", "zone.lat", "zone.lon")
-    measured = f"transform(circles, zone -> struct(zone.zone_id AS zone_id, {distance} AS distance_m, zone.radius_m AS radius_m))"
-    nearest = f"array_min(transform({measured}, zone -> struct(zone.distance_m - zone.radius_m AS gap, zone AS zone)))"
-    found = placed.join(lists, ["row_no", "column_no"]).selectExpr("*", f"inline(array({nearest}.zone))")
-    return found.drop("row_no", "column_no", "circles")
+    nearest = least_by_sql("circles", lambda zone: f"{to_centre_sql(zone)} - {zone}.radius_m")
+    return (
+        placed.join(lists, ["row_no", "column_no"])
+        .selectExpr("*", f"{nearest} AS zone")
+        .selectExpr(*fixes.columns, "zone.zone_id", f"{to_centre_sql('zone')} AS distance_m", "zone.radius_m")
+    )
 
 
 def _contenders(cells: DataFrame, zones: DataFrame, levels: Sequence[int]) -> DataFrame:
@@ -60,11 +63,11 @@ def _contenders(cells: DataFrame, zones: DataFrame, levels: Sequence[int]) -> Da
         degrees = 2**bits / _FINEST_CELLS_PER_DEGREE
         gap = distance_m(f"((row_no + 0.5D) * {degrees})", f"((column_no + 0.5D) * {degrees})", "lat", "lon")
         pairs = children.join(kept.toDF("parent_row", "parent_column", *circle), ["parent_row", "parent_column"])
-        # No point of a cell is farther from its centre than one side is long, so two gaps can shift by twice that.
+        # Within the cell each gap differs from the centre's by half a diagonal at most, so two can close by a whole one.
         kept = (
             pairs.withColumn("gap", gap - F.col("radius_m"))
             .withColumn("least_gap", F.min("gap").over(Window.partitionBy("row_no", "column_no")))
-            .where(f"gap <= least_gap + {2 * degrees * METRES_PER_DEGREE}")
+            .where(f"gap <= least_gap + {math.sqrt(2) * degrees * METRES_PER_DEGREE}")
             .select("row_no", "column_no", *circle)
         )
     return kept

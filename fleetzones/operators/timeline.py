@@ -191,14 +191,14 @@ class Timeline:
             located, cuts = rows.join(F.broadcast(self.cuts), list(self.keys), "left"), F.col("_cuts")
         else:
             located, cuts = rows, self.cuts.scalar()
-        number, place = F.col(SLICE), F.struct(*self.order)
-        located = located.withColumn(SLICE, cuts.isNotNull().cast("int"))
+        number, place = F.col(SLICE), F.col("_place")
+        located = located.withColumns({SLICE: cuts.isNotNull().cast("int"), "_place": F.struct(*self.order)})
         # A binary search through the key's cuts, unrolled so that it stays in generated code.
         for power in reversed(range((self.most_slices - 1).bit_length())):
             step = 2**power
             passed = F.get(cuts, number + (step - 2)) < place
             located = located.withColumn(SLICE, F.when(passed, number + step).otherwise(number))
-        return located.withColumn("_at_cut", F.get(cuts, number - 1) == place).drop("_cuts")
+        return located.withColumn("_at_cut", F.get(cuts, number - 1) == place).drop("_cuts", "_place")
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Column | str) -> DataFrame:

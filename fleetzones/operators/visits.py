@@ -15,6 +15,8 @@ ENTER = "ENTER"
 EXIT = "EXIT"
 STAY = "STAY"
 
+# True for most pings, and far cheaper to test than the set operations that it saves.
+_UNCHANGED = "zone_ids = zones_before"
 _ENTERS = f"move = '{ENTER}'"
 _EXITS = f"move = '{EXIT}'"
 _INSIDE = f"move <> '{EXIT}'"
@@ -41,9 +43,9 @@ class Passages:
         """Every ping with `time_before` and the zones that it has `entered`, `exited` and `stayed` in."""
         return self._pings.selectExpr(
             "*",
-            "array_except(zone_ids, zones_before) AS entered",
-            "array_except(zones_before, zone_ids) AS exited",
-            "array_intersect(zone_ids, zones_before) AS stayed",
+            f"if({_UNCHANGED}, array(), array_except(zone_ids, zones_before)) AS entered",
+            f"if({_UNCHANGED}, array(), array_except(zones_before, zone_ids)) AS exited",
+            f"if({_UNCHANGED}, zone_ids, array_intersect(zone_ids, zones_before)) AS stayed",
         )
 
     def moves(self) -> DataFrame:
@@ -52,7 +54,8 @@ class Passages:
             CASE WHEN NOT array_contains(zones_before, zone_id) THEN '{ENTER}'
                  WHEN array_contains(zone_ids, zone_id) THEN '{STAY}'
                  ELSE '{EXIT}' END AS move"""
-        touched = self._pings.selectExpr("*", "explode(array_union(zone_ids, zones_before)) AS zone_id")
+        zones = f"if({_UNCHANGED}, zone_ids, array_union(zone_ids, zones_before))"
+        touched = self._pings.selectExpr("*", f"explode({zones}) AS zone_id")
         return touched.selectExpr("*", move).drop("zone_ids", "zones_before")
 
     def crossings(self) -> DataFrame:

@@ -6,14 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from fleetzones.functions.geo import EARTH_RADIUS_M, cube_of, distance_sql, is_finite, with_cubes_in_reach
+from fleetzones.functions.arrays import chosen_sql
+from fleetzones.functions.geo import EARTH_RADIUS_M, cube_of, is_finite, to_centre_sql, with_cubes_in_reach
 from fleetzones.session import BROADCAST_BYTES
 
 _SMALLEST_REACH_M = 16.0
 _TIER_SPREAD = 8
 _BYTES_PER_ENTRY = 64
 _SALTS = 16
-_DISTANCE = distance_sql("latitude", "longitude", "_circle.lat", "_circle.lon")
 
 
 @dataclass
@@ -52,13 +52,13 @@ class ZoneIndex:
 
     def tag(self, points: DataFrame) -> DataFrame:
         """`points` with `zone_ids`, the zones that contain each; an empty list outside all of them."""
-        zone_ids = F.expr(f"filter(_nearby, _circle -> {_DISTANCE} <= _circle.radius_m).zone_id")
-        return self._with_nearby(points).withColumn("zone_ids", zone_ids).drop("_nearby")
+        zone_ids = chosen_sql("_nearby", lambda circle: f"{to_centre_sql(circle)} <= {circle}.radius_m", "zone_id")
+        return self._with_nearby(points).withColumn("zone_ids", F.expr(zone_ids)).drop("_nearby")
 
     def join(self, points: DataFrame) -> DataFrame:
         """One row per point and containing zone, with `zone_id` and `distance_m` from the centre."""
         candidates = self._with_nearby(points).selectExpr("*", "explode(_nearby) AS _circle")
-        measured = candidates.selectExpr("*", "_circle.zone_id", f"{_DISTANCE} AS distance_m")
+        measured = candidates.selectExpr("*", "_circle.zone_id", f"{to_centre_sql('_circle')} AS distance_m")
         return measured.where("distance_m <= _circle.radius_m").drop("_nearby", "_circle")
 
     def with_names(self, rows: DataFrame, *prefixes: str) -> DataFrame:

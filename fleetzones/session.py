@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import TypeVar
 
+from py4j.java_gateway import JavaClass
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,9 @@ SESSION_DEFAULTS = {
     # Unlike the INT96 default, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Jobs repeat many of the same stages, per micro-batch above all, and need not compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -56,6 +60,11 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def java_class(spark: SparkSession, name: str) -> JavaClass:
+    """A class of the session's JVM, for the few things that PySpark has no call for."""
+    return getattr(spark._jvm, name)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a `with` block."""

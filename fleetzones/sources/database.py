@@ -1,15 +1,16 @@
 """The SQL database behind the dashboards, reached through JDBC."""
 
 import os
-import uuid
 from dataclasses import dataclass, field
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField
 
-from fleetzones.session import is_local
+from fleetzones.session import is_local, java_class
 from fleetzones.sources.result_tables import ResultLayout
+from fleetzones.sources.storage import new_work_folder
 
 DEFAULT_BATCH_ROWS = 50
 
@@ -40,12 +41,13 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession, batch_rows: int = DEFAULT_BATCH_ROWS) -> "Database":
-        """A new in-memory Derby database for trying things out. Only this JVM sees it, so it needs a local session."""
-        if not is_local(spark):
+        """A new Derby database for trying things out. It runs inside this JVM, so it needs a local session."""
+        folder = urlsplit(new_work_folder(spark, "database").path)
+        if not is_local(spark) or folder.scheme not in ("", "file"):
             raise ValueError(f"set {URL_SETTING[0]} to a database that all executors can reach")
         # Without this, Derby writes a log file into the working directory.
-        getattr(spark._jvm, "java.lang.System").setProperty("derby.stream.error.field", "java.lang.System.err")
-        return cls(f"jdbc:derby:memory:fleetzones-{uuid.uuid4().hex};create=true", batch_rows=batch_rows)
+        java_class(spark, "java.lang.System").setProperty("derby.stream.error.field", "java.lang.System.err")
+        return cls(f"jdbc:derby:{folder.path};create=true", batch_rows=batch_rows)
 
     def insert(self, rows: DataFrame, layout: ResultLayout) -> None:
         """Append `rows` to the layout's table, creating it if absent. Lists are stored as JSON text.

@@ -5,7 +5,10 @@ an append overwrites its own load, so repeating it adds nothing, and a rewrite l
 Appends may run side by side; only one job at a time may rewrite a given day, and none may append to it then.
 """
 
+import json
+import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +24,7 @@ BASE_LOAD = "base"
 
 _SCHEMA_FILE = "_schema.json"
 _STAGING = "_staging"
+_REPLACED_LOADS = "_replaced_loads.json"
 _PUBLISHED = "_PUBLISHED"
 
 
@@ -67,7 +71,7 @@ class DayTable:
 
     def appended_days(self) -> list[int]:
         """The days that have had loads appended since they were last rewritten."""
-        return [day for day in self.days() if self._has_appended_loads(day)]
+        return list(self._appended_loads())
 
     def days_of(self, rows: DataFrame) -> list[int]:
         """The days that `rows` would be stored in."""
@@ -88,7 +92,8 @@ class DayTable:
             self.append(rows)
             return
         stage = OwnFolder(self.spark, f"{self.path}/{_STAGING}", "days")
-        self._arranged(rows, BASE_LOAD).write.partitionBy("day_key", "load_id").parquet(stage.path)
+        stage.child(_REPLACED_LOADS).write_text(json.dumps(self._appended_loads()))
+        self._arranged(rows, BASE_LOAD).write.mode("append").partitionBy("day_key", "load_id").parquet(stage.path)
         self._publish(stage)
         stage.remove()
 
@@ -108,27 +113,46 @@ class DayTable:
 
     def empty_days(self, days: Iterable[int]) -> None:
         """Overwrite whole days with no rows, reading none of them."""
-        if not self.exists():
-            raise FileNotFoundError(f"{self.path} is not a table made by this library")
-        nothing = ", ".join(["NULL"] * (len(self.layout.schema) + 1))
         for day in days:
-            view = f"{self.layout.name}_{uuid.uuid4().hex}"
-            self._load(self.path, partitionOverwriteMode="static").createTempView(view)
-            try:
-                self.spark.sql(f"INSERT OVERWRITE {view} PARTITION (day_key = {day:d}, load_id) SELECT {nothing} LIMIT 0")
-            finally:
-                self.spark.catalog.dropTempView(view)
+            self._empty(day)
 
     def _publish(self, stage: Location) -> None:
+        """Put staged days in place of the loads that they were made from, sparing any that were appended since."""
+        replaced = json.loads(stage.child(_REPLACED_LOADS).read_text())
+        appended = self._appended_loads()
         staged_days = [_day_of(name) for name in stage.find("day_key=*")]
+        for day in appended.keys() & staged_days:
+            outdated = set(appended[day]) & set(replaced.get(str(day), ()))
+            if len(outdated) == len(appended[day]):
+                self._empty(day)
+            else:
+                for load_id in outdated:
+                    self._empty(day, load_id)
         if staged_days:
-            self.empty_days(filter(self._has_appended_loads, staged_days))
             self._overwrite_partitions(self._sorted(self._load(stage.path)))
         stage.child(_PUBLISHED).write_text("")
 
-    def _has_appended_loads(self, day: int) -> bool:
-        loads = f"day_key={day}/load_id="
-        return self._folder.count(f"{loads}*") > self._folder.count(f"{loads}{BASE_LOAD}")
+    def _empty(self, day: int, load_id: str | None = None) -> None:
+        """Overwrite a day, or one load of it, with no rows."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.path} is not a table made by this library")
+        partition = f"day_key = {day:d}, load_id" + (f" = '{_checked(load_id)}'" if load_id else "")
+        nothing = ", ".join(["NULL"] * (len(self.layout.schema) + (load_id is None)))
+        view = f"{self.layout.name}_{uuid.uuid4().hex}"
+        self._load(self.path, partitionOverwriteMode="static").createTempView(view)
+        try:
+            self.spark.sql(f"INSERT OVERWRITE {view} PARTITION ({partition}) SELECT {nothing} LIMIT 0")
+        finally:
+            self.spark.catalog.dropTempView(view)
+
+    def _appended_loads(self) -> dict[int, list[str]]:
+        """Per day, the loads other than its base."""
+        loads = defaultdict(list)
+        for name in self._folder.find("day_key=*/load_id=*"):
+            day, load_id = name.split("/load_id=")
+            if load_id != BASE_LOAD:
+                loads[_day_of(day)].append(load_id)
+        return loads
 
     def _arranged(self, rows: DataFrame, load_id: str) -> DataFrame:
         """Rebalancing keeps a zone's rows together, splits a busy zone's day and merges quiet ones."""
@@ -137,7 +161,7 @@ class DayTable:
             f"CAST({'NULL' if field.name in absent else field.name} AS {field.dataType.simpleString()}) AS {field.name}"
             for field in self.layout.schema
         ]
-        partitions = {"day_key": day_key(self.layout.time_column), "load_id": F.lit(load_id)}
+        partitions = {"day_key": day_key(self.layout.time_column), "load_id": F.lit(_checked(load_id))}
         placed = rows.selectExpr(*columns).withColumns(partitions)
         return self._sorted(placed.hint("rebalance", "day_key", self.layout.sort_columns[0]))
 
@@ -155,3 +179,9 @@ class DayTable:
 
 def _day_of(folder_name: str) -> int:
     return int(folder_name.removeprefix("day_key="))
+
+
+def _checked(load_id: str) -> str:
+    if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
+        raise ValueError(f"a load id may hold only letters, digits, '_', '.' and '-': {load_id!r}")
+    return load_id

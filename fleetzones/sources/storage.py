@@ -2,12 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetzones.session import is_local
+from fleetzones.session import is_local, java_class
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -18,7 +20,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._hadoop_path = java_class(spark, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> "Location":
@@ -36,11 +38,15 @@ class Location:
     def find(self, pattern: str) -> list[str]:
         """Sorted relative paths that match a glob pattern."""
         depth = pattern.count("/") + 1
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in self._glob(pattern))
+        matches = self._files.globStatus(self._hadoop_path.suffix(f"/{pattern}")) or []
+        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
-    def count(self, pattern: str) -> int:
-        """How many paths match a glob pattern."""
-        return len(self._glob(pattern))
+    def read_text(self) -> str:
+        stream = self._files.open(self._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
 
     def write_text(self, text: str) -> None:
         stream = self._files.create(self._hadoop_path)
@@ -49,9 +55,6 @@ class Location:
         finally:
             stream.close()
 
-    def _glob(self, pattern: str):
-        return self._files.globStatus(self._hadoop_path.suffix(f"/{pattern}")) or []
-
 
 class OwnFolder(Location):
     """A uniquely named folder that this run makes. It is the only kind of path that the library removes."""
@@ -91,9 +94,19 @@ def new_work_folder(spark: SparkSession, purpose: str) -> OwnFolder:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a shared table, which outlives any executor and goes when the application ends."""
     folder = new_work_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder.path)
+    stored = _store(rows, folder)
     folder.remove_at_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return stored
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a `with` block, for steps that a long-running job repeats."""
+    folder = new_work_folder(rows.sparkSession, "step")
+    try:
+        yield _store(rows, folder)
+    finally:
+        folder.remove()
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -111,3 +124,8 @@ def spread(rows: DataFrame) -> DataFrame:
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+
+
+def _store(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetzones.functions.times import MINUTE, WINDOW_SECONDS
 from fleetzones.operators.density import count_members, window_members
-from fleetzones.operators.messages import MESSAGE_ID, message_pings, parse_messages, rejected
+from fleetzones.operators.messages import MESSAGE_ID, PING_FIELDS, message_pings, parse_messages, rejected
 from fleetzones.operators.zone_index import ZoneIndex
 from fleetzones.schemas import LONG, TEXT, TIME, schema
 from fleetzones.sources.day_table import DayTable, Layout
@@ -66,7 +66,7 @@ def start_density(
         batch.store(table, count_members(_with_window_end(batch.rows), zones))
 
     quarantine = rejected_messages_table(spark, settings.output, JOB)
-    rejects = topic.without_redeliveries(rejected(parse_messages(topic.stream(spark))))
+    rejects = topic.without_redeliveries(rejected(parse_messages(topic.stream(spark), PING_FIELDS)))
 
     def keep_rejects(batch: Batch) -> None:
         quarantine.append(batch.rows, batch.load_id)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetzones import schemas
 from fleetzones.operators.geofence import Geofence, Thresholds
-from fleetzones.operators.messages import accepted, parse_messages, rejected
+from fleetzones.operators.messages import PING_FIELDS, accepted, parse_messages, rejected
 from fleetzones.operators.pings import to_pings
 from fleetzones.operators.zone_index import ZoneIndex
 from fleetzones.session import cached, side_by_side
@@ -37,7 +37,7 @@ def start_geofence(
 
     def handle(batch: Batch) -> None:
         state = vehicles.read(batch.number - 1) if batch.number else initial_state
-        with cached(parse_messages(batch.rows)) as parsed:
+        with cached(parse_messages(batch.rows, PING_FIELDS)) as parsed:
             pings = to_pings(accepted(parsed)).selectExpr("*", "bigint(NULL) AS seq")
             with Geofence(pings, zones, thresholds, topic.arrival_order, state) as geofence:
                 events, transitions, end_state = geofence.events(), geofence.transitions(), geofence.end_state()

@@ -74,6 +74,8 @@ def _positions(chance: random.Random) -> list[dict]:
         if vehicle not in whereabouts or (vehicle != "parked" and chance.random() < 0.25):
             whereabouts[vehicle] = _PLACES[0] if vehicle == "parked" else chance.choice(_PLACES)
         place = chance.choice(_BAD_PLACES) if chance.random() < 0.05 else _near(chance, whereabouts[vehicle])
+        if seq % 19 == 4 and vehicle != "parked":
+            place = 45 + seq / 1_000, -34.0
         clock = START + now - chance.choice([0] * 8 + [5, 30, 310, 2_000])
         records.append(
             {

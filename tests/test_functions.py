@@ -18,8 +18,14 @@ def distances(spark, *pairs):
 
 def test_distance_between_known_places(spark):
     centres = [zone[2:4] for zone in DEFAULT_ZONES]
-    pairs = [centres[0] + centres[2], centres[3] + centres[5], centres[0] + centres[1], (10, 20, -10, -160)]
-    assert distances(spark, *pairs) == pytest.approx([914.371, 3_275.277, 21_773.376, math.pi * 6_371_000], abs=0.001)
+    pairs = [centres[0] + centres[2], centres[3] + centres[5], centres[0] + centres[1]]
+    assert distances(spark, *pairs) == pytest.approx([914.371, 3_275.277, 21_773.376], abs=0.001)
+
+
+def test_distance_is_defined_at_the_antipodes(spark):
+    # There the arcsine turns one unit in the last place into 19 cm, or into NaN if nothing guards it.
+    pairs = [(lat / 7, 20, -lat / 7, -160) for lat in range(600)]
+    assert distances(spark, *pairs) == pytest.approx([math.pi * 6_371_000] * 600, abs=0.3)
 
 
 def test_distance_passes_null_and_nan_through(spark):
