@@ -7,16 +7,18 @@ from fleetzones import schemas
 from fleetzones.functions.times import WINDOW_SECONDS, seconds_before, utc_day, utc_hour, window_end
 from fleetzones.operators.density import stored_counts
 from fleetzones.operators.geofence import ALERT, Thresholds
+from fleetzones.operators.lookup import join_lookup
 from fleetzones.operators.quantiles import median, quantile, value_counts
 from fleetzones.operators.visits import ENTER, EXIT
+from fleetzones.sources.storage import materialize
 
 
 def dwell_time_stats(events: DataFrame, overstay_seconds: int = Thresholds.alert_seconds) -> DataFrame:
     """Per zone and hour of the day: how long its finished visits lasted, and how many overstayed."""
-    exits = _distinct_events(events, EXIT).where("dwell_seconds IS NOT NULL").withColumn("hour_of_day", utc_hour("event_time"))
+    exits = _distinct_events(events, EXIT).where("dwell_seconds IS NOT NULL")
     group = ["zone_id", "hour_of_day"]
     return (
-        value_counts(exits, group, "dwell_seconds")
+        value_counts(exits.withColumn("hour_of_day", utc_hour("event_time")), group, "dwell_seconds")
         .groupBy(*group)
         .agg(
             F.sum("count").alias("visits"),
@@ -65,7 +67,8 @@ def alerts_with_density(events: DataFrame, density: DataFrame) -> DataFrame:
         .withColumn("previous_end", seconds_before("window_end", WINDOW_SECONDS))
         .join(counts.toDF("zone_id", "previous_end", "previous_count"), ["zone_id", "previous_end"], "left")
     )
-    return alerts.join(context, window).select(*alerts.columns, "vehicle_count", "previous_count", "window_alerts")
+    explained = join_lookup(alerts, materialize(context), window)
+    return explained.select(*alerts.columns, "vehicle_count", "previous_count", "window_alerts")
 
 
 def _distinct_events(events: DataFrame, *event_types: str) -> DataFrame:

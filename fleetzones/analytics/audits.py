@@ -17,7 +17,8 @@ def grammar_problems(events: DataFrame) -> DataFrame:
     `problem` is `double_enter` or `double_alert` within an open visit, or `no_enter` outside one.
     """
     kind, event = F.col("event_type"), ("vehicle_id", "zone_id", "event_time", "event_type")
-    known = events.where(kind.isin(*EVENT_TYPES)).select(*event, F.array_position(F.lit(list(EVENT_TYPES)), kind).alias("step"))
+    step = F.array_position(F.lit(list(EVENT_TYPES)), kind)
+    known = events.where(kind.isin(*EVENT_TYPES)).select(*event, step.alias("step"))
     timeline = Timeline.plan(known, ["vehicle_id", "zone_id"], ["event_time", "step"])
     compared = timeline.scan(
         timeline.slice(known.distinct()),
@@ -57,7 +58,8 @@ def refreshed_names(transitions: DataFrame, zones: ZoneIndex) -> DataFrame:
     """Transitions with the catalog's current names, and `renamed` where either differs from the stored one."""
     stored = transitions.selectExpr("*", "from_zone_name AS stored_from", "to_zone_name AS stored_to")
     return zones.with_names(stored, "from_zone", "to_zone").selectExpr(
-        *schemas.ZONE_TRANSITIONS.names, "NOT (from_zone_name <=> stored_from AND to_zone_name <=> stored_to) AS renamed"
+        *schemas.ZONE_TRANSITIONS.names,
+        "NOT (from_zone_name <=> stored_from AND to_zone_name <=> stored_to) AS renamed",
     )
 
 

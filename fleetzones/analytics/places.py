@@ -1,12 +1,15 @@
 """Where buses are in relation to the zones, and how the zones lie in relation to each other."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetzones.functions.geo import is_usable_circle, map_cell
+from fleetzones.functions.geo import EARTH_RADIUS_M, is_usable_circle, map_cell
 from fleetzones.functions.ids import non_empty
 from fleetzones.functions.times import HOUR, period_start
 from fleetzones.operators.components import connected_components
+from fleetzones.operators.lookup import join_lookup
 from fleetzones.operators.nearest import with_nearest_zone
 from fleetzones.operators.zone_index import ZoneIndex
 from fleetzones.sources.storage import materialize
@@ -57,10 +60,10 @@ def overlaps(circles: DataFrame) -> DataFrame:
     """Pairs of usable circles that touch, with the distance of their centres and whether one holds the other."""
     usable = circles.where(is_usable_circle())
     # If two circles touch, the smaller one's centre is within twice the larger one's radius.
-    doubled = ZoneIndex(usable.withColumn("radius_m", F.least(F.col("radius_m"), F.lit(1e8)) * 2))
-    centres = usable.selectExpr("zone_id AS small_id", "lat AS latitude", "lon AS longitude", "radius_m AS small_radius")
+    doubled = ZoneIndex(usable.withColumn("radius_m", F.least(F.col("radius_m"), F.lit(math.pi * EARTH_RADIUS_M)) * 2))
+    centres = usable.select("zone_id", "lat", "lon", "radius_m")
     return (
-        doubled.join(centres)
+        doubled.join(centres.toDF("small_id", "latitude", "longitude", "small_radius"))
         .join(usable.select("zone_id", "radius_m"), "zone_id")
         .where("(small_radius, small_id) < (radius_m, zone_id) AND distance_m <= small_radius + radius_m")
         .selectExpr(
@@ -88,7 +91,7 @@ def circle_clusters(circles: DataFrame, pings: DataFrame) -> DataFrame:
         )
     )
     sizes = clustered.groupBy("cluster_id").agg(F.sum("circles").alias("cluster_size"))
-    seen = ZoneIndex(centres).join(pings).join(clustered.select("zone_id", "cluster_id"), "zone_id")
+    seen = join_lookup(ZoneIndex(centres).join(pings), clustered.select("zone_id", "cluster_id"), ["zone_id"])
     visitors = seen.groupBy("cluster_id").agg(F.count_distinct("vehicle_id").alias("vehicles"))
     return (
         usable.join(clustered.drop("zone_id"), ["lat", "lon"])
@@ -115,7 +118,7 @@ def hotspots(fixes: DataFrame, zones: ZoneIndex, times_mean: int = 3) -> DataFra
     reached = dense.select("cell", F.explode(steps).alias("step")).selectExpr("cell AS a", "cell + step AS b")
     areas = connected_components(reached.join(dense.selectExpr("cell AS b"), "b")).toDF("cell", "first_cell")
     return (
-        sightings.join(areas, "cell")
+        join_lookup(sightings, materialize(areas), ["cell"])
         .groupBy("first_cell")
         .agg(
             F.min_by("cell_lat", "cell").alias("cell_lat"),

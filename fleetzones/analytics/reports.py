@@ -24,9 +24,9 @@ def last_exit_history(events: DataFrame) -> DataFrame:
 
 def latest_alerts(events: DataFrame, count: int = 10) -> DataFrame:
     """The newest overstay alerts. Every column breaks ties, so the report is the same each time."""
-    ties = ("vehicle_id", "zone_id", "processing_time", "route_id", "zone_name", "latitude", "longitude", "dwell_seconds")
+    details = ("processing_time", "route_id", "zone_name", "latitude", "longitude", "dwell_seconds")
     alerts = events.where(F.col("event_type") == ALERT).select(*schemas.ZONE_EVENTS.names)
-    return alerts.orderBy(F.desc("event_time"), *ties).limit(count)
+    return alerts.orderBy(F.desc("event_time"), "vehicle_id", "zone_id", *details).limit(count)
 
 
 def latest_density(density: DataFrame, count: int = 20) -> DataFrame:

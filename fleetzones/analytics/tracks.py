@@ -74,7 +74,7 @@ def speed_profile(trip_fixes: DataFrame, zones: ZoneIndex) -> DataFrame:
         .where(f"size(zone_ids) > 0 AND seconds <= {SILENCE_SECONDS} AND {_IS_DRIVEN}")
         .withColumn("zone_id", F.explode(F.array_intersect("zone_ids", "zones_before")))
         .groupBy("zone_id", utc_hour("event_time").alias("hour_of_day"))
-        .agg(F.count("*").alias("step_count"), F.sum("distance_m").alias("distance_m"), F.sum("seconds").alias("seconds"))
+        .agg(F.count("*").alias("step_count"), *[F.sum(name).alias(name) for name in ("distance_m", "seconds")])
         .withColumn("speed_kmh", 3.6 * F.col("distance_m") / F.col("seconds"))
     )
 

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from fleetzones import schemas
 from fleetzones.functions.times import HOUR, WEEK, exact_seconds, seconds_before, utc_hour
 from fleetzones.operators.communities import communities
+from fleetzones.operators.lookup import join_lookup
 from fleetzones.operators.pagerank import pagerank
 from fleetzones.operators.quantiles import median, median_and_spread, quantile, value_counts
 from fleetzones.operators.shortest_paths import shortest_paths
 from fleetzones.operators.timeline import Timeline, latest_before
-from fleetzones.sources.storage import materialize_counted
+from fleetzones.sources.storage import materialize, materialize_counted
 
 PAIR = ["from_zone_id", "to_zone_id"]
 
@@ -47,7 +48,7 @@ def slow_transitions(transitions: DataFrame, least_moves: int = 5, deviations: i
     moves = distinct_moves(transitions)
     usual = median_and_spread(moves, PAIR, "travel_time_seconds").where(F.col("total") >= least_moves)
     return (
-        moves.join(usual, PAIR)
+        join_lookup(moves, materialize(usual), PAIR)
         .where(F.col("travel_time_seconds") > F.col("median") + deviations * F.col("mad"))
         .selectExpr(
             "transition_time",
@@ -86,7 +87,8 @@ def frequent_paths(transitions: DataFrame, link_seconds: int = HOUR, least_vehic
 
 def zone_rank(transitions: DataFrame) -> DataFrame:
     """Each zone's PageRank in the flow of buses, with its moves in and out."""
-    links, link_count = materialize_counted(distinct_moves(transitions).groupBy(*PAIR).count().toDF("source", "target", "weight"))
+    weights = distinct_moves(transitions).groupBy(*PAIR).count()
+    links, link_count = materialize_counted(weights.toDF("source", "target", "weight"))
     flows = (
         links.selectExpr("stack(2, target, weight, 0L, source, 0L, weight) AS (zone_id, moves_in, moves_out)")
         .groupBy("zone_id")

@@ -51,9 +51,12 @@ def debounced_visits(pings: DataFrame, zones: ZoneIndex, bridge_seconds: int = 3
     )
 
 
-def alert_threshold_sweep(pings: DataFrame, zones: ZoneIndex, thresholds: Sequence[int] = ALERT_THRESHOLDS) -> DataFrame:
+def alert_threshold_sweep(
+    pings: DataFrame, zones: ZoneIndex, thresholds: Sequence[int] = ALERT_THRESHOLDS
+) -> DataFrame:
     """Per catalog zone and threshold: visits, the alerts they would raise, and those raised only by the exit."""
     each_threshold = F.explode(F.lit(list(thresholds)))
+    while_inside, by_exit = (F.col(age) >= F.col("threshold_seconds") for age in ("inside_seconds", "dwell_seconds"))
     counts = (
         find_visits(pings, zones)
         .select("zone_id", "dwell_seconds", whole_seconds("entry_time", "last_inside_time").alias("inside_seconds"))
@@ -61,8 +64,8 @@ def alert_threshold_sweep(pings: DataFrame, zones: ZoneIndex, thresholds: Sequen
         .groupBy("zone_id", "threshold_seconds")
         .agg(
             F.count("*").alias("visits"),
-            F.expr("count_if(greatest(inside_seconds, dwell_seconds) >= threshold_seconds) AS alerts"),
-            F.expr("count_if(inside_seconds < threshold_seconds AND dwell_seconds >= threshold_seconds) AS alerts_on_exit"),
+            F.count_if(while_inside | by_exit).alias("alerts"),
+            F.count_if(~while_inside & by_exit).alias("alerts_on_exit"),
         )
     )
     grid = zones.zones.select("zone_id", each_threshold.alias("threshold_seconds"))
@@ -107,9 +110,9 @@ def route_headways(pings: DataFrame, zones: ZoneIndex, bunched_seconds: int = 12
     """Per route, zone and day: the gaps between successive arrivals, and how many came right behind another bus."""
     line = ["route_id", "zone_id", "service_day"]
     entries = Passages.of(pings, zones).moves().where(f"move = '{ENTER}' AND route_id <> ''")
-    arrivals = materialize(entries.withColumn("service_day", utc_day("event_time")).select(*line, "vehicle_id", *TIME_ORDER))
+    arrivals = entries.withColumn("service_day", utc_day("event_time")).select(*line, "vehicle_id", *TIME_ORDER)
     return (
-        with_previous(arrivals, line, TIME_ORDER, time_before="event_time", vehicle_before="vehicle_id")
+        with_previous(materialize(arrivals), line, TIME_ORDER, time_before="event_time", vehicle_before="vehicle_id")
         .where("time_before IS NOT NULL")
         .withColumn("headway", whole_seconds("time_before", "event_time"))
         .groupBy(*line)

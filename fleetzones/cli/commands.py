@@ -14,7 +14,7 @@ from fleetzones.cli.options import Chosen, option, required
 from fleetzones.jobs import archives, upkeep
 from fleetzones.jobs.backfill import ALL_DAYS, Backfill, handover_table
 from fleetzones.jobs.catalog import merge_catalog
-from fleetzones.jobs.load import export_results, load_results
+from fleetzones.jobs.load import export_results, load_result_messages, load_results
 from fleetzones.operators.pings import ARRIVAL_ORDER, TIME_ORDER
 from fleetzones.plans.common import history
 from fleetzones.plans.registry import QUERIES
@@ -168,8 +168,8 @@ def daily_moves(spark: SparkSession, chosen: Chosen) -> Streams:
 def backfill(spark: SparkSession, chosen: Chosen) -> None:
     """Rebuild events, transitions and the geofence state from archived positions."""
     values = chosen.values
-    tables = ResultTables(spark, values.output)
-    targets = {"events": tables.events, "transitions": tables.transitions, "state": handover_table(spark, values.output)}
+    tables, state = ResultTables(spark, values.output), handover_table(spark, values.output)
+    targets = {"events": tables.events, "transitions": tables.transitions, "state": state}
     order = ARRIVAL_ORDER if values.arrival_order else TIME_ORDER
     job = Backfill(chosen.positions(), chosen.zones(), chosen.thresholds(), order, tuple(values.day_range))
     job.run(**{name: targets[name] for name in values.results})
@@ -213,6 +213,14 @@ def load(spark: SparkSession, chosen: Chosen) -> None:
     load_results(ResultTables(spark, values.output), history(spark, values.history), values.load_id)
 
 
+@command(required("--messages", "text files with one JSON result message per line"), opt.OUTPUT, opt.LOAD_ID)
+def load_messages(spark: SparkSession, chosen: Chosen) -> None:
+    """Route result messages into the result tables by their kind."""
+    values = chosen.values
+    messages = spark.read.text(values.messages).toDF("message")
+    load_result_messages(ResultTables(spark, values.output), messages, values.load_id)
+
+
 @command(opt.OUTPUT, _DAYS, opt.DATABASE_BATCH)
 def export(spark: SparkSession, chosen: Chosen) -> None:
     """Insert the result tables into the configured SQL database."""

@@ -13,7 +13,8 @@ _SPELLED_OUT = 4
 def chosen_sql(array: str, condition: Callable[[str], str], field: str) -> str:
     """The `field` of each element that meets `condition`, in order."""
     first = [
-        f"if({present} AND {condition(item)}, array({item}.{field}), array())" for present, item in _first_elements(array)
+        f"if({present} AND {condition(item)}, array({item}.{field}), array())"
+        for present, item in _first_elements(array)
     ]
     others = f"filter({_other_elements(array)}, item -> {condition('item')}).{field}"
     return f"concat({', '.join(first)}, if(size({array}) > {_SPELLED_OUT}, {others}, array()))"

@@ -63,6 +63,11 @@ def micros_of_second(time: Column | str) -> Column:
     return F.pmod(F.unix_micros(time), F.lit(MICROS))
 
 
+def processing_time() -> Column:
+    """Now, cut to the milliseconds that stored times have."""
+    return F.timestamp_millis(F.unix_millis(F.current_timestamp()))
+
+
 def utc_text(time: Column | str) -> Column:
     """Text such as `2025-03-10 07:05:09.000`, cut to milliseconds."""
     return F.concat(_clock_text(time), F.lit("."), F.substring(_fraction_text(time), 1, 3))

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetzones.operators.lookup import fits_broadcast, join_lookup
 from fleetzones.operators.quantiles import median, value_counts
 
 Levels = Sequence[tuple[str, ...]]
@@ -39,10 +40,10 @@ def fit_medians(examples: DataFrame, levels: Levels, value: str, least_examples:
 
 def look_up(rows: DataFrame, model: DataFrame, levels: Levels, name: str) -> tuple[DataFrame, list[Column]]:
     """Join each level's `estimate` to `rows`. Returns them with a column per level, null for an unseen context."""
-    estimates = []
+    estimates, fits = [], fits_broadcast(model)
     for number, level in enumerate(levels):
         known = model.where(F.col("level") == number).select(*level, F.col("estimate").alias(f"{name}_{number}"))
         if level:
-            rows = rows.join(known, list(level), "left")
+            rows = join_lookup(rows, known, level, "left", fits)
         estimates.append(F.col(f"{name}_{number}") if level else known.scalar())
     return rows, estimates

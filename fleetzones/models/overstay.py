@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetzones.functions.times import is_weekend, seconds_before, utc_hour
 from fleetzones.models.contexts import context_columns, in_every_context, look_up
 from fleetzones.operators.geofence import Thresholds
+from fleetzones.operators.lookup import join_lookup
 from fleetzones.operators.visits import EXIT
 
 _LEVELS = ((), ("size_class",), ("zone_id",), ("zone_id", "weekend", "part_of_day"))
@@ -49,7 +50,7 @@ def predict(model: DataFrame, entries: DataFrame, zones: DataFrame) -> DataFrame
 
 def _with_features(entries: DataFrame, zones: DataFrame) -> DataFrame:
     sizes = zones.selectExpr("zone_id", "try_cast(2 * log2(radius_m) AS INT) AS size_class")
-    return entries.join(sizes, "zone_id", "left").withColumns(
+    return join_lookup(entries, sizes, ["zone_id"], "left").withColumns(
         {
             "size_class": F.coalesce("size_class", F.lit(0)),
             "weekend": is_weekend("entry_time"),

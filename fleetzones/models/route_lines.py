@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from fleetzones.analytics.tracks import TOP_SPEED_M_S
 from fleetzones.functions.geo import distance_m
 from fleetzones.functions.times import exact_seconds
-from fleetzones.models.trips import CELL, CORRIDOR_CELLS_PER_DEGREE, labelled_trips, trip_cells, with_cell
+from fleetzones.models.trips import CELL, CORRIDOR_CELLS_PER_DEGREE, routed_trips, trip_cells, with_cell
+from fleetzones.operators.lookup import join_lookup
 from fleetzones.operators.pings import TIME_ORDER
 from fleetzones.operators.polylines import simplify_tracks
 from fleetzones.operators.timeline import Timeline, running_sum
@@ -22,8 +23,7 @@ _USUAL_SHARE = 0.2
 
 def fit(trip_fixes: DataFrame, tolerance_m: float = 25) -> DataFrame:
     """Per route, the points of its line in order of `point_no`, with the `trips` seen and the `trip_id` drawn."""
-    routed = labelled_trips(trip_fixes).where("route_id IS NOT NULL").select("trip_id", "route_id")
-    passes = materialize(trip_cells(trip_fixes, CORRIDOR_CELLS_PER_DEGREE).join(routed, "trip_id"))
+    passes = materialize(trip_cells(trip_fixes, CORRIDOR_CELLS_PER_DEGREE).join(routed_trips(trip_fixes), "trip_id"))
     trips = passes.groupBy("route_id").agg(F.count_distinct("trip_id").alias("trips"))
     corridor = passes.groupBy("route_id", *CELL).count().join(trips, "route_id")
 
@@ -36,7 +36,8 @@ def fit(trip_fixes: DataFrame, tolerance_m: float = 25) -> DataFrame:
         .agg(F.expr("min(struct(-fit, trip_id)).trip_id AS trip_id"))
     )
     usual_cells = corridor.where(f"count >= {_USUAL_SHARE} * trips").join(typical, "route_id")
-    on_corridor = with_cell(trip_fixes.drop("route_id"), CORRIDOR_CELLS_PER_DEGREE).join(usual_cells, ["trip_id", *CELL])
+    placed = with_cell(trip_fixes.drop("route_id"), CORRIDOR_CELLS_PER_DEGREE)
+    on_corridor = join_lookup(placed, materialize(usual_cells), ["trip_id", *CELL])
     track = materialize(on_corridor.select("route_id", "trips", "trip_id", *TIME_ORDER, "latitude", "longitude"))
 
     timeline = Timeline.plan(track, ["route_id"], TIME_ORDER)

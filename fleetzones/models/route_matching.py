@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetzones.models.trips import CELL, trip_cells
+from fleetzones.operators.lookup import join_lookup
 
 
 def fit(trip_fixes: DataFrame, trips: DataFrame) -> DataFrame:
@@ -21,9 +22,7 @@ def predict(model: DataFrame, trip_fixes: DataFrame, trips: DataFrame) -> DataFr
     """Add `predicted_route_id` to rows of `trip_id`. A trip on unknown streets gets the busiest route."""
     # Whole-number scores add up the same in any order, so near ties fall the same way in every run.
     matches = (
-        trip_cells(trip_fixes)
-        .join(trips, "trip_id", "left_semi")
-        .join(model, CELL)
+        join_lookup(trip_cells(trip_fixes).join(trips, "trip_id", "left_semi"), model, CELL)
         .groupBy("trip_id", "route_id")
         .agg(F.expr("sum(bigint(weight * 1e9)) AS score"))
         .groupBy("trip_id")

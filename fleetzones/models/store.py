@@ -6,10 +6,7 @@ from fleetzones.sources.versioned_table import VersionedTable
 
 
 def save_model(model: DataFrame, path: str) -> DataFrame:
-    """Store `model` as the newest version at `path`, and return it as stored.
-
-    Scoring should use the stored table: Spark then knows its size, and broadcasts it only if it is small.
-    """
+    """Store `model` as the newest version at `path`, and return it as stored, which is what scoring should use."""
     return VersionedTable(model.sparkSession, path, model.schema).write(model)
 
 

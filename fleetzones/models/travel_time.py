@@ -27,7 +27,7 @@ def fit(moves: DataFrame) -> DataFrame:
     moves = _with_hour(moves).where("travel_time_seconds >= 0")
     by_zones = materialize(fit_medians(moves, _ZONE_LEVELS, "travel_time_seconds", least_examples=1))
     compared, (typical,) = look_up(moves, by_zones, _ZONE_LEVELS[:1], "typical")
-    percent = F.least(F.round(100 * F.col("travel_time_seconds").cast("double") / F.greatest(typical, F.lit(1))), F.lit(1_000))
+    percent = F.rint(F.col("travel_time_seconds") / F.greatest(typical, F.lit(1)) * 100)
     by_hours = fit_medians(compared.withColumn("percent", percent), _HOUR_LEVELS, "percent", _LEAST_MOVES_PER_HOUR)
     return by_zones.withColumn("part", F.lit("zones")).unionByName(
         by_hours.withColumn("part", F.lit("hours")), allowMissingColumns=True

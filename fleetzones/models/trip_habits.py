@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetzones.analytics.tracks import SILENCE_SECONDS, track_steps
-from fleetzones.models.trips import CELL, CORRIDOR_CELLS_PER_DEGREE, labelled_trips, with_cell
+from fleetzones.models.trips import CELL, CORRIDOR_CELLS_PER_DEGREE, routed_trips, with_cell
 from fleetzones.operators.quantiles import median_and_spread
 from fleetzones.operators.zone_index import ZoneIndex
 
@@ -31,7 +31,7 @@ def observations(trip_fixes: DataFrame, zones: ZoneIndex) -> DataFrame:
         .groupBy("trip_id", "zone_id", *[F.expr(f"if(zone_id IS NULL, {axis}, NULL) AS {axis}") for axis in CELL])
         .agg(F.count("*").alias("fixes"), F.expr(f"sum(if({is_standing}, bigint(seconds), 0)) AS standing_seconds"))
     )
-    return places.join(labelled_trips(trip_fixes).where("route_id IS NOT NULL").select("trip_id", "route_id"), "trip_id")
+    return places.join(routed_trips(trip_fixes), "trip_id")
 
 
 def fit(seen: DataFrame) -> DataFrame:
@@ -71,10 +71,11 @@ def score(model: DataFrame, seen: DataFrame) -> DataFrame:
         .withColumn("detour_share", F.expr("if(median IS NULL, NULL, detour_share)"))
         .withColumn("skipped_zones", F.expr("usual_zones - coalesce(count, 0)"))
     )
+    spread = f"greatest(mad, {_LEAST_SPREAD_SECONDS})"
     signs = {
         "detour": f"detour_share / {_UNUSUAL_DETOUR_SHARE}",
         "skipped_zones": f"skipped_zones / greatest(usual_zones, 1) / {_UNUSUAL_SKIPPED_SHARE}",
-        "standing": f"(standing_seconds - median) / greatest(mad, {_LEAST_SPREAD_SECONDS}) / {_UNUSUAL_STANDING_SPREADS}",
+        "standing": f"(standing_seconds - median) / {spread} / {_UNUSUAL_STANDING_SPREADS}",
     }
     strongest = F.greatest(*[F.expr(f"struct({sign} AS score, '{name}' AS reason)") for name, sign in signs.items()])
     return compared.withColumn("strongest", strongest).selectExpr(

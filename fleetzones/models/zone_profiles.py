@@ -24,7 +24,9 @@ def profiles(density: DataFrame) -> DataFrame:
     """Per zone: `profile`, the share of its counts in each hour of the day, and the earliest `peak_hour`."""
     counts = stored_counts(density).where("vehicle_count >= 1").withColumn("hour", utc_hour("window_end"))
     hourly = ", ".join(f"sum(if(hour = {hour}, double(vehicle_count), 0))" for hour in range(HOURS))
-    sums = counts.groupBy("zone_id").agg(F.expr(f"array({hourly}) AS hourly"), F.expr("sum(double(vehicle_count)) AS total"))
+    sums = counts.groupBy("zone_id").agg(
+        F.expr(f"array({hourly}) AS hourly"), F.expr("sum(double(vehicle_count)) AS total")
+    )
     return sums.selectExpr(
         "zone_id",
         "int(array_position(hourly, array_max(hourly)) - 1) AS peak_hour",

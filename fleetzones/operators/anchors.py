@@ -60,7 +60,7 @@ def _settle_handovers(sliced: DataFrame, timeline: Timeline, rule: AnchorRule) -
     measures = {"anchor": latest_before(F.when(is_anchor, row)), "preceding": latest_before(row)}
     with materialized(timeline.oversized(sliced)) as oversized:
         attempt, guess = oversized, None
-        while True:
+        for _ in range(timeline.most_slices):
             carries = timeline.carries(_walk_slices(attempt, timeline, rule), **measures)
             found = carries.toArrow().sort_by([(name, "ascending") for name in (*timeline.keys, SLICE)])
             handovers = sliced.sparkSession.createDataFrame(found).select(
@@ -70,8 +70,9 @@ def _settle_handovers(sliced: DataFrame, timeline: Timeline, rule: AnchorRule) -
                 F.lit(True).alias(_BORROWED),
             )
             if guess is not None and found.equals(guess):
-                return handovers
+                break
             attempt, guess = oversized.unionByName(handovers), found
+    return handovers
 
 
 def _walk_slices(sliced: DataFrame, timeline: Timeline, rule: AnchorRule) -> DataFrame:
@@ -80,7 +81,9 @@ def _walk_slices(sliced: DataFrame, timeline: Timeline, rule: AnchorRule) -> Dat
     return ordered.mapInArrow(lambda batches: _walk_batches(batches, group, rule), extended(sliced.schema, anchor=LONG))
 
 
-def _walk_batches(batches: Iterator[pa.RecordBatch], group: Sequence[str], rule: AnchorRule) -> Iterator[pa.RecordBatch]:
+def _walk_batches(
+    batches: Iterator[pa.RecordBatch], group: Sequence[str], rule: AnchorRule
+) -> Iterator[pa.RecordBatch]:
     tail: list[pa.RecordBatch] = []
     for fresh in batches:
         batch = pa.concat_batches([*tail, fresh])

@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetzones.operators.lookup import join_lookup
 from fleetzones.schemas import schema
 from fleetzones.session import SINGLE_TASK_EDGES, ship_with_tasks
 from fleetzones.sources.storage import materialize, materialize_counted
@@ -38,8 +39,8 @@ def _components(edges: DataFrame, seed: int) -> DataFrame:
 
     labelled = names.join(_components(contracted, seed + 1).toDF("name", "label"), "name", "left")
     labelled = materialize(labelled.selectExpr("node", "coalesce(label, name) AS label"))
-    least_nodes = labelled.groupBy("label").agg(F.min("node").alias("component"))
-    return labelled.join(least_nodes, "label").drop("label")
+    least_nodes = materialize(labelled.groupBy("label").agg(F.min("node").alias("component")))
+    return join_lookup(labelled, least_nodes, ["label"]).drop("label")
 
 
 def _finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -14,11 +14,11 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetzones import schemas
-from fleetzones.functions.times import MICROS, whole_seconds
+from fleetzones.functions.times import MICROS, processing_time, whole_seconds
 from fleetzones.operators.anchors import AnchorRule, with_anchors
 from fleetzones.operators.pings import TIME_ORDER
 from fleetzones.operators.timeline import SLICE, Timeline, latest, latest_before, running_sum
@@ -81,8 +81,8 @@ class Geofence(ExitStack):
         events = self._signals.where("NOT restored").withColumns(
             {
                 "event_type": F.col("move"),
-                "dwell_seconds": F.when(F.col("move") != ENTER, whole_seconds("entry_time", "event_time")),
-                "processing_time": F.expr("timestamp_millis(unix_millis(current_timestamp()))"),
+                "dwell_seconds": F.when(F.col("move") != ENTER, _age()),
+                "processing_time": processing_time(),
             }
         )
         return self._zones.with_names(events).select("seq", *schemas.ZONE_EVENTS.names)
@@ -135,7 +135,7 @@ class Geofence(ExitStack):
         timeline = self._timeline.per("zone_id", self._zones.zone_count)
         soonest = min(self._thresholds.dwell_seconds, self._thresholds.alert_seconds)
         # A stay whose entry lies in an earlier slice has no entry time yet, and is kept until it gets one.
-        too_young = (F.col("move") == STAY) & (whole_seconds("entry_time", "event_time") < soonest)
+        too_young = (F.col("move") == STAY) & (_age() < soonest)
         marks = timeline.scan_slices(moves, **visit).where(~too_young.eqNullSafe(True))
         marks = self._cache(marks.select(*_VISIT, *self._ping_columns, SLICE, "move", "entry_time", "held"))
         marks = timeline.carry_over(marks, timeline.carries(marks, **visit), **visit)
@@ -178,14 +178,15 @@ class Geofence(ExitStack):
         return tagged.unionByName(restored, allowMissingColumns=True)
 
     def _alerts(self) -> DataFrame:
-        overdue = (F.col("move") != ENTER) & (whole_seconds("entry_time", "event_time") >= self._thresholds.alert_seconds)
+        overdue = (F.col("move") != ENTER) & (_age() >= self._thresholds.alert_seconds)
         return self._first_ping(self._marks.where(overdue | F.col("held.alerted"))).withColumn("move", F.lit(ALERT))
 
     def _dwells(self) -> DataFrame:
-        settled = (F.col("move") == STAY) & (whole_seconds("entry_time", "event_time") >= self._thresholds.dwell_seconds)
+        settled = (F.col("move") == STAY) & (_age() >= self._thresholds.dwell_seconds)
         dwell_at = F.unix_micros(F.when(settled, F.col("event_time")).otherwise(F.col("held.last_dwell_time")))
+        candidates = self._marks.withColumn("dwell_at", dwell_at).where("dwell_at IS NOT NULL")
         # Of a visit's pings with one time only the first can be a DWELL, so repeats never reach the walk.
-        instants = self._first_ping(self._marks.withColumn("dwell_at", dwell_at).where("dwell_at IS NOT NULL"), "dwell_at")
+        instants = self._first_ping(candidates, "dwell_at")
 
         order = self._timeline.order
         visits = Timeline.plan(instants, _VISIT, order) if self._timeline.is_cut else Timeline(_VISIT, order)
@@ -205,3 +206,8 @@ class Geofence(ExitStack):
 
     def _cache(self, rows: DataFrame) -> DataFrame:
         return self.enter_context(cached(rows))
+
+
+def _age() -> Column:
+    """Whole seconds from a visit's entry to the ping."""
+    return whole_seconds("entry_time", "event_time")

@@ -1,4 +1,4 @@
-"""Positions and results as JSON messages, and messages back as positions."""
+"""Positions as JSON messages, and messages back as positions."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetzones import schemas
+from fleetzones.functions.geo import is_finite
 from fleetzones.functions.ids import message_key
 from fleetzones.operators.pings import to_pings
 
@@ -26,13 +27,14 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = tuple(_FIELD_TYP
     longitude that is neither a number nor null). Absent fields are null and extra ones are ignored.
     Only rejected messages keep their `msg_value`.
 
-    Nearly all messages have the declared types and are parsed once. The others get a second, slower reading.
+    Nearly all messages have the declared types and are parsed once. The others get a second, slower reading,
+    which also takes the bare NaN and Infinity that many JSON writers produce as numbers.
     """
     declared = {name: _FIELD_TYPES[name] for name in fields}
     lenient = dict.fromkeys(fields, "string") | dict.fromkeys(_VARIANT_FIELDS, "variant")
     # A generator is evaluated once, whereas a plain column would be parsed again by every filter on it.
-    opened = messages.selectExpr("*", f"explode(array({_envelope(declared)})) AS _typed").selectExpr(
-        "*", f"explode(array(if({_is_one_object('_typed')}, NULL, {_envelope(lenient)}))) AS _loose"
+    opened = messages.selectExpr("*", f"explode(array({_envelope(declared, allow_nan=False)})) AS _typed").selectExpr(
+        "*", f"explode(array(if({_is_one_object('_typed')}, NULL, {_envelope(lenient, allow_nan=True)}))) AS _loose"
     )
     typed, loose = (
         {name: f"get({envelope}.items, 0).{_WIRE_NAMES.get(name, name)}" for name in fields}
@@ -71,49 +73,27 @@ def message_pings(messages: DataFrame) -> DataFrame:
 def with_message(positions: DataFrame) -> DataFrame:
     """`positions` with `msg_key` and `msg_value`: UTF-8 bytes of their topic key and of their fields as JSON."""
     fields = [F.col(name).alias(_WIRE_NAMES.get(name, name)) for name in schemas.POSITION_FIELDS.names]
-    return positions.withColumns({"msg_key": message_key().cast("binary"), "msg_value": _json(*fields).cast("binary")})
+    # Spark puts NaN and Infinity in quotes, which a reader would take for text.
+    unquoted = F.regexp_replace("msg_value", '("(?:latitude|longitude|bearing)":)"([^"]*)"', "$1$2")
+    value = F.when(~is_finite("latitude", "longitude", "bearing"), unquoted).otherwise(F.col("msg_value"))
+    encoded = positions.withColumn("msg_value", json_object(*fields))
+    return encoded.withColumns({"msg_key": message_key().cast("binary"), "msg_value": value.cast("binary")})
 
 
-def encode_events(events: DataFrame) -> DataFrame:
-    """Rows of the event table as result messages: `kind`, `time_ms`, `zone_id` and the JSON `message`."""
-    fields = ("vehicle_id", "route_id", "zone_id", "zone_name", "event_type", "latitude", "longitude", "dwell_seconds")
-    return _encode_tagged(events, "zone_event", "event_time", "zone_id", fields)
-
-
-def encode_transitions(transitions: DataFrame) -> DataFrame:
-    """Rows of the transition table as result messages, filed under their destination."""
-    fields = tuple(name for name in schemas.ZONE_TRANSITIONS.names if name != "transition_time")
-    return _encode_tagged(transitions, "zone_transition", "transition_time", "to_zone_id", fields)
-
-
-def encode_density(density: DataFrame) -> DataFrame:
-    """Rows of the density table as result messages. They have a channel of their own and carry no `_kind`."""
-    time_ms = F.unix_millis("window_end")
-    message = _json(time_ms.alias("window_end_ms"), "zone_id", "zone_name", "vehicle_count", "route_ids")
-    return _result_rows(density, "zone_density", time_ms, "zone_id", message)
-
-
-def _encode_tagged(rows: DataFrame, kind: str, time: str, zone: str, fields: tuple[str, ...]) -> DataFrame:
-    time_ms = F.unix_millis(time)
-    message = _json(F.lit(kind).alias("_kind"), time_ms.alias("event_time_ms"), *fields)
-    return _result_rows(rows, kind, time_ms, zone, message)
-
-
-def _result_rows(rows: DataFrame, kind: str, time_ms: Column, zone: str, message: Column) -> DataFrame:
-    return rows.select(F.lit(kind), time_ms, zone, message).toDF("kind", "time_ms", "zone_id", "message")
-
-
-def _json(*fields: Column | str) -> Column:
+def json_object(*fields: Column | str) -> Column:
+    """JSON text of the given columns, in order, with nulls written out."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def _envelope(types: dict[str, str]) -> str:
+def _envelope(types: dict[str, str], allow_nan: bool) -> str:
     """SQL that parses `msg_value` inside an envelope. On its own, the parser would ignore text after the object."""
     fields = ", ".join(f"`{_WIRE_NAMES.get(name, name)}` {kind}" for name, kind in types.items())
     return f"""from_json(
         '{{"items":[' || try_validate_utf8(string(msg_value)) || '],"whole":true}}',
         'items ARRAY<STRUCT<{fields}>>, whole BOOLEAN, broken STRING',
-        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken'))"""
+        map('allowSingleQuotes', 'false',
+            'allowNonNumericNumbers', '{allow_nan}',
+            'columnNameOfCorruptRecord', 'broken'))"""
 
 
 def _is_one_object(envelope: str) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetzones.functions.arrays import least_by_sql
 from fleetzones.functions.geo import METRES_PER_DEGREE, cube_of, distance_m, to_centre_sql, with_cubes_in_reach
+from fleetzones.operators.lookup import join_lookup
 from fleetzones.sources.storage import materialize, materialize_counted
 
 # Map cells are numbered at 1,024 per degree; dropping `n` bits of the numbers gives cells 2**n times as wide.
@@ -36,12 +37,11 @@ def with_nearest_zone(fixes: DataFrame, zones: DataFrame) -> DataFrame:
     )
     circles = F.expr("sort_array(collect_list(struct(zone_id, lat, lon, radius_m))) AS circles")
     contenders = _contenders(placed.select("row_no", "column_no").distinct(), zones, levels)
-    # Once stored, the lists have a known size: Spark broadcasts them if they are small, and splits skew if not.
     lists = materialize(contenders.groupBy("row_no", "column_no").agg(circles))
 
     nearest = least_by_sql("circles", lambda zone: f"{to_centre_sql(zone)} - {zone}.radius_m")
     return (
-        placed.join(lists, ["row_no", "column_no"])
+        join_lookup(placed, lists, ["row_no", "column_no"])
         .selectExpr("*", f"{nearest} AS zone")
         .selectExpr(*fixes.columns, "zone.zone_id", f"{to_centre_sql('zone')} AS distance_m", "zone.radius_m")
     )
@@ -62,8 +62,10 @@ def _contenders(cells: DataFrame, zones: DataFrame, levels: Sequence[int]) -> Da
         )
         degrees = 2**bits / _FINEST_CELLS_PER_DEGREE
         gap = distance_m(f"((row_no + 0.5D) * {degrees})", f"((column_no + 0.5D) * {degrees})", "lat", "lon")
-        pairs = children.join(kept.toDF("parent_row", "parent_column", *circle), ["parent_row", "parent_column"])
-        # Within the cell each gap differs from the centre's by half a diagonal at most, so two can close by a whole one.
+        parent = ["parent_row", "parent_column"]
+        inherited = kept if parent_bits == _WORLD_BITS else materialize(kept)
+        pairs = join_lookup(children, inherited.toDF(*parent, *circle), parent)
+        # Anywhere in the cell a gap is within half a diagonal of the centre's, so two can close in by a whole one.
         kept = (
             pairs.withColumn("gap", gap - F.col("radius_m"))
             .withColumn("least_gap", F.min("gap").over(Window.partitionBy("row_no", "column_no")))
@@ -108,10 +110,10 @@ def _search_radii(points: DataFrame, keys: list[str], reach_m: float) -> tuple[D
     while reaches[-1] > _SMALLEST_REACH_M:
         smaller = reaches[-1] / _SHRINK
         placed = points.withColumn("cube", cube_of("latitude", "longitude", smaller / 2))
-        crowds = placed.groupBy(*keys, "cube").count().where(F.col("count") > _CROWD)
-        crowded, crowded_count = materialize_counted(placed.join(crowds, [*keys, "cube"], "left_semi").drop("cube"))
-        if not crowded_count:
+        crowds, crowd_count = materialize_counted(placed.groupBy(*keys, "cube").count().where(f"count > {_CROWD}"))
+        if not crowd_count:
             break
+        crowded = materialize(join_lookup(placed, crowds, [*keys, "cube"], "left_semi").drop("cube"))
         settled.append(points.join(crowded, [*keys, "id"], "left_anti").withColumn("reach_m", F.lit(reaches[-1])))
         points = crowded
         reaches.append(smaller)

@@ -42,8 +42,8 @@ def pagerank(links: DataFrame, link_count: int, damping: float = 0.85, tolerance
             .agg(F.expr("sum(score * weight / weight_out) AS received"))
         )
         score = (1 - damping + damping * stranded) / node_count + damping * F.coalesce("received", F.lit(0.0))
-        updated = scores.join(received, "node", "left").withColumns({"score": score, "change": F.abs(score - F.col("score"))})
-        scores = materialize(updated.drop("received"))
+        updates = {"score": score, "change": F.abs(score - F.col("score"))}
+        scores = materialize(scores.join(received, "node", "left").withColumns(updates).drop("received"))
     return scores.select("node", "score")
 
 

@@ -27,7 +27,8 @@ def simplify_tracks(points: DataFrame, timeline: Timeline, tolerance_m: float) -
     sliced = timeline.slice(points)
     if timeline.is_cut:
         first_latitude = F.min_by("latitude", F.struct(*order)).alias(_FIRST_LATITUDE)
-        sliced = sliced.join(F.broadcast(timeline.oversized(points).groupBy(*keys).agg(first_latitude)), list(keys), "left")
+        cut_tracks = timeline.oversized(points).groupBy(*keys).agg(first_latitude)
+        sliced = sliced.join(F.broadcast(cut_tracks), list(keys), "left")
     else:
         sliced = sliced.withColumn(_FIRST_LATITUDE, F.lit(None).cast("double"))
     group = [*keys, SLICE]

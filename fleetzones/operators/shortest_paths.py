@@ -56,7 +56,8 @@ def _search_from_each_node(links: DataFrame, link_count: int) -> DataFrame:
                 yield pd.DataFrame(_dijkstra(onward, source), columns=["source", "target", "cost", "hops"])
 
     tasks = min(shuffle_partitions(spark), link_count // _LINKS_PER_TASK + 1)
-    return links.select("source").repartition(tasks, "source").distinct().mapInPandas(search, extended(links.schema, hops=INT))
+    sources = links.select("source").repartition(tasks, "source").distinct()
+    return sources.mapInPandas(search, extended(links.schema, hops=INT))
 
 
 def _dijkstra(onward: dict, source) -> Iterator[tuple]:

@@ -104,7 +104,7 @@ class Timeline:
             sample.groupBy(*keys)
             .agg(F.expr("sort_array(collect_list(place)) AS places"))
             .where(f"size(places) >= {2 * step}")
-            .selectExpr(*keys, f"filter(places, (place, i) -> (i + 1) % {step} = 0) AS _cuts")
+            .selectExpr(*keys, f"array_distinct(filter(places, (place, i) -> (i + 1) % {step} = 0)) AS _cuts")
             .toArrow()
         )
         if not cuts.num_rows:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from fleetzones.functions.arrays import chosen_sql
 from fleetzones.functions.geo import EARTH_RADIUS_M, cube_of, is_finite, to_centre_sql, with_cubes_in_reach
+from fleetzones.operators.lookup import join_lookup
 from fleetzones.session import BROADCAST_BYTES
 
 _SMALLEST_REACH_M = 16.0
 _TIER_SPREAD = 8
 _BYTES_PER_ENTRY = 64
-_SALTS = 16
 
 
 @dataclass
@@ -45,8 +45,8 @@ class ZoneIndex:
 
         limit = BROADCAST_BYTES.of(zones.sparkSession)
         self.zone_count = sum(size.zones for size in classes)
-        self._broadcast_cubes = sum(tier.index_bytes for tier in tiers) <= limit
-        self._broadcast_names = sum(size.entry_bytes + size.name_bytes for size in classes) <= limit
+        self._cubes_fit = sum(tier.index_bytes for tier in tiers) <= limit
+        self._names_fit = sum(size.entry_bytes + size.name_bytes for size in classes) <= limit
         circle = F.struct(*dict.fromkeys((order_by, "zone_id", "lat", "lon", "radius_m")))
         self._grids = [(tier.side_m, _circles_by_cube(sized, tier, circle)) for tier in tiers]
 
@@ -66,7 +66,7 @@ class ZoneIndex:
         for prefix in prefixes or ("zone",):
             zone_id, zone_name = f"{prefix}_id", f"{prefix}_name"
             names = self.zones.select(F.col("zone_id").alias(zone_id), F.col("zone_name").alias("_name"))
-            named = rows.join(F.broadcast(names) if self._broadcast_names else names, zone_id, "left")
+            named = join_lookup(rows, names, [zone_id], "left", self._names_fit)
             rows = named.withColumn(zone_name, F.coalesce("_name", zone_id)).drop("_name")
         return rows
 
@@ -74,18 +74,11 @@ class ZoneIndex:
         nearby = "coalesce(_circles, array())"
         for side_m, grid in self._grids:
             placed = points.withColumn("cube", cube_of("latitude", "longitude", side_m))
-            points = self._look_up(placed, grid).withColumn("_nearby", F.expr(nearby)).drop("cube", "_circles")
+            found = join_lookup(placed, grid, ["cube"], "left", self._cubes_fit)
+            points = found.withColumn("_nearby", F.expr(nearby)).drop("cube", "_circles")
             nearby = "sort_array(concat(_nearby, coalesce(_circles, array())))"
         return points
 
-    def _look_up(self, points: DataFrame, grid: DataFrame) -> DataFrame:
-        if self._broadcast_cubes:
-            return points.join(F.broadcast(grid), "cube", "left")
-        varied = [name for name in ("latitude", "longitude", "event_time", "seq") if name in points.columns]
-        salted = points.withColumn("_salt", F.pmod(F.hash(*varied), F.lit(_SALTS)))
-        copies = grid.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        return salted.join(copies.hint("merge"), ["cube", "_salt"], "left").drop("_salt")
-
 
 def _measure_size_classes(sized: DataFrame) -> list[Row]:
     """One row per doubling of the radius, so about twenty at most."""

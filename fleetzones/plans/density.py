@@ -8,6 +8,11 @@ from fleetzones.plans import sql_parts as sql
 from fleetzones.plans.common import pings, usable_stops, watched_zones
 from fleetzones.sources.inputs import read_input
 
+_ARRIVED = f"""arrived AS (
+    SELECT *, {sql.window_end("t")} AS closes,
+        max(t) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+    FROM pings)"""
+
 
 def zone_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different buses, on which routes, were in each zone every five minutes."""
@@ -22,7 +27,9 @@ def stop_zone_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return density.zone_density(pings(spark, data_dir), usable_stops(spark, data_dir))
 
 
-STOP_ZONE_DENSITY_SQL = f"WITH {sql.PINGS}, {sql.STOPS}, {sql.hits('pings', 'stops')}, {sql.RECOUNT} SELECT * FROM recount"
+STOP_ZONE_DENSITY_SQL = f"""
+WITH {sql.PINGS}, {sql.STOPS}, {sql.hits("pings", "stops")}, {sql.RECOUNT} SELECT * FROM recount
+"""
 
 
 def density_late_pings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,18 +38,30 @@ def density_late_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DENSITY_LATE_PINGS_SQL = f"""
-WITH {sql.PINGS},
-arrived AS (
-    SELECT *, {sql.window_end("t")} AS closes,
-        max(t) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
-    FROM pings),
-{sql.hits("arrived")}
+WITH {sql.PINGS}, {_ARRIVED}, {sql.hits("arrived")}
 SELECT seq, zone_id, vehicle_id, make_timestamp(t) AS event_time, make_timestamp(closes) AS window_end,
     make_timestamp(newest) AS newest_before, {sql.seconds("closes", "newest")} AS late_seconds
 FROM hits WHERE newest - closes >= 10000000
 """
 
 
+def density_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each tolerance from 0 to 15 minutes would cost each zone, in pings and in counted vehicles."""
+    return health.delay_sweep(pings(spark, data_dir), watched_zones(spark, data_dir))
+
+
+DENSITY_DELAY_SWEEP_SQL = f"""
+WITH {sql.PINGS}, {_ARRIVED}, {sql.hits("arrived")},
+judged AS (
+    SELECT *, coalesce(newest - closes >= delay_seconds * 1e6, false) AS is_dropped
+    FROM (SELECT *, unnest([0, 10, 30, 60, 300, 900]) AS delay_seconds FROM hits))
+SELECT zone_id, delay_seconds, count(*) AS pings, count(*) FILTER (is_dropped) AS dropped_pings,
+    count(DISTINCT (closes, vehicle_id)) AS vehicle_windows,
+    vehicle_windows - count(DISTINCT (closes, vehicle_id)) FILTER (NOT is_dropped) AS lost_vehicle_windows
+FROM judged GROUP BY 1, 2
+"""
+
+
 def density_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free series per zone for charts, with a trailing hourly mean and the previous day's value."""
     return crowding.density_series(read_input(spark, data_dir, "density_history"))
@@ -55,9 +74,11 @@ spine AS (
     SELECT zone_id, unnest(generate_series(min(window_end), max(window_end), INTERVAL 5 MINUTE)) AS window_end
     FROM aligned GROUP BY zone_id),
 filled AS (
-    SELECT zone_id, window_end, coalesce(vehicle_count, 0) AS vehicle_count, aligned.vehicle_count IS NOT NULL AS was_stored
+    SELECT zone_id, window_end, coalesce(vehicle_count, 0) AS vehicle_count,
+        aligned.vehicle_count IS NOT NULL AS was_stored
     FROM spine LEFT JOIN aligned USING (zone_id, window_end))
-SELECT *, avg(vehicle_count) OVER (series ROWS 11 PRECEDING) AS hour_mean, lag(vehicle_count, 288) OVER series AS day_before
+SELECT *, avg(vehicle_count) OVER (series ROWS 11 PRECEDING) AS hour_mean,
+    lag(vehicle_count, 288) OVER series AS day_before
 FROM filled WINDOW series AS (PARTITION BY zone_id ORDER BY window_end)
 """
 
@@ -71,10 +92,12 @@ DENSITY_SPIKES_SQL = f"""
 WITH {sql.COUNTS},
 spikes AS (
     SELECT * FROM counts
-    QUALIFY vehicle_count >= greatest(5, 2 * quantile_disc(vehicle_count, 0.5) OVER (PARTITION BY zone_id, hour(window_end)))),
+    QUALIFY vehicle_count >= greatest(5, 2 * quantile_disc(vehicle_count, 0.5)
+        OVER (PARTITION BY zone_id, hour(window_end)))),
 gaps AS (SELECT *, window_end - lag(window_end) OVER (PARTITION BY zone_id ORDER BY window_end) AS gap FROM spikes),
 episodes AS (
-    SELECT *, sum(if(gap <= INTERVAL 5 MINUTE, 0, 1)) OVER (PARTITION BY zone_id ORDER BY window_end) AS episode FROM gaps)
+    SELECT *, sum(if(gap <= INTERVAL 5 MINUTE, 0, 1)) OVER (PARTITION BY zone_id ORDER BY window_end) AS episode
+    FROM gaps)
 SELECT zone_id, min(window_end) AS first_window_end, max(window_end) AS last_window_end, count(*) AS windows,
     max(vehicle_count) AS peak_count
 FROM episodes GROUP BY zone_id, episode

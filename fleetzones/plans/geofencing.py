@@ -1,10 +1,13 @@
 """Geofencing over the position archive: backfills of the result tables, and analyses of visits."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetzones import schemas
 from fleetzones.analytics import visits
 from fleetzones.jobs.backfill import Backfill, handover_table
+from fleetzones.operators.pings import ARRIVAL_ORDER
 from fleetzones.plans import sql_parts as sql
 from fleetzones.plans.common import new_output, pings, usable_stops, watched_zones
 from fleetzones.sources.inputs import read_input
@@ -26,6 +29,21 @@ FROM signals
 """
 
 
+def zone_events_as_arrived(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the events in arrival order: exactly what the live job stores, false exits from stale pings included."""
+    table = ResultTables(spark, new_output(spark, "backfill")).events
+    replace(_backfill(spark, data_dir), order=ARRIVAL_ORDER).run(events=table)
+    return table.read().select("seq", *schemas.ZONE_EVENTS.names).drop("processing_time")
+
+
+ZONE_EVENTS_AS_ARRIVED_SQL = f"""
+WITH RECURSIVE {sql.PINGS}, {sql.visits(order="seq")}, {sql.SIGNALS}
+SELECT seq, make_timestamp(t) AS event_time, vehicle_id, route_id, zone_id, zone_name, event_type,
+    latitude, longitude, dwell_seconds
+FROM signals
+"""
+
+
 def zone_transitions_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the moves from the last exited zone to the next entered one into the transition table."""
     table = ResultTables(spark, new_output(spark, "backfill")).transitions
@@ -107,7 +125,8 @@ def stop_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STOP_VISITS_SQL = f"""
 WITH {sql.PINGS}, {sql.STOPS}, {sql.visits(zones="stops")}
-SELECT entry_seq, zone_id, vehicle_id, make_timestamp(entry_t) AS entry_time, dwell_seconds, pings, announced FROM visits
+SELECT entry_seq, zone_id, vehicle_id, make_timestamp(entry_t) AS entry_time, dwell_seconds, pings, announced
+FROM visits
 """
 
 
@@ -120,7 +139,8 @@ DEBOUNCED_VISITS_SQL = f"""
 WITH {sql.PINGS}, {sql.visits()},
 gaps AS (SELECT *, entry_t - lag(exit_t) OVER (PARTITION BY vehicle_id, zone_id ORDER BY first_n) AS gap FROM visits),
 chains AS (
-    SELECT *, sum(if(gap <= 30000000, 0, 1)) OVER (PARTITION BY vehicle_id, zone_id ORDER BY first_n) AS chain FROM gaps)
+    SELECT *, sum(if(gap <= 30000000, 0, 1)) OVER (PARTITION BY vehicle_id, zone_id ORDER BY first_n) AS chain
+    FROM gaps)
 SELECT arg_min(entry_seq, first_n) AS entry_seq, zone_id, vehicle_id, make_timestamp(min(entry_t)) AS entry_time,
     make_timestamp(arg_max_null(exit_t, first_n)) AS exit_time,
     {sql.seconds("min(entry_t)", "arg_max_null(exit_t, first_n)")} AS dwell_seconds, count(*) AS pieces

@@ -6,10 +6,10 @@ from fleetzones import schemas
 from fleetzones.analytics import health
 from fleetzones.functions.times import day_key, utc_text
 from fleetzones.jobs.archives import quarantine_rejects, republish
-from fleetzones.operators.messages import encode_density, encode_events, encode_transitions
+from fleetzones.operators import result_messages
 from fleetzones.operators.pings import clock_seconds
 from fleetzones.plans import sql_parts as sql
-from fleetzones.plans.common import new_output, pings, stored, topic_dump
+from fleetzones.plans.common import history, new_output, pings, stored, topic_dump
 from fleetzones.sources.inputs import read_input
 from fleetzones.sources.topic import FolderTopic
 from fleetzones.streaming.positions import ARCHIVE, start_archive
@@ -59,7 +59,8 @@ def parse_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PARSE_POSITIONS_SQL = f"""
 WITH {sql.PARSED}
-SELECT * EXCLUDE (n_bytes, reason) REPLACE (decode(msg_key) AS msg_key, make_timestamp(epoch_us(broker_time)) AS broker_time)
+SELECT * EXCLUDE (n_bytes, reason)
+    REPLACE (decode(msg_key) AS msg_key, make_timestamp(epoch_us(broker_time)) AS broker_time)
 FROM parsed WHERE reason IS NULL
 """
 
@@ -81,11 +82,7 @@ FROM parsed WHERE reason IS NOT NULL
 
 def encode_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored events, transitions and density rows as JSON result messages for downstream consumers."""
-    return (
-        encode_events(read_input(spark, data_dir, "event_history"))
-        .union(encode_transitions(read_input(spark, data_dir, "transition_history")))
-        .union(encode_density(read_input(spark, data_dir, "density_history")))
-    )
+    return result_messages.encode_results(history(spark, data_dir))
 
 
 def position_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +108,23 @@ FROM compared GROUP BY 1, 2
 """
 
 
+def vehicle_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each vehicle's clock is from the broker's: one that runs ahead closes everyone's windows early."""
+    return health.clock_offsets(read_input(spark, data_dir, "vehicle_positions"))
+
+
+VEHICLE_CLOCK_OFFSETS_SQL = f"""
+WITH offsets AS (
+    SELECT coalesce(nullif(vehicle_id, ''), 'unknown') AS vehicle_id,
+        {sql.seconds("epoch_us(broker_time)", "timestamp_s * 1000000")} AS ahead
+    FROM vehicle_positions WHERE timestamp_s BETWEEN 1 AND 4294967295)
+SELECT vehicle_id, count(*) AS records, quantile_disc(ahead, 0.05) AS p5_ahead_seconds,
+    quantile_disc(ahead, 0.5) AS median_ahead_seconds, max(ahead) AS max_ahead_seconds,
+    count(*) FILTER (ahead > 0) AS from_the_future
+FROM offsets GROUP BY ALL
+"""
+
+
 def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic and key skew per topic partition over time, for choosing partition counts."""
     return health.partition_load(topic_dump(data_dir).read(spark))

@@ -5,7 +5,16 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetzones.models import crowding, next_zone, overstay, route_lines, route_matching, travel_time, trip_habits, zone_profiles
+from fleetzones.models import (
+    crowding,
+    next_zone,
+    overstay,
+    route_lines,
+    route_matching,
+    travel_time,
+    trip_habits,
+    zone_profiles,
+)
 from fleetzones.models.store import save_model
 from fleetzones.models.trips import labelled_trips
 from fleetzones.operators.density import stored_counts
@@ -27,7 +36,8 @@ def travel_time_model(spark: SparkSession, data_dir: str, split: datetime = HIST
 
 def overstay_model(spark: SparkSession, data_dir: str, split: datetime = HISTORY_SPLIT) -> DataFrame:
     """Predict, when a bus enters a zone, whether its visit will end in an overstay alert."""
-    visits, zones = overstay.examples(read_input(spark, data_dir, "event_history")), read_input(spark, data_dir, "zones")
+    visits = overstay.examples(read_input(spark, data_dir, "event_history"))
+    zones = read_input(spark, data_dir, "zones")
     is_past = F.col("exit_time") < split
     model = save_model(overstay.fit(visits.where(is_past), zones), new_output(spark, "overstay-model"))
     return overstay.predict(model, visits.where(~is_past), zones)

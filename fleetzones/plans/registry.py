@@ -5,7 +5,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetzones.plans import density, feeds, geofencing, messages, models, reports, streams, tables, tracks, travel, zones
+from fleetzones.plans import (
+    density,
+    feeds,
+    geofencing,
+    messages,
+    models,
+    reports,
+    streams,
+    tables,
+    tracks,
+    travel,
+    zones,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

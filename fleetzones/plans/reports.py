@@ -28,7 +28,8 @@ def last_exit_history(spark: SparkSession, data_dir: str) -> DataFrame:
 LAST_EXIT_HISTORY_SQL = f"""
 WITH {sql.EVENTS},
 leaver AS (
-    SELECT first(vehicle_id ORDER BY event_time DESC, vehicle_id) AS vehicle_id FROM stored_events WHERE event_type = 'EXIT')
+    SELECT first(vehicle_id ORDER BY event_time DESC, vehicle_id) AS vehicle_id
+    FROM stored_events WHERE event_type = 'EXIT')
 SELECT event_time, vehicle_id, zone_name, event_type, dwell_seconds
 FROM stored_events JOIN leaver USING (vehicle_id) ORDER BY event_time
 """
@@ -138,7 +139,8 @@ ORPHAN_TRANSITIONS_SQL = f"""
 WITH {sql.EVENTS}, {sql.TRANSITIONS},
 checked AS (
     SELECT DISTINCT vehicle_id, transition_time, from_zone_id, to_zone_id, travel_time_seconds,
-        EXISTS (FROM stored_events e WHERE event_type = 'EXIT' AND e.vehicle_id = m.vehicle_id AND zone_id = from_zone_id
+        EXISTS (FROM stored_events e WHERE event_type = 'EXIT' AND e.vehicle_id = m.vehicle_id
+            AND zone_id = from_zone_id
             AND {sql.seconds("epoch_us(event_time)", "epoch_us(transition_time)")} = travel_time_seconds) AS has_exit,
         EXISTS (FROM stored_events e WHERE event_type = 'ENTER' AND e.vehicle_id = m.vehicle_id AND zone_id = to_zone_id
             AND event_time = transition_time) AS has_enter
@@ -171,7 +173,8 @@ ALERT_ROLLUP_SQL = f"""
 WITH {sql.EVENTS}
 SELECT (3 - bit_count(grouping(zone_id, route_id, event_day)))::INT AS depth, zone_id, route_id, event_day,
     count(*) FILTER (event_type = 'ENTER') AS entries, count(*) FILTER (event_type = 'ALERT') AS alerts,
-    count(DISTINCT vehicle_id) FILTER (event_type = 'ALERT') AS alerted_vehicles, alerts / nullif(entries, 0) AS alert_rate
+    count(DISTINCT vehicle_id) FILTER (event_type = 'ALERT') AS alerted_vehicles,
+    alerts / nullif(entries, 0) AS alert_rate
 FROM (SELECT DISTINCT * EXCLUDE (processing_time), event_time::DATE AS event_day FROM stored_events)
 WHERE event_type IN ('ENTER', 'ALERT') GROUP BY ROLLUP (zone_id, route_id, event_day) HAVING count(*) > 0
 """
@@ -186,7 +189,8 @@ def alerts_with_density(spark: SparkSession, data_dir: str) -> DataFrame:
 ALERTS_WITH_DENSITY_SQL = f"""
 WITH {sql.EVENTS}, {sql.COUNTS},
 alerts AS (
-    SELECT DISTINCT vehicle_id, zone_id, event_time, make_timestamp({sql.window_end("epoch_us(event_time)")}) AS window_end
+    SELECT DISTINCT vehicle_id, zone_id, event_time,
+        make_timestamp({sql.window_end("epoch_us(event_time)")}) AS window_end
     FROM stored_events WHERE event_type = 'ALERT')
 SELECT a.*, c.vehicle_count, p.vehicle_count AS previous_count,
     count(*) OVER (PARTITION BY a.zone_id, a.window_end) AS window_alerts

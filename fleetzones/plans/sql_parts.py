@@ -63,7 +63,8 @@ FIXES = f"{PINGS}, fixes AS (SELECT * FROM pings WHERE {IS_FIX})"
 # The pings on the topic, with `seq` as their place in the order of arrival.
 TOPIC_PINGS = f"""{PARSED},
 arrivals AS (
-    SELECT *, row_number() OVER (ORDER BY broker_time, partition_no, msg_offset) AS seq FROM parsed WHERE reason IS NULL),
+    SELECT *, row_number() OVER (ORDER BY broker_time, partition_no, msg_offset) AS seq
+    FROM parsed WHERE reason IS NULL),
 {_pings("arrivals")}"""
 
 
@@ -92,7 +93,8 @@ def hits(points: str, zones: str = "zones") -> str:
     return f"""hits AS (
     SELECT p.* EXCLUDE (parallel), z.zone_id, coalesce(z.zone_name, z.zone_id) AS zone_name, {TO_CENTRE} AS distance_m
     FROM (SELECT *, degrees(asin(sin(radians(latitude)))) AS parallel FROM {points}) p JOIN {zones} z
-      ON parallel BETWEEN lat - (radius_m + 1) / 111000 AND lat + (radius_m + 1) / 111000 AND {TO_CENTRE} <= radius_m)"""
+      ON parallel BETWEEN lat - (radius_m + 1) / 111000 AND lat + (radius_m + 1) / 111000
+     AND {TO_CENTRE} <= radius_m)"""
 
 
 def tagged(points: str) -> str:
@@ -100,7 +102,8 @@ def tagged(points: str) -> str:
     return f"""{hits(points)},
 tagged AS (
     SELECT p.*, coalesce(zone_ids, []) AS zone_ids
-    FROM {points} p LEFT JOIN (SELECT seq, list(zone_id ORDER BY zone_id) AS zone_ids FROM hits GROUP BY seq) USING (seq))"""
+    FROM {points} p
+    LEFT JOIN (SELECT seq, list(zone_id ORDER BY zone_id) AS zone_ids FROM hits GROUP BY seq) USING (seq))"""
 
 
 def steps(key: str) -> str:
@@ -154,7 +157,8 @@ crossings AS (
         lead(n) OVER path IS NULL AS is_last
     FROM signals WHERE event_type IN ('ENTER', 'EXIT')
     WINDOW path AS (PARTITION BY vehicle_id ORDER BY n, event_type, zone_id)),
-transitions AS (SELECT * FROM crossings WHERE event_type = 'ENTER' AND type_before = 'EXIT' AND from_zone_id <> zone_id)"""
+transitions AS (
+    SELECT * FROM crossings WHERE event_type = 'ENTER' AND type_before = 'EXIT' AND from_zone_id <> zone_id)"""
 
 ROUTE_IDS = "coalesce(list_sort(list(DISTINCT route_id) FILTER (route_id <> '')), []) AS route_ids"
 

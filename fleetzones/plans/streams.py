@@ -182,7 +182,8 @@ def stream_silent_in_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_SILENT_IN_ZONE_SQL = f"""
 WITH {sql.TOPIC_PINGS},
-followed AS (SELECT *, lead(t) OVER (PARTITION BY vehicle_id ORDER BY t, partition_no, msg_offset) AS next_t FROM pings),
+followed AS (
+    SELECT *, lead(t) OVER (PARTITION BY vehicle_id ORDER BY t, partition_no, msg_offset) AS next_t FROM pings),
 {sql.hits("followed")}
 SELECT vehicle_id, zone_id, make_timestamp(t) AS last_seen, route_id, latitude, longitude
 FROM hits WHERE next_t - t > 300000000 OR (next_t IS NULL AND {_NEWEST} - t > 310000000)
@@ -199,7 +200,8 @@ def stream_alert_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_ALERT_RESOLUTION_SQL = f"""
 WITH timed AS (
-    SELECT *, epoch_us(event_time) AS t, {sql.period_start("t", 1)} - dwell_seconds * 1000000 AS entry_t FROM event_history)
+    SELECT *, epoch_us(event_time) AS t, {sql.period_start("t", 1)} - dwell_seconds * 1000000 AS entry_t
+    FROM event_history)
 SELECT DISTINCT vehicle_id, zone_id, make_timestamp(entry_t) AS entry_time, make_timestamp(a.t) AS alert_time,
     make_timestamp(x.t) AS exit_time, {sql.seconds("a.t", "x.t")} AS open_seconds
 FROM timed a JOIN timed x USING (vehicle_id, zone_id, entry_t)

@@ -32,7 +32,8 @@ centred AS (
     SELECT *, quantile_disc(travel_time_seconds, 0.5) OVER pair AS median_seconds
     FROM moves WINDOW pair AS (PARTITION BY from_zone_id, to_zone_id) QUALIFY count(*) OVER pair >= 5)
 SELECT transition_time, vehicle_id, route_id, from_zone_id, to_zone_id, travel_time_seconds, median_seconds,
-    quantile_disc(abs(travel_time_seconds - median_seconds), 0.5) OVER (PARTITION BY from_zone_id, to_zone_id) AS mad_seconds
+    quantile_disc(abs(travel_time_seconds - median_seconds), 0.5)
+        OVER (PARTITION BY from_zone_id, to_zone_id) AS mad_seconds
 FROM centred QUALIFY travel_time_seconds > median_seconds + 5 * mad_seconds
 """
 
@@ -45,7 +46,8 @@ def frequent_zone_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 FREQUENT_ZONE_PATHS_SQL = """
 WITH numbered AS (
     SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY t, from_zone_id, to_zone_id) AS n
-    FROM (SELECT DISTINCT vehicle_id, epoch_us(transition_time) AS t, from_zone_id, to_zone_id FROM transition_history)),
+    FROM (SELECT DISTINCT vehicle_id, epoch_us(transition_time) AS t, from_zone_id, to_zone_id
+          FROM transition_history)),
 links AS (
     SELECT a.vehicle_id, a.n, a.from_zone_id AS zone_1, b.from_zone_id AS zone_2, b.to_zone_id AS zone_3
     FROM numbered a JOIN numbered b ON a.vehicle_id = b.vehicle_id AND b.n = a.n + 1

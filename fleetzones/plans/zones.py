@@ -28,7 +28,8 @@ SELECT source_table, zone_id, coalesce(zone_name, zone_id) AS zone_name, lat, lo
          WHEN (radius_m > 0 AND isfinite(radius_m)) IS NOT TRUE THEN 'bad_radius'
          WHEN source_table = 'zones' AND zone_id IN (SELECT zone_id FROM stops) THEN 'replaced'
          ELSE 'ok' END AS status
-FROM (SELECT 'zones' AS source_table, * FROM zones UNION ALL BY NAME SELECT 'stop_zones' AS source_table, * FROM stop_zones)
+FROM (SELECT 'zones' AS source_table, * FROM zones
+      UNION ALL BY NAME SELECT 'stop_zones' AS source_table, * FROM stop_zones)
 """
 
 
@@ -36,7 +37,9 @@ def zone_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ping with each zone that contains it, its distance from the centre and its window."""
     zones = watched_zones(spark, data_dir)
     inside = zones.with_names(zones.join(pings(spark, data_dir))).withColumn("window_end", window_end("event_time"))
-    return inside.select("seq", "zone_id", "zone_name", "vehicle_id", "route_id", "event_time", "window_end", "distance_m")
+    return inside.select(
+        "seq", "zone_id", "zone_name", "vehicle_id", "route_id", "event_time", "window_end", "distance_m"
+    )
 
 
 ZONE_JOIN_SQL = f"""

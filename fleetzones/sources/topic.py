@@ -6,7 +6,7 @@ Both give rows in the `MESSAGES` schema. To publish, rows need `msg_key`, `msg_v
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -56,7 +56,8 @@ class FolderTopic:
         load = Location(spark, f"{self.path}/load_id={load_id}")
         if load.exists():
             return
-        addressed = messages.withColumns({"topic": F.lit(self.name), "partition_no": _partition_of_key(self.partitions)})
+        partition = F.pmod(F.hash("msg_key"), F.lit(self.partitions))
+        addressed = messages.withColumns({"topic": F.lit(self.name), "partition_no": partition})
         ordered = addressed.select(*schemas.MESSAGES.names, *headers).sortWithinPartitions("partition_no", "msg_offset")
         hidden = OwnFolder(spark, self.path, "_sending")
         ordered.write.parquet(hidden.path)
@@ -118,7 +119,3 @@ def to_kafka_records(messages: DataFrame, headers: tuple[str, ...] = ()) -> Data
         pairs = [f"named_struct('key', '{name}', 'value', binary(string({name})))" for name in headers]
         columns.append(F.expr(f"array({', '.join(pairs)}) AS headers"))
     return messages.repartition("msg_key").sortWithinPartitions("msg_offset").select(*columns)
-
-
-def _partition_of_key(partitions: int) -> Column:
-    return F.pmod(F.hash("msg_key"), F.lit(partitions))

@@ -60,7 +60,8 @@ def start_density(
 ) -> list[StreamingQuery]:
     """The density job: fill the density table from tumbling windows, and quarantine unreadable messages."""
     table = ResultTables(spark, settings.output).density.create()
-    members = window_members(_inside(spark, topic, zones, windows), F.window("event_time", f"{windows.seconds} seconds"))
+    tumbling = F.window("event_time", f"{windows.seconds} seconds")
+    members = window_members(_inside(spark, topic, zones, windows), tumbling)
 
     def store(batch: Batch) -> None:
         batch.store(table, count_members(_with_window_end(batch.rows), zones))

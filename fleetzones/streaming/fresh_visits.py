@@ -115,6 +115,6 @@ def _finished(visits: DataFrame, thresholds: Thresholds) -> DataFrame:
 
 def _end_state(pings: DataFrame, visits: DataFrame) -> DataFrame:
     newest = pings.groupBy("vehicle_id").agg(*[F.max_by(name, "seq").alias(name) for name in _PLACE])
-    visit = F.struct("zone_id", F.struct("entry_time", "stale_pings"))
-    still_open = visits.where("exit_time IS NULL").groupBy("vehicle_id")
-    return newest.join(still_open.agg(F.map_from_entries(F.collect_list(visit)).alias("open_visits")), "vehicle_id", "left")
+    by_zone = F.map_from_entries(F.collect_list(F.struct("zone_id", F.struct("entry_time", "stale_pings"))))
+    still_open = visits.where("exit_time IS NULL").groupBy("vehicle_id").agg(by_zone.alias("open_visits"))
+    return newest.join(still_open, "vehicle_id", "left")

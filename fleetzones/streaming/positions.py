@@ -67,8 +67,8 @@ def start_archive(spark: SparkSession, topic: Topic, settings: StreamSettings) -
 
 def archived_positions(spark: SparkSession, output: str) -> DataFrame:
     """What `start_archive` has stored, with the arrival number `seq` that the batch jobs order and identify by."""
-    records = DayTable(spark, output, ARCHIVE).read()
-    return materialize(scan(records, [], BROKER_ORDER, seq=running_sum(F.lit(1))).select(*schemas.VEHICLE_POSITIONS.names))
+    numbered = scan(DayTable(spark, output, ARCHIVE).read(), [], BROKER_ORDER, seq=running_sum(F.lit(1)))
+    return materialize(numbered.select(*schemas.VEHICLE_POSITIONS.names))
 
 
 def start_report_dedup(

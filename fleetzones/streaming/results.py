@@ -57,11 +57,13 @@ def start_alert_resolution(
         side(ALERT, "alert_time")
         .join(side(EXIT, "exit_time"), _VISIT)
         .where(f"exit_time >= alert_time AND exit_time <= alert_time + INTERVAL {longest_hours:d} HOURS")
+        .withColumn("entry_time", F.timestamp_seconds("entry_second"))
+        .withColumn("open_seconds", whole_seconds("alert_time", "exit_time"))
+        .select(*RESOLVED_ALERTS.schema.names)
     )
 
     def handle(batch: Batch) -> None:
-        times = {"entry_time": F.timestamp_seconds("entry_second"), "open_seconds": whole_seconds("alert_time", "exit_time")}
-        batch.store(table, batch.rows.withColumns(times).drop("entry_second"))
+        batch.store(table, batch.rows)
 
     return [start_stream(RESOLVED_ALERTS.name, pairs, handle, settings, spark_settings=SKIP_EMPTY_BATCHES)]
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from fleetzones.session import cached, configured
+from fleetzones.session import cached, configured, is_local
 from fleetzones.sources.console import print_rows
 from fleetzones.sources.database import Database
 from fleetzones.sources.day_table import DayTable
@@ -17,8 +17,15 @@ from fleetzones.sources.versioned_table import VersionedTable
 # For jobs whose watermark only clears old state: a micro-batch without input would have nothing to emit.
 SKIP_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+# Keeps state on the executors' disks rather than in their heaps.
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _ADAPTIVE = "spark.sql.adaptive.enabled"
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -90,9 +97,7 @@ def start_stream(
 
     trigger = {"processingTime": f"{settings.trigger_seconds} seconds"} if settings.follow else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(on_batch)
-    # State partitions are fixed for good and never coalesced, so unless told otherwise match them to the cores.
-    partitions = spark.conf.get(_PARTITIONS, None) or str(spark.sparkContext.defaultParallelism)
-    with configured(spark, {_PARTITIONS: partitions, **(spark_settings or {}), **settings.spark_settings}):
+    with configured(spark, {**_state_defaults(spark), **(spark_settings or {}), **settings.spark_settings}):
         return writer.start(checkpointLocation=settings.checkpoint_of(job))
 
 
@@ -105,3 +110,10 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """Unless the session says otherwise: RocksDB on a cluster, and on one machine only a state partition per core."""
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = one_per_core if is_local(spark) else ROCKSDB_STATE
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -93,7 +93,8 @@ def transition(seconds: float, origin: str = "A", destination: str = "B", travel
 
 
 def density(seconds: float, count: int = 1, **fields) -> dict:
-    return {"window_end": at(seconds), "zone_id": "A", "zone_name": "A", "vehicle_count": count, "route_ids": [], **fields}
+    zone = {"zone_id": "A", "zone_name": "A"}
+    return {"window_end": at(seconds), **zone, "vehicle_count": count, "route_ids": [], **fields}
 
 
 def protobuf(*fields: tuple[int, int | float | str | bytes]) -> bytes:

@@ -10,7 +10,11 @@ from tests import odd_tables
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "6g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "6g",
+    }
     session = build_session("fleetzones-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session

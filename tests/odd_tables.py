@@ -37,6 +37,7 @@ _VEHICLES = ["shared"] * 4 + ["BUS_1002", "bus_1002", "BUS_1002 ", "ßus", None,
 _ROUTES = ["R1", "R1", "R1", "R10", "r1", "", None]
 _STORED_ZONES = ["inner", "inner", "Outer", "žluť", "gone"]
 _DAY = 86_400
+_CUTOFF = -6 * _DAY + 13 * 3_600
 
 
 def write_all(folder: Path) -> str:
@@ -44,8 +45,8 @@ def write_all(folder: Path) -> str:
     positions = _positions(chance)
     columns = INPUT_SCHEMAS["zones"].names
     stops = [
-        (f"stop{number}", f"Stop {number % 5}", *_near(chance, chance.choice(_PLACES)), chance.choice([20.0, 60.0, 3e3]))
-        for number in range(40)
+        (f"stop{n}", f"Stop {n % 5}", *_near(chance, chance.choice(_PLACES)), chance.choice([20.0, 60.0, 3e3]))
+        for n in range(40)
     ]
     tables = {
         "zones": [dict(zip(columns, (*circle, -index))) for index, circle in enumerate(_CIRCLES)],
@@ -102,7 +103,7 @@ def _messages(chance: random.Random, positions: list[dict]) -> list[dict]:
 
 def _moment(chance: random.Random) -> float:
     """Seconds on a coarse grid, so that rows often coincide: around the retention cutoff, and around midnight."""
-    start = chance.choice([-6 * _DAY + 13 * 3_600, -8 * _DAY, 0])
+    start = chance.choice([_CUTOFF, -8 * _DAY, 0])
     return start + 60 * chance.randrange(-10, 10) + chance.choice([0, 0, 0, 0.25, 0.75, -0.5])
 
 
@@ -140,7 +141,7 @@ def _transitions(chance: random.Random) -> list[dict]:
 def _density(chance: random.Random) -> list[dict]:
     rows = [
         builders.density(
-            chance.choice([0, -_DAY, -6 * _DAY + 13 * 3_600, -20 * _DAY]) + chance.choice([*range(-1_800, 1_800, 300), 7]),
+            chance.choice([0, -_DAY, _CUTOFF, -20 * _DAY]) + chance.choice([*range(-1_800, 1_800, 300), 7]),
             chance.choice([0, 1, 1, 2, 2, 3, 5, 12]),
             zone_id=chance.choice([*_STORED_ZONES, f"stop{chance.randrange(12)}"]),
             zone_name=chance.choice(["Old name", "It's \"new\", ž"]),

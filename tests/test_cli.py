@@ -20,8 +20,8 @@ def run(spark, tmp_path, capsys):
 
 
 def test_from_snapshots_to_reports_to_a_backfill_and_expiry(run, tmp_path):
-    records = track("bus", "A@0 A@40 O@50 B@200")
-    write(tmp_path / "polls" / "1.parquet", [snapshot(n, feed([r])) for n, r in enumerate(records)], schemas.FEED_SNAPSHOTS)
+    polls = [snapshot(n, feed([record])) for n, record in enumerate(track("bus", "A@0 A@40 O@50 B@200"))]
+    write(tmp_path / "polls" / "1.parquet", polls, schemas.FEED_SNAPSHOTS)
 
     def history() -> list[str]:
         return [row["event_type"] for row in run("report vehicle-history --output ~/out --vehicle bus")]

@@ -41,7 +41,8 @@ def test_visitor_estimates_are_close_at_every_grain(spark, folder):
 
 def test_hot_keys_are_all_found_and_no_cold_one_is(spark, folder):
     counts = " UNION ALL ".join(
-        f"SELECT '{name}', {name}, count(*) FROM vehicle_positions WHERE {name} NOTNULL GROUP BY ALL" for name in ID_COLUMNS
+        f"SELECT '{name}', {name}, count(*) FROM vehicle_positions WHERE {name} NOTNULL GROUP BY ALL"
+        for name in ID_COLUMNS
     )
     exact = {key: count for key, (count,) in keyed(run_sql(counts, folder), 2).items()}
     ((records,),) = rows_of(run_sql("SELECT count(*) FROM vehicle_positions", folder))

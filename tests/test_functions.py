@@ -39,8 +39,8 @@ def test_times_are_utc_in_any_session(spark, time_zone):
     moments = [-77_399.999001, 0, -START - 0.5]
     with configured(spark, {"spark.sql.session.timeZone": time_zone}):
         table = frame(spark, [{"t": at(seconds)} for seconds in moments], schema(t=TIME))
-        parts = (times.utc_text("t"), times.iso_text("t"), times.day_key("t"), times.utc_hour("t"), times.window_end("t"))
-        assert collect(table.select(*parts)) == [
+        parts = (times.utc_text, times.iso_text, times.day_key, times.utc_hour, times.window_end)
+        assert collect(table.select(*[part("t") for part in parts])) == [
             ("2025-03-09 02:30:00.000", "2025-03-09T02:30:00.000999+00:00", 20250309, 2, -77_100),
             ("2025-03-10 00:00:00.000", "2025-03-10T00:00:00.000000+00:00", 20250310, 0, 300),
             ("1969-12-31 23:59:59.500", "1969-12-31T23:59:59.500000+00:00", 19691231, 23, -START),

@@ -16,7 +16,10 @@ CASES = {
         "ENTER B@400; A to B@400 130",
     ),
     "alert on exit": ("A@0 A@100 O@200", "ENTER A@0; EXIT A@200 200; ALERT A@200 200"),
-    "re-entry uses up the exit": ("A@0 O@15 A@30 B@45", "ENTER A@0; EXIT A@15 15; ENTER A@30; ENTER B@45; EXIT A@45 15"),
+    "re-entry uses up the exit": (
+        "A@0 O@15 A@30 B@45",
+        "ENTER A@0; EXIT A@15 15; ENTER A@30; ENTER B@45; EXIT A@45 15",
+    ),
     "direct hops": ("A@0 B@15 C@45", "ENTER A@0; ENTER B@15; EXIT A@15 15; ENTER C@45; A to C@45 30; EXIT B@45 30"),
     "uneven pings": (
         "A@0 A@130 A@185 A@195 A@250 A@255",

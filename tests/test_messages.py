@@ -1,4 +1,5 @@
 import json
+import math
 from collections import Counter
 
 import pytest
@@ -31,7 +32,6 @@ REJECTED = {
     b'{"latitude": 1}{"latitude": 2}': "malformed",
     b'{"latitude": 1,}': "malformed",
     b"{'latitude': 1}": "malformed",
-    b'{"latitude": NaN}': "malformed",
     b'{"stop_id": "\xff"}': "malformed",
     b'{"stop_id": "\\x"}': "malformed",
     b'{"stop_id": "line\nbreak"}': "malformed",
@@ -51,6 +51,7 @@ ACCEPTED = {
     b'{"latitude": 1, "latitude": 2}': (2.0, None, None),
     b'{"latitude": 4.43e1, "bearing": "north", "current_status": [], "timestamp": 5}': (44.3, 5, None),
     b'{"latitude": 44.34461975097656, "timestamp": 1741905644.75}': (44.34461975097656, 1741905644, None),
+    b'{"latitude": -Infinity, "bearing": NaN, "timestamp": NaN}': (-math.inf, None, None),
     b'{"timestamp": -1.9}': (None, -1, None),
     b'{"timestamp": 1e3}': (None, 1000, None),
     b'{"timestamp": "0017"}': (None, 17, None),
@@ -88,12 +89,13 @@ def test_published_positions_parse_back_exactly(spark, tmp_path):
     records = [
         *track('say "ž"\\\n', "A@1 N@2 O@3", bearing=268.8999938964844, current_status=0, route_id=""),
         *track("", "B@4", first_seq=10, trip_id="trip"),
-        *track(None, "B@5", first_seq=20),
+        *track(None, "B@5", first_seq=20, longitude=math.inf, stop_id='"bearing":"x"'),
     ]
     write(tmp_path / "vehicle_positions.parquet", records, schemas.VEHICLE_POSITIONS)
     sent = {seq: rest for seq, *rest in collect(plans.position_publish(spark, str(tmp_path)))}
 
-    assert {seq: key for seq, (_, _, key, _) in sent.items()} == {0: 'say "ž"\\\n', 2: 'say "ž"\\\n', 10: "trip", 20: "unknown"}
+    keys = {seq: key for seq, (_, _, key, _) in sent.items()}
+    assert keys == {0: 'say "ž"\\\n', 2: 'say "ž"\\\n', 10: "trip", 20: "unknown"}
     assert sent[0][:2] == sent[2][:2] and sent[0][0] == "vehicle-positions"
     for record in (record for record in records if record["seq"] in sent):
         wanted = json.loads(message(record)["msg_value"])
@@ -122,7 +124,9 @@ def test_kafka_records_keep_each_keys_order_and_map_back(spark):
 def test_result_messages_parse_back_exactly(spark, odd_dir):
     tagged = "SELECT '{}' AS _kind, epoch_ms({time}) AS event_time_ms, * EXCLUDE ({drop}) FROM {table}"
     statements = {
-        "zone_event": tagged.format("zone_event", time="event_time", drop="event_time, processing_time", table="event_history"),
+        "zone_event": tagged.format(
+            "zone_event", time="event_time", drop="event_time, processing_time", table="event_history"
+        ),
         "zone_transition": tagged.format(
             "zone_transition", time="transition_time", drop="transition_time", table="transition_history"
         ),

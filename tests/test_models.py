@@ -51,7 +51,8 @@ def test_next_zone_beats_the_most_frequent_destination(spark, data_dir):
 
 def test_routes_are_recognised_from_tracks_the_same_way_each_time(spark, data_dir):
     found, again = (sorted(collect(plans.route_inference(spark, data_dir))) for _ in range(2))
-    known = set(table("FROM vehicle_positions WHERE broker_time < TIMESTAMPTZ '2025-03-12 00:00:00+00'", data_dir).route_id)
+    past = table("FROM vehicle_positions WHERE broker_time < TIMESTAMPTZ '2025-03-12 00:00:00+00'", data_dir)
+    known = set(past.route_id)
     verdicts = [route == predicted for _, route, predicted in found if route and route in known]
     assert found == again and all(predicted for *_, predicted in found)
     assert len(verdicts) >= 30 and np.mean(verdicts) >= 0.8
@@ -76,7 +77,7 @@ def test_saved_models_fall_back_for_what_they_have_not_seen(spark, tmp_path):
     def moves(*rows):
         return frame(spark, rows, schemas.ZONE_TRANSITIONS)
 
-    past = moves(transition(0, travel=50), transition(1, travel=60), transition(2, travel=9**9), transition(3, "B", "C", 7))
+    past = moves(*[transition(n, travel=time) for n, time in enumerate((50, 60, 9**9))], transition(3, "B", "C", 7))
     new = moves(transition(9, travel=-1), transition(10, "B", "new"), transition(11, "new", "new", route_id=""))
     save_model(travel_time.fit(travel_time.examples(past)), str(tmp_path))
     seconds = travel_time.predict(load_model(spark, str(tmp_path)), travel_time.examples(new))
@@ -97,7 +98,8 @@ def test_saved_models_fall_back_for_what_they_have_not_seen(spark, tmp_path):
 @pytest.fixture(scope="module")
 def one_route(tmp_path_factory):
     """A route north through zones A, B and C and then east, driven twelve times as usual and four times not."""
-    usual = [(44.30 + step / 1_000, -33.60) for step in range(41)] + [(44.34, -33.60 + step / 1_000) for step in range(1, 21)]
+    usual = [(44.30 + step / 1_000, -33.60) for step in range(41)]
+    usual += [(44.34, -33.60 + step / 1_000) for step in range(1, 21)]
     trips = {f"usual {number}": usual for number in range(12)} | {
         "a glitch": [*usual[:50], (44.9, -33.0), *usual[50:]],
         "detour": usual[:41] + [(44.35 + step / 1_000, -33.62) for step in range(20)],

@@ -60,7 +60,7 @@ def test_the_edge_is_inside_and_odd_values_never_are(spark):
     wide = ZoneIndex(frame(spark, [{"zone_id": "wide", "radius_m": 1e3, **centre}], schemas.ZONES))
     ((distance,),) = collect(wide.join(points_frame(spark, [point])), "distance_m")
     radii = {"edge": distance, "short": math.nextafter(distance, 0), "nan": math.nan, "inf": math.inf, "null": None}
-    zones = frame(spark, [{"zone_id": name, "radius_m": radius, **centre} for name, radius in radii.items()], schemas.ZONES)
+    zones = frame(spark, [{"zone_id": name, "radius_m": radii[name], **centre} for name in radii], schemas.ZONES)
     rows = points_frame(spark, [point, (math.nan, -33.6), (44.3, math.inf), (None, None)])
     assert_same_rows(collect(ZoneIndex(zones).tag(rows), "seq", "zone_ids"), [(0, ["edge"]), (1, []), (2, []), (3, [])])
 
@@ -88,7 +88,8 @@ def test_nearest_neighbours_are_exact_in_and_around_crowds(spark):
 def test_stop_clusters_are_the_components_of_the_overlaps(spark, request, tables):
     folder = request.getfixturevalue(tables)
     stops = rows_of(run_sql(f"WITH {sql.STOPS} SELECT zone_id, zone_id AS again FROM stops", folder))
-    cluster = brute_force.components(stops + rows_of(run_sql(zone_plans.ZONE_OVERLAPS_SQL, folder), ["zone_a", "zone_b"]))
+    touching = rows_of(run_sql(zone_plans.ZONE_OVERLAPS_SQL, folder), ["zone_a", "zone_b"])
+    cluster = brute_force.components(stops + touching)
     seen = f"WITH {sql.PINGS}, {sql.STOPS}, {sql.hits('pings', 'stops')} SELECT DISTINCT zone_id, vehicle_id FROM hits"
     visitors = brute_force.grouped({(cluster[zone], vehicle) for zone, vehicle in rows_of(run_sql(seen, folder))})
     members = brute_force.grouped((name, zone) for zone, name in cluster.items())

@@ -20,7 +20,7 @@ from fleetzones.sources.snapshots import SnapshotSource
 from fleetzones.sources.topic import FolderTopic
 from fleetzones.streaming import density, fresh_visits, ingest, positions, results, silence
 from fleetzones.streaming.geofence import start_geofence
-from fleetzones.streaming.runner import StreamSettings, await_all
+from fleetzones.streaming.runner import ROCKSDB_STATE, StreamSettings, await_all
 from tests.builders import ZONES, collect, event, feed, frame, message, raw_message, snapshot, track, transition, write
 from tests.comparing import assert_matches_sql, run_sql
 
@@ -48,6 +48,9 @@ class Site:
         self.deliver([*messages, *extra])
         return messages
 
+    def stream(self, schema):
+        return stream_parquet(self.spark, str(self.input), schema)
+
     def forget_last_commit(self, job: str) -> None:
         """Leave the checkpoint as if the job had died after storing its last batch but before noting that."""
         commits = Path(self.settings.checkpoint_of(job)) / "commits"
@@ -86,7 +89,7 @@ def test_vehicle_state_survives_restarts_and_replayed_batches(spark, site, odd_d
             site.forget_last_commit(fresh_visits.VISITS.name)
 
     expected = f"FROM ({plans.GEOFENCE_STREAM_JOB_SQL}) SELECT vehicle_id, route_id,"
-    events = f"{expected} event_type, event_time, zone_id, latitude, seconds AS dwell_seconds WHERE from_zone_id IS NULL"
+    events = f"{expected} event_type, event_time, zone_id, latitude, seconds AS dwell_seconds WHERE from_zone_id ISNULL"
     moves = f"{expected} from_zone_id, zone_id AS to_zone_id, seconds AS travel_time_seconds WHERE from_zone_id NOTNULL"
     assert_matches_sql(site.table(EVENTS).toArrow(), events, odd_dir)
     assert_matches_sql(site.table(TRANSITIONS).toArrow(), moves, odd_dir)
@@ -105,7 +108,8 @@ def test_geofencing_takes_over_from_a_backfill_and_feeds_console_and_database(sp
     expected = [("ALERT", 185, 185), ("DWELL", 190, 190), ("ENTER", 50, None)]
     columns = ("event_type", "event_time", "dwell_seconds")
     assert site.stored(EVENTS, *columns) == sorted(collect(settings.database.read(spark, EVENTS), *columns)) == expected
-    assert site.stored(TRANSITIONS, "from_zone_name", "to_zone_name", "travel_time_seconds") == [("Birch, North", "Čedar", 40)]
+    moves = site.stored(TRANSITIONS, "from_zone_name", "to_zone_name", "travel_time_seconds")
+    assert moves == [("Birch, North", "Čedar", 40)]
     printed = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
     assert sorted(row.get("event_type", "move") for row in printed) == ["ALERT", "DWELL", "ENTER", "move"]
 
@@ -153,7 +157,8 @@ def test_ingest_keeps_fetch_order_and_sends_nothing_twice(spark, site, tmp_path)
     sent = sorted(collect(topic.read(spark), "msg_offset", "partition_no", "msg_value"))
     assert [json.loads(value)["timestamp"] % 100 for *_, value in sent] == [1, 2, 4, 5]
     assert len({partition for _, partition, _ in sent}) == 1
-    assert site.stored(ingest.POLLS, "snapshot_id", "vehicle_entities", "positions") == [(1, 1, 1), (2, 3, 2), (3, None, None), (4, 1, 1)]
+    polls = site.stored(ingest.POLLS, "snapshot_id", "vehicle_entities", "positions")
+    assert polls == [(1, 1, 1), (2, 3, 2), (3, None, None), (4, 1, 1)]
     assert collect(failed_snapshots_table(spark, site.settings.output).read(), "snapshot_id") == [(3,)]
 
 
@@ -174,7 +179,8 @@ def test_archive_dedup_and_live_map_recognise_repeats_across_a_restart(spark, si
     site.send(*first, a="A@0 C@0")
     run()
 
-    assert sorted(collect(positions.archived_positions(spark, site.settings.output), "seq")) == [(n,) for n in range(1, 6)]
+    archived = positions.archived_positions(spark, site.settings.output)
+    assert sorted(collect(archived, "seq")) == [(n,) for n in range(1, 6)]
     assert site.stored(positions.REPORTS, "event_time", "latitude") == [(0, 44.30), (0, 44.34), (15, 44.32)]
     live_map = positions.live_map_table(spark, site.settings.output).read()
     newest = sorted(collect(live_map, "vehicle_id", "event_time", "zone_ids", "origin"))
@@ -201,18 +207,22 @@ def test_silences_end_sessions_and_warn_once(spark, site, zones):
 
 def test_alerts_pair_with_exits_once_whichever_comes_first(spark, site):
     def run(*rows):
-        site.deliver([event(time, kind, dwell_seconds=int(time), vehicle_id=bus) for bus, kind, time in rows], schemas.ZONE_EVENTS)
-        await_all(results.start_alert_resolution(stream_parquet(spark, str(site.input), schemas.ZONE_EVENTS), site.settings))
+        events = [event(time, kind, dwell_seconds=int(time), vehicle_id=bus) for bus, kind, time in rows]
+        site.deliver(events, schemas.ZONE_EVENTS)
+        await_all(results.start_alert_resolution(site.stream(schemas.ZONE_EVENTS), site.settings))
 
     run(("a", "ALERT", 180.5), ("b", "EXIT", 14_580), ("c", "EXIT", 14_580.5), ("d", "ALERT", 200), ("d", "EXIT", 200))
     run(("a", "EXIT", 200), ("b", "ALERT", 180), ("c", "ALERT", 180), ("d", "ALERT", 200), ("d", "EXIT", 200))
     assert site.stored(results.RESOLVED_ALERTS, "vehicle_id", "open_seconds") == [("a", 19), ("b", 14_400), ("d", 0)]
 
 
-def test_daily_moves_count_late_rows_and_no_replayed_batch(spark, site):
+@pytest.mark.parametrize("state_store", [{}, ROCKSDB_STATE], ids=["in memory", "RocksDB"])
+def test_daily_moves_count_late_rows_and_no_replayed_batch(spark, site, state_store):
+    settings = replace(site.settings, spark_settings=state_store)
+
     def run(*rows):
         site.deliver(rows, schemas.ZONE_TRANSITIONS)
-        await_all(results.start_daily_moves(stream_parquet(spark, str(site.input), schemas.ZONE_TRANSITIONS), site.settings))
+        await_all(results.start_daily_moves(site.stream(schemas.ZONE_TRANSITIONS), settings))
 
     run(transition(10), transition(10), transition(20, "B", "A"), transition(900_000))
     site.forget_last_commit(results.DAILY_MOVES.name)
@@ -230,4 +240,5 @@ def test_a_failing_sink_fails_the_job_and_a_restart_loses_nothing(spark, site, z
 
     working = replace(site.settings, database=Database.embedded(spark))
     await_all(density.start_density(spark, site.topic, zones, working))
-    assert site.stored(DENSITY, "window_end") == collect(working.database.read(spark, DENSITY), "window_end") == [(300,)]
+    assert site.stored(DENSITY, "window_end") == [(300,)]
+    assert collect(working.database.read(spark, DENSITY), "window_end") == [(300,)]

@@ -10,12 +10,13 @@ from fleetzones import schemas
 from fleetzones.jobs import upkeep
 from fleetzones.jobs.backfill import Backfill
 from fleetzones.jobs.catalog import bad_circles_table, catalog_path, merge_catalog
-from fleetzones.jobs.load import load_results
+from fleetzones.jobs.load import load_result_messages, load_results
+from fleetzones.operators.result_messages import encode_results
 from fleetzones.operators.zone_index import ZoneIndex
 from fleetzones.session import configured
 from fleetzones.sources import storage
 from fleetzones.sources.day_table import DayTable
-from fleetzones.sources.quarantine import refused_rows_table
+from fleetzones.sources.quarantine import refused_rows_table, unknown_results_table
 from fleetzones.sources.result_tables import EVENTS, ResultTables
 from fleetzones.sources.versioned_table import VersionedTable
 from fleetzones.sources.zones import load_zones
@@ -72,6 +73,23 @@ def test_a_load_is_partitioned_sorted_checked_and_safe_to_retry(spark, tables):
     assert sorted(collect(refused, "event_time", "reason")) == [(1, "unknown_event_type"), (2, "measure_out_of_range")]
 
 
+def test_result_messages_go_to_the_table_of_their_kind(spark, tables):
+    rows = {
+        "zone_events": events(spark, 1.25, event(2, "EXIT", dwell_seconds=0)),
+        "zone_transitions": frame(spark, [transition(5)], schemas.ZONE_TRANSITIONS),
+        "zone_density": frame(spark, [density(0), density(300, route_ids=["b", "a"])], schemas.ZONE_DENSITY),
+    }
+    # These messages are made up for the test, and corrupted on purpose.
+    strays = ["", "{", '{"_kind": "other", "event_time_ms": 1}', '{"window_end_ms": 1, "vehicle_count": "x"}']
+    unknown = frame(spark, [{"message": text} for text in strays], schemas.schema(message=schemas.TEXT))
+    load_result_messages(tables, encode_results(rows).select("message").union(unknown), "messages")
+
+    for table in tables:
+        columns = [name for name in table.layout.record.names if name != "processing_time"]
+        assert sorted(collect(table.read(), *columns)) == collect(rows[table.layout.name], *columns)
+    assert {text for (text,) in collect(unknown_results_table(spark, tables.root).read(), "message")} == set(strays)
+
+
 def test_a_backfill_replaces_the_days_it_covers_and_no_others(spark, tables):
     tables.events.append(events(spark, -5, 7, DAY + 7, 2 * DAY + 7), "live")
     untouched = files(tables.events, "20250309") | files(tables.events, "20250312")
@@ -138,7 +156,7 @@ def test_cleaning_survives_a_stop_and_then_finds_nothing_more(spark, tables, mon
 
 
 def test_density_repair_survives_a_stop_and_spares_other_days(spark, tables, monkeypatch):
-    tables.density.append(frame(spark, [density(300, 9), density(900, 9), density(-300, 9)], schemas.ZONE_DENSITY), "live")
+    tables.density.append(frame(spark, [density(end, 9) for end in (-300, 300, 900)], schemas.ZONE_DENSITY), "live")
     other_day = files(tables.density, "20250309")
     positions = frame(spark, track("bus", "A@0 A@300"), schemas.VEHICLE_POSITIONS)
 
@@ -147,7 +165,8 @@ def test_density_repair_survives_a_stop_and_spares_other_days(spark, tables, mon
 
     stop_while_publishing(monkeypatch, tables.density, 20250310, repair)
     assert collect(repair(), "origin") == [("replaced",)] * 2
-    assert sorted(collect(tables.density.read(), "window_end", "vehicle_count")) == [(-300, 9), (300, 1), (600, 1), (900, 9)]
+    counts = collect(tables.density.read(), "window_end", "vehicle_count")
+    assert sorted(counts) == [(-300, 9), (300, 1), (600, 1), (900, 9)]
     assert files(tables.density, "20250309") == other_day
 
 

@@ -55,6 +55,12 @@ def test_only_the_hot_key_is_cut_even_if_all_its_rows_have_one_time(spark):
     assert max(size for *_, size in sizes) < 900_000 / 8
 
 
+def test_cuts_planned_before_copies_are_removed_lose_no_neighbour(spark, tiny_slices):
+    rows = spark.range(90).selectExpr("'key' AS key", "if(id < 60, id, 30) AS n")
+    compared = Timeline.plan(rows, ["key"], ["n"]).with_previous(rows.distinct(), before="n")
+    assert sorted(collect(compared, "n", "before")) == [(0, None), *[(n, n - 1) for n in range(1, 60)]]
+
+
 def test_small_tables_are_not_cut(spark, records):
     assert not Timeline.plan(frame(spark, records, ROWS), ["key"], ["n"]).is_cut
 
@@ -76,4 +82,5 @@ def test_anchors_carry_across_slices_and_arrow_batches(spark, tiny_slices, recor
 
     rows = frame(spark, records, ROWS)
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        assert_same_rows(collect(with_anchors(rows, Timeline.plan(rows, ["key"], ["n"]), rule), "n", "anchor"), expected)
+        anchored = with_anchors(rows, Timeline.plan(rows, ["key"], ["n"]), rule)
+        assert_same_rows(collect(anchored, "n", "anchor"), expected)

@@ -18,8 +18,10 @@ def folder(spark, request):
 
 
 def tracks_of(folder: str, key: str) -> dict[str, list[tuple]]:
-    fixes = f"SELECT {key}, seq, t, latitude, longitude, len(zone_ids) > 0 FROM tagged WHERE {key} <> '' ORDER BY t, seq"
-    return brute_force.grouped(rows_of(run_sql(f"WITH {sql.FIXES}, {sql.tagged('fixes')} {fixes}", folder)))
+    fixes = f"""
+        WITH {sql.FIXES}, {sql.tagged("fixes")}
+        SELECT {key}, seq, t, latitude, longitude, len(zone_ids) > 0 FROM tagged WHERE {key} <> '' ORDER BY t, seq"""
+    return brute_force.grouped(rows_of(run_sql(fixes, folder)))
 
 
 def test_stalls(spark, folder):
@@ -49,6 +51,7 @@ def test_thinned_trips_stay_within_the_tolerance_with_few_points(spark, folder):
         corners = [place for place, fix in enumerate(fixes) if fix[0] in kept]
         assert corners[0] == 0 and corners[-1] == len(fixes) - 1
         for start, end in zip(corners, corners[1:]):
-            assert all(brute_force.off_segment(point, points[start], points[end]) <= 25.001 for point in points[start:end])
+            offsets = [brute_force.off_segment(point, points[start], points[end]) for point in points[start:end]]
+            assert max(offsets) <= 25.001
         plain_count += brute_force.douglas_peucker_count(points, 25)
     assert len(kept) == len(kept_seqs) <= 1.02 * plain_count
