@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetzones.operators.feed import decode_snapshots, failed_snapshots, feed_positions, feed_stats
+from fleetzones.operators.lookup import join_lookup
 from fleetzones.operators.messages import with_message
 from fleetzones.operators.timeline import running_sum, scan
 from fleetzones.schemas import INT, LONG, TEXT, TIME, schema
@@ -67,5 +68,5 @@ def _numbered_messages(decoded: DataFrame, first_offset: int) -> DataFrame:
     sizes = decoded.selectExpr("snapshot_id", "fetched_at", "coalesce(array_size(entities), 0) AS size")
     counted = scan(sizes, [], ["fetched_at", "snapshot_id"], so_far=running_sum(F.col("size")))
     starts = counted.selectExpr("snapshot_id", f"{first_offset} + so_far - size AS start")
-    positions = feed_positions(decoded).join(starts, "snapshot_id")
+    positions = join_lookup(feed_positions(decoded), starts, ["snapshot_id"])
     return with_message(positions).selectExpr("*", "start + entity_index AS msg_offset", "fetched_at AS broker_time")
