@@ -1,18 +1,18 @@
 """Where buses are in relation to the zones, and how the zones lie in relation to each other."""
 
-import math
+import sys
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetzones.functions.geo import EARTH_RADIUS_M, is_usable_circle, map_cell
+from fleetzones.functions.geo import cube_of, is_usable_circle, map_cell
 from fleetzones.functions.ids import non_empty
 from fleetzones.functions.times import HOUR, period_start
 from fleetzones.operators.components import connected_components
 from fleetzones.operators.lookup import join_lookup
 from fleetzones.operators.nearest import with_nearest_zone
 from fleetzones.operators.zone_index import ZoneIndex
-from fleetzones.sources.storage import materialize
+from fleetzones.sources.storage import materialize, spread
 
 # Numbers a map cell so that numbers sort by latitude, then longitude, and the ends of a row are not neighbours.
 _CELLS_PER_ROW = 1_000_000
@@ -60,11 +60,11 @@ def overlaps(circles: DataFrame) -> DataFrame:
     """Pairs of usable circles that touch, with the distance of their centres and whether one holds the other."""
     usable = circles.where(is_usable_circle())
     # If two circles touch, the smaller one's centre is within twice the larger one's radius.
-    doubled = ZoneIndex(usable.withColumn("radius_m", F.least(F.col("radius_m"), F.lit(math.pi * EARTH_RADIUS_M)) * 2))
-    centres = usable.select("zone_id", "lat", "lon", "radius_m")
+    doubled = ZoneIndex(usable.withColumn("radius_m", F.least(F.col("radius_m") * 2, F.lit(sys.float_info.max))))
+    centres = spread(usable.select("zone_id", "lat", "lon", "radius_m"))
     return (
         doubled.join(centres.toDF("small_id", "latitude", "longitude", "small_radius"))
-        .join(usable.select("zone_id", "radius_m"), "zone_id")
+        .withColumn("radius_m", F.col("radius_m") / 2)
         .where("(small_radius, small_id) < (radius_m, zone_id) AND distance_m <= small_radius + radius_m")
         .selectExpr(
             "least(small_id, zone_id) AS zone_a",
@@ -77,27 +77,22 @@ def overlaps(circles: DataFrame) -> DataFrame:
 
 def circle_clusters(circles: DataFrame, pings: DataFrame) -> DataFrame:
     """Per usable circle: its chain of touching circles, named by the smallest id, with its size and vehicles."""
-    usable = circles.where(is_usable_circle())
-    # Circles around one centre act as the widest of them, so copies of a stop give no pairs at all.
-    centres = materialize(
-        usable.groupBy("lat", "lon")
-        .agg(F.min("zone_id").alias("zone_id"), F.max("radius_m").alias("radius_m"), F.count("*").alias("circles"))
-        .withColumn("zone_name", F.col("zone_id"))
-    )
-    chains = connected_components(overlaps(centres).selectExpr("zone_a AS a", "zone_b AS b"))
-    clustered = materialize(
-        centres.join(chains.toDF("zone_id", "cluster_id"), "zone_id", "left").selectExpr(
-            "zone_id", "lat", "lon", "circles", "coalesce(cluster_id, zone_id) AS cluster_id"
-        )
-    )
-    sizes = clustered.groupBy("cluster_id").agg(F.sum("circles").alias("cluster_size"))
-    seen = join_lookup(ZoneIndex(centres).join(pings), clustered.select("zone_id", "cluster_id"), ["zone_id"])
-    visitors = seen.groupBy("cluster_id").agg(F.count_distinct("vehicle_id").alias("vehicles"))
-    return (
-        usable.join(clustered.drop("zone_id"), ["lat", "lon"])
-        .join(sizes.join(visitors, "cluster_id", "left"), "cluster_id")
-        .selectExpr("zone_id", "cluster_id", "cluster_size", "coalesce(vehicles, 0) AS cluster_vehicles")
+    members = materialize(_with_heap(circles.where(is_usable_circle())))
+    shapes = members.groupBy("heap_id", "lat", "lon").agg(F.max("radius_m").alias("radius_m"))
+    shapes = materialize(shapes.selectExpr("heap_id AS zone_id", "heap_id AS zone_name", "lat", "lon", "radius_m"))
+    links = overlaps(shapes).where("zone_a <> zone_b").selectExpr("zone_a AS a", "zone_b AS b").distinct()
+    heaps = materialize(
+        members.groupBy("heap_id")
+        .count()
+        .join(connected_components(links).toDF("heap_id", "chain_id"), "heap_id", "left")
+        .selectExpr("heap_id", "count", "coalesce(chain_id, heap_id) AS cluster_id")
     )
+    seen = join_lookup(ZoneIndex(shapes).join(pings).withColumnRenamed("zone_id", "heap_id"), heaps, ["heap_id"])
+    visitors = seen.groupBy("cluster_id").agg(F.count_distinct("vehicle_id").alias("cluster_vehicles"))
+    sizes = heaps.groupBy("cluster_id").agg(F.sum("count").alias("cluster_size"))
+    clusters = materialize(sizes.join(visitors, "cluster_id", "left").fillna(0))
+    clustered = join_lookup(members.join(heaps, "heap_id"), clusters, ["cluster_id"])
+    return clustered.select("zone_id", "cluster_id", "cluster_size", "cluster_vehicles")
 
 
 def hotspots(fixes: DataFrame, zones: ZoneIndex, times_mean: int = 3) -> DataFrame:
@@ -135,3 +130,15 @@ def hotspots(fixes: DataFrame, zones: ZoneIndex, times_mean: int = 3) -> DataFra
 
 def _map_cell() -> list[Column]:
     return [map_cell("latitude").alias("cell_lat"), map_cell("longitude").alias("cell_lon")]
+
+
+def _with_heap(circles: DataFrame) -> DataFrame:
+    """Add `heap_id`, the smallest id among circles that are sure to touch, and so need no links between them.
+
+    Those are the circles of similar size whose centres share a cube no wider than their radii.
+    """
+    size_class = "floor(log2(radius_m))"
+    cube = F.when(F.col("radius_m") >= 1, cube_of("lat", "lon", f"pow(2, {size_class})"))
+    placed = circles.withColumns({"size_class": F.expr(size_class), "cube": cube.otherwise(F.xxhash64("lat", "lon"))})
+    heaps = placed.groupBy("size_class", "cube").agg(F.min("zone_id").alias("heap_id"))
+    return join_lookup(placed, heaps, ["size_class", "cube"])

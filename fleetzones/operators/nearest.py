@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +9,8 @@ from pyspark.sql import functions as F
 from fleetzones.functions.arrays import least_by_sql
 from fleetzones.functions.geo import METRES_PER_DEGREE, cube_of, distance_m, to_centre_sql, with_cubes_in_reach
 from fleetzones.operators.lookup import join_lookup
-from fleetzones.sources.storage import materialize, materialize_counted
+from fleetzones.operators.timeline import Timeline
+from fleetzones.sources.storage import materialize
 
 # Map cells are numbered at 1,024 per degree; dropping `n` bits of the numbers gives cells 2**n times as wide.
 _FINEST_CELLS_PER_DEGREE = 1_024
@@ -21,7 +21,8 @@ _LARGE_CATALOG_BITS = (12, 8, 4, 0)
 
 _CROWD = 8
 _SHRINK = 4
-_SMALLEST_REACH_M = 0.01
+_MOST_SHRINKS = 7
+_CURVE_CELLS_PER_DEGREE = 2**22
 
 
 def with_nearest_zone(fixes: DataFrame, zones: DataFrame) -> DataFrame:
@@ -81,17 +82,17 @@ def nearest_within(points: DataFrame, keys: Sequence[str], reach_m: float) -> Da
     `points` is materialized and has an `id` that is unique per group. A point with company close by searches only
     that far, so few points search any one cube and the pairs measured stay proportional to the points.
     """
-    keys = list(keys)
-    searches, reaches = _search_radii(points.select(*keys, "id", "latitude", "longitude"), keys, reach_m)
-    side = f"reach_m * {_SHRINK}"
-    probes = with_cubes_in_reach(searches, "latitude", "longitude", "reach_m", side, slack_m=_SMALLEST_REACH_M / 100)
+    searches = materialize(_with_search_radius(points.select(*keys, "id", "latitude", "longitude"), keys, reach_m))
+    radii = [radius for (radius,) in searches.select("reach_m").distinct().collect()] or [float(reach_m)]
+    side = "reach_m * 2"
+    probes = with_cubes_in_reach(searches, "latitude", "longitude", "reach_m", side, slack_m=1e-4)
     targets = (
         points.selectExpr(*keys, "id AS nearest_id", "latitude AS other_latitude", "longitude AS other_longitude")
-        .withColumn("reach_m", F.explode(F.lit(reaches)))
+        .withColumn("reach_m", F.explode(F.lit(radii)))
         .withColumn("cube", cube_of("other_latitude", "other_longitude", side))
     )
     return (
-        probes.join(targets, [*keys, "reach_m", "cube"])
+        probes.join(targets.hint("merge"), [*keys, "reach_m", "cube"])
         .withColumn("nearest_m", distance_m("latitude", "longitude", "other_latitude", "other_longitude"))
         .where("id <> nearest_id AND nearest_m <= reach_m")
         .groupBy(*keys, "id")
@@ -100,21 +101,27 @@ def nearest_within(points: DataFrame, keys: Sequence[str], reach_m: float) -> Da
     )
 
 
-def _search_radii(points: DataFrame, keys: list[str], reach_m: float) -> tuple[DataFrame, list[float]]:
-    """Give each point the `reach_m` that it must search, and list the values in use.
+def _with_search_radius(points: DataFrame, keys: Sequence[str], reach_m: float) -> DataFrame:
+    """Give each point the `reach_m` that it must search: the full one, or in a crowd one of a few fractions of it.
 
-    A cube half as wide as a radius lies within that radius of each of its points, so the points of a crowded cube
-    are sure to find their neighbour at the smaller radius.
+    Along a Z-order curve a point's neighbours are mostly near it, and the nearest point can be no farther than they.
     """
-    settled, reaches = [], [float(reach_m)]
-    while reaches[-1] > _SMALLEST_REACH_M:
-        smaller = reaches[-1] / _SHRINK
-        placed = points.withColumn("cube", cube_of("latitude", "longitude", smaller / 2))
-        crowds, crowd_count = materialize_counted(placed.groupBy(*keys, "cube").count().where(f"count > {_CROWD}"))
-        if not crowd_count:
-            break
-        crowded = materialize(join_lookup(placed, crowds, [*keys, "cube"], "left_semi").drop("cube"))
-        settled.append(points.join(crowded, [*keys, "id"], "left_anti").withColumn("reach_m", F.lit(reaches[-1])))
-        points = crowded
-        reaches.append(smaller)
-    return reduce(DataFrame.unionByName, settled, points.withColumn("reach_m", F.lit(reaches[-1]))), reaches
+    # Reading a number's binary digits in base 4 spreads them out, so that two numbers can be interleaved.
+    row, column = (
+        f"bigint(conv(bin(floor(({axis} + 180) * {_CURVE_CELLS_PER_DEGREE})), 4, 10))"
+        for axis in ("latitude", "longitude")
+    )
+    on_curve = points.selectExpr(
+        "*", f"{row} * 2 + {column} AS curve", "struct(latitude AS lat, longitude AS lon) AS spot"
+    )
+    timeline = Timeline.plan(on_curve, keys, ["curve", "id"])
+    others = {"behind": 1, "ahead": -1, "far_behind": _CROWD, "far_ahead": -_CROWD}
+    compared = timeline.slice(on_curve).withColumns(
+        {name: F.lag("spot", offset).over(timeline.window) for name, offset in others.items()}
+    )
+    behind, ahead, far_behind, far_ahead = map(to_centre_sql, others)
+    # One lucky neighbour does not shrink the radius, since every radius in use costs a copy of all points.
+    crowd_spacing = f"coalesce(least({far_behind}, {far_ahead}) / {_SHRINK}, {reach_m})"
+    needed = f"greatest(least({behind}, {ahead}) * 1.001, {crowd_spacing}, 1e-9)"
+    shrinks = f"greatest(0, least({_MOST_SHRINKS}, floor(log({_SHRINK}, {reach_m} / {needed}))))"
+    return compared.selectExpr(*points.columns, f"{reach_m} / pow({_SHRINK}, {shrinks}) AS reach_m")

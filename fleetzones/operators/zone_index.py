@@ -56,10 +56,11 @@ class ZoneIndex:
         return self._with_nearby(points).withColumn("zone_ids", F.expr(zone_ids)).drop("_nearby")
 
     def join(self, points: DataFrame) -> DataFrame:
-        """One row per point and containing zone, with `zone_id` and `distance_m` from the centre."""
+        """One row per point and containing zone, with `zone_id`, `radius_m` and `distance_m` from the centre."""
         candidates = self._with_nearby(points).selectExpr("*", "explode(_nearby) AS _circle")
-        measured = candidates.selectExpr("*", "_circle.zone_id", f"{to_centre_sql('_circle')} AS distance_m")
-        return measured.where("distance_m <= _circle.radius_m").drop("_nearby", "_circle")
+        distance = f"{to_centre_sql('_circle')} AS distance_m"
+        measured = candidates.selectExpr("*", "_circle.zone_id", "_circle.radius_m", distance)
+        return measured.where("distance_m <= radius_m").drop("_nearby", "_circle")
 
     def with_names(self, rows: DataFrame, *prefixes: str) -> DataFrame:
         """Set `<prefix>_name` from `<prefix>_id`, by default for `zone`. An id without a name is its own name."""
