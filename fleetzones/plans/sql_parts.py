@@ -121,23 +121,21 @@ def visits(points: str = "pings", order: str = "t, seq", zones: str = "zones") -
     return f"""numbered AS (SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY {order}) AS n FROM {points}),
 {hits("numbered", zones)},
 runs AS (
-    SELECT vehicle_id, zone_id, zone_name, min(n) AS first_n, max(n) AS last_n,
-        bool_or(stop_id IS NOT DISTINCT FROM zone_id) AS announced
+    SELECT vehicle_id, zone_id, zone_name, min(n) AS first_n, max(n) AS last_n, count(*) AS pings,
+        arg_min(seq, n) AS entry_seq, arg_min(t, n) AS entry_t, arg_min(route_id, n) AS route_id,
+        arg_max(t, n) AS last_t, bool_or(stop_id IS NOT DISTINCT FROM zone_id) AS announced
     FROM (SELECT *, n - row_number() OVER (PARTITION BY vehicle_id, zone_id ORDER BY n) AS run FROM hits)
     GROUP BY vehicle_id, zone_id, zone_name, run),
 visits AS (
-    SELECT r.*, e.seq AS entry_seq, e.t AS entry_t, e.route_id, l.t AS last_t, x.t AS exit_t,
-        {seconds("e.t", "x.t")} AS dwell_seconds, last_n - first_n + 1 AS pings
-    FROM runs r
-    JOIN numbered e ON e.vehicle_id = r.vehicle_id AND e.n = first_n
-    JOIN numbered l ON l.vehicle_id = r.vehicle_id AND l.n = last_n
-    LEFT JOIN numbered x ON x.vehicle_id = r.vehicle_id AND x.n = last_n + 1)"""
+    SELECT r.*, x.t AS exit_t, {seconds("entry_t", "x.t")} AS dwell_seconds
+    FROM runs r LEFT JOIN numbered x ON x.vehicle_id = r.vehicle_id AND x.n = last_n + 1)"""
 
 
 # From `visits`: `signals`, one per event, and `crossings` with the one before. Needs WITH RECURSIVE.
 SIGNALS = f"""members AS MATERIALIZED (
     SELECT p.*, zone_id, zone_name, entry_seq, entry_t, first_n, last_n
-    FROM visits v JOIN numbered p ON p.vehicle_id = v.vehicle_id AND n BETWEEN first_n AND last_n + 1),
+    FROM (SELECT *, unnest(generate_series(first_n, last_n + 1)) AS n FROM visits)
+    JOIN numbered p USING (vehicle_id, n)),
 dwells(entry_seq, zone_id, n, t) AS (
     SELECT entry_seq, zone_id, min(n), arg_min(t, n) FROM members
     WHERE n <= last_n AND t - entry_t >= 120000000 GROUP BY entry_seq, zone_id

@@ -12,7 +12,7 @@ from fleetzones.sources.inputs import INPUT_SCHEMAS
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over whichever input tables the folder holds."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as connection:
         for name in INPUT_SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
