@@ -138,7 +138,8 @@ class Geofence(ExitStack):
         too_young = (F.col("move") == STAY) & (_age() < soonest)
         marks = timeline.scan_slices(moves, **visit).where(~too_young.eqNullSafe(True))
         marks = self._cache(marks.select(*_VISIT, *self._ping_columns, SLICE, "move", "entry_time", "held"))
-        marks = timeline.carry_over(marks, timeline.carries(marks, **visit), **visit)
+        if timeline.is_cut:
+            marks = timeline.carry_over(marks, self._cache(timeline.carries(marks, **visit)), **visit)
         return marks.selectExpr("*", "held IS NOT NULL AS restored")
 
     @cached_property
@@ -188,8 +189,10 @@ class Geofence(ExitStack):
         # Of a visit's pings with one time only the first can be a DWELL, so repeats never reach the walk.
         instants = self._first_ping(candidates, "dwell_at")
 
-        order = self._timeline.order
-        visits = Timeline.plan(instants, _VISIT, order) if self._timeline.is_cut else Timeline(_VISIT, order)
+        visits = Timeline(_VISIT, self._timeline.order)
+        if self._timeline.is_cut:
+            # Only an oversized vehicle can have an oversized visit.
+            visits = Timeline.plan(self._timeline.oversized(instants), visits.keys, visits.order)
         gap = self._thresholds.dwell_repeat_seconds * MICROS
         too_soon = AnchorRule("dwell_at", ("dwell_at",), lambda last, ping: ping["dwell_at"] - last["dwell_at"] < gap)
         return (

@@ -148,7 +148,8 @@ class Timeline:
 
     def scan(self, sliced: DataFrame, **measures: Measure) -> DataFrame:
         """Add a column per measure to sliced rows."""
-        return self.carry_over(self.scan_slices(sliced, **measures), self.carries(sliced, **measures), **measures)
+        scanned = self.scan_slices(sliced, **measures)
+        return self.carry_over(scanned, self.carries(sliced, **measures), **measures) if self.is_cut else scanned
 
     def scan_slices(self, sliced: DataFrame, **measures: Measure) -> DataFrame:
         """The first half of `scan`: each measure as if its slice stood alone."""
@@ -160,20 +161,16 @@ class Timeline:
             }
         )
 
-    def carries(self, sliced: DataFrame, **measures: Measure) -> DataFrame | None:
+    def carries(self, sliced: DataFrame, **measures: Measure) -> DataFrame:
         """Per slice of each key that is cut, as `_carried_<name>`: each measure over the key's earlier slices."""
-        if not self.is_cut:
-            return None
         place = F.struct(*self.order)
         earlier = _frame(Window.partitionBy(*self.keys).orderBy(SLICE), includes_row=False)
         summaries = [measure.summarise(measure.value, place).alias(name) for name, measure in measures.items()]
         carried = [measure.fold(name).over(earlier).alias(f"_carried_{name}") for name, measure in measures.items()]
         return self.oversized(sliced).groupBy(*self.keys, SLICE).agg(*summaries).select(*self.keys, SLICE, *carried)
 
-    def carry_over(self, scanned: DataFrame, carries: DataFrame | None, **measures: Measure) -> DataFrame:
+    def carry_over(self, scanned: DataFrame, carries: DataFrame, **measures: Measure) -> DataFrame:
         """The second half of `scan`: merge what `carries` holds into the columns from `scan_slices`."""
-        if carries is None:
-            return scanned
         if self.slice_count * _BYTES_PER_CARRY <= BROADCAST_BYTES.of(scanned.sparkSession):
             carries = F.broadcast(carries)
         combined = {name: measure.combine(F.col(name), F.col(f"_carried_{name}")) for name, measure in measures.items()}

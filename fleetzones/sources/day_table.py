@@ -3,6 +3,7 @@
 A table is laid out as `day_key=<yyyymmdd>/load_id=<name>/`. Every change is a partition overwrite by Spark:
 an append overwrites its own load, so repeating it adds nothing, and a rewrite leaves a day with one load.
 Appends may run side by side; only one job at a time may rewrite a given day, and none may append to it then.
+A folder that was not made as such a table is never changed.
 """
 
 import json
@@ -18,10 +19,9 @@ from pyspark.sql.types import StructType
 
 from fleetzones.functions.times import day_key
 from fleetzones.schemas import INT, TEXT, extended
-from fleetzones.sources.storage import Location, OwnFolder
-
-BASE_LOAD = "base"
+from fleetzones.sources.storage import FINISHED, MARK_FINISHED, Location, OwnFolder
 
+_BASE_LOAD = "base"
 _SCHEMA_FILE = "_schema.json"
 _STAGING = "_staging"
 _REPLACED_LOADS = "_replaced_loads.json"
@@ -57,6 +57,8 @@ class DayTable:
     def create(self) -> "DayTable":
         """Make the table if it is absent, recording its schema for other tools."""
         if not self.exists():
+            if self._folder.find("[!_.]*"):
+                raise FileExistsError(f"{self.path} holds files, but is not a table made by this library")
             self._folder.child(_SCHEMA_FILE).write_text(self.layout.schema.json())
         return self
 
@@ -77,9 +79,10 @@ class DayTable:
         """The days that `rows` would be stored in."""
         return sorted(day for (day,) in rows.select(day_key(self.layout.time_column)).distinct().collect())
 
-    def append(self, rows: DataFrame, load_id: str = BASE_LOAD) -> None:
+    def append(self, rows: DataFrame, load_id: str) -> None:
         """Add `rows` as the load named `load_id`, in place of any earlier attempt at that load."""
-        self._overwrite_partitions(self._arranged(rows, load_id))
+        self._require_own_table()
+        self._overwrite_partitions(self._arranged(rows, _checked(load_id)))
 
     def replace_days(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of every day that they touch. They may come from this table.
@@ -88,12 +91,13 @@ class DayTable:
         `finish_interrupted` publishes them, so a job that reads what it rewrites calls that first.
         """
         self.finish_interrupted()
+        staged = self._arranged(rows, _BASE_LOAD)
         if not self.days():
-            self.append(rows)
+            self._overwrite_partitions(staged)
             return
         stage = OwnFolder(self.spark, f"{self.path}/{_STAGING}", "days")
         stage.child(_REPLACED_LOADS).write_text(json.dumps(self._appended_loads()))
-        self._arranged(rows, BASE_LOAD).write.mode("append").partitionBy("day_key", "load_id").parquet(stage.path)
+        staged.write.mode("append").options(**MARK_FINISHED).partitionBy("day_key", "load_id").parquet(stage.path)
         self._publish(stage)
         stage.remove()
 
@@ -106,8 +110,9 @@ class DayTable:
 
     def finish_interrupted(self) -> None:
         """Publish days that a stopped run had staged completely."""
-        for marker in self._folder.find(f"{_STAGING}/*/_SUCCESS"):
-            stage = self._folder.child(marker.removesuffix("/_SUCCESS"))
+        self._require_own_table()
+        for marker in self._folder.find(f"{_STAGING}/*/{FINISHED}"):
+            stage = self._folder.child(marker.removesuffix(f"/{FINISHED}"))
             if not stage.child(_PUBLISHED).exists():
                 self._publish(stage)
 
@@ -134,8 +139,7 @@ class DayTable:
 
     def _empty(self, day: int, load_id: str | None = None) -> None:
         """Overwrite a day, or one load of it, with no rows."""
-        if not self.exists():
-            raise FileNotFoundError(f"{self.path} is not a table made by this library")
+        self._require_own_table()
         partition = f"day_key = {day:d}, load_id" + (f" = '{_checked(load_id)}'" if load_id else "")
         nothing = ", ".join(["NULL"] * (len(self.layout.schema) + (load_id is None)))
         view = f"{self.layout.name}_{uuid.uuid4().hex}"
@@ -145,12 +149,16 @@ class DayTable:
         finally:
             self.spark.catalog.dropTempView(view)
 
+    def _require_own_table(self) -> None:
+        if not self.exists():
+            raise FileNotFoundError(f"{self.path} is not a table made by this library")
+
     def _appended_loads(self) -> dict[int, list[str]]:
         """Per day, the loads other than its base."""
         loads = defaultdict(list)
         for name in self._folder.find("day_key=*/load_id=*"):
             day, load_id = name.split("/load_id=")
-            if load_id != BASE_LOAD:
+            if load_id != _BASE_LOAD:
                 loads[_day_of(day)].append(load_id)
         return loads
 
@@ -161,7 +169,7 @@ class DayTable:
             f"CAST({'NULL' if field.name in absent else field.name} AS {field.dataType.simpleString()}) AS {field.name}"
             for field in self.layout.schema
         ]
-        partitions = {"day_key": day_key(self.layout.time_column), "load_id": F.lit(_checked(load_id))}
+        partitions = {"day_key": day_key(self.layout.time_column), "load_id": F.lit(load_id)}
         placed = rows.selectExpr(*columns).withColumns(partitions)
         return self._sorted(placed.hint("rebalance", "day_key", self.layout.sort_columns[0]))
 
@@ -182,6 +190,6 @@ def _day_of(folder_name: str) -> int:
 
 
 def _checked(load_id: str) -> str:
-    if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
-        raise ValueError(f"a load id may hold only letters, digits, '_', '.' and '-': {load_id!r}")
+    if load_id == _BASE_LOAD or not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
+        raise ValueError(f"a load id is made of letters, digits, '_', '.' and '-', and is not {_BASE_LOAD!r}")
     return load_id

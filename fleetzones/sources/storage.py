@@ -13,6 +13,10 @@ from fleetzones.session import is_local, java_class
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Readers tell a finished folder by this file, so it is asked for even where a cluster has turned it off.
+FINISHED = "_SUCCESS"
+MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class Location:
     """A file or folder, which need not exist yet."""

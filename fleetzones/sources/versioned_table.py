@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fleetzones.sources.storage import Location, OwnFolder
+from fleetzones.sources.storage import FINISHED, MARK_FINISHED, Location, OwnFolder
 
 # A replayed micro-batch needs the version before its own, and a slow reader may still be on the one before that.
 _VERSIONS_KEPT = 3
@@ -37,14 +37,14 @@ class VersionedTable:
         if version is None:
             version = max(self._versions(), default=-1) + 1
         folder = OwnFolder(self.spark, self._root.path, f"version-{version:012d}")
-        (rows.select(*self.schema.names) if self.schema else rows).write.parquet(folder.path)
+        (rows.select(*self.schema.names) if self.schema else rows).write.options(**MARK_FINISHED).parquet(folder.path)
         self._written.append(folder)
         if len(self._written) > _VERSIONS_KEPT:
             self._written.pop(0).remove()
         return self._load(folder.path)
 
     def _versions(self) -> dict[int, str]:
-        finished = [marker.removesuffix("/_SUCCESS") for marker in self._root.find("version-*/_SUCCESS")]
+        finished = [marker.removesuffix(f"/{FINISHED}") for marker in self._root.find(f"version-*/{FINISHED}")]
         return {int(name.split("-")[1]): f"{self._root.path}/{name}" for name in finished}
 
     def _load(self, path: str) -> DataFrame:

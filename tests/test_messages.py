@@ -1,5 +1,6 @@
 import json
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -85,6 +86,30 @@ def test_accepted_message(parsed, value):
     assert parsed[value] == (None, None, *ACCEPTED[value])
 
 
+def test_randomly_damaged_messages_are_judged_as_pythons_parser_judges_them(spark):
+    # These messages are made up for the test and corrupted on purpose.
+    whole = b'{"vehicle_id": "a\\"b", "latitude": 44.5, "unit": {"a": [1, "x"]}, "longitude": -3e1, "timestamp": "17"}'
+    chance, values = random.Random(5), []
+    for _ in range(5_000):
+        value = whole
+        for _ in range(chance.randint(1, 2)):
+            at = chance.randrange(len(value))
+            value = value[:at] + bytes(chance.choices(b'{}[]",:\\ 0e.-', k=chance.randrange(3))) + value[at + 1 :]
+        values.append(value)
+
+    def verdict(value: bytes) -> tuple:
+        try:
+            found = json.loads(value)
+            place = [found.get("latitude"), found.get("longitude")]
+        except (ValueError, AttributeError):
+            return "malformed", None
+        return (None, place[0]) if {*map(type, place)} <= {int, float, type(None)} else ("bad_coordinate", None)
+
+    messages = frame(spark, [raw_message(value, offset) for offset, value in enumerate(values)], schemas.MESSAGES)
+    for offset, reason, latitude in collect(parse_messages(messages), "msg_offset", "reason", "latitude"):
+        assert (reason, None if reason else latitude) == verdict(values[offset]), values[offset]
+
+
 def test_published_positions_parse_back_exactly(spark, tmp_path):
     records = [
         *track('say "ž"\\\n', "A@1 N@2 O@3", bearing=268.8999938964844, current_status=0, route_id=""),

@@ -104,7 +104,7 @@ def test_a_backfill_replaces_the_days_it_covers_and_no_others(spark, tables):
 def test_expiry_removes_old_days_trims_the_boundary_and_spares_the_rest(spark, tables):
     tables.events.append(events(spark, -DAY, 99, 100, 100.001, DAY), "first")
     tables.events.append(events(spark, 50), "second")
-    tables.density.append(frame(spark, [density(0)], schemas.ZONE_DENSITY))
+    tables.density.append(frame(spark, [density(0)], schemas.ZONE_DENSITY), "first")
     newer = files(tables.events, "20250311")
 
     upkeep.expire_results(tables, as_of=at(7 * DAY + 100))
@@ -117,15 +117,23 @@ def test_expiry_removes_old_days_trims_the_boundary_and_spares_the_rest(spark, t
     assert files(tables.events) == before
 
 
-def test_expiry_leaves_a_folder_alone_that_is_not_one_of_the_tables(spark, tmp_path):
+def test_a_folder_that_is_not_one_of_the_tables_is_left_alone(spark, tmp_path):
     foreign = tmp_path / "zone_events" / "day_key=20200101" / "notes.txt"
     foreign.parent.mkdir(parents=True)
     foreign.write_text("keep")
     with pytest.raises(FileNotFoundError):
         upkeep.expire_results(ResultTables(spark, str(tmp_path)), as_of=at(0))
+    with pytest.raises(FileExistsError):
+        ResultTables(spark, str(tmp_path)).create()
     assert foreign.exists()
 
 
+@pytest.mark.parametrize("load_id", ["base", "", "../elsewhere", "it's"])
+def test_a_load_id_cannot_name_other_data(spark, tables, load_id):
+    with pytest.raises(ValueError):
+        tables.events.append(events(spark, 1), load_id)
+
+
 def test_expiry_stopped_midway_loses_no_live_rows(spark, tables, monkeypatch):
     tables.events.append(events(spark, -DAY, 50, 200, DAY), "live")
     stop_while_publishing(monkeypatch, tables.events, 20250310, lambda: upkeep.expire_rows(tables.events, at(100)))
