@@ -11,6 +11,7 @@ from fleetzones.operators.geofence import Thresholds
 from fleetzones.operators.zone_index import ZoneIndex
 from fleetzones.sources.database import DEFAULT_BATCH_ROWS, URL_SETTING, Database
 from fleetzones.sources.snapshots import SnapshotSource
+from fleetzones.sources.storage import materialize
 from fleetzones.sources.topic import BROKER_ORDER, DEFAULT_TOPIC, SENDING_ORDER, FolderTopic, KafkaTopic, Topic
 from fleetzones.sources.zones import load_zones
 from fleetzones.streaming.density import Windows
@@ -92,7 +93,8 @@ class Chosen:
         self.values = values
 
     def zones(self) -> ZoneIndex:
-        return ZoneIndex(load_zones(self.spark, self.values.zones))
+        """A copy of the catalog as it is now, so that editing the file cannot disturb a running job."""
+        return ZoneIndex(materialize(load_zones(self.spark, self.values.zones)))
 
     def positions(self) -> DataFrame:
         if self.values.from_archive:

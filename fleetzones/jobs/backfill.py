@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetzones import schemas
 from fleetzones.functions.times import day_key
-from fleetzones.operators.geofence import Geofence, Thresholds
+from fleetzones.operators.geofence import Geofence, Thresholds, find_transitions
 from fleetzones.operators.pings import TIME_ORDER, to_pings
 from fleetzones.operators.zone_index import ZoneIndex
 from fleetzones.sources.day_table import DayTable
@@ -35,6 +35,9 @@ class Backfill:
     ) -> None:
         """Write whichever results are given a table. The live job can take over from `state`."""
         pings = to_pings(self.positions)
+        if transitions and not (events or state):
+            self._replace(transitions, find_transitions(pings, self.zones, self.order), pings)
+            return
         with Geofence(pings, self.zones, self.thresholds, self.order) as geofence:
             if events:
                 self._replace(events, geofence.events(), pings)

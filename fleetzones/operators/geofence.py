@@ -88,20 +88,8 @@ class Geofence(ExitStack):
         return self._zones.with_names(events).select("seq", *schemas.ZONE_EVENTS.names)
 
     def transitions(self) -> DataFrame:
-        """Rows for the transition table: entries that directly follow an exit from another zone."""
-        crossings = self._timeline.then_by("move", "zone_id").scan(
-            self._crossings, before=latest_before(F.struct("move", "zone_id", "crossed_at"))
-        )
-        arrivals = crossings.where(f"move = '{ENTER}' AND before.move = '{EXIT}' AND before.zone_id <> zone_id")
-        moves = arrivals.withColumns(
-            {
-                "transition_time": F.col("crossed_at"),
-                "from_zone_id": F.col("before.zone_id"),
-                "to_zone_id": F.col("zone_id"),
-                "travel_time_seconds": whole_seconds("before.crossed_at", "crossed_at"),
-            }
-        )
-        return self._zones.with_names(moves, "from_zone", "to_zone").select("seq", *schemas.ZONE_TRANSITIONS.names)
+        """Rows for the transition table."""
+        return _transitions(self._crossings, self._timeline, self._zones)
 
     def end_state(self) -> DataFrame:
         """Every vehicle's open visits and pending exit after its last ping. Nothing expires with age."""
@@ -211,6 +199,25 @@ class Geofence(ExitStack):
         return self.enter_context(cached(rows))
 
 
+def find_transitions(pings: DataFrame, zones: ZoneIndex, order: Sequence[str] = TIME_ORDER) -> DataFrame:
+    """The transitions of `Geofence` alone, which need neither the visits nor a cache."""
+    passages = Passages.of(pings, zones, order)
+    return _transitions(passages.crossings().withColumn("crossed_at", F.col("event_time")), passages.timeline, zones)
+
+
+def _transitions(crossings: DataFrame, timeline: Timeline, zones: ZoneIndex) -> DataFrame:
+    """The entries that directly follow an exit from another zone."""
+    crossing = F.struct("move", "zone_id", "crossed_at")
+    moves = (
+        timeline.then_by("move", "zone_id")
+        .scan(crossings, before=latest_before(crossing))
+        .where(f"move = '{ENTER}' AND before.move = '{EXIT}' AND before.zone_id <> zone_id")
+        .selectExpr("*", "crossed_at AS transition_time", "before.zone_id AS from_zone_id", "zone_id AS to_zone_id")
+        .withColumn("travel_time_seconds", whole_seconds("before.crossed_at", "crossed_at"))
+    )
+    return zones.with_names(moves, "from_zone", "to_zone").select("seq", *schemas.ZONE_TRANSITIONS.names)
+
+
 def _age() -> Column:
     """Whole seconds from a visit's entry to the ping."""
     return whole_seconds("entry_time", "event_time")

@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetzones import schemas
 from fleetzones.sources.versioned_table import VersionedTable
@@ -22,9 +23,21 @@ def load_zones(spark: SparkSession, path: str | None = None) -> DataFrame:
     if path is None:
         rows = [dict(zip(schemas.ZONES.names, (*zone, index))) for index, zone in enumerate(DEFAULT_ZONES)]
         return spark.createDataFrame(pa.Table.from_pylist(rows), schemas.ZONES)
-    reader = spark.read.schema(schemas.ZONES)
+    zones = _read(spark, path)
+    faulty = zones.groupBy("zone_id").count().where("zone_id IS NULL OR count > 1").first()
+    if faulty:
+        raise ValueError(f"every zone in {path} needs an id of its own, unlike {faulty.zone_id!r}")
+    return zones
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame:
     if path.endswith(".csv"):
-        return reader.csv(path, header=True, escape='"')
+        # Read with a schema, a CSV file's columns would be taken by their position instead of their names.
+        text = spark.read.csv(path, header=True, escape='"')
+        if "catalog_index" not in text.columns:
+            text = text.withColumn("catalog_index", F.lit(None))
+        return text.select(*[F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schemas.ZONES])
+    reader = spark.read.schema(schemas.ZONES)
     if path.endswith((".json", ".jsonl")):
         return reader.json(path)
     merged = VersionedTable(spark, path, schemas.ZONES)

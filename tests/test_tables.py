@@ -207,6 +207,14 @@ def test_the_merged_catalog_can_be_loaded_by_the_jobs(spark, tmp_path):
     assert load_zones(spark).count() == 6
 
 
+def test_a_catalog_is_read_by_column_name_and_needs_unique_ids(spark, tmp_path):
+    (tmp_path / "swapped.csv").write_text("lon,lat,radius_m,zone_name,zone_id\n2,1,30,x,A\n")
+    assert collect(load_zones(spark, str(tmp_path / "swapped.csv"))) == [("A", "x", 1, 2, 30, None)]
+    (tmp_path / "twice.json").write_text('{"zone_id": "A"}\n{"zone_id": "A"}\n')
+    with pytest.raises(ValueError, match="'A'"):
+        load_zones(spark, str(tmp_path / "twice.json"))
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark, tmp_path):
     session = spark.newSession()
     with configured(session, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
