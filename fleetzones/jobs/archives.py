@@ -24,6 +24,7 @@ ENTITIES = Layout(
     ),
     time_column="fetched_at",
     sort_columns=("snapshot_id", "entity_index"),
+    clustered=False,
 )
 
 

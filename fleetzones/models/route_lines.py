@@ -25,11 +25,11 @@ def fit(trip_fixes: DataFrame, tolerance_m: float = 25) -> DataFrame:
     """Per route, the points of its line in order of `point_no`, with the `trips` seen and the `trip_id` drawn."""
     passes = materialize(trip_cells(trip_fixes, CORRIDOR_CELLS_PER_DEGREE).join(routed_trips(trip_fixes), "trip_id"))
     trips = passes.groupBy("route_id").agg(F.count_distinct("trip_id").alias("trips"))
-    corridor = passes.groupBy("route_id", *CELL).count().join(trips, "route_id")
+    corridor = materialize(passes.groupBy("route_id", *CELL).count().join(trips, "route_id"))
 
     # A trip gains for each cell by how usual that is, and loses for rare ones: the best is complete and direct.
     typical = (
-        passes.join(corridor, ["route_id", *CELL])
+        join_lookup(passes, corridor, ["route_id", *CELL])
         .groupBy("route_id", "trips", "trip_id")
         .agg(F.expr(f"sum(count) - {_USUAL_SHARE} * sum(trips) AS fit"))
         .groupBy("route_id")

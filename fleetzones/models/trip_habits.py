@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetzones.analytics.tracks import SILENCE_SECONDS, track_steps
 from fleetzones.models.trips import CELL, CORRIDOR_CELLS_PER_DEGREE, routed_trips, with_cell
+from fleetzones.operators.lookup import fits_broadcast, join_lookup
 from fleetzones.operators.quantiles import median_and_spread
 from fleetzones.operators.zone_index import ZoneIndex
 
@@ -54,9 +55,9 @@ def score(model: DataFrame, seen: DataFrame) -> DataFrame:
     routes = model.groupBy("route_id", "median", "mad").agg(
         F.expr(f"count_if(zone_id IS NOT NULL AND passes >= {_USUAL_ZONE_SHARE} * trips) AS usual_zones")
     )
+    fits = fits_broadcast(model)
     trips = (
-        _cells(seen)
-        .join(familiar.select("route_id", *CELL, "passes"), ["route_id", *CELL], "left")
+        join_lookup(_cells(seen), familiar.select("route_id", *CELL, "passes"), ["route_id", *CELL], "left", fits)
         .groupBy("trip_id", "route_id")
         .agg(
             F.sum("fixes").alias("fixes"),
@@ -64,10 +65,9 @@ def score(model: DataFrame, seen: DataFrame) -> DataFrame:
             F.sum("standing_seconds").alias("standing_seconds"),
         )
     )
-    served = seen.join(usual_zones, ["route_id", "zone_id"], "left_semi").groupBy("trip_id").count()
+    served = join_lookup(seen, usual_zones, ["route_id", "zone_id"], "left_semi", fits).groupBy("trip_id").count()
     compared = (
-        trips.join(served, "trip_id", "left")
-        .join(routes, "route_id", "left")
+        join_lookup(trips.join(served, "trip_id", "left"), routes, ["route_id"], "left", fits)
         .withColumn("detour_share", F.expr("if(median IS NULL, NULL, detour_share)"))
         .withColumn("skipped_zones", F.expr("usual_zones - coalesce(count, 0)"))
     )

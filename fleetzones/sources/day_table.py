@@ -32,7 +32,8 @@ _PUBLISHED = "_PUBLISHED"
 class Layout:
     """A table's name, its columns, the time that picks a row's day, and the order of rows in a file.
 
-    Writers may leave out the `optional_columns`, which are then null.
+    Writers may leave out the `optional_columns`, which are then null. A table that is not `clustered` is written
+    without a shuffle, which suits rows that arrive grouped by day anyway.
     """
 
     name: str
@@ -40,6 +41,7 @@ class Layout:
     time_column: str
     sort_columns: tuple[str, ...]
     optional_columns: tuple[str, ...] = ()
+    clustered: bool = True
 
 
 class DayTable:
@@ -163,7 +165,6 @@ class DayTable:
         return loads
 
     def _arranged(self, rows: DataFrame, load_id: str) -> DataFrame:
-        """Rebalancing keeps a zone's rows together, splits a busy zone's day and merges quiet ones."""
         absent = set(self.layout.optional_columns) - set(rows.columns)
         columns = [
             f"CAST({'NULL' if field.name in absent else field.name} AS {field.dataType.simpleString()}) AS {field.name}"
@@ -171,7 +172,10 @@ class DayTable:
         ]
         partitions = {"day_key": day_key(self.layout.time_column), "load_id": F.lit(load_id)}
         placed = rows.selectExpr(*columns).withColumns(partitions)
-        return self._sorted(placed.hint("rebalance", "day_key", self.layout.sort_columns[0]))
+        if self.layout.clustered:
+            # Rebalancing keeps a zone's rows together, splits a busy zone's day and merges quiet ones.
+            placed = placed.hint("rebalance", "day_key", self.layout.sort_columns[0])
+        return self._sorted(placed)
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions("day_key", "load_id", *self.layout.sort_columns)
