@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from fleetzones.functions.geo import EARTH_RADIUS_M, distance_m
 from fleetzones.functions.times import MICROS, MINUTE, exact_seconds, period_start, utc_hour
 from fleetzones.operators.anchors import AnchorRule, with_anchors
-from fleetzones.operators.nearest import nearest_within
+from fleetzones.operators.neighbours import nearest_within
 from fleetzones.operators.pings import TIME_ORDER
 from fleetzones.operators.polylines import simplify_tracks
 from fleetzones.operators.timeline import Timeline

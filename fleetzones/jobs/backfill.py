@@ -50,10 +50,11 @@ class Backfill:
         time = table.layout.time_column
         wanted = day_key(time).between(*self.days)
         stored_days = set(table.create().days())
-        table.replace_days(results.where(wanted))
-        if stored_days:
-            covered_days = set(table.days_of(pings.withColumnRenamed("event_time", time).where(wanted)))
-            table.empty_days((stored_days & covered_days) - set(table.days_of(results)))
+        other_days = stored_days - set(table.replace_days(results.where(wanted)))
+        if other_days:
+            # A day with pings but no results is covered too, and must lose the rows that it had.
+            covered_days = table.days_of(pings.withColumnRenamed("event_time", time).where(wanted))
+            table.empty_days(other_days.intersection(covered_days))
 
 
 def handover_table(spark: SparkSession, output: str) -> VersionedTable:

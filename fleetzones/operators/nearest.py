@@ -1,4 +1,4 @@
-"""Exact nearest neighbours without comparing all pairs: to the zones of a catalog, and among points."""
+"""Each fix's nearest zone, however far away, without measuring every fix against every zone."""
 
 import math
 from collections.abc import Sequence
@@ -7,23 +7,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetzones.functions.arrays import least_by_sql
-from fleetzones.functions.geo import METRES_PER_DEGREE, cube_of, distance_m, to_centre_sql, with_cubes_in_reach
+from fleetzones.functions.geo import METRES_PER_DEGREE, distance_m, to_centre_sql
 from fleetzones.operators.lookup import join_lookup
-from fleetzones.operators.timeline import Timeline
 from fleetzones.sources.storage import materialize
 
 # Map cells are numbered at 1,024 per degree; dropping `n` bits of the numbers gives cells 2**n times as wide.
 _FINEST_CELLS_PER_DEGREE = 1_024
 _WORLD_BITS = 18
+# A small catalog is narrowed down in one step, to cells of about 400 m; a larger one in four, down to about 100 m.
 _SMALL_CATALOG = 256
 _SMALL_CATALOG_BITS = (2,)
 _LARGE_CATALOG_BITS = (12, 8, 4, 0)
 
-_CROWD = 8
-_SHRINK = 4
-_MOST_SHRINKS = 7
-_CURVE_CELLS_PER_DEGREE = 2**22
-
 
 def with_nearest_zone(fixes: DataFrame, zones: DataFrame) -> DataFrame:
     """`fixes` with the `zone_id`, `distance_m` and `radius_m` of the zone whose edge is nearest, however far.
@@ -53,6 +48,7 @@ def _contenders(cells: DataFrame, zones: DataFrame, levels: Sequence[int]) -> Da
     if len(levels) > 1:
         cells = materialize(cells)
     circle = ("zone_id", "lat", "lon", "radius_m")
+    # At the top, four cells around the origin cover the world, and each keeps every zone.
     kept = zones.selectExpr("stack(4, -1L, -1L, -1L, 0L, 0L, -1L, 0L, 0L) AS (row_no, column_no)", *circle)
     for parent_bits, bits in zip((_WORLD_BITS, *levels), levels):
         coarse = cells.selectExpr(*[f"shiftright({n}, {bits - levels[-1]}) AS {n}" for n in ("row_no", "column_no")])
@@ -74,54 +70,3 @@ def _contenders(cells: DataFrame, zones: DataFrame, levels: Sequence[int]) -> Da
             .select("row_no", "column_no", *circle)
         )
     return kept
-
-
-def nearest_within(points: DataFrame, keys: Sequence[str], reach_m: float) -> DataFrame:
-    """Per point that has another within `reach_m` in its group: `keys`, `id`, `nearest_id` and `nearest_m`.
-
-    `points` is materialized and has an `id` that is unique per group. A point with company close by searches only
-    that far, so few points search any one cube and the pairs measured stay proportional to the points.
-    """
-    searches = materialize(_with_search_radius(points.select(*keys, "id", "latitude", "longitude"), keys, reach_m))
-    radii = [radius for (radius,) in searches.select("reach_m").distinct().collect()] or [float(reach_m)]
-    side = "reach_m * 2"
-    probes = with_cubes_in_reach(searches, "latitude", "longitude", "reach_m", side, slack_m=1e-4)
-    targets = (
-        points.selectExpr(*keys, "id AS nearest_id", "latitude AS other_latitude", "longitude AS other_longitude")
-        .withColumn("reach_m", F.explode(F.lit(radii)))
-        .withColumn("cube", cube_of("other_latitude", "other_longitude", side))
-    )
-    return (
-        probes.join(targets.hint("merge"), [*keys, "reach_m", "cube"])
-        .withColumn("nearest_m", distance_m("latitude", "longitude", "other_latitude", "other_longitude"))
-        .where("id <> nearest_id AND nearest_m <= reach_m")
-        .groupBy(*keys, "id")
-        .agg(F.expr("min(struct(nearest_m, nearest_id)) AS nearest"))
-        .select(*keys, "id", "nearest.nearest_id", "nearest.nearest_m")
-    )
-
-
-def _with_search_radius(points: DataFrame, keys: Sequence[str], reach_m: float) -> DataFrame:
-    """Give each point the `reach_m` that it must search: the full one, or in a crowd one of a few fractions of it.
-
-    Along a Z-order curve a point's neighbours are mostly near it, and the nearest point can be no farther than they.
-    """
-    # Reading a number's binary digits in base 4 spreads them out, so that two numbers can be interleaved.
-    row, column = (
-        f"bigint(conv(bin(floor(({axis} + 180) * {_CURVE_CELLS_PER_DEGREE})), 4, 10))"
-        for axis in ("latitude", "longitude")
-    )
-    on_curve = points.selectExpr(
-        "*", f"{row} * 2 + {column} AS curve", "struct(latitude AS lat, longitude AS lon) AS spot"
-    )
-    timeline = Timeline.plan(on_curve, keys, ["curve", "id"])
-    others = {"behind": 1, "ahead": -1, "far_behind": _CROWD, "far_ahead": -_CROWD}
-    compared = timeline.slice(on_curve).withColumns(
-        {name: F.lag("spot", offset).over(timeline.window) for name, offset in others.items()}
-    )
-    behind, ahead, far_behind, far_ahead = map(to_centre_sql, others)
-    # One lucky neighbour does not shrink the radius, since every radius in use costs a copy of all points.
-    crowd_spacing = f"coalesce(least({far_behind}, {far_ahead}) / {_SHRINK}, {reach_m})"
-    needed = f"greatest(least({behind}, {ahead}) * 1.001, {crowd_spacing}, 1e-9)"
-    shrinks = f"greatest(0, least({_MOST_SHRINKS}, floor(log({_SHRINK}, {reach_m} / {needed}))))"
-    return compared.selectExpr(*points.columns, f"{reach_m} / pow({_SHRINK}, {shrinks}) AS reach_m")

@@ -65,13 +65,15 @@ class DayTable:
         return self
 
     def read(self, days: Iterable[int] | None = None) -> DataFrame:
-        """The stored rows with their `day_key`, of all days or of the given ones."""
-        rows = self._load(self.path).drop("load_id")
-        return rows if days is None else rows.where(F.col("day_key").isin(list(days)))
+        """The stored rows with their `day_key`, of all days or of the given ones, whose files alone are then listed."""
+        if days is None:
+            return self._load(self.path).drop("load_id")
+        folders = [f"{self.path}/day_key={day}" for day in set(days) & set(self.days())]
+        return self._load(*folders, basePath=self.path).drop("load_id")
 
     def days(self) -> list[int]:
         """The stored days, from the folder names alone."""
-        return [_day_of(name) for name in self._folder.find("day_key=*")]
+        return _days_in(self._folder)
 
     def appended_days(self) -> list[int]:
         """The days that have had loads appended since they were last rewritten."""
@@ -86,8 +88,8 @@ class DayTable:
         self._require_own_table()
         self._overwrite_partitions(self._arranged(rows, _checked(load_id)))
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of every day that they touch. They may come from this table.
+    def replace_days(self, rows: DataFrame) -> list[int]:
+        """Make `rows`, which may come from this table, the whole content of the days they touch. Returns those days.
 
         The new days are staged in full before any stored day changes. If the run stops after that,
         `finish_interrupted` publishes them, so a job that reads what it rewrites calls that first.
@@ -96,12 +98,14 @@ class DayTable:
         staged = self._arranged(rows, _BASE_LOAD)
         if not self.days():
             self._overwrite_partitions(staged)
-            return
+            return self.days()
         stage = OwnFolder(self.spark, f"{self.path}/{_STAGING}", "days")
         stage.child(_REPLACED_LOADS).write_text(json.dumps(self._appended_loads()))
         staged.write.mode("append").options(**MARK_FINISHED).partitionBy("day_key", "load_id").parquet(stage.path)
+        replaced_days = _days_in(stage)
         self._publish(stage)
         stage.remove()
+        return replaced_days
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace the stored rows that share `keys` with `rows`, and add the rest. The keys must fix the day."""
@@ -127,7 +131,7 @@ class DayTable:
         """Put staged days in place of the loads that they were made from, sparing any that were appended since."""
         replaced = json.loads(stage.child(_REPLACED_LOADS).read_text())
         appended = self._appended_loads()
-        staged_days = [_day_of(name) for name in stage.find("day_key=*")]
+        staged_days = _days_in(stage)
         for day in appended.keys() & staged_days:
             outdated = set(appended[day]) & set(replaced.get(str(day), ()))
             if len(outdated) == len(appended[day]):
@@ -184,9 +188,13 @@ class DayTable:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("day_key", "load_id").parquet(self.path)
 
-    def _load(self, path: str, **options: str) -> DataFrame:
+    def _load(self, *paths: str, **options: str) -> DataFrame:
         stored = extended(self.layout.schema, day_key=INT, load_id=TEXT)
-        return self.spark.read.schema(stored).options(**options).parquet(path)
+        return self.spark.read.schema(stored).options(**options).parquet(*paths)
+
+
+def _days_in(folder: Location) -> list[int]:
+    return [_day_of(name) for name in folder.find("day_key=*")]
 
 
 def _day_of(folder_name: str) -> int:

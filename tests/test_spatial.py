@@ -5,7 +5,7 @@ import pytest
 
 from fleetzones import schemas
 from fleetzones.analytics import places
-from fleetzones.operators.nearest import nearest_within
+from fleetzones.operators.neighbours import nearest_within
 from fleetzones.operators.zone_index import ZoneIndex
 from fleetzones.plans import sql_parts as sql
 from fleetzones.plans import zones as zone_plans
