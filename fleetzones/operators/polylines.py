@@ -1,4 +1,8 @@
-"""Douglas-Peucker simplification of tracks. Spark sorts them, and numpy thins a whole Arrow batch at once."""
+"""Douglas-Peucker simplification of tracks. Spark sorts them, and numpy thins a whole Arrow batch at once.
+
+A track that is too long for one task is first split at its farthest point, by aggregation, until its pieces fit. Those
+are the method's own first steps, so the points that are kept do not depend on what fits.
+"""
 
 from collections.abc import Iterator, Sequence
 
@@ -9,36 +13,73 @@ from pyspark.sql import functions as F
 
 from fleetzones.functions.geo import METRES_PER_DEGREE
 from fleetzones.operators.anchors import group_starts
-from fleetzones.operators.timeline import SLICE, Timeline
+from fleetzones.operators.lookup import join_lookup
+from fleetzones.operators.timeline import Timeline, running_sum
 from fleetzones.session import ship_with_tasks
+from fleetzones.sources.storage import materialize, materialize_counted
 
 ship_with_tasks(__name__)
 
-_FIRST_LATITUDE = "_first_latitude"
+# The distance of `_point` from the segment between `_a` and `_b`.
+_ALONG = "(_point.x - _a.x) * (_b.x - _a.x) + (_point.y - _a.y) * (_b.y - _a.y)"
+_SHARE = f"least(greatest(try_divide({_ALONG}, pow(_b.x - _a.x, 2) + pow(_b.y - _a.y, 2)), 0), 1)"
+_OFFSET = f"hypot(_point.x - _a.x - {_SHARE} * (_b.x - _a.x), _point.y - _a.y - {_SHARE} * (_b.y - _a.y))"
 
 
 def simplify_tracks(points: DataFrame, timeline: Timeline, tolerance_m: float) -> DataFrame:
     """The rows to keep, so that every other lies within `tolerance_m` of the line between its kept neighbours.
 
-    Distances are measured on a flat map scaled at the track's first latitude. An oversized track is thinned slice
-    by slice, which keeps the two points at each cut.
+    Distances are measured on a flat map scaled at the track's first latitude.
     """
-    keys, order = timeline.keys, timeline.order
-    sliced = timeline.slice(points)
+    pieces = points.selectExpr("*", "0L AS _piece", "double(NULL) AS _first_latitude", "false AS _is_repeat")
     if timeline.is_cut:
-        first_latitude = F.min_by("latitude", F.struct(*order)).alias(_FIRST_LATITUDE)
-        cut_tracks = timeline.oversized(points).groupBy(*keys).agg(first_latitude)
-        sliced = sliced.join(F.broadcast(cut_tracks), list(keys), "left")
-    else:
-        sliced = sliced.withColumn(_FIRST_LATITUDE, F.lit(None).cast("double"))
-    group = [*keys, SLICE]
+        pieces = timeline.whole(pieces).unionByName(_in_pieces(timeline.oversized(points), timeline, tolerance_m))
+    group = [*timeline.keys, "_piece"]
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tracks in _whole_groups(batches, group):
             yield tracks.filter(_points_to_keep(tracks, group_starts(tracks, group), tolerance_m))
 
-    ordered = sliced.repartition(*group).sortWithinPartitions(*group, *order)
-    return ordered.mapInArrow(thin, sliced.schema).select(*points.columns)
+    ordered = pieces.repartition(*group).sortWithinPartitions(*group, *timeline.order)
+    return ordered.mapInArrow(thin, pieces.schema).where("NOT _is_repeat").select(*points.columns)
+
+
+def _in_pieces(points: DataFrame, timeline: Timeline, tolerance_m: float) -> DataFrame:
+    """The points of oversized tracks that may still be kept, by `_piece`. A piece repeats the end of the one before."""
+    keys = list(timeline.keys)
+    placed, point_count = materialize_counted(_on_the_map(points, timeline))
+    limit = 2 * point_count // timeline.slice_count + 2
+    blocked = placed.withColumn("_block", F.expr(f"_point.n DIV {limit}"))
+
+    def points_of(pieces: DataFrame) -> DataFrame:
+        blocks = pieces.withColumn("_block", F.expr(f"explode(sequence(_a.n DIV {limit}, _b.n DIV {limit}))"))
+        return join_lookup(blocked, blocks, [*keys, "_block"]).where("_point.n BETWEEN _a.n AND _b.n")
+
+    pieces = materialize(
+        placed.groupBy(*keys).agg(*map(F.expr, ("min(_point) AS _a", "max(_point) AS _b", "false AS _is_straight")))
+    )
+    is_settled = F.expr(f"_is_straight OR _b.n - _a.n <= {limit}")
+    farthest = f"max(struct({_OFFSET} AS offset, -abs(2 * _point.n - _a.n - _b.n), -_point.n, _point AS at)) AS far"
+    halves = f"""inline(if(far.offset > {tolerance_m},
+        array(struct(_a, far.at AS _b, false AS _is_straight), struct(far.at AS _a, _b, false AS _is_straight)),
+        array(struct(_a, _b, true AS _is_straight))))"""
+    while not pieces.where(~is_settled).isEmpty():
+        split = points_of(pieces.where(~is_settled)).groupBy(*keys, "_a", "_b").agg(F.expr(farthest))
+        pieces = materialize(pieces.where(is_settled).union(split.selectExpr(*keys, halves)).hint("rebalance"))
+    return (
+        points_of(pieces)
+        .where("NOT _is_straight OR _point.n IN (_a.n, _b.n)")
+        .selectExpr(*points.columns, "_a.n AS _piece", "_first_latitude", "_point.n = _a.n AND _a.n > 1 AS _is_repeat")
+    )
+
+
+def _on_the_map(points: DataFrame, timeline: Timeline) -> DataFrame:
+    """Add `_point`: the number `n` along the track, from 1, and the metres `x` and `y` on the track's map."""
+    first = F.min_by("latitude", F.struct(*timeline.order)).alias("_first_latitude")
+    numbered = timeline.scan(timeline.slice(points), _n=running_sum(F.lit(1)))
+    scaled = numbered.join(F.broadcast(points.groupBy(*timeline.keys).agg(first)), list(timeline.keys))
+    x, y = f"longitude * cos(radians(_first_latitude)) * {METRES_PER_DEGREE}", f"latitude * {METRES_PER_DEGREE}"
+    return scaled.selectExpr(*points.columns, "_first_latitude", f"struct(_n AS n, {x} AS x, {y} AS y) AS _point")
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], group: Sequence[str]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +99,7 @@ def _points_to_keep(tracks: pa.RecordBatch, starts: np.ndarray, tolerance_m: flo
     """Each pass splits every segment that is still too rough at its farthest point."""
     latitude = tracks["latitude"].to_numpy()
     own_first = latitude[starts][np.cumsum(starts) - 1]
-    given_first = tracks[_FIRST_LATITUDE].to_numpy(zero_copy_only=False)
+    given_first = tracks["_first_latitude"].to_numpy(zero_copy_only=False)
     scale = np.cos(np.radians(np.where(np.isnan(given_first), own_first, given_first)))
     place = (tracks["longitude"].to_numpy() * scale + 1j * latitude) * METRES_PER_DEGREE
 
@@ -71,10 +112,11 @@ def _points_to_keep(tracks: pa.RecordBatch, starts: np.ndarray, tolerance_m: flo
         _, first, size = np.unique(segment, return_index=True, return_counts=True)
         worst = np.repeat(np.maximum.reduceat(offset, first), size)
         rough = worst > tolerance_m
-        # Of equally far points take the middle one, or a track that jumps to and fro would need a pass per point.
+        # Of equally far points take the most central, or a track that jumps to and fro needs a pass per point.
         farthest = np.flatnonzero(rough & (offset == worst))
-        _, first, size = np.unique(segment[farthest], return_index=True, return_counts=True)
-        keep[undecided[farthest[first + (size - 1) // 2]]] = True
+        off_centre = np.abs(2 * undecided[farthest] - kept[segment[farthest] - 1] - kept[segment[farthest]])
+        farthest = farthest[np.argsort(off_centre, kind="stable")]
+        keep[undecided[farthest[np.unique(segment[farthest], return_index=True)[1]]]] = True
         undecided = undecided[rough & ~keep[undecided]]
     return keep
 

@@ -21,8 +21,6 @@ SLICE = "_slice"
 
 _SAMPLES_PER_SLICE = 16
 _SLICES_PER_PARTITION = 4
-# The smallest slice grows once per this many shuffle partitions, which keeps the sample of a huge table small.
-_PARTITIONS_PER_FLOOR_STEP = 100
 _BYTES_PER_CARRY = 256
 
 
@@ -88,18 +86,26 @@ class Timeline:
     most_slices: int = 1
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
-        """Choose cuts in one pass over the key and order columns of `rows`."""
+    def plan(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        row_count: int | None = None,
+        min_slice_rows: int | None = None,
+    ) -> "Timeline":
+        """Choose cuts from a sample of about 64 rows per shuffle partition, however many `rows` there are.
+
+        They are counted first, unless a rough `row_count` is given. Too few to fill two slices are not sampled.
+        """
         spark = rows.sparkSession
-        partitions = shuffle_partitions(spark)
-        floor_rows = MIN_SLICE_ROWS.of(spark) * max(1, partitions // _PARTITIONS_PER_FLOOR_STEP)
-        step = min(_SAMPLES_PER_SLICE, floor_rows)
-        sample = (
-            rows.select(*keys, F.struct(*order).alias("place"))
-            .sample(step / floor_rows, seed=1)
-            .orderBy(F.rand(seed=2))
-            .limit(step * _SLICES_PER_PARTITION * partitions)
-        )
+        row_count = rows.count() if row_count is None else row_count
+        even_share = row_count // (_SLICES_PER_PARTITION * shuffle_partitions(spark))
+        slice_rows = max(min_slice_rows or MIN_SLICE_ROWS.of(spark), even_share)
+        if row_count < 2 * slice_rows:
+            return cls(tuple(keys), tuple(order))
+        step = min(_SAMPLES_PER_SLICE, slice_rows)
+        sample = rows.select(*keys, F.struct(*order).alias("place")).sample(step / slice_rows, seed=1)
         cuts = (
             sample.groupBy(*keys)
             .agg(F.expr("sort_array(collect_list(place)) AS places"))
@@ -182,6 +188,11 @@ class Timeline:
         cut_keys = self.cuts.drop("_cuts")
         return rows.join(F.broadcast(cut_keys), cut_keys.columns, "left_semi") if cut_keys.columns else rows
 
+    def whole(self, rows: DataFrame) -> DataFrame:
+        """The rows of the keys that are not cut."""
+        cut_keys = self.cuts.drop("_cuts")
+        return rows.join(F.broadcast(cut_keys), cut_keys.columns, "left_anti") if cut_keys.columns else rows.limit(0)
+
     def _locate(self, rows: DataFrame) -> DataFrame:
         """Add `SLICE`, and `_at_cut` for the last row before a cut."""
         if self.keys:

@@ -55,6 +55,11 @@ def test_only_the_hot_key_is_cut_even_if_all_its_rows_have_one_time(spark):
     assert max(size for *_, size in sizes) < 900_000 / 8
 
 
+@pytest.mark.parametrize("size", [500_000, 20_000_000])
+def test_the_sample_and_so_the_number_of_slices_do_not_grow_with_the_table(spark, size):
+    assert 12 <= Timeline.plan(spark.range(size), [], ["id"]).slice_count <= 21
+
+
 def test_cuts_planned_before_copies_are_removed_lose_no_neighbour(spark, tiny_slices):
     rows = spark.range(90).selectExpr("'key' AS key", "if(id < 60, id, 30) AS n")
     compared = Timeline.plan(rows, ["key"], ["n"]).with_previous(rows.distinct(), before="n")

@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from fleetzones.analytics.tracks import simplified_trips
 from fleetzones.plans import sql_parts as sql
 from fleetzones.plans import tracks as plans
 from fleetzones.session import MIN_SLICE_ROWS, configured
@@ -55,3 +56,19 @@ def test_thinned_trips_stay_within_the_tolerance_with_few_points(spark, folder):
             assert max(offsets) <= 25.001
         plain_count += brute_force.douglas_peucker_count(points, 25)
     assert len(kept) == len(kept_seqs) <= 1.02 * plain_count
+
+
+@pytest.mark.parametrize(
+    "latitude, fixes, most_kept",
+    [("44 + id / 1e6", 300_000, 2), ("44 + sin(id / 300) / 50 + hash(id) / 1e13", 9_000, 999)],
+)
+def test_the_points_kept_do_not_depend_on_slicing(spark, latitude, fixes, most_kept):
+    place = (f"{latitude} AS latitude", "id / 1e6 AS longitude", "timestamp_seconds(id) AS event_time")
+    track = spark.range(fixes).selectExpr("id AS seq", "'trip' AS trip_id", *place)
+
+    def kept(slice_rows: int) -> list[tuple]:
+        with configured(spark, {MIN_SLICE_ROWS.key: str(slice_rows)}):
+            return sorted(rows_of(simplified_trips(track).toArrow()))
+
+    whole = kept(fixes)
+    assert kept(100) == whole and 2 <= len(whole) <= most_kept
