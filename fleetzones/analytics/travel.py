@@ -11,7 +11,7 @@ from fleetzones.operators.pagerank import pagerank
 from fleetzones.operators.quantiles import median, median_and_spread, quantile, value_counts
 from fleetzones.operators.shortest_paths import shortest_paths
 from fleetzones.operators.timeline import Timeline, latest_before
-from fleetzones.sources.storage import materialize, materialize_counted
+from fleetzones.sources.storage import materialize
 
 PAIR = ["from_zone_id", "to_zone_id"]
 
@@ -88,13 +88,13 @@ def frequent_paths(transitions: DataFrame, link_seconds: int = HOUR, least_vehic
 def zone_rank(transitions: DataFrame) -> DataFrame:
     """Each zone's PageRank in the flow of buses, with its moves in and out."""
     weights = distinct_moves(transitions).groupBy(*PAIR).count()
-    links, link_count = materialize_counted(weights.toDF("source", "target", "weight"))
+    links = materialize(weights.toDF("source", "target", "weight"))
     flows = (
         links.selectExpr("stack(2, target, weight, 0L, source, 0L, weight) AS (zone_id, moves_in, moves_out)")
         .groupBy("zone_id")
         .agg(F.sum("moves_in").alias("moves_in"), F.sum("moves_out").alias("moves_out"))
     )
-    return pagerank(links, link_count).toDF("zone_id", "score").join(flows, "zone_id")
+    return pagerank(links).toDF("zone_id", "score").join(flows, "zone_id")
 
 
 def fastest_paths(transitions: DataFrame, least_moves: int = 3) -> DataFrame:
@@ -107,12 +107,12 @@ def fastest_paths(transitions: DataFrame, least_moves: int = 3) -> DataFrame:
         .agg(median("travel_time_seconds"))
         .toDF("source", "target", "cost")
     )
-    return shortest_paths(*materialize_counted(links)).toDF(*PAIR, "total_seconds", "hops")
+    return shortest_paths(materialize(links)).toDF(*PAIR, "total_seconds", "hops")
 
 
 def zone_communities(transitions: DataFrame) -> DataFrame:
     """Zones grouped into service areas that keep most moves inside, each named by its smallest zone id."""
-    links, link_count = materialize_counted(
+    links = materialize(
         distinct_moves(transitions)
         .where("from_zone_id <> to_zone_id")
         .groupBy(F.least(*PAIR), F.greatest(*PAIR))
@@ -121,4 +121,4 @@ def zone_communities(transitions: DataFrame) -> DataFrame:
     )
     ends = links.selectExpr("explode(array(a, b)) AS zone_id", "weight")
     weights = ends.groupBy("zone_id").agg(F.sum("weight").alias("weight"))
-    return communities(links, link_count).toDF("zone_id", "community_id").join(weights, "zone_id")
+    return communities(links).toDF("zone_id", "community_id").join(weights, "zone_id")

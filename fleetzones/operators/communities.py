@@ -1,92 +1,77 @@
-"""Communities of a weighted graph by greedy modularity merging (Clauset, Newman and Moore, 2004).
+"""Communities of a weighted graph by greedy modularity merging, many merges at a time, with joins.
 
-While the graph has more than `SINGLE_TASK_EDGES` links, each pass merges all pairs of communities that are each
-other's best gain, with joins. One task then finishes the contracted graph, one best merge at a time. Only linked
-communities merge, so every community is connected.
+In each pass every community picks the neighbour that it would gain most by merging with. Some communities stay put, and
+those that picked one join it, best first, for as long as they still gain once all before them have joined. So every
+pass raises the modularity, a hub takes all its leaves at once, and every community is connected.
+
+Usually a community joins a heavier one that has no heavier pick of its own. That would work through a chain of rising
+weights one link at a time, so in every third pass a hash decides who stays, among picks that are almost mutual.
 """
 
-import heapq
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from itertools import count
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetzones.schemas import schema
-from fleetzones.session import SINGLE_TASK_EDGES, ship_with_tasks
+from fleetzones.operators.timeline import running_sum, scan
 from fleetzones.sources.storage import materialize, materialize_counted
 
-ship_with_tasks(__name__)
+_ALMOST_MUTUAL = 0.9
+
+
+def communities(links: DataFrame) -> DataFrame:
+    """From materialized links of `a`, `b` and a whole `weight`, one per pair: each `node` with the least node of its
+    `community`."""
+    members = links.selectExpr("explode(array(a, b)) AS node").distinct().selectExpr("node", "node AS name")
+    for number in count(1):
+        picks, pick_count = materialize_counted(_picks(links))
+        if not pick_count:
+            least = members.groupBy("name").agg(F.min("node").alias("community"))
+            return members.join(materialize(least), "name").select("node", "community")
+        merges = materialize(_merges(picks, number))
+        members = materialize(_renamed(members, "name", merges))
+        pairs = _renamed(_renamed(links, "a", merges), "b", merges)
+        contracted = pairs.groupBy(F.least("a", "b"), F.greatest("a", "b")).sum("weight")
+        links = materialize(contracted.toDF("a", "b", "weight"))
+
+
+def _picks(links: DataFrame) -> DataFrame:
+    """Each `node` that can gain, with its best `partner`. The gain is `pull` less the degrees' product."""
+    ends = links.selectExpr("stack(2, a, b, b, a) AS (node, partner)", "weight")
+    degrees = ends.groupBy("node").agg(F.sum("weight").alias("degree"))
+    total = ends.agg(F.sum("weight").cast("double")).scalar()
+    # Both ends of a link break ties alike, so the best link of all is always a mutual pick.
+    tie_break = F.xxhash64(F.least("node", "partner"), F.greatest("node", "partner")).alias("tie_break")
+    return (
+        ends.where("node <> partner")
+        .join(degrees, "node")
+        .join(degrees.toDF("partner", "partner_degree"), "partner")
+        .withColumn("pull", F.col("weight") * total)
+        .withColumn("gain", F.expr("pull - double(degree) * partner_degree"))
+        .where("gain > 0")
+        .groupBy("node", "degree")
+        .agg(F.max(F.struct("gain", tie_break, "partner", "partner_degree", "pull")).alias("best"))
+        .select("node", "degree", "best.*")
+    )
 
 
-def communities(links: DataFrame, link_count: int) -> DataFrame:
-    """From `link_count` materialized links of `a`, `b` and `weight`, one per pair with `a` <= `b`: each `node`
-    with the least node of its `community`."""
-    if link_count <= SINGLE_TASK_EDGES.of(links.sparkSession):
-        node_type = links.schema["a"].dataType
-        return links.coalesce(1).mapInPandas(_finish, schema(node=node_type, community=node_type))
+def _merges(picks: DataFrame, number: int) -> DataFrame:
+    """Each `node` that joins its `partner` in this pass."""
 
-    ends = links.selectExpr("stack(2, a, b, b, a) AS (node, other)", "weight")
-    degrees = materialize(ends.groupBy("node").agg(F.sum("weight").cast("double").alias("degree")))
-    merges, merge_count = materialize_counted(_mutual_best(ends, degrees))
-    names = degrees.join(merges, "node", "left").selectExpr("node", "coalesce(partner, node) AS name")
-    if not merge_count:
-        return names.toDF("node", "community")
+    def stays(node: str) -> Column:
+        return F.xxhash64(node, F.lit(number)) < 0
 
-    renamed = links.join(names.toDF("a", "name_a"), "a").join(names.toDF("b", "name_b"), "b")
-    pairs = renamed.selectExpr("least(name_a, name_b) AS a", "greatest(name_a, name_b) AS b", "weight")
-    contracted = materialize_counted(pairs.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
-    return materialize(names.join(communities(*contracted).toDF("name", "community"), "name").drop("name"))
+    looks_up = F.expr("partner_degree > degree OR (partner_degree = degree AND partner < node)")
+    theirs = picks.select("node", "gain", looks_up).toDF("partner", "partner_gain", "partner_looks_up")
+    if number % 3:
+        may_join = looks_up & ~F.col("partner_looks_up")
+    else:
+        may_join = stays("partner") & ~stays("node") & (F.col("gain") >= _ALMOST_MUTUAL * F.col("partner_gain"))
+    queue = picks.join(theirs, "partner").where(may_join).withColumn("loss", -F.col("gain"))
+    queued = scan(queue, ["partner"], ["loss", "node"], joined=running_sum(F.col("degree")))
+    return queued.where("pull > double(degree) * (partner_degree + joined - degree)").select("node", "partner")
 
 
-def _mutual_best(ends: DataFrame, degrees: DataFrame) -> DataFrame:
-    """Each `node` that merges into a lesser `partner`. Ties go by the pair's ids, which both of its ends agree on."""
-    total = degrees.agg(F.sum("degree")).scalar()
-    weighed = ends.where("node <> other").join(degrees, "node").join(degrees.toDF("other", "other_degree"), "other")
-    choices = (
-        weighed.withColumn("gain", F.col("weight") * total - F.col("degree") * F.col("other_degree"))
-        .where("gain > 0")
-        .groupBy("node")
-        .agg(F.expr("min(struct(-gain AS loss, least(node, other) AS partner, greatest(node, other) AS node)) AS best"))
-    )
-    return choices.groupBy("best.node", "best.partner").count().where("count = 2").drop("count")
-
-
-def _finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    between, degree = defaultdict(Counter), Counter()
-    for batch in batches:
-        for a, b, weight in zip(batch["a"], batch["b"], batch["weight"]):
-            degree[a] += weight
-            degree[b] += weight
-            if a != b:
-                between[a][b] = between[b][a] = weight
-    total = sum(degree.values())
-
-    def loss(a, b) -> int:
-        return degree[a] * degree[b] - between[a][b] * total
-
-    # A merge raises the gain only of links whose weight it changes; other stale entries are corrected when popped.
-    candidates = [(loss(a, b), a, b) for a in between for b in between[a] if a < b]
-    heapq.heapify(candidates)
-    merged_into = {}
-    while candidates and candidates[0][0] < 0:
-        noted, a, b = heapq.heappop(candidates)
-        if a in merged_into or b in merged_into:
-            continue
-        if noted != loss(a, b):
-            heapq.heappush(candidates, (loss(a, b), a, b))
-            continue
-        merged_into[b] = a
-        degree[a] += degree[b]
-        for other, weight in between.pop(b).items():
-            del between[other][b]
-            if other != a:
-                between[a][other] = between[other][a] = between[a][other] + weight
-                heapq.heappush(candidates, (loss(a, other), min(a, other), max(a, other)))
-
-    community = {}
-    for node in sorted(degree):
-        community[node] = community[merged_into[node]] if node in merged_into else node
-    if community:
-        yield pd.DataFrame(community.items(), columns=["node", "community"])
+def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    joined = rows.join(merges.toDF(column, "partner"), column, "left")
+    return joined.withColumn(column, F.coalesce("partner", column)).drop("partner")

@@ -1,63 +1,57 @@
-"""Weighted PageRank by power iteration.
+"""Weighted PageRank by power iteration, in which a step is one join and one aggregation.
 
-An iteration is a join and an aggregation. A graph of at most `SINGLE_TASK_EDGES` links would spend nearly all
-of that on scheduling, so one task iterates it with numpy instead.
+Random jumps go through an extra node, the hub: each node passes it the share that does not follow a link, and the hub
+deals its score out evenly. The other nodes' scores in this chain are in proportion to their PageRank, and a step needs
+no global sum, so several steps run as one job before lineage is cut and convergence is tested.
 """
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetzones.schemas import DOUBLE, schema
-from fleetzones.session import SINGLE_TASK_EDGES, ship_with_tasks
+from fleetzones.session import cached, shuffle_partitions
 from fleetzones.sources.storage import materialize, materialize_counted
 
-ship_with_tasks(__name__)
+STEPS_PER_JOB = 8
 
+_HUB = -1
+# Keeping some score at the hub stops it from swinging between the hub and the dead ends.
+_HUB_KEEPS = 0.25
+_LINKS_PER_PARTITION = 500_000
 
-def pagerank(links: DataFrame, link_count: int, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
-    """Each `node` with its `score`, from `link_count` materialized links of `source`, `target` and `weight`.
 
-    A node without outgoing links spreads its score over all nodes. Scores add up to 1.
-    """
-    most_steps = math.ceil(math.log(tolerance / 2) / math.log(damping))
-    if link_count <= SINGLE_TASK_EDGES.of(links.sparkSession):
-        scores = schema(node=links.schema["source"].dataType, score=DOUBLE)
-        return links.coalesce(1).mapInPandas(lambda batches: _iterate_in_task(batches, damping, most_steps), scores)
+def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """Each `node` with its `score`, from materialized links of `source`, `target` and a positive `weight`.
 
+    A node without outgoing links spreads its score over all nodes. Scores add up to 1, and iteration ends when a
+    whole job changes them by no more than `tolerance` in sum.
+    """
     ends = links.selectExpr("stack(2, source, weight, target, weight * 0) AS (node, weight)")
-    nodes, node_count = materialize_counted(ends.groupBy("node").agg(F.sum("weight").alias("weight_out")))
-    scores = nodes.withColumns({"score": F.lit(1 / node_count), "change": F.lit(1.0)})
-    for _ in range(most_steps):
-        change, stranded = scores.agg(F.sum("change"), F.expr("sum(if(weight_out = 0, score, 0))")).first()
-        if change <= tolerance:
-            break
-        received = (
-            links.join(scores, links["source"] == scores["node"])
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.expr("sum(score * weight / weight_out) AS received"))
-        )
-        score = (1 - damping + damping * stranded) / node_count + damping * F.coalesce("received", F.lit(0.0))
-        updates = {"score": score, "change": F.abs(score - F.col("score"))}
-        scores = materialize(scores.join(received, "node", "left").withColumns(updates).drop("received"))
-    return scores.select("node", "score")
-
-
-def _iterate_in_task(batches: Iterator[pd.DataFrame], damping: float, steps: int) -> Iterator[pd.DataFrame]:
-    frames = list(batches)
-    if not frames:
-        return
-    links = pd.concat(frames).sort_values(["source", "target"])
-    codes, nodes = pd.factorize(pd.concat([links["source"], links["target"]]), sort=True)
-    source, target = codes.reshape(2, -1)
-    weight = links["weight"].to_numpy(float)
-    weight_out = np.bincount(source, weight, len(nodes))
-    score = np.full(len(nodes), 1 / len(nodes))
-    for _ in range(steps):
-        received = np.bincount(target, score[source] * weight / weight_out[source], len(nodes))
-        score = (1 - damping + damping * score[weight_out == 0].sum()) / len(nodes) + damping * received
-    yield pd.DataFrame({"node": nodes, "score": score})
+    weighed = ends.groupBy("node").agg(F.sum("weight").alias("weight_out"))
+    nodes, node_count = materialize_counted(weighed.withColumn("id", F.monotonically_increasing_id()))
+    scores = nodes.select("id", F.lit(1 / max(node_count, 1)).alias("score"))
+    partitions = min(links.count() // _LINKS_PER_PARTITION + 1, shuffle_partitions(links.sparkSession))
+    with cached(_chain(links, nodes, node_count, damping).repartition(partitions, "id")) as chain:
+        change = 1.0 if node_count else 0.0
+        while change > tolerance:
+            before = scores
+            for _ in range(STEPS_PER_JOB):
+                passed = chain.join(scores.hint("shuffle_hash"), "id")
+                scores = passed.groupBy("next_id").agg(F.expr("sum(score * share)")).toDF("id", "score")
+            scores = materialize(scores)
+            differences = scores.union(before.selectExpr("id", "-score")).groupBy("id").agg(F.sum("score").alias("by"))
+            (change,) = differences.agg(F.sum(F.abs("by"))).first()
+    total = scores.where(F.col("id") != _HUB).agg(F.sum("score")).scalar()
+    return nodes.join(scores, "id").select("node", (F.col("score") / total).alias("score"))
+
+
+def _chain(links: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
+    """The `share` of its score that each `id` passes to a `next_id` in one step."""
+    followed = (
+        links.join(nodes.withColumnRenamed("node", "source"), "source")
+        .join(nodes.selectExpr("node AS target", "id AS next_id"), "target")
+        .select("id", "next_id", (damping * F.col("weight") / F.col("weight_out")).alias("share"))
+    )
+    jumps = nodes.select("id", F.lit(_HUB), F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0))
+    landings = nodes.select(F.lit(_HUB), "id", F.lit((1 - _HUB_KEEPS) / max(node_count, 1)))
+    kept = links.sparkSession.range(1).select(F.lit(_HUB), F.lit(_HUB), F.lit(_HUB_KEEPS))
+    return materialize(followed.union(jumps).union(landings).union(kept))

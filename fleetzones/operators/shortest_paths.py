@@ -1,74 +1,33 @@
-"""Cheapest paths between all connected pairs of nodes.
+"""Cheapest paths between all connected pairs of nodes, by joins.
 
-Up to `SINGLE_TASK_EDGES` links are broadcast, and tasks search from their share of the start nodes. A larger
-graph is relaxed by joins, which extend only the paths that improved in the pass before.
+Pass `k` extends the paths that pass `k - 1` found by one link, and stores only those that beat every path with fewer
+links. Earlier passes are never rewritten; a pair's answer is its entry from the latest pass.
 """
 
-import heapq
-from collections import defaultdict
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetzones.schemas import INT, extended
-from fleetzones.session import SINGLE_TASK_EDGES, ship_with_tasks, shuffle_partitions
-from fleetzones.sources.storage import materialize
-
-ship_with_tasks(__name__)
-
-_LINKS_PER_TASK = 2_000
+from fleetzones.sources.storage import materialize_counted
 
+_PAIR = ["source", "target"]
 
-def shortest_paths(links: DataFrame, link_count: int) -> DataFrame:
-    """From `link_count` materialized links of `source`, `target` and a `cost` that is not negative: per pair of
-    different connected nodes, the least total `cost` and the fewest `hops` among the paths with that cost."""
-    links = links.select("source", "target", "cost").where("source <> target")
-    if link_count <= SINGLE_TASK_EDGES.of(links.sparkSession):
-        return _search_from_each_node(links, link_count)
 
+def shortest_paths(links: DataFrame) -> DataFrame:
+    """From materialized links of `source`, `target` and a `cost` that is not negative: per pair of different
+    connected nodes, the least total `cost` and the fewest `hops` among the paths with that cost."""
+    links = links.select(*_PAIR, "cost").where("source <> target")
     onward = links.toDF("target", "next_node", "next_cost")
-    paths = links.selectExpr("*", "1 AS hops", "true AS improved")
-    while not paths.where("improved").isEmpty():
-        longer = (
-            paths.where("improved")
-            .join(onward, "target")
-            .where("source <> next_node")
-            .selectExpr("source", "next_node", "cost + next_cost", "hops + 1", "true")
+    found = frontier = links.withColumn("hops", F.lit(1))
+    while True:
+        longer = frontier.join(onward, "target").where("source <> next_node")
+        longer = longer.selectExpr("source", "next_node AS target", "cost + next_cost AS cost", "hops + 1 AS hops")
+        compared = (
+            longer.unionByName(found.selectExpr(*_PAIR, "cost AS cost_before"), allowMissingColumns=True)
+            .groupBy(*_PAIR)
+            .agg(*[F.min(name).alias(name) for name in ("cost", "hops", "cost_before")])
         )
-        known = paths.withColumn("improved", F.lit(False))
-        best = known.union(longer).groupBy("source", "target").agg(F.expr("min(struct(cost, hops, improved)) AS best"))
-        paths = materialize(best.select("source", "target", "best.*"))
-    return paths.drop("improved")
-
-
-def _search_from_each_node(links: DataFrame, link_count: int) -> DataFrame:
-    spark = links.sparkSession
-    shared_links = spark.sparkContext.broadcast(links.toArrow())
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        onward = defaultdict(list)
-        for link in shared_links.value.to_pylist():
-            onward[link["source"]].append((link["target"], link["cost"]))
-        for batch in batches:
-            for source in batch["source"]:
-                yield pd.DataFrame(_dijkstra(onward, source), columns=["source", "target", "cost", "hops"])
-
-    tasks = min(shuffle_partitions(spark), link_count // _LINKS_PER_TASK + 1)
-    sources = links.select("source").repartition(tasks, "source").distinct()
-    return sources.mapInPandas(search, extended(links.schema, hops=INT))
-
-
-def _dijkstra(onward: dict, source) -> Iterator[tuple]:
-    frontier, settled = [(0, 0, source)], set()
-    while frontier:
-        cost, hops, node = heapq.heappop(frontier)
-        if node in settled:
-            continue
-        settled.add(node)
-        if node != source:
-            yield source, node, cost, hops
-        for target, link_cost in onward[node]:
-            if target not in settled:
-                heapq.heappush(frontier, (cost + link_cost, hops + 1, target))
+        better = compared.where("cost < cost_before OR cost_before IS NULL").drop("cost_before")
+        frontier, improved = materialize_counted(better)
+        if not improved:
+            return found.groupBy(*_PAIR).agg(F.min("cost").alias("cost"), F.max("hops").alias("hops"))
+        found = found.union(frontier)

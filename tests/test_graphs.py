@@ -1,9 +1,11 @@
-"""The graph operators against brute force, both within one task and by joins."""
+"""The graph operators against brute force."""
 
 import random
 
 import pytest
 
+from fleetzones.operators import communities as merging
+from fleetzones.operators import pagerank as ranking
 from fleetzones.operators.communities import communities
 from fleetzones.operators.components import connected_components
 from fleetzones.operators.pagerank import pagerank
@@ -27,31 +29,50 @@ def graph(spark, rows, *columns):
     return frame(spark, [dict(zip(columns, row)) for row in rows], schema(**dict.fromkeys(columns, LONG)))
 
 
+def counted_calls(monkeypatch, module, name: str) -> list:
+    calls, function = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *arguments: calls.append(arguments) or function(*arguments))
+    return calls
+
+
 def test_components_follow_long_chains(spark, either_way):
     chain = random.Random(2).sample(range(100, 200), 40)
     edges = [*zip(chain, chain[1:]), (1, 2), (2, 1), (3, 3), (9, 4), (9, 5)]
     assert dict(collect(connected_components(graph(spark, edges, "a", "b")))) == brute_force.components(edges)
 
 
-def test_pagerank_reaches_the_fixed_point_with_loops_and_dead_ends(spark, either_way):
+def test_pagerank_reaches_the_fixed_point_with_loops_and_dead_ends(spark, monkeypatch):
     links = [(1, 2, 3), (1, 3, 1), (2, 1, 1), (2, 2, 5), (3, 4, 1), (5, 1, 2), (3, 1, 1)]
-    scores = pagerank(graph(spark, links, "source", "target", "weight"), len(links), damping=0.3, tolerance=1e-8)
-    assert dict(collect(scores)) == pytest.approx(brute_force.pagerank(links, 0.3), abs=1e-8)
+    writes = counted_calls(monkeypatch, ranking, "materialize")
+    scores = pagerank(graph(spark, links, "source", "target", "weight"))
+    assert dict(collect(scores)) == pytest.approx(brute_force.pagerank(links, 0.85), abs=1e-9)
+    assert len(writes) < 12
 
 
-def test_shortest_paths_prefer_fewer_hops_at_equal_cost(spark, either_way):
+def test_shortest_paths_prefer_fewer_hops_at_equal_cost(spark):
     links = [(1, 2, 5), (2, 3, 5), (1, 3, 10), (3, 4, 0), (4, 3, 0), (4, 5, 1), (1, 5, 50), (5, 1, 2), (8, 9, 1)]
-    paths = shortest_paths(graph(spark, links, "source", "target", "cost"), len(links))
+    paths = shortest_paths(graph(spark, links, "source", "target", "cost"))
     assert_same_rows(collect(paths), brute_force.shortest_paths(links))
 
 
-def test_communities_find_planted_groups(spark, either_way):
+def test_communities_find_planted_groups(spark):
     groups = [range(start, start + 4) for start in (0, 10, 20)]
     links = [(a, b, 5) for group in groups for a in group for b in group if a < b] + [(3, 10, 1), (13, 20, 1)]
-    found = communities(graph(spark, links, "a", "b", "weight"), len(links))
+    found = communities(graph(spark, links, "a", "b", "weight"))
     assert dict(collect(found)) == {node: group[0] for group in groups for node in group}
 
 
+@pytest.mark.parametrize(
+    "links, most_passes",
+    [([(0, leaf, 1) for leaf in range(1, 1_001)], 2), ([(n, n + 1, n + 1) for n in range(120)], 20)],
+    ids=["star", "chain of rising weights"],
+)
+def test_communities_merge_many_nodes_in_a_pass(spark, monkeypatch, links, most_passes):
+    passes = counted_calls(monkeypatch, merging, "_merges")
+    community = dict(collect(communities(graph(spark, links, "a", "b", "weight"))))
+    assert len(passes) <= most_passes and len(set(community.values())) <= len(links) ** 0.6
+
+
 @pytest.fixture(params=["odd_dir", "data_dir"])
 def folder(request):
     return request.getfixturevalue(request.param)
@@ -79,12 +100,12 @@ def test_fastest_zone_paths(spark, folder):
     assert_same_rows(collect(plans.fastest_zone_paths(spark, folder)), brute_force.shortest_paths(links))
 
 
-def test_zone_communities_are_connected_and_as_good_as_greedy_merging(spark, folder):
+def test_zone_communities_are_connected_and_about_as_good_as_one_merge_at_a_time(spark, folder):
     ends = "least(from_zone_id, to_zone_id) AS a, greatest(from_zone_id, to_zone_id) AS b"
     links = links_of(folder, f"{ends}, count(*) WHERE a <> b GROUP BY ALL")
     found = collect(plans.zone_communities(spark, folder))
     community = {zone: name for zone, name, _ in found}
     inner = [(a, b) for a, b, _ in links if community[a] == community[b]]
     assert community == brute_force.components(inner + [(zone, zone) for zone in community])
-    assert brute_force.modularity(links, community) == pytest.approx(brute_force.greedy_modularity(links))
+    assert brute_force.modularity(links, community) >= brute_force.greedy_modularity(links) - 0.02
     assert all(weight == sum(link[2] for link in links if zone in link[:2]) for zone, _, weight in found)
