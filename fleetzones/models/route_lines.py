@@ -17,7 +17,7 @@ from fleetzones.operators.polylines import simplify_tracks
 from fleetzones.operators.timeline import Timeline, running_sum
 from fleetzones.sources.storage import materialize
 
-# A cell is in a route's corridor if at least this share of the route's trips report from it.
+# A cell is in a route's corridor if it sees at least this share of the trips that the route's busiest cell sees.
 _USUAL_SHARE = 0.2
 
 
@@ -25,17 +25,19 @@ def fit(trip_fixes: DataFrame, tolerance_m: float = 25) -> DataFrame:
     """Per route, the points of its line in order of `point_no`, with the `trips` seen and the `trip_id` drawn."""
     passes = materialize(trip_cells(trip_fixes, CORRIDOR_CELLS_PER_DEGREE).join(routed_trips(trip_fixes), "trip_id"))
     trips = passes.groupBy("route_id").agg(F.count_distinct("trip_id").alias("trips"))
-    corridor = materialize(passes.groupBy("route_id", *CELL).count().join(trips, "route_id"))
+    cells = passes.groupBy("route_id", *CELL).count()
+    least_usual = cells.groupBy("route_id").agg(F.expr(f"{_USUAL_SHARE} * max(count) AS least_usual"))
+    corridor = materialize(cells.join(trips, "route_id").join(least_usual, "route_id"))
 
     # A trip gains for each cell by how usual that is, and loses for rare ones: the best is complete and direct.
     typical = (
         join_lookup(passes, corridor, ["route_id", *CELL])
-        .groupBy("route_id", "trips", "trip_id")
-        .agg(F.expr(f"sum(count) - {_USUAL_SHARE} * sum(trips) AS fit"))
+        .groupBy("route_id", "trip_id")
+        .agg(F.expr("sum(count - least_usual) AS fit"), F.expr("every(count < least_usual) AS is_astray"))
         .groupBy("route_id")
-        .agg(F.expr("min(struct(-fit, trip_id)).trip_id AS trip_id"))
+        .agg(F.expr("min(struct(is_astray, -fit, trip_id)).trip_id AS trip_id"))
     )
-    usual_cells = corridor.where(f"count >= {_USUAL_SHARE} * trips").join(typical, "route_id")
+    usual_cells = corridor.where("count >= least_usual").join(typical, "route_id")
     placed = with_cell(trip_fixes.drop("route_id"), CORRIDOR_CELLS_PER_DEGREE)
     on_corridor = join_lookup(placed, materialize(usual_cells), ["trip_id", *CELL])
     track = materialize(on_corridor.select("route_id", "trips", "trip_id", *TIME_ORDER, "latitude", "longitude"))

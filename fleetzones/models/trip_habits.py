@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetzones.analytics.tracks import SILENCE_SECONDS, track_steps
-from fleetzones.models.trips import CELL, CORRIDOR_CELLS_PER_DEGREE, routed_trips, with_cell
+from fleetzones.models.trips import CELL, CORRIDOR_CELLS_PER_DEGREE, labelled_trips, with_cell
 from fleetzones.operators.lookup import fits_broadcast, join_lookup
 from fleetzones.operators.quantiles import median_and_spread
 from fleetzones.operators.zone_index import ZoneIndex
+from fleetzones.sources.storage import materialize
 
-# A route needs this many trips before it has habits.
+# A route needs this many trips before it has habits. Other trips are held against those of the whole fleet.
 LEAST_TRIPS = 5
+FLEET = ""
 
 _STANDING_M_S = 0.5
 _RARE_CELL_SHARE = 0.05
@@ -24,7 +26,7 @@ _UNUSUAL_STANDING_SPREADS = 6
 
 
 def observations(trip_fixes: DataFrame, zones: ZoneIndex) -> DataFrame:
-    """Per trip with a route: a row for each map cell, with its fixes and seconds standing, and one for each zone."""
+    """Per trip: a row for each map cell, with its fixes and seconds standing, and one for each zone."""
     is_standing = f"seconds <= {SILENCE_SECONDS} AND distance_m <= {_STANDING_M_S} * seconds"
     steps = with_cell(track_steps(trip_fixes, "trip_id", zones), CORRIDOR_CELLS_PER_DEGREE)
     places = (
@@ -32,45 +34,46 @@ def observations(trip_fixes: DataFrame, zones: ZoneIndex) -> DataFrame:
         .groupBy("trip_id", "zone_id", *[F.expr(f"if(zone_id IS NULL, {axis}, NULL) AS {axis}") for axis in CELL])
         .agg(F.count("*").alias("fixes"), F.expr(f"sum(if({is_standing}, bigint(seconds), 0)) AS standing_seconds"))
     )
-    return places.join(routed_trips(trip_fixes), "trip_id")
+    return places.join(labelled_trips(trip_fixes, least_fixes=1).select("trip_id", "route_id"), "trip_id")
 
 
 def fit(seen: DataFrame) -> DataFrame:
-    """From materialized observations: per route with habits and place, how many of its `trips` make `passes` there,
-    with the `median` and `mad` of the route's standing time."""
-    standing = _cells(seen).groupBy("route_id", "trip_id").agg(F.sum("standing_seconds").alias("seconds"))
-    routes = median_and_spread(standing, ["route_id"], "seconds").withColumnRenamed("total", "trips")
-    passes = seen.groupBy("route_id", "zone_id", *CELL).agg(F.count("*").alias("passes"))
-    return passes.join(routes.where(F.col("trips") >= LEAST_TRIPS), "route_id")
+    """From materialized observations: the `habits` of each route that has some, and of the `FLEET`. Per place they
+    tell how many of the `trips` make `passes` there, with the `median` and `mad` of the trips' standing time."""
+    counted = seen.withColumn("habits", F.explode(F.array_compact(F.array("route_id", F.lit(FLEET)))))
+    standing = _cells(counted).groupBy("habits", "trip_id").agg(F.sum("standing_seconds").alias("seconds"))
+    totals = median_and_spread(standing, ["habits"], "seconds").withColumnRenamed("total", "trips")
+    established = materialize(totals.where((F.col("trips") >= LEAST_TRIPS) | (F.col("habits") == FLEET)))
+    passes = counted.groupBy("habits", "zone_id", *CELL).agg(F.count("*").alias("passes"))
+    return join_lookup(passes, established, ["habits"])
 
 
 def score(model: DataFrame, seen: DataFrame) -> DataFrame:
     """Per observed trip: the three signs, the `score` of the strongest, and its name as `reason` from 1 upwards.
 
-    The signs and the score are null for trips of routes without habits.
+    `by_fleet_habits` marks the trips that have no route, or a route with too few trips to learn from.
     """
     # One pass does not make a cell familiar: it may be the very trip that is being scored.
-    familiar = _cells(model).where(f"passes > 1 AND passes >= {_RARE_CELL_SHARE} * trips")
-    usual_zones = model.where(f"zone_id IS NOT NULL AND passes >= {_USUAL_ZONE_SHARE} * trips")
-    routes = model.groupBy("route_id", "median", "mad").agg(
-        F.expr(f"count_if(zone_id IS NOT NULL AND passes >= {_USUAL_ZONE_SHARE} * trips) AS usual_zones")
-    )
+    is_familiar = f"passes > 1 AND (habits = '{FLEET}' OR passes >= {_RARE_CELL_SHARE} * trips)"
+    is_usual_zone = f"zone_id IS NOT NULL AND passes >= {_USUAL_ZONE_SHARE} * trips"
+    familiar = _cells(model).where(is_familiar).select("habits", *CELL, "passes")
+    norms = model.groupBy("habits", "median", "mad").agg(F.expr(f"count_if({is_usual_zone}) AS usual_zones"))
     fits = fits_broadcast(model)
+    routes = norms.selectExpr("habits AS route_id", "habits")
+    seen = join_lookup(seen, routes, ["route_id"], "left", fits).fillna({"habits": FLEET})
     trips = (
-        join_lookup(_cells(seen), familiar.select("route_id", *CELL, "passes"), ["route_id", *CELL], "left", fits)
-        .groupBy("trip_id", "route_id")
+        join_lookup(_cells(seen), familiar, ["habits", *CELL], "left", fits)
+        .groupBy("trip_id", "route_id", "habits")
         .agg(
             F.sum("fixes").alias("fixes"),
             F.expr("sum(if(passes IS NULL, fixes, 0)) / sum(fixes) AS detour_share"),
             F.sum("standing_seconds").alias("standing_seconds"),
         )
     )
-    served = join_lookup(seen, usual_zones, ["route_id", "zone_id"], "left_semi", fits).groupBy("trip_id").count()
-    compared = (
-        join_lookup(trips.join(served, "trip_id", "left"), routes, ["route_id"], "left", fits)
-        .withColumn("detour_share", F.expr("if(median IS NULL, NULL, detour_share)"))
-        .withColumn("skipped_zones", F.expr("usual_zones - coalesce(count, 0)"))
-    )
+    served = join_lookup(seen, model.where(is_usual_zone), ["habits", "zone_id"], "left_semi", fits)
+    compared = join_lookup(
+        trips.join(served.groupBy("trip_id").count(), "trip_id", "left"), norms, ["habits"], "left", fits
+    ).withColumn("skipped_zones", F.expr("usual_zones - coalesce(count, 0)"))
     spread = f"greatest(mad, {_LEAST_SPREAD_SECONDS})"
     signs = {
         "detour": f"detour_share / {_UNUSUAL_DETOUR_SHARE}",
@@ -86,6 +89,7 @@ def score(model: DataFrame, seen: DataFrame) -> DataFrame:
         "skipped_zones",
         "standing_seconds",
         "median AS usual_standing_seconds",
+        f"habits = '{FLEET}' AS by_fleet_habits",
         "strongest.score",
         "if(strongest.score >= 1, strongest.reason, NULL) AS reason",
     )

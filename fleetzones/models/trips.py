@@ -27,8 +27,8 @@ def labelled_trips(trip_fixes: DataFrame, least_fixes: int = LEAST_FIXES) -> Dat
 
 
 def routed_trips(trip_fixes: DataFrame) -> DataFrame:
-    """The `trip_id` and `route_id` of the labelled trips that have a route."""
-    return labelled_trips(trip_fixes).where("route_id IS NOT NULL").select("trip_id", "route_id")
+    """The `trip_id` and `route_id` of every trip that has a route, however short it is."""
+    return labelled_trips(trip_fixes, least_fixes=1).where("route_id IS NOT NULL").select("trip_id", "route_id")
 
 
 def with_cell(fixes: DataFrame, cells_per_degree: int = MAP_CELLS_PER_DEGREE) -> DataFrame:

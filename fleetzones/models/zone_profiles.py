@@ -1,10 +1,12 @@
 """Zones grouped by the shape of their day, with k-means on hourly shares.
 
-Lloyd's method runs as Spark aggregations over all zones. Its outcome hangs on the starting centres, so these are
-the best of many trials on a bounded sample that is chosen by hash, which also makes the result repeatable.
+Seeding by k-means++ and Lloyd's method both run as Spark aggregations over all zones. The outcome hangs on the seeds,
+so several trials share each aggregation and the best one is kept. Draws are hashes and sums are of whole numbers, which
+makes the result repeatable.
 """
 
-import numpy as np
+import json
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +16,10 @@ from fleetzones.operators.density import stored_counts
 
 HOURS = 24
 
-_SEED_ZONES = 2_048
-_SEED_TRIALS = 32
-_MOST_STEPS = 100
-_SETTLED = 1e-9
+_TRIALS = 16
+_UNITS = 2**32
+
+Centres = dict[int, list[list[float]]]
 
 
 def profiles(density: DataFrame) -> DataFrame:
@@ -36,50 +38,57 @@ def profiles(density: DataFrame) -> DataFrame:
 
 def fit(zones: DataFrame, clusters: int = 4) -> DataFrame:
     """One row of `cluster_no` and `centre` per cluster of the materialized profiles."""
-    sample = zones.orderBy(F.xxhash64("zone_id"), "zone_id").limit(_SEED_ZONES).select("profile").collect()
-    centres = _best_start(np.array([row.profile for row in sample]), clusters) if sample else np.empty((0, HOURS))
-    mean_profile = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in range(HOURS))})")
-    for _ in range(_MOST_STEPS if sample else 0):
-        means = zones.groupBy(_nearest(F.lit(centres.tolist()))).agg(mean_profile).collect()
-        before, centres = centres, np.array([mean for _, mean in sorted(means)])
-        if centres.shape == before.shape and np.abs(centres - before).max() < _SETTLED:
-            break
-    model = pa.table({"cluster_no": range(len(centres)), "centre": centres.tolist()})
+    moving, costs, tried = _seeds(zones, clusters), [], set()
+    while moving:
+        tried |= {(trial, str(centres)) for trial, centres in moving.items()}
+        means, cost = _lloyd_step(zones, moving)
+        costs += [(cost[trial], centres) for trial, centres in means.items() if (trial, str(centres)) in tried]
+        moving = {trial: centres for trial, centres in means.items() if (trial, str(centres)) not in tried}
+    _, centres = min(costs, default=(0, []))
+    model = pa.table({"cluster_no": range(len(centres)), "centre": centres})
     return zones.sparkSession.createDataFrame(model, "cluster_no INT, centre ARRAY<DOUBLE>")
 
 
 def predict(model: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the `cluster_no` of the nearest centre to each profile."""
     centres = model.selectExpr("sort_array(collect_list(struct(cluster_no, centre))).centre").scalar()
-    return zones.withColumn("centres", centres).withColumn("cluster_no", _nearest(F.col("centres"))).drop("centres")
+    placed = zones.withColumn("centres", centres)
+    return placed.withColumn("cluster_no", _nearest(F.col("centres"))["number"]).drop("centres")
 
 
-def _nearest(centres: Column) -> Column:
-    def squared_distance(centre: Column) -> Column:
-        return F.aggregate(F.zip_with("profile", centre, lambda a, b: (a - b) ** 2), F.lit(0.0), lambda a, b: a + b)
+def _seeds(zones: DataFrame, clusters: int) -> Centres:
+    """Each trial draws one profile after another, in proportion to its squared distance from those it has."""
+    seeds: Centres = {trial: [] for trial in range(_TRIALS)}
+    for number in range(clusters):
+        uniform = (F.shiftrightunsigned(F.xxhash64("zone_id", "trial", F.lit(number)), 12) + 0.5) / 2.0**52
+        merit = F.coalesce("gap", F.lit(1.0)) / -F.log(uniform)
+        drawn = _assigned(zones, seeds).groupBy("trial").agg(F.max_by("profile", merit), F.max(merit))
+        for trial, profile, best_merit in drawn.collect():
+            seeds[trial] += [profile] if best_merit > 0 else []
+    return seeds
 
-    ranked = F.transform(centres, lambda centre, number: F.struct(squared_distance(centre), number.alias("number")))
-    return F.array_min(ranked)["number"]
 
+def _lloyd_step(zones: DataFrame, centres: Centres) -> tuple[Centres, dict[int, int]]:
+    """Per trial: the mean profile of each cluster, and the summed squared distances to the given centres."""
+    sums = ", ".join(f"sum(bigint(profile[{hour}] * {_UNITS}))" for hour in range(HOURS))
+    totals = (f"array({sums}) AS sums", "count(*) AS zones", f"sum(bigint(gap * {_UNITS})) AS cost")
+    means, costs = {}, {}
+    for row in sorted(_assigned(zones, centres).groupBy("trial", "number").agg(*map(F.expr, totals)).collect()):
+        means.setdefault(row.trial, []).append([total / row.zones / _UNITS for total in row.sums])
+        costs[row.trial] = costs.get(row.trial, 0) + row.cost
+    return means, costs
 
-def _best_start(sample: np.ndarray, clusters: int) -> np.ndarray:
-    random = np.random.default_rng(0)
-    trials = [_trial(sample, clusters, random) for _ in range(_SEED_TRIALS)]
-    return min(trials, key=lambda centres: _squared_distances(sample, centres).min(axis=1).sum())
 
+def _assigned(zones: DataFrame, centres: Centres) -> DataFrame:
+    """Each profile in each `trial`, with the `number` of the nearest centre and its squared distance, the `gap`."""
+    trials = json.dumps([{"trial": trial, "centres": own} for trial, own in centres.items()])
+    listed = F.from_json(F.lit(trials), "ARRAY<STRUCT<trial INT, centres ARRAY<ARRAY<DOUBLE>>>>")
+    return zones.select("*", F.inline(listed)).select("*", F.inline(F.array(_nearest(F.col("centres")))))
 
-def _trial(sample: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding, then Lloyd's method on the sample."""
-    centres = sample[random.integers(len(sample), size=1)]
-    while len(centres) < clusters and (gaps := _squared_distances(sample, centres).min(axis=1)).any():
-        centres = np.vstack([centres, sample[random.choice(len(sample), p=gaps / gaps.sum())]])
-    for _ in range(_MOST_STEPS):
-        nearest = _squared_distances(sample, centres).argmin(axis=1)
-        before, centres = centres, np.array([sample[nearest == number].mean(axis=0) for number in np.unique(nearest)])
-        if np.array_equal(centres, before):
-            break
-    return centres
 
+def _nearest(centres: Column) -> Column:
+    def gap(centre: Column) -> Column:
+        squares = F.zip_with("profile", centre, lambda a, b: (a - b) * (a - b))
+        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None] - centres) ** 2).sum(axis=2)
+    return F.array_min(F.transform(centres, lambda centre, i: F.struct(gap(centre).alias("gap"), i.alias("number"))))

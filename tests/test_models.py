@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from fleetzones import schemas
-from fleetzones.models import crowding, next_zone, overstay, travel_time
+from fleetzones.models import crowding, next_zone, overstay, travel_time, zone_profiles
 from fleetzones.models.store import load_model, save_model
 from fleetzones.plans import models as plans
 from fleetzones.plans import sql_parts as sql
@@ -73,6 +73,13 @@ def test_every_zone_is_in_the_cluster_with_the_nearest_mean_profile(spark, reque
     assert (found.peak_hour == profiles.idxmax(axis=1)).all()
 
 
+def test_a_few_evening_zones_among_thousands_get_a_cluster_of_their_own(spark):
+    profile = "transform(sequence(0, 23), hour -> double(hour = if(id < 3, 20, 8))) AS profile"
+    zones = spark.range(12_000).selectExpr("string(id) AS zone_id", profile)
+    sizes = zone_profiles.predict(zone_profiles.fit(zones), zones).groupBy("cluster_no").count()
+    assert sorted(collect(sizes, "count")) == [(3,), (11_997,)]
+
+
 def test_saved_models_fall_back_for_what_they_have_not_seen(spark, tmp_path):
     def moves(*rows):
         return frame(spark, rows, schemas.ZONE_TRANSITIONS)
@@ -129,3 +136,22 @@ def test_unusual_trips_are_flagged_for_the_right_reason(spark, one_route):
     assert {trip: reason for trip, reason in reasons.items() if reason} == {
         reason: reason for reason in ("detour", "skipped_zones", "standing")
     }
+
+
+@pytest.mark.parametrize("tables", ["odd_dir", "data_dir"])
+def test_every_trip_is_scored_however_short_or_rare_its_route(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    trips = table(f"WITH {sql.FIXES} SELECT DISTINCT trip_id FROM fixes WHERE trip_id <> ''", folder)
+    scores = plans.unusual_trips(spark, folder).toPandas()
+    assert sorted(scores.trip_id) == sorted(trips.trip_id) and scores.score.notna().all()
+
+
+def test_a_route_with_only_short_trips_has_a_line(spark, tmp_path):
+    records = [
+        {"seq": 3 * trip + step, "trip_id": f"t{trip}", "route_id": "R1", "latitude": 44 + trip / 10 + step / 1_000}
+        | {"longitude": -33.6, "timestamp_s": START + 15 * step, "broker_time": at(0)}
+        for trip in range(8)
+        for step in range(3)
+    ]
+    write(tmp_path / "vehicle_positions.parquet", records, schemas.VEHICLE_POSITIONS)
+    assert sorted(collect(plans.route_shapes(spark, str(tmp_path)), "route_id", "point_no")) == [("R1", 1), ("R1", 2)]
