@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetzones import schemas
 from fleetzones.functions.geo import is_finite
 from fleetzones.functions.ids import message_key
+from fleetzones.functions.json_objects import field_sql, is_number_sql, is_whole_sql, sealed_fields_sql
 from fleetzones.operators.pings import to_pings
 
 MESSAGE_ID = ("partition_no", "msg_offset")
@@ -16,8 +17,7 @@ PING_FIELDS = ("vehicle_id", "route_id", "latitude", "longitude", "timestamp_s")
 
 _WIRE_NAMES = {"timestamp_s": "timestamp"}
 _FIELD_TYPES = {field.name: field.dataType.simpleString() for field in schemas.POSITION_FIELDS}
-# Any JSON value can be read as a string, or as a variant where its JSON type matters, as it does for these.
-_VARIANT_FIELDS = ("latitude", "longitude", "timestamp_s")
+_COORDINATES = ("latitude", "longitude")
 
 
 def parse_messages(messages: DataFrame, fields: Sequence[str] = tuple(_FIELD_TYPES)) -> DataFrame:
@@ -31,28 +31,32 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = tuple(_FIELD_TYP
     which also takes the bare NaN and Infinity that many JSON writers produce as numbers.
     """
     declared = {name: _FIELD_TYPES[name] for name in fields}
-    lenient = dict.fromkeys(fields, "string") | dict.fromkeys(_VARIANT_FIELDS, "variant")
+    # Any JSON value can be read as text. Where its JSON type matters it is also read as a variant, on its own,
+    # because that reading fails on some objects.
+    again = {
+        "_texts": dict.fromkeys(fields, "string"),
+        "_place": dict.fromkeys(_COORDINATES, "variant"),
+        "_clock": {"timestamp_s": "variant"},
+    }
+    readings = ", ".join(f"{_reading(types, allow_nan=True)} AS {name}" for name, types in again.items())
     # A generator is evaluated once, whereas a plain column would be parsed again by every filter on it.
-    opened = messages.selectExpr("*", f"explode(array({_envelope(declared, allow_nan=False)})) AS _typed").selectExpr(
-        "*", f"explode(array(if({_is_one_object('_typed')}, NULL, {_envelope(lenient, allow_nan=True)}))) AS _loose"
-    )
-    typed, loose = (
-        {name: f"get({envelope}.items, 0).{_WIRE_NAMES.get(name, name)}" for name in fields}
-        for envelope in ("_typed", "_loose")
+    opened = messages.selectExpr("*", f"explode(array({_reading(declared, allow_nan=False)})) AS _typed").selectExpr(
+        "*", f"inline(array(if({is_whole_sql('_typed')}, NULL, struct({readings}))))"
     )
+    loose = {name: _field("_place" if name in _COORDINATES else "_texts", name) for name in fields}
+    mistyped = " OR ".join(_is_mistyped(loose[axis]) for axis in _COORDINATES)
     reason = f"""
-        CASE WHEN {_is_one_object("_typed")} THEN NULL
+        CASE WHEN {is_whole_sql("_typed")} THEN NULL
              WHEN coalesce(length(msg_value), 0) = 0 THEN 'empty'
-             WHEN NOT {_is_one_object("_loose")} THEN 'malformed'
-             WHEN {_is_mistyped(loose["latitude"])} OR {_is_mistyped(loose["longitude"])} THEN 'bad_coordinate'
+             WHEN NOT {is_whole_sql("_texts")} THEN 'malformed'
+             WHEN NOT {is_whole_sql("_place")} OR {mistyped} THEN 'bad_coordinate'
         END AS reason"""
-    clock = loose["timestamp_s"]
-    loose["timestamp_s"] = rf"if({_is_number(clock)} OR string({clock}) RLIKE r'\A[0-9]+\z', {clock}, NULL)"
+    loose["timestamp_s"] = _usable_clock(_field("_clock", "timestamp_s"))
     columns = [
-        f"if(_loose IS NULL, {typed[name]}, try_cast({loose[name]} AS {kind})) AS {name}"
+        f"if(_texts IS NULL, {_field('_typed', name)}, try_cast({loose[name]} AS {kind})) AS {name}"
         for name, kind in declared.items()
     ]
-    read = opened.selectExpr("*", *columns, reason).drop("_typed", "_loose")
+    read = opened.selectExpr("*", *columns, reason).drop("_typed", *again)
     return read.withColumn("msg_value", F.expr("if(reason IS NULL, NULL, msg_value)"))
 
 
@@ -85,25 +89,21 @@ def json_object(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def _envelope(types: dict[str, str], allow_nan: bool) -> str:
-    """SQL that parses `msg_value` inside an envelope. On its own, the parser would ignore text after the object."""
-    fields = ", ".join(f"`{_WIRE_NAMES.get(name, name)}` {kind}" for name, kind in types.items())
-    return f"""from_json(
-        '{{"items":[' || try_validate_utf8(string(msg_value)) || '],"whole":true}}',
-        'items ARRAY<STRUCT<{fields}>>, whole BOOLEAN, broken STRING',
-        map('allowSingleQuotes', 'false',
-            'allowNonNumericNumbers', '{allow_nan}',
-            'columnNameOfCorruptRecord', 'broken'))"""
+def _reading(types: dict[str, str], allow_nan: bool) -> str:
+    on_the_wire = {_WIRE_NAMES.get(name, name): kind for name, kind in types.items()}
+    return sealed_fields_sql("try_validate_utf8(string(msg_value))", on_the_wire, allow_nan)
 
 
-def _is_one_object(envelope: str) -> str:
-    is_whole = f"{envelope}.broken IS NULL AND {envelope}.whole"
-    return f"coalesce({is_whole} AND size({envelope}.items) = 1 AND get({envelope}.items, 0) IS NOT NULL, false)"
+def _field(reading: str, name: str) -> str:
+    return field_sql(reading, _WIRE_NAMES.get(name, name))
 
 
-def _is_number(variant: str) -> str:
-    return f"substring_index(schema_of_variant({variant}), '(', 1) IN ('BIGINT', 'DOUBLE', 'DECIMAL')"
+def _is_mistyped(variant: str) -> str:
+    return f"NOT (is_variant_null({variant}) OR {is_number_sql(variant)})"
 
 
-def _is_mistyped(variant: str) -> str:
-    return f"NOT (is_variant_null({variant}) OR {_is_number(variant)})"
+def _usable_clock(variant: str) -> str:
+    """A number or a string of digits. A cast refuses all beyond 64 bits but the double 2^63, which it would round."""
+    is_usable = rf"{is_number_sql(variant)} OR string({variant}) RLIKE r'\A[0-9]+\z'"
+    overflows = f"schema_of_variant({variant}) = 'DOUBLE' AND try_cast({variant} AS DOUBLE) >= pow(2, 63)"
+    return f"if(({is_usable}) AND NOT ({overflows}), {variant}, NULL)"

@@ -32,6 +32,11 @@ REJECTED = {
     b'{"latitude": 1},{"latitude": 2}': "malformed",
     b'{"latitude": 1}{"latitude": 2}': "malformed",
     b'{"latitude": 1,}': "malformed",
+    b'{"latitude":1,"longitude":2}],"x":[1': "malformed",
+    b'],"items":[{"latitude":1,"longitude":2}': "malformed",
+    b'{"latitude":1,"longitude":2}],"whole":true} junk': "malformed",
+    b'{"latitude":1},{}]} junk': "malformed",
+    b'{"latitude": {"a": 1, "a": 2}}': "bad_coordinate",
     b"{'latitude': 1}": "malformed",
     b'{"stop_id": "\xff"}': "malformed",
     b'{"stop_id": "\\x"}': "malformed",
@@ -65,6 +70,8 @@ ACCEPTED = {
     b'{"timestamp": "17\\n"}': (None, None, None),
     b'{"timestamp": ""}': (None, None, None),
     b'{"timestamp": true}': (None, None, None),
+    b'{"timestamp": {"a": 1, "a": 2}, "latitude": 1}': (1.0, None, None),
+    b'{"timestamp": 9.223372036854775808e18}': (None, None, None),
 }
 
 
