@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetzones import schemas
-from fleetzones.functions.times import micros_of_second
+from fleetzones.functions.times import MICROS, WINDOW_SECONDS, micros_of_second, period_number
 from fleetzones.operators.geofence import ALERT, DWELL, EVENT_TYPES
-from fleetzones.operators.timeline import Timeline, latest_before
+from fleetzones.operators.timeline import Timeline, latest_before, scan
 from fleetzones.operators.visits import ENTER, EXIT
 from fleetzones.operators.zone_index import ZoneIndex
+from fleetzones.sources.storage import materialize
 
 
 def grammar_problems(events: DataFrame) -> DataFrame:
@@ -63,6 +64,32 @@ def refreshed_names(transitions: DataFrame, zones: ZoneIndex) -> DataFrame:
     )
 
 
+def job_outages(events: DataFrame, transitions: DataFrame, density: DataFrame, least_windows: int = 3) -> DataFrame:
+    """Runs of windows in which a live `job` stored nothing while the other had results in `least_windows` or more.
+
+    `other_windows` counts those, and a gap is `ongoing` if it reaches the last window with any result.
+    """
+    counted = F.ceil(F.unix_micros("window_end") / (WINDOW_SECONDS * MICROS)) - 1
+    times = events.select("event_time").union(transitions.select("transition_time"))
+    stored = times.select(period_number("event_time", WINDOW_SECONDS).alias("window"), F.lit("geofencing").alias("by"))
+    stored = stored.union(density.select(counted, F.lit("density")))
+    windows = stored.groupBy("window").agg(F.collect_set("by").alias("by"))
+    views = windows.selectExpr("*", "explode(array('geofencing', 'density')) AS job")
+    views = materialize(views.selectExpr("job", "window", "if(array_contains(by, job), window, NULL) AS own"))
+    return (
+        scan(views, ["job"], ["window"], own_before=latest_before(F.col("own")))
+        .groupBy("job", "own_before")
+        .agg(
+            F.expr(f"timestamp_seconds(coalesce(own_before + 1, min(window)) * {WINDOW_SECONDS}) AS gap_start"),
+            F.expr(f"timestamp_seconds(coalesce(max(own), max(window) + 1) * {WINDOW_SECONDS}) AS gap_end"),
+            F.expr("count_if(own IS NULL) AS other_windows"),
+            F.expr("max(own) IS NULL AS ongoing"),
+        )
+        .where(F.col("other_windows") >= least_windows)
+        .drop("own_before")
+    )
+
+
 def _exits_by_second(events: DataFrame) -> DataFrame:
     """Per clock second, the microseconds of the `earliest` exit in it and of the latest in the second before."""
     exits = events.where(F.col("event_type") == EXIT).withColumn("fraction", micros_of_second("event_time"))

@@ -2,17 +2,17 @@
 
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetzones import schemas
-from fleetzones.analytics import reports
+from fleetzones.analytics import audits, reports
 from fleetzones.cli import options as opt
 from fleetzones.cli.options import Chosen, option, required
 from fleetzones.jobs import archives, upkeep
-from fleetzones.jobs.backfill import ALL_DAYS, Backfill, handover_table
+from fleetzones.jobs.backfill import ALL_DAYS, Backfill, handover_table, state_before
 from fleetzones.jobs.catalog import merge_catalog
 from fleetzones.jobs.load import export_results, load_result_messages, load_results
 from fleetzones.operators.pings import ARRIVAL_ORDER, TIME_ORDER
@@ -24,12 +24,13 @@ from fleetzones.sources.inputs import stream_parquet
 from fleetzones.sources.result_tables import ResultTables
 from fleetzones.sources.zones import load_zones
 from fleetzones.streaming import positions, results, silence
+from fleetzones.streaming.consumer import BROKER_RETENTION_SECONDS, ConsumerGroup
 from fleetzones.streaming.density import start_density, start_rolling_density
 from fleetzones.streaming.fresh_visits import start_fresh_visits
 from fleetzones.streaming.geofence import start_geofence
 from fleetzones.streaming.ingest import start_ingest
 from fleetzones.streaming.runner import await_all
-from fleetzones.streaming.system import run_system
+from fleetzones.streaming.system import LIVE_JOBS, run_system
 
 Streams = list[StreamingQuery]
 
@@ -45,7 +46,9 @@ _REPORTS = {
     "latest-density": lambda tables, _: reports.latest_density(tables.density.read()),
     "latest-density-per-zone": lambda tables, _: reports.latest_density_per_zone(tables.density.read()),
     "transition-stats": lambda tables, _: reports.transition_stats(tables.transitions.read()),
+    "job-outages": lambda tables, _: audits.job_outages(*[table.read() for table in tables]),
 }
+_LIVE = (*opt.TOPIC, *opt.ZONES, *opt.STREAM, *opt.THRESHOLDS, *opt.WINDOWS, *opt.UPKEEP)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -73,11 +76,25 @@ def command(*groups: opt.Options, **fixed) -> Callable:
     return register
 
 
-@command(opt.SNAPSHOTS, opt.TOPIC, opt.ZONES, opt.STREAM, opt.THRESHOLDS, opt.WINDOWS, sending_order=True)
+@command(opt.SNAPSHOTS, _LIVE, sending_order=True)
 def system(spark: SparkSession, chosen: Chosen) -> None:
     """Run ingest, geofencing and density together."""
     source, topic, zones = chosen.snapshots(), chosen.topic(), chosen.zones()
-    run_system(spark, source, topic, zones, chosen.stream(), chosen.thresholds(), chosen.windows())
+    run_system(spark, source, topic, zones, chosen.stream(), chosen.thresholds(), chosen.windows(), chosen.upkeep())
+
+
+@command(_LIVE)
+def live(spark: SparkSession, chosen: Chosen) -> None:
+    """Run geofencing and density together, on a topic that something else fills."""
+    topic, zones = chosen.topic(), chosen.zones()
+    run_system(spark, None, topic, zones, chosen.stream(), chosen.thresholds(), chosen.windows(), chosen.upkeep())
+
+
+@command(opt.TOPIC, opt.PROGRESS, option("--retention-seconds", "age of an overdue message", BROKER_RETENTION_SECONDS))
+def lag(spark: SparkSession, chosen: Chosen) -> DataFrame:
+    """Print what the two live jobs have skipped, read and left unread of a folder topic."""
+    groups = (ConsumerGroup(spark, chosen.topic(), chosen.progress(), job) for job in LIVE_JOBS)
+    return DataFrame.union(*[group.lag(chosen.values.retention_seconds) for group in groups])
 
 
 @command(opt.SNAPSHOTS, opt.TOPIC, opt.STREAM)
@@ -164,14 +181,16 @@ def daily_moves(spark: SparkSession, chosen: Chosen) -> Streams:
     option("--results", "what to write", _BACKFILL_RESULTS, type=str, nargs="+", choices=_BACKFILL_RESULTS),
     option("--arrival-order", "take pings as they arrived, like the live job, rather than by their time", False),
     option("--day-range", "first and last day to replace, as yyyymmdd", ALL_DAYS, type=int, nargs=2),
+    option("--resume", "start from the state that a backfill of earlier days left, under the same rules", False),
 )
 def backfill(spark: SparkSession, chosen: Chosen) -> None:
     """Rebuild events, transitions and the geofence state from archived positions."""
     values = chosen.values
-    tables, state = ResultTables(spark, values.output), handover_table(spark, values.output)
+    order, days = ARRIVAL_ORDER if values.arrival_order else TIME_ORDER, tuple(values.day_range)
+    start = state_before(spark, values.output, days[0]) if values.resume else None
+    job = Backfill(chosen.positions(), chosen.zones(), chosen.thresholds(), order, days, start)
+    tables, state = ResultTables(spark, values.output), handover_table(spark, values.output, job.last_day_read)
     targets = {"events": tables.events, "transitions": tables.transitions, "state": state}
-    order = ARRIVAL_ORDER if values.arrival_order else TIME_ORDER
-    job = Backfill(chosen.positions(), chosen.zones(), chosen.thresholds(), order, tuple(values.day_range))
     job.run(**{name: targets[name] for name in values.results})
 
 
@@ -188,22 +207,16 @@ def clean_events(spark: SparkSession, chosen: Chosen) -> None:
     upkeep.remove_repeated_events(ResultTables(spark, chosen.values.output).events, chosen.values.days)
 
 
-@command(opt.OUTPUT, option("--before", "first day to leave alone, as yyyymmdd", type=int, required=True))
+@command(opt.OUTPUT, opt.AS_OF)
 def compact(spark: SparkSession, chosen: Chosen) -> None:
     """Merge the many small loads that streams leave in finished days."""
-    for table in ResultTables(spark, chosen.values.output):
-        upkeep.compact(table, chosen.values.before)
+    upkeep.compact_results(ResultTables(spark, chosen.values.output), chosen.as_of())
 
 
-@command(
-    opt.OUTPUT,
-    option("--as-of", "the time to expire at; now if not given", type=opt.utc_time),
-    option("--days", "how long rows are kept", upkeep.RETENTION_DAYS),
-)
+@command(opt.OUTPUT, opt.AS_OF, option("--days", "how long rows are kept", upkeep.RETENTION_DAYS))
 def expire(spark: SparkSession, chosen: Chosen) -> None:
     """Expire old rows of the three result tables."""
-    values = chosen.values
-    upkeep.expire_results(ResultTables(spark, values.output), values.as_of or datetime.now(UTC), values.days)
+    upkeep.expire_results(ResultTables(spark, chosen.values.output), chosen.as_of(), chosen.values.days)
 
 
 @command(required("--history", "data folder with the three history tables"), opt.OUTPUT, opt.LOAD_ID)
@@ -213,11 +226,19 @@ def load(spark: SparkSession, chosen: Chosen) -> None:
     load_results(ResultTables(spark, values.output), history(spark, values.history), values.load_id)
 
 
-@command(required("--messages", "text files with one JSON result message per line"), opt.OUTPUT, opt.LOAD_ID)
+@command(
+    required("--messages", "Parquet table of message_id and message"),
+    option("--lines", "--messages is text files with one message per line instead", False),
+    opt.OUTPUT,
+    opt.LOAD_ID,
+)
 def load_messages(spark: SparkSession, chosen: Chosen) -> None:
     """Route result messages into the result tables by their kind."""
     values = chosen.values
-    messages = spark.read.text(values.messages).toDF("message")
+    if values.lines:
+        messages = spark.read.text(values.messages).toDF("message").withColumn("message_id", F.lit(None))
+    else:
+        messages = spark.read.schema(schemas.RESULT_MESSAGES).parquet(values.messages)
     load_result_messages(ResultTables(spark, values.output), messages, values.load_id)
 
 

@@ -2,11 +2,13 @@
 
 from argparse import Namespace
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetzones import schemas
+from fleetzones.jobs.upkeep import RETENTION_DAYS
 from fleetzones.operators.geofence import Thresholds
 from fleetzones.operators.zone_index import ZoneIndex
 from fleetzones.sources.database import DEFAULT_BATCH_ROWS, URL_SETTING, Database
@@ -18,6 +20,7 @@ from fleetzones.streaming.density import Windows
 from fleetzones.streaming.positions import archived_positions
 from fleetzones.streaming.runner import StreamSettings
 from fleetzones.streaming.silence import Silence
+from fleetzones.streaming.system import Upkeep, broker_clock, wall_clock
 
 Options = Sequence[tuple[str, dict]]
 
@@ -41,8 +44,16 @@ def utc_time(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
+def assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+_CLOCKS = {"wall": wall_clock, "broker": broker_clock}
+
 OUTPUT = required("--output", "root folder of the stored tables")
 LOAD_ID = required("--load-id", "name of this load; repeating a load under its name stores nothing twice")
+AS_OF = option("--as-of", "the time to go by; now if not given", type=utc_time)
 ZONES = option("--zones", "zone catalog as Parquet, CSV or JSON; the built-in one if not given")
 DATABASE_BATCH = option("--batch-rows", "rows per database insert", DEFAULT_BATCH_ROWS)
 WINDOW_SIZE = option("--window-seconds", "length of a density window", Windows.seconds)
@@ -65,12 +76,27 @@ TOPIC = (
     *option("--topic-folder", "a dump of the topic, or a folder that stands in for it"),
     *option("--topic", "name of the topic", DEFAULT_TOPIC),
     *option("--sending-order", "the folder was filled by this library, whose offsets span its partitions", False),
-    *option("--batch-limit", "most Kafka messages, or files of the folder, per micro-batch", type=int),
+    *option("--from-newest", "a job's first start skips what the folder already holds, as it does on Kafka", False),
+    *option("--kafka-batch-limit", "most Kafka messages per micro-batch", type=int),
+    *option("--kafka-option", "NAME=VALUE of a Kafka client option; may be repeated", type=assignment, action="append"),
 )
 
-STREAM = (
+PROGRESS = (
     *OUTPUT,
     *option("--checkpoints", "folder for checkpoints and state; by default below --output"),
+    *option("--group", "JOB=ID of a consumer group, by default the job's name", type=assignment, action="append"),
+)
+
+UPKEEP = (
+    *option("--upkeep", "expire old rows and compact finished days while the jobs run, and when they end", False),
+    *option("--upkeep-seconds", "time between two runs of upkeep", Upkeep.interval_seconds),
+    *option("--retention-days", "how long upkeep keeps rows", RETENTION_DAYS),
+    *option("--clock", "what upkeep takes for now", "wall", choices=_CLOCKS),
+)
+
+STREAM = (
+    *PROGRESS,
+    *option("--batch-seconds", "work off a backlog in spans of this much broker time, oldest first", type=int),
     *option("--follow", "keep running instead of stopping after the backlog", False),
     *option("--trigger-seconds", "time between micro-batches", StreamSettings.trigger_seconds),
     *option("--console", "also print the results", False),
@@ -104,14 +130,17 @@ class Chosen:
     def snapshots(self) -> SnapshotSource:
         return SnapshotSource(self.values.snapshots, self.values.raw_files)
 
+    def as_of(self) -> datetime:
+        return self.values.as_of or datetime.now(UTC)
+
     def topic(self) -> Topic:
         values = self.values
         if bool(values.kafka) == bool(values.topic_folder):
             raise SystemExit("give either --kafka or --topic-folder")
         if values.kafka:
-            return KafkaTopic(values.kafka, values.topic, values.batch_limit)
+            return KafkaTopic(values.kafka, values.topic, values.kafka_batch_limit, dict(values.kafka_option or ()))
         order = SENDING_ORDER if values.sending_order else BROKER_ORDER
-        return FolderTopic(values.topic_folder, values.topic, arrival_order=order, files_per_batch=values.batch_limit)
+        return FolderTopic(values.topic_folder, values.topic, arrival_order=order, live=values.from_newest)
 
     def database(self) -> Database:
         database = Database.from_settings(self.spark, self.values.batch_rows)
@@ -119,13 +148,25 @@ class Chosen:
             raise SystemExit(f"set {' or '.join(URL_SETTING)} to the database's JDBC URL")
         return database
 
+    def progress(self) -> StreamSettings:
+        """Settings that say no more than where the jobs keep their progress."""
+        return StreamSettings(self.values.output, self.values.checkpoints, groups=dict(self.values.group or ()))
+
     def stream(self) -> StreamSettings:
         values = self.values
-        database = self.database() if values.database else None
-        return StreamSettings(
-            values.output, values.checkpoints, values.follow, values.trigger_seconds, values.console, database
+        return replace(
+            self.progress(),
+            follow=values.follow,
+            trigger_seconds=values.trigger_seconds,
+            console=values.console,
+            database=self.database() if values.database else None,
+            batch_seconds=values.batch_seconds,
         )
 
+    def upkeep(self) -> Upkeep | None:
+        values = self.values
+        return Upkeep(values.retention_days, values.upkeep_seconds, _CLOCKS[values.clock]) if values.upkeep else None
+
     def thresholds(self) -> Thresholds:
         return Thresholds(self.values.dwell_seconds, self.values.dwell_repeat_seconds, self.values.alert_seconds)
 

@@ -2,19 +2,31 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetzones import schemas
 from fleetzones.functions.times import day_key
 from fleetzones.operators.geofence import Geofence, Thresholds, find_transitions
-from fleetzones.operators.pings import TIME_ORDER, to_pings
+from fleetzones.operators.pings import TIME_ORDER, is_before, to_pings
 from fleetzones.operators.zone_index import ZoneIndex
 from fleetzones.sources.day_table import DayTable
+from fleetzones.sources.storage import Location
 from fleetzones.sources.versioned_table import VersionedTable
 
 ALL_DAYS = (0, 99_991_231)
 
+_STATES = "geofence_state"
+
+
+@dataclass(frozen=True)
+class DayEndState:
+    """Every vehicle's geofence state after its last ping of `day` or earlier."""
+
+    day: int
+    rows: DataFrame
+
 
 @dataclass(frozen=True)
 class Backfill:
@@ -22,6 +34,9 @@ class Backfill:
 
     It replaces the days that the archive's pings fall on and leaves all others alone. One wrong clock can put a
     ping on any day, so `days` can limit what is replaced to a range of yyyymmdd numbers, both ends included.
+
+    In time order, pings after that range are not read, and neither are those that a `start` state already covers.
+    In any other order a ping of any day can affect the range, so all are read.
     """
 
     positions: DataFrame
@@ -29,16 +44,37 @@ class Backfill:
     thresholds: Thresholds = Thresholds()
     order: Sequence[str] = TIME_ORDER
     days: tuple[int, int] = ALL_DAYS
+    start: DayEndState | None = None
+
+    def __post_init__(self) -> None:
+        if self.start and (tuple(self.order) != TIME_ORDER or self.start.day >= self.days[0]):
+            raise ValueError("a stored state can only start a backfill in time order of the days after it")
+
+    @property
+    def last_day_read(self) -> int | None:
+        """The day at whose end the run stops, or None if it goes to the end of the archive."""
+        return self.days[1] if tuple(self.order) == TIME_ORDER and self.days[1] < ALL_DAYS[1] else None
+
+    def pings(self) -> DataFrame:
+        positions = self.positions
+        if self.start:
+            positions = positions.where(~is_before(_end_of(self.start.day)))
+        if self.last_day_read:
+            positions = positions.where(is_before(_end_of(self.last_day_read)))
+        return to_pings(positions)
 
     def run(
         self, events: DayTable | None = None, transitions: DayTable | None = None, state: VersionedTable | None = None
     ) -> None:
-        """Write whichever results are given a table. The live job can take over from `state`."""
-        pings = to_pings(self.positions)
-        if transitions and not (events or state):
-            self._replace(transitions, find_transitions(pings, self.zones, self.order), pings)
+        """Write whichever results are given a table. `state` is the one after the last ping that is read."""
+        pings = self.pings()
+        # Parquet's footers give the size of a whole archive without a scan.
+        count = (pings if self.start or self.last_day_read else self.positions).count()
+        if transitions and not (events or state or self.start):
+            self._replace(transitions, find_transitions(pings, self.zones, self.order, count), pings)
             return
-        with Geofence(pings, self.zones, self.thresholds, self.order) as geofence:
+        first_state = self.start.rows if self.start else None
+        with Geofence(pings, self.zones, self.thresholds, self.order, first_state, count) as geofence:
             if events:
                 self._replace(events, geofence.events(), pings)
             if transitions:
@@ -57,6 +93,17 @@ class Backfill:
             table.empty_days(other_days.intersection(covered_days))
 
 
-def handover_table(spark: SparkSession, output: str) -> VersionedTable:
-    """Where a backfill leaves each vehicle's geofence state."""
-    return VersionedTable(spark, f"{output}/geofence_state", schemas.GEOFENCE_STATE)
+def handover_table(spark: SparkSession, output: str, day: int | None = None) -> VersionedTable:
+    """Where a backfill leaves the state: that at the archive's end, for the live job, or that at the end of `day`."""
+    return VersionedTable(spark, f"{output}/{_STATES}" + (f"/after-{day}" if day else ""), schemas.GEOFENCE_STATE)
+
+
+def state_before(spark: SparkSession, output: str, first_day: int) -> DayEndState | None:
+    """The latest state that earlier backfills have left for the end of a day before `first_day`."""
+    days = [int(name.removeprefix("after-")) for name in Location(spark, f"{output}/{_STATES}").find("after-*")]
+    usable = [day for day in days if day < first_day and handover_table(spark, output, day).exists()]
+    return DayEndState(max(usable), handover_table(spark, output, max(usable)).read()) if usable else None
+
+
+def _end_of(day: int) -> datetime:
+    return datetime.strptime(str(day), "%Y%m%d").replace(tzinfo=UTC) + timedelta(days=1)

@@ -43,16 +43,22 @@ def expire_rows(table: DayTable, cutoff: datetime) -> None:
         if not live:
             expired_days.append(boundary_day)
         elif expired:
-            table.replace_days(rows.where(is_live))
+            table.rewrite_days([boundary_day], lambda stored: stored.where(is_live))
     table.empty_days(expired_days)
 
 
+def compact_results(tables: ResultTables, as_of: datetime) -> None:
+    """Compact the days of all three tables that are finished, which are those before the UTC day of `as_of`."""
+    if as_of.tzinfo is None:
+        raise ValueError("as_of needs a time zone")
+    today = int(f"{as_of.astimezone(UTC):%Y%m%d}")
+    side_by_side(tables.spark, [partial(compact, table, today) for table in tables])
+
+
 def compact(table: DayTable, before_day: int) -> None:
-    """Rewrite the days before `before_day` that consist of appended loads, such as one per micro-batch, as one."""
+    """Merge the loads of each day before `before_day`, such as one per micro-batch, into few sorted files."""
     table.finish_interrupted()
-    days = [day for day in table.appended_days() if day < before_day]
-    if days:
-        table.replace_days(table.read(days))
+    table.rewrite_days(day for day in table.scattered_days() if day < before_day)
 
 
 def remove_repeated_events(table: DayTable, days: list[int] | None = None) -> None:

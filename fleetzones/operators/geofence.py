@@ -25,6 +25,7 @@ from fleetzones.operators.timeline import SLICE, Timeline, latest, latest_before
 from fleetzones.operators.visits import ENTER, EXIT, STAY, Passages
 from fleetzones.operators.zone_index import ZoneIndex
 from fleetzones.session import cached
+from fleetzones.sources.storage import materialize
 
 DWELL = "DWELL"
 ALERT = "ALERT"
@@ -54,7 +55,8 @@ class Thresholds:
 class Geofence(ExitStack):
     """The rules applied to `pings` in the given `order`, optionally continuing from `state`.
 
-    Use it in a `with` block: the steps that the results share are cached until the block ends.
+    Use it in a `with` block: the steps that the results share are cached until the block ends. A rough
+    `ping_count` saves counting the pings.
 
     What the state holds goes through the same steps as the pings, as rows flagged `restored`. Their order columns
     are null, which sorts them first, and they are left out of the events and transitions.
@@ -67,6 +69,7 @@ class Geofence(ExitStack):
         thresholds: Thresholds = Thresholds(),
         order: Sequence[str] = TIME_ORDER,
         state: DataFrame | None = None,
+        ping_count: int | None = None,
     ):
         super().__init__()
         self._zones = zones
@@ -74,7 +77,7 @@ class Geofence(ExitStack):
         self._state = state
         self._ping_columns = tuple(dict.fromkeys((*order, *_PING)))
         self._pings = pings.select("vehicle_id", *self._ping_columns)
-        self._timeline = Timeline.plan(self._pings, ["vehicle_id"], order)
+        self._timeline = Timeline.plan(self._pings, ["vehicle_id"], order, ping_count)
 
     def events(self) -> DataFrame:
         """Rows for the event table, stamped with the time of processing."""
@@ -199,10 +202,17 @@ class Geofence(ExitStack):
         return self.enter_context(cached(rows))
 
 
-def find_transitions(pings: DataFrame, zones: ZoneIndex, order: Sequence[str] = TIME_ORDER) -> DataFrame:
-    """The transitions of `Geofence` alone, which need neither the visits nor a cache."""
-    passages = Passages.of(pings, zones, order)
-    return _transitions(passages.crossings().withColumn("crossed_at", F.col("event_time")), passages.timeline, zones)
+def find_transitions(
+    pings: DataFrame, zones: ZoneIndex, order: Sequence[str] = TIME_ORDER, ping_count: int | None = None
+) -> DataFrame:
+    """The transitions of `Geofence` alone, which need no visits."""
+    timeline = Timeline.plan(pings, ["vehicle_id"], order, ping_count)
+    crossings = Passages(zones.tag(pings), timeline).crossings().withColumn("crossed_at", F.col("event_time"))
+    if timeline.is_cut:
+        # Stitching slices reads the crossings twice, and they are far fewer than the pings.
+        columns = dict.fromkeys(("vehicle_id", SLICE, *order, "seq", "route_id", "move", "zone_id", "crossed_at"))
+        crossings = materialize(crossings.select(*columns))
+    return _transitions(crossings, timeline, zones)
 
 
 def _transitions(crossings: DataFrame, timeline: Timeline, zones: ZoneIndex) -> DataFrame:

@@ -1,5 +1,7 @@
 """Position records cleaned into pings and fixes."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,13 @@ def clock_seconds() -> Column:
     return F.when(F.col("timestamp_s").between(1, MAX_CLOCK_SECONDS), F.col("timestamp_s"))
 
 
+def is_before(end: datetime) -> Column:
+    """Whether a record's ping time is before `end`, a whole second, in terms that Parquet's statistics can answer."""
+    clock = F.col("timestamp_s")
+    has_clock = clock.isNotNull() & (clock >= 1) & (clock <= MAX_CLOCK_SECONDS)
+    return (has_clock & (clock < int(end.timestamp()))) | (~has_clock & (F.col("broker_time") < end))
+
+
 def to_pings(positions: DataFrame) -> DataFrame:
     """The records with both coordinates, given default ids and an `event_time`.
 

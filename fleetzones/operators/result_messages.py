@@ -6,13 +6,18 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
+from fleetzones.functions.json_objects import is_number_sql, object_variant_sql
 from fleetzones.functions.times import processing_time
+from fleetzones.operators.geofence import EVENT_TYPES
 from fleetzones.operators.messages import json_object
-from fleetzones.schemas import LONG, TEXT, schema
-from fleetzones.sources.result_tables import DENSITY, EVENTS, TRANSITIONS, ResultLayout
+from fleetzones.operators.pings import MAX_CLOCK_SECONDS
+from fleetzones.schemas import DOUBLE, LONG, TEXT, TEXT_LIST
+from fleetzones.sources.result_tables import DENSITY, EVENTS, MAX_MEASURE, TRANSITIONS, ResultLayout
 
-_LAST_MILLISECOND = 253_402_300_799_999
+_LAST_MILLISECOND = MAX_CLOCK_SECONDS * 1_000 + 999
+_MAY_BE_NULL = "dwell_seconds"
 
 
 @dataclass(frozen=True)
@@ -49,21 +54,33 @@ def encode_results(results: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def parse_results(messages: DataFrame) -> DataFrame:
-    """Each `message` with its fields and its `kind`, which is null if it is unreadable or of no known kind."""
-    columns = {"_kind": TEXT, "_corrupt_record": TEXT}
+    """`messages` with the fields of each `message`, and either its `kind` or the `reason` why it has no table.
+
+    The reasons are `malformed` (not exactly one JSON object), `unknown_kind` and `bad_field` (a field of its kind is
+    missing, mistyped or out of range). Other fields are ignored. Only messages with a reason keep their text.
+    """
+    types = {"_kind": TEXT}
     for sent in _FORMATS:
-        columns |= {sent.time_field: LONG, **{name: sent.layout.record[name].dataType for name in sent.fields}}
-    parsed = messages.select("message", F.inline(F.array(F.from_json("message", schema(**columns)))))
-
-    kinds = [
-        F.when(
-            F.col("_kind").eqNullSafe(sent.kind if sent.names_its_kind else None)
-            & F.col(sent.time_field).between(0, _LAST_MILLISECOND),
-            sent.kind,
-        )
-        for sent in _FORMATS
-    ]
-    return parsed.withColumn("kind", F.when(F.col("_corrupt_record").isNull(), F.coalesce(*kinds)))
+        types |= {sent.time_field: LONG, **{name: sent.layout.record[name].dataType for name in sent.fields}}
+    fields = ", ".join(f"{_checked_field(name, kind)} AS {name}" for name, kind in types.items())
+    # A generator is evaluated once, whereas a plain column would be parsed again by every use of it.
+    opened = messages.selectExpr("*", f"explode(array({object_variant_sql('message')})) AS _object")
+    typed = opened.selectExpr("*", f"inline(array(struct({fields})))")
+
+    kinds, fits = [], []
+    for sent in _FORMATS:
+        is_untagged = f"{_is_null('_kind')} AND NOT {_is_null(sent.time_field)}"
+        selects = f"_kind = '{sent.kind}'" if sent.names_its_kind else is_untagged
+        checks = [
+            f"({name} IS NOT NULL OR {_is_null(name) if name == _MAY_BE_NULL else 'false'})"
+            for name in (sent.time_field, *sent.fields)
+        ]
+        kinds.append(f"WHEN {selects} THEN '{sent.kind}'")
+        fits.append(f"WHEN {selects} THEN if({' AND '.join(checks)}, NULL, 'bad_field')")
+    reason = f"CASE WHEN _object IS NULL THEN 'malformed' {' '.join(fits)} ELSE 'unknown_kind' END AS reason"
+    kind = f"CASE WHEN reason IS NOT NULL THEN NULL {' '.join(kinds)} END AS kind"
+    judged = typed.selectExpr("*", reason).selectExpr("*", kind).drop("_object", "_kind")
+    return judged.withColumn("message", F.expr("if(reason IS NULL, NULL, message)"))
 
 
 def split_results(parsed: DataFrame) -> dict[str, DataFrame]:
@@ -75,3 +92,24 @@ def split_results(parsed: DataFrame) -> dict[str, DataFrame]:
         .select(*sent.layout.record.names)
         for sent in _FORMATS
     }
+
+
+def _is_null(name: str) -> str:
+    return f"coalesce(schema_of_variant({_variant(name)}) = 'VOID', true)"
+
+
+def _variant(name: str) -> str:
+    return f"variant_get(_object, '$.{name}')"
+
+
+def _checked_field(name: str, kind: DataType) -> str:
+    """SQL for a field's value, which is null unless it has the right JSON type and range."""
+    json_type, value = f"schema_of_variant({_variant(name)})", f"try_cast({_variant(name)} AS {kind.simpleString()})"
+    greatest = _LAST_MILLISECOND if name.endswith("_ms") else MAX_MEASURE
+    is_right = {
+        TEXT: f"{json_type} = 'STRING'" + (f" AND {value} IN {EVENT_TYPES}" if name == "event_type" else ""),
+        DOUBLE: is_number_sql(_variant(name)),
+        LONG: f"{json_type} = 'BIGINT' AND {value} BETWEEN 0 AND {greatest}",
+        TEXT_LIST: f"{json_type} IN ('ARRAY<STRING>', 'ARRAY<VOID>') AND forall({value}, item -> item IS NOT NULL)",
+    }
+    return f"if({is_right[kind]}, {value}, NULL)"

@@ -1,5 +1,6 @@
 """Which circles contain a point: an equi-join on cubes of space, followed by the exact distance test."""
 
+import copy
 import math
 from dataclasses import dataclass
 
@@ -10,6 +11,7 @@ from fleetzones.functions.arrays import chosen_sql
 from fleetzones.functions.geo import EARTH_RADIUS_M, cube_of, is_finite, to_centre_sql, with_cubes_in_reach
 from fleetzones.operators.lookup import join_lookup
 from fleetzones.session import BROADCAST_BYTES
+from fleetzones.sources.storage import materialize
 
 _SMALLEST_REACH_M = 16.0
 _TIER_SPREAD = 8
@@ -49,6 +51,15 @@ class ZoneIndex:
         self._names_fit = sum(size.entry_bytes + size.name_bytes for size in classes) <= limit
         circle = F.struct(*dict.fromkeys((order_by, "zone_id", "lat", "lon", "radius_m")))
         self._grids = [(tier.side_m, _circles_by_cube(sized, tier, circle)) for tier in tiers]
+        self._is_stored = False
+
+    def stored(self) -> "ZoneIndex":
+        """This index with its grids built once and written to the shared folder, for a job that uses it many times."""
+        if self._is_stored:
+            return self
+        index = copy.copy(self)
+        index._grids, index._is_stored = [(side_m, materialize(grid)) for side_m, grid in self._grids], True
+        return index
 
     def tag(self, points: DataFrame) -> DataFrame:
         """`points` with `zone_ids`, the zones that contain each; an empty list outside all of them."""

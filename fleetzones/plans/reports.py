@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetzones.analytics import alerts, audits, health, reports
 from fleetzones.plans import sql_parts as sql
-from fleetzones.plans.common import watched_zones
+from fleetzones.plans.common import history, watched_zones
 from fleetzones.sources.inputs import read_input
 
 
@@ -203,3 +203,23 @@ LEFT JOIN counts p ON p.zone_id = a.zone_id AND p.window_end = a.window_end - IN
 def approx_storage_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of the delay from a bus's report to its stored event."""
     return health.storage_latency(read_input(spark, data_dir, "event_history"))
+
+
+def job_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans in which one live job stored nothing while the other kept storing results, to know what to backfill."""
+    return audits.job_outages(*history(spark, data_dir).values())
+
+
+JOB_OUTAGES_SQL = """
+WITH stored AS (
+    SELECT 'geofencing' AS job, floor(epoch_us(event_time) / 3e8)::BIGINT AS w FROM event_history
+    UNION SELECT 'geofencing', floor(epoch_us(transition_time) / 3e8)::BIGINT FROM transition_history
+    UNION SELECT 'density', ceil(epoch_us(window_end) / 3e8)::BIGINT - 1 FROM density_history),
+outside AS (SELECT unnest([min(w) - 1, max(w) + 1]) AS w FROM stored),
+gaps AS (
+    SELECT job, w + 1 AS first_w, lead(w) OVER (PARTITION BY job ORDER BY w) AS next_w
+    FROM (FROM stored UNION ALL SELECT unnest(['geofencing', 'density']), w FROM outside))
+SELECT g.job, make_timestamp(first_w * 300000000) AS gap_start, make_timestamp(next_w * 300000000) AS gap_end,
+    count(*) AS other_windows, next_w > (SELECT max(w) FROM stored) AS ongoing
+FROM gaps g JOIN stored s ON s.w >= first_w AND s.w < next_w GROUP BY g.job, first_w, next_w HAVING count(*) >= 3
+"""

@@ -1,6 +1,9 @@
 """The streaming jobs, each run over a stored table as its backlog. They return what the job has stored."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetzones import schemas
 from fleetzones.functions.times import MINUTE
@@ -8,10 +11,13 @@ from fleetzones.plans import sql_parts as sql
 from fleetzones.plans.common import new_output, stored, topic_dump, watched_zones
 from fleetzones.sources.inputs import input_path, read_input, stream_parquet
 from fleetzones.sources.result_tables import DENSITY, EVENTS, TRANSITIONS
+from fleetzones.sources.topic import FolderTopic
 from fleetzones.streaming import density, fresh_visits, positions, results, silence
+from fleetzones.streaming.consumer import ConsumerGroup
 from fleetzones.streaming.geofence import start_geofence
 from fleetzones.streaming.replay import replay_in_deliveries
 from fleetzones.streaming.runner import StreamSettings, await_all
+from fleetzones.streaming.system import LIVE_JOBS
 
 _NEWEST = "(SELECT max(t) FROM pings)"
 
@@ -224,3 +230,39 @@ SELECT transition_time::DATE AS service_day, from_zone_id, to_zone_id, count(*)
     max(transition_time) AS last_time
 FROM stored_moves GROUP BY 1, 2, 3
 """
+
+
+def consumer_group_lag(
+    spark: SparkSession, data_dir: str, density_starts: datetime = datetime(2025, 3, 13, 23, 30, tzinfo=UTC)
+) -> DataFrame:
+    """What each live job's consumer group has skipped, read and left unread of a replay of the topic.
+
+    Geofencing reads from the start, is restarted when density first starts, and stops for good an hour later.
+    """
+    settings, dump = StreamSettings(new_output(spark, "consumer-groups")), topic_dump(data_dir).read(spark)
+    topic = FolderTopic(f"{settings.output}/topic", live=True)
+    topic.create(spark)
+    geofencing, counting = (ConsumerGroup(spark, topic, settings, job) for job in LIVE_JOBS)
+    cuts = (density_starts, density_starts + timedelta(hours=1))
+    delivery = sum((F.col("broker_time") >= cut).cast("int") for cut in cuts)
+    for number, readers in enumerate(([geofencing], [geofencing, counting], [counting])):
+        for group in readers:
+            group.join()
+        dump.where(delivery == number).write.parquet(f"{topic.path}/delivery-{number}")
+        await_all([group.start(lambda batch: None) for group in readers])
+    return geofencing.lag().union(counting.lag())
+
+
+CONSUMER_GROUP_LAG_SQL = """
+WITH messages AS (
+    SELECT DISTINCT partition_no, msg_offset, make_timestamp(epoch_us(broker_time)) AS t FROM position_messages),
+fates AS (
+    SELECT *, t + INTERVAL 600 SECOND < max(t) OVER () AS is_old,
+        CASE WHEN job = 'density' AND t < TIMESTAMP '2025-03-13 23:30:00' THEN 'skipped'
+             WHEN job = 'geofencing' AND t >= TIMESTAMP '2025-03-14 00:30:00' THEN 'unread' ELSE 'consumed' END AS fate
+    FROM (SELECT *, unnest(['geofencing', 'density']) AS job FROM messages))
+SELECT job, partition_no, count(*) FILTER (fate = 'skipped') AS skipped,
+    count(*) FILTER (fate = 'consumed') AS consumed, count(*) FILTER (fate = 'unread') AS unread,
+    max(msg_offset) FILTER (fate = 'consumed') AS last_offset, count(*) FILTER (fate = 'unread' AND is_old) AS overdue
+FROM fates GROUP BY ALL
+"""

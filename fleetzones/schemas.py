@@ -73,4 +73,6 @@ ZONE_TRANSITIONS = schema(
 
 ZONE_DENSITY = schema(window_end=TIME, zone_id=TEXT, zone_name=TEXT, vehicle_count=LONG, route_ids=TEXT_LIST)
 
+RESULT_MESSAGES = schema(message_id=LONG, message=TEXT)
+
 GEOFENCE_STATE = schema(vehicle_id=TEXT, kind=TEXT, zone_id=TEXT, since=TIME, last_dwell_time=TIME, alerted=FLAG)

@@ -13,11 +13,13 @@ from fleetzones.sources.result_tables import ResultLayout
 from fleetzones.sources.storage import new_work_folder
 
 DEFAULT_BATCH_ROWS = 50
+DEFAULT_CONNECTIONS = 8
 
 # Each connection setting comes from the Spark configuration or, failing that, from the environment.
 URL_SETTING = ("spark.fleetzones.jdbc.url", "FLEETZONES_JDBC_URL")
 USER_SETTING = ("spark.fleetzones.jdbc.user", "FLEETZONES_JDBC_USER")
 PASSWORD_SETTING = ("spark.fleetzones.jdbc.password", "FLEETZONES_JDBC_PASSWORD")
+CONNECTIONS_SETTING = ("spark.fleetzones.jdbc.connections", "FLEETZONES_JDBC_CONNECTIONS")
 
 
 @dataclass(frozen=True)
@@ -28,16 +30,16 @@ class Database:
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     batch_rows: int = DEFAULT_BATCH_ROWS
-    connections: int = 8
+    connections: int = DEFAULT_CONNECTIONS
 
     @classmethod
     def from_settings(cls, spark: SparkSession, batch_rows: int = DEFAULT_BATCH_ROWS) -> "Database | None":
         """The configured database, or None if no URL is set."""
-        url, user, password = (
+        url, user, password, connections = (
             spark.conf.get(key, None) or os.environ.get(variable)
-            for key, variable in (URL_SETTING, USER_SETTING, PASSWORD_SETTING)
+            for key, variable in (URL_SETTING, USER_SETTING, PASSWORD_SETTING, CONNECTIONS_SETTING)
         )
-        return cls(url, user, password, batch_rows) if url else None
+        return cls(url, user, password, batch_rows, int(connections or DEFAULT_CONNECTIONS)) if url else None
 
     @classmethod
     def embedded(cls, spark: SparkSession, batch_rows: int = DEFAULT_BATCH_ROWS) -> "Database":

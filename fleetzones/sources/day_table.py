@@ -1,17 +1,20 @@
 """Parquet tables partitioned by UTC day, with sorted files and writes that are safe to retry.
 
-A table is laid out as `day_key=<yyyymmdd>/load_id=<name>/`. Every change is a partition overwrite by Spark:
-an append overwrites its own load, so repeating it adds nothing, and a rewrite leaves a day with one load.
-Appends may run side by side; only one job at a time may rewrite a given day, and none may append to it then.
-A folder that was not made as such a table is never changed.
+A table is laid out as `day_key=<yyyymmdd>/load_id=<name>/`. An append overwrites its own load, so repeating it adds
+nothing. A rewrite stages whole days, and then puts them in place of the loads that they were made from. The table's
+journal remembers those loads, so that they are not appended again, and lets a later run finish a stopped rewrite.
+
+One job at a time may rewrite a table. Jobs of the same application may append meanwhile; jobs of other applications
+only to other days. A folder that was not made as such a table is never changed.
 """
 
-import json
+import math
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +22,16 @@ from pyspark.sql.types import StructType
 
 from fleetzones.functions.times import day_key
 from fleetzones.schemas import INT, TEXT, extended
-from fleetzones.sources.storage import FINISHED, MARK_FINISHED, Location, OwnFolder
+from fleetzones.sources.storage import Location, Note, no_rows
+
+ROWS_PER_FILE = 2_000_000
 
-_BASE_LOAD = "base"
 _SCHEMA_FILE = "_schema.json"
-_STAGING = "_staging"
-_REPLACED_LOADS = "_replaced_loads.json"
-_PUBLISHED = "_PUBLISHED"
+_REPLACED, _MERGED = "base", "merged"
+_BATCH_SUFFIX = re.compile(r"\.batch\d{12}\Z")
+_LOCKS: dict[str, RLock] = {}
+
+Loads = dict[int, list[str]]
 
 
 @dataclass(frozen=True)
@@ -44,6 +50,11 @@ class Layout:
     clustered: bool = True
 
 
+def batch_load_id(stream: str, number: int) -> str:
+    """The name of a stream's load. A stream repeats only its latest load, so the journal forgets the earlier ones."""
+    return f"{stream}.batch{number:012d}"
+
+
 class DayTable:
     """The table of a `Layout` below a root folder."""
 
@@ -51,7 +62,11 @@ class DayTable:
         self.spark = spark
         self.layout = layout
         self.path = f"{root}/{layout.name}"
+        self._stored_schema = extended(layout.schema, day_key=INT, load_id=TEXT)
         self._folder = Location(spark, self.path)
+        self._stage = self._folder.child("_staging")
+        self._journal = Note(self._folder, "_journal")
+        self._lock = _LOCKS.setdefault(self._folder.uri(), RLock())
 
     def exists(self) -> bool:
         return self._folder.child(_SCHEMA_FILE).exists()
@@ -75,78 +90,110 @@ class DayTable:
         """The stored days, from the folder names alone."""
         return _days_in(self._folder)
 
-    def appended_days(self) -> list[int]:
-        """The days that have had loads appended since they were last rewritten."""
-        return list(self._appended_loads())
+    def scattered_days(self) -> list[int]:
+        """The days that lie in several files, unless a rewrite has merged them and nothing was appended since."""
+        return [
+            day
+            for day, (first, *others) in self._loads().items()
+            if others or not (first.startswith(f"{_MERGED}-") or len(self._folder.find(f"day_key={day}/*/part-*")) == 1)
+        ]
 
     def days_of(self, rows: DataFrame) -> list[int]:
         """The days that `rows` would be stored in."""
         return sorted(day for (day,) in rows.select(day_key(self.layout.time_column)).distinct().collect())
 
+    def holds(self, load_id: str) -> bool:
+        return bool(self._folder.find(f"day_key=*/load_id={_checked(load_id)}") or self._days_that_absorbed(load_id))
+
     def append(self, rows: DataFrame, load_id: str) -> None:
-        """Add `rows` as the load named `load_id`, in place of any earlier attempt at that load."""
+        """Add `rows` as the load named `load_id`, in place of any earlier attempt, rewritten since or not."""
         self._require_own_table()
-        self._overwrite_partitions(self._arranged(rows, _checked(load_id)))
+        with self._lock:
+            placed = self._placed(rows, _checked(load_id))
+            if absorbed := self._days_that_absorbed(load_id):
+                placed = placed.where(~F.col("day_key").isin(absorbed))
+            self._write(self._clustered(placed), self._folder, "dynamic")
 
     def replace_days(self, rows: DataFrame) -> list[int]:
-        """Make `rows`, which may come from this table, the whole content of the days they touch. Returns those days.
-
-        The new days are staged in full before any stored day changes. If the run stops after that,
-        `finish_interrupted` publishes them, so a job that reads what it rewrites calls that first.
-        """
+        """Make `rows` the whole content of the days that they touch, and return those days."""
         self.finish_interrupted()
-        staged = self._arranged(rows, _BASE_LOAD)
-        if not self.days():
-            self._overwrite_partitions(staged)
+        placed, stored = self._clustered(self._placed(rows, _new_load(_REPLACED))), self._loads()
+        if not stored:
+            self._write(placed, self._folder, "dynamic")
             return self.days()
-        stage = OwnFolder(self.spark, f"{self.path}/{_STAGING}", "days")
-        stage.child(_REPLACED_LOADS).write_text(json.dumps(self._appended_loads()))
-        staged.write.mode("append").options(**MARK_FINISHED).partitionBy("day_key", "load_id").parquet(stage.path)
-        replaced_days = _days_in(stage)
-        self._publish(stage)
-        stage.remove()
-        return replaced_days
+        self._write(placed, self._stage, "static")
+        days = _days_in(self._stage)
+        self._commit({day: stored.get(day, []) for day in days})
+        return days
+
+    def rewrite_days(self, days: Iterable[int], change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Replace the rows of `days` by `change` of them, in few files. Loads appended meanwhile stay as they are."""
+        self.finish_interrupted()
+        with self._lock:
+            stored = self._loads()
+            replaced = {day: stored.get(day, []) for day in days}
+            if not replaced:
+                return
+            rows = self.read(replaced)
+            self._record(replaced)
+        sizes = dict(rows.groupBy("day_key").count().collect())
+        self._write(self._merged(self._placed(change(rows), _new_load(_MERGED)), sizes), self._stage, "static")
+        self._commit(replaced)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace the stored rows that share `keys` with `rows`, and add the rest. The keys must fix the day."""
         self.finish_interrupted()
         columns = self.layout.schema.names
-        kept = self.read(self.days_of(rows)).join(rows, list(keys), "left_anti")
-        self.replace_days(rows.select(*columns).unionByName(kept.select(*columns)))
-
-    def finish_interrupted(self) -> None:
-        """Publish days that a stopped run had staged completely."""
-        self._require_own_table()
-        for marker in self._folder.find(f"{_STAGING}/*/{FINISHED}"):
-            stage = self._folder.child(marker.removesuffix(f"/{FINISHED}"))
-            if not stage.child(_PUBLISHED).exists():
-                self._publish(stage)
+        with self._lock:
+            kept = self.read(self.days_of(rows)).join(rows, list(keys), "left_anti")
+            self.replace_days(rows.select(*columns).unionByName(kept.select(*columns)))
 
     def empty_days(self, days: Iterable[int]) -> None:
         """Overwrite whole days with no rows, reading none of them."""
-        for day in days:
-            self._empty(day)
+        self.finish_interrupted()
+        stored = self._loads()
+        if replaced := {day: stored.get(day, []) for day in days}:
+            self._commit(replaced)
 
-    def _publish(self, stage: Location) -> None:
+    def finish_interrupted(self) -> None:
+        """Publish the days that a stopped run had staged completely, or discard what it had staged only in part."""
+        self._require_own_table()
+        if pending := self._journal.read().get("pending"):
+            self._publish({int(day): loads for day, loads in pending.items()})
+        elif self._stage.find("*/*/*"):
+            self._write(no_rows(self.spark, self._stored_schema), self._stage, "static")
+
+    def _commit(self, replaced: Loads) -> None:
+        """From the moment that the journal names the `replaced` loads as pending, the rewrite counts as made."""
+        with self._lock:
+            self._record(replaced, pending=replaced)
+            self._publish(replaced)
+
+    def _publish(self, replaced: Loads) -> None:
         """Put staged days in place of the loads that they were made from, sparing any that were appended since."""
-        replaced = json.loads(stage.child(_REPLACED_LOADS).read_text())
-        appended = self._appended_loads()
-        staged_days = _days_in(stage)
-        for day in appended.keys() & staged_days:
-            outdated = set(appended[day]) & set(replaced.get(str(day), ()))
-            if len(outdated) == len(appended[day]):
-                self._empty(day)
-            else:
-                for load_id in outdated:
+        with self._lock:
+            stored = self._loads()
+            for day in replaced.keys() & set(self.days()):
+                outdated = set(stored.get(day, ())) & set(replaced[day])
+                for load_id in [None] if outdated == set(stored.get(day, ())) else outdated:
                     self._empty(day, load_id)
-        if staged_days:
-            self._overwrite_partitions(self._sorted(self._load(stage.path)))
-        stage.child(_PUBLISHED).write_text("")
-
-    def _empty(self, day: int, load_id: str | None = None) -> None:
-        """Overwrite a day, or one load of it, with no rows."""
-        self._require_own_table()
-        partition = f"day_key = {day:d}, load_id" + (f" = '{_checked(load_id)}'" if load_id else "")
+            for day in _days_in(self._stage):
+                self._stage.child(f"day_key={day}").merge_into(self._folder.child(f"day_key={day}"))
+            self._record({})
+
+    def _record(self, absorbed: Loads, pending: Loads | None = None) -> None:
+        known = self._journal.read().get("absorbed", {})
+        for day, loads in absorbed.items():
+            appended = sorted(name for name in (*known.get(str(day), ()), *loads) if not _is_reserved(name))
+            known[str(day)] = list({_BATCH_SUFFIX.sub(".batch", name): name for name in appended}.values())
+        self._journal.write({"absorbed": known, "pending": pending})
+
+    def _days_that_absorbed(self, load_id: str) -> list[int]:
+        return [int(day) for day, loads in self._journal.read().get("absorbed", {}).items() if load_id in loads]
+
+    def _empty(self, day: int, load_id: str | None) -> None:
+        """Overwrite one load of a day, or the whole day, with no rows."""
+        partition = f"day_key = {day:d}, load_id" + (f" = '{_well_formed(load_id)}'" if load_id else "")
         nothing = ", ".join(["NULL"] * (len(self.layout.schema) + (load_id is None)))
         view = f"{self.layout.name}_{uuid.uuid4().hex}"
         self._load(self.path, partitionOverwriteMode="static").createTempView(view)
@@ -159,38 +206,41 @@ class DayTable:
         if not self.exists():
             raise FileNotFoundError(f"{self.path} is not a table made by this library")
 
-    def _appended_loads(self) -> dict[int, list[str]]:
-        """Per day, the loads other than its base."""
+    def _loads(self) -> Loads:
         loads = defaultdict(list)
         for name in self._folder.find("day_key=*/load_id=*"):
             day, load_id = name.split("/load_id=")
-            if load_id != _BASE_LOAD:
-                loads[_day_of(day)].append(load_id)
-        return loads
+            loads[_day_of(day)].append(load_id)
+        return dict(loads)
 
-    def _arranged(self, rows: DataFrame, load_id: str) -> DataFrame:
+    def _placed(self, rows: DataFrame, load_id: str) -> DataFrame:
         absent = set(self.layout.optional_columns) - set(rows.columns)
         columns = [
             f"CAST({'NULL' if field.name in absent else field.name} AS {field.dataType.simpleString()}) AS {field.name}"
             for field in self.layout.schema
         ]
         partitions = {"day_key": day_key(self.layout.time_column), "load_id": F.lit(load_id)}
-        placed = rows.selectExpr(*columns).withColumns(partitions)
-        if self.layout.clustered:
-            # Rebalancing keeps a zone's rows together, splits a busy zone's day and merges quiet ones.
-            placed = placed.hint("rebalance", "day_key", self.layout.sort_columns[0])
-        return self._sorted(placed)
+        return rows.selectExpr(*columns).withColumns(partitions)
+
+    def _clustered(self, placed: DataFrame) -> DataFrame:
+        """Rebalancing keeps a zone's rows together, splits a busy zone's day and merges quiet ones."""
+        return placed.hint("rebalance", "day_key", self.layout.sort_columns[0]) if self.layout.clustered else placed
 
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions("day_key", "load_id", *self.layout.sort_columns)
+    def _merged(self, placed: DataFrame, sizes: dict[int, int]) -> DataFrame:
+        """One file per day, except that a day beyond `ROWS_PER_FILE` is cut into ranges of the sort order."""
+        large_days = [day for day, size in sizes.items() if size > ROWS_PER_FILE]
+        if not large_days:
+            return placed.repartition(max(len(sizes), 1), "day_key")
+        within_day = [F.when(F.col("day_key").isin(large_days), F.col(name)) for name in self.layout.sort_columns]
+        return placed.repartitionByRange(math.ceil(sum(sizes.values()) / ROWS_PER_FILE), "day_key", *within_day)
 
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("day_key", "load_id").parquet(self.path)
+    def _write(self, placed: DataFrame, folder: Location, overwrite_mode: str) -> None:
+        ordered = placed.sortWithinPartitions("day_key", "load_id", *self.layout.sort_columns)
+        writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        writer.partitionBy("day_key", "load_id").parquet(folder.path)
 
     def _load(self, *paths: str, **options: str) -> DataFrame:
-        stored = extended(self.layout.schema, day_key=INT, load_id=TEXT)
-        return self.spark.read.schema(stored).options(**options).parquet(*paths)
+        return self.spark.read.schema(self._stored_schema).options(**options).parquet(*paths)
 
 
 def _days_in(folder: Location) -> list[int]:
@@ -201,7 +251,21 @@ def _day_of(folder_name: str) -> int:
     return int(folder_name.removeprefix("day_key="))
 
 
+def _new_load(kind: str) -> str:
+    return f"{kind}-{uuid.uuid4().hex[:12]}"
+
+
+def _is_reserved(load_id: str) -> bool:
+    return load_id.partition("-")[0] in (_REPLACED, _MERGED)
+
+
 def _checked(load_id: str) -> str:
-    if load_id == _BASE_LOAD or not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
-        raise ValueError(f"a load id is made of letters, digits, '_', '.' and '-', and is not {_BASE_LOAD!r}")
+    if _is_reserved(load_id):
+        raise ValueError(f"load ids that start with {_REPLACED!r} or {_MERGED!r} are kept for rewritten days")
+    return _well_formed(load_id)
+
+
+def _well_formed(load_id: str) -> str:
+    if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
+        raise ValueError("a load id is made of letters, digits, '_', '.' and '-'")
     return load_id

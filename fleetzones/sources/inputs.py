@@ -15,6 +15,7 @@ INPUT_SCHEMAS = {
     "event_history": schemas.ZONE_EVENTS,
     "transition_history": schemas.ZONE_TRANSITIONS,
     "density_history": schemas.ZONE_DENSITY,
+    "result_messages": schemas.RESULT_MESSAGES,
 }
 
 
@@ -26,14 +27,12 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet file or a growing folder as a stream.
 
-    By default all waiting files form one micro-batch, so the order of a backlog's files cannot make rows late.
+    All waiting files form one micro-batch, so the order of a backlog's files cannot reorder rows or make them late.
     """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Location(spark, path).is_file():
         # The file source takes folders and patterns only, so a lone file is named by a pattern of one choice.
         folder, slash, name = path.rpartition("/")

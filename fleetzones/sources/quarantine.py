@@ -27,9 +27,9 @@ def refused_rows_table(spark: SparkSession, output: str, layout: ResultLayout) -
     return _table(spark, output, Layout(layout.name, columns, layout.time_column, layout.sort_columns))
 
 
-def unknown_results_table(spark: SparkSession, output: str) -> DayTable:
-    columns = schemas.schema(message=schemas.TEXT, processing_time=schemas.TIME)
-    return _table(spark, output, Layout("result_messages", columns, "processing_time", ("message",)))
+def unrouted_results_table(spark: SparkSession, output: str) -> DayTable:
+    columns = schemas.extended(schemas.RESULT_MESSAGES, reason=schemas.TEXT, processing_time=schemas.TIME)
+    return _table(spark, output, Layout("result_messages", columns, "processing_time", ("reason", "message_id")))
 
 
 def _table(spark: SparkSession, output: str, layout: Layout) -> DayTable:

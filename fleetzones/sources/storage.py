@@ -1,10 +1,12 @@
 """Folders on the cluster's shared file system, reached through Hadoop so that any scheme works."""
 
+import json
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,9 +15,7 @@ from fleetzones.session import is_local, java_class
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Readers tell a finished folder by this file, so it is asked for even where a cluster has turned it off.
-FINISHED = "_SUCCESS"
-MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
 
 
 class Location:
@@ -30,6 +30,10 @@ class Location:
     def child(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The same for all spellings of the path."""
+        return self._files.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
@@ -59,6 +63,42 @@ class Location:
         finally:
             stream.close()
 
+    def merge_into(self, target: "Location") -> None:
+        """Move this folder's files below `target`, which may hold others. A move that was stopped can be repeated."""
+        if not target.exists():
+            if not self._files.rename(self._hadoop_path, target._hadoop_path):
+                raise OSError(f"could not rename {self.path} to {target.path}")
+        elif not self.is_file():
+            for name in self.find("*"):
+                self.child(name).merge_into(target.child(name))
+
+
+class Note:
+    """A small JSON record in a folder. Writes alternate between two files, so a stop during one leaves the other."""
+
+    def __init__(self, folder: Location, name: str):
+        self._copies = [folder.child(f"{name}.{number}.json") for number in range(2)]
+
+    def read(self) -> dict:
+        """What was written last, which is empty at first."""
+        return self._newest()[1]
+
+    def write(self, content: dict) -> None:
+        revision = self._newest()[0] + 1
+        self._copies[revision % 2].write_text(json.dumps([revision, content]))
+
+    def _newest(self) -> tuple[int, dict]:
+        revisions = {-1: {}}
+        for copy in filter(Location.exists, self._copies):
+            try:
+                revisions.update([json.loads(copy.read_text())])
+            except json.JSONDecodeError:
+                continue
+            except Py4JJavaError as error:
+                if error.java_exception.getClass().getSimpleName() not in _TORN_FILE_ERRORS:
+                    raise
+        return max(revisions), revisions[max(revisions)]
+
 
 class OwnFolder(Location):
     """A uniquely named folder that this run makes. It is the only kind of path that the library removes."""

@@ -4,7 +4,8 @@ Both give rows in the `MESSAGES` schema. To publish, rows need `msg_key`, `msg_v
 `msg_offset` that rises in sending order.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,6 @@ from fleetzones.sources.storage import Location, OwnFolder
 
 DEFAULT_TOPIC = "vehicle-positions"
 DEFAULT_PARTITIONS = 12
-REDELIVERY_HORIZON = "7 days"
 
 BROKER_ORDER = ("broker_time", "partition_no", "msg_offset")
 # A folder filled by `publish` numbers its messages across partitions, which keeps the exact order of sending.
@@ -25,13 +25,16 @@ SENDING_ORDER = ("broker_time", "msg_offset", "partition_no")
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A dump of the topic, or a folder that grows as messages are published."""
+    """A dump of the topic, or a folder that grows as messages are published.
+
+    A new reader takes all that the folder holds, unless it is `live`: then readers start at the end, as on a broker.
+    """
 
     path: str
     name: str = DEFAULT_TOPIC
     partitions: int = DEFAULT_PARTITIONS
     arrival_order: tuple[str, ...] = BROKER_ORDER
-    files_per_batch: int | None = None
+    live: bool = False
 
     def create(self, spark: SparkSession) -> None:
         Location(spark, self.path).make_folder()
@@ -41,14 +44,9 @@ class FolderTopic:
         reader = spark.read.schema(schemas.extended(schemas.MESSAGES, **headers))
         return reader.option("recursiveFileLookup", True).parquet(self.path)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self.path, schemas.MESSAGES, self.files_per_batch)
-
-    def without_redeliveries(self, messages: DataFrame, horizon: str | None = REDELIVERY_HORIZON) -> DataFrame:
-        """Each message of a stream once. Messages are remembered for `horizon` of broker time, or for ever."""
-        if horizon:
-            messages = messages.withWatermark("broker_time", horizon)
-        return messages.dropDuplicates(list(BROKER_ORDER))
+    def stream(self, spark: SparkSession, group_id: str | None = None) -> DataFrame:
+        """The folder knows nothing of its readers: each `ConsumerGroup` stores its own progress."""
+        return stream_parquet(spark, self.path, schemas.MESSAGES)
 
     def publish(self, messages: DataFrame, load_id: str, headers: tuple[str, ...] = ()) -> None:
         """Add `messages` in one step. A load that was already published is not sent again."""
@@ -66,44 +64,42 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A live topic. Spark needs its `spark-sql-kafka` package for this."""
+    """A live topic, with any further `client_options` by their Kafka names. Spark needs `spark-sql-kafka` for this."""
 
     servers: str
     name: str = DEFAULT_TOPIC
     messages_per_batch: int | None = None
+    client_options: Mapping[str, str] = field(default_factory=dict, repr=False)
     arrival_order: tuple[str, ...] = BROKER_ORDER
 
     def create(self, spark: SparkSession) -> None:
         """Brokers create topics themselves."""
 
-    def source_options(self) -> dict[str, str]:
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "latest"}
+    def source_options(self, group_id: str | None = None) -> dict[str, str]:
+        options = {"subscribe": self.name, "startingOffsets": "latest", **self._client({})}
+        if group_id:
+            options["kafka.group.id"] = group_id
         if self.messages_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
         return options
 
     def sink_options(self) -> dict[str, str]:
         # One request in flight keeps a retried message from being overtaken by a later one of its key.
-        return {
-            "kafka.bootstrap.servers": self.servers,
-            "topic": self.name,
-            "kafka.acks": "1",
-            "kafka.retries": "3",
-            "kafka.max.in.flight.requests.per.connection": "1",
-        }
-
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """A new query starts at the newest offset; a restarted one continues from its checkpoint."""
-        return from_kafka_records(spark.readStream.format("kafka").options(**self.source_options()).load())
+        producer = {"acks": "1", "retries": "3", "max.in.flight.requests.per.connection": "1"}
+        return {"topic": self.name, **self._client(producer)}
 
-    def without_redeliveries(self, messages: DataFrame, horizon: str | None = None) -> DataFrame:
-        """Spark reads every Kafka offset exactly once, so there is nothing to remember."""
-        return messages
+    def stream(self, spark: SparkSession, group_id: str | None = None) -> DataFrame:
+        """A new query starts at the newest offset; a restarted one continues from its checkpoint."""
+        return from_kafka_records(spark.readStream.format("kafka").options(**self.source_options(group_id)).load())
 
     def publish(self, messages: DataFrame, load_id: str, headers: tuple[str, ...] = ()) -> None:
         """Send `messages`. Kafka delivery is at least once: a retried load is sent again."""
         to_kafka_records(messages, headers).write.format("kafka").options(**self.sink_options()).save()
 
+    def _client(self, defaults: Mapping[str, str]) -> dict[str, str]:
+        chosen = {"bootstrap.servers": self.servers, **defaults, **self.client_options}
+        return {f"kafka.{name}": value for name, value in chosen.items()}
+
 
 Topic = FolderTopic | KafkaTopic
 

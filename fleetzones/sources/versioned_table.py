@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fleetzones.sources.storage import FINISHED, MARK_FINISHED, Location, OwnFolder
+from fleetzones.sources.storage import Location
 
-# A replayed micro-batch needs the version before its own, and a slow reader may still be on the one before that.
-_VERSIONS_KEPT = 3
+# A replayed batch needs the version before its own, and a slow reader may still be on the one before that.
+_SLOTS = [f"version-slot-{number}" for number in range(3)]
+_FINISHED = "_VERSION_"
 
 
 class VersionedTable:
-    """Every write goes to a new numbered folder, and readers take the newest one that was finished.
+    """Versions take turns in three fixed folders, and readers take the newest one that was finished.
 
     Without a `schema`, a version has the columns that it was written with.
     """
@@ -19,33 +20,32 @@ class VersionedTable:
         self.spark = spark
         self.schema = schema
         self._root = Location(spark, path)
-        self._written: list[OwnFolder] = []
 
     def exists(self) -> bool:
-        return bool(self._versions())
+        return bool(self._slots_by_version())
 
     def read(self, version: int | None = None) -> DataFrame:
         """The given version, by default the newest."""
-        versions = self._versions()
-        version = max(versions, default=0) if version is None else version
-        if version not in versions:
+        slots = self._slots_by_version()
+        version = max(slots, default=0) if version is None else version
+        if version not in slots:
             raise FileNotFoundError(f"{self._root.path} has no finished version {version}")
-        return self._load(versions[version])
+        return self._load(self._root.child(slots[version]))
 
     def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store `rows` as `version`, by default the next one, and return them as stored."""
+        slots = self._slots_by_version()
         if version is None:
-            version = max(self._versions(), default=-1) + 1
-        folder = OwnFolder(self.spark, self._root.path, f"version-{version:012d}")
-        (rows.select(*self.schema.names) if self.schema else rows).write.options(**MARK_FINISHED).parquet(folder.path)
-        self._written.append(folder)
-        if len(self._written) > _VERSIONS_KEPT:
-            self._written.pop(0).remove()
-        return self._load(folder.path)
-
-    def _versions(self) -> dict[int, str]:
-        finished = [marker.removesuffix(f"/{FINISHED}") for marker in self._root.find(f"version-*/{FINISHED}")]
-        return {int(name.split("-")[1]): f"{self._root.path}/{name}" for name in finished}
-
-    def _load(self, path: str) -> DataFrame:
-        return self.spark.read.load(path, "parquet", self.schema)
+            version = max(slots, default=-1) + 1
+        free = [name for name in _SLOTS if name not in slots.values()]
+        slot = self._root.child(slots.get(version) or (free[0] if free else slots[min(slots)]))
+        (rows.select(*self.schema.names) if self.schema else rows).write.mode("overwrite").parquet(slot.path)
+        slot.child(f"{_FINISHED}{version}").write_text("")
+        return self._load(slot)
+
+    def _slots_by_version(self) -> dict[int, str]:
+        markers = (marker.split(f"/{_FINISHED}") for marker in self._root.find(f"version-slot-*/{_FINISHED}*"))
+        return {int(version): slot for slot, version in markers}
+
+    def _load(self, slot: Location) -> DataFrame:
+        return self.spark.read.load(slot.path, "parquet", self.schema)

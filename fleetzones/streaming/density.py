@@ -1,8 +1,11 @@
 """Live density: distinct vehicles per zone and event-time window, stored once when the window closes.
 
-A window closes when the newest ping, inside a zone or not, is `delay_seconds` past its end. Spark's state holds
-one row per window, zone and vehicle or route, never a set, so a crowded zone spreads over all state partitions.
-All rows of a window leave the state in the same micro-batch, where they are counted.
+A window closes when the newest ping, inside a zone or not, is `delay_seconds` past its end. The state holds one row
+per window, zone and vehicle or route, never a set, so a crowded zone spreads over all partitions. All rows of a window
+leave the state in the same batch, where they are counted.
+
+The density job keeps that state in a table, because one parse of the topic has to feed both it and the quarantine.
+Its variants have a single output, and use Spark's watermarks and state store.
 """
 
 from dataclasses import dataclass
@@ -11,16 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetzones.functions.times import MINUTE, WINDOW_SECONDS
+from fleetzones.functions.times import MINUTE, WINDOW_SECONDS, seconds_before, window_end
 from fleetzones.operators.density import count_members, window_members
-from fleetzones.operators.messages import MESSAGE_ID, PING_FIELDS, message_pings, parse_messages, rejected
+from fleetzones.operators.messages import MESSAGE_ID, accepted, message_pings, rejected
+from fleetzones.operators.pings import to_pings
 from fleetzones.operators.zone_index import ZoneIndex
 from fleetzones.schemas import LONG, TEXT, TIME, schema
+from fleetzones.session import cached, side_by_side
 from fleetzones.sources.day_table import DayTable, Layout
 from fleetzones.sources.quarantine import rejected_messages_table
 from fleetzones.sources.result_tables import ResultTables
 from fleetzones.sources.topic import Topic
-from fleetzones.streaming.runner import SKIP_EMPTY_BATCHES, Batch, StreamSettings, start_stream
+from fleetzones.streaming.consumer import ConsumerGroup
+from fleetzones.streaming.fleet_time import FleetTime
+from fleetzones.streaming.runner import Batch, StreamSettings, start_stream
 
 JOB = "density"
 
@@ -38,6 +45,8 @@ COUNTED_PINGS = Layout(
     sort_columns=("zone_id", "window_end"),
 )
 
+_OPEN_WINDOWS = schema(window_end=TIME, zone_id=TEXT, vehicle_id=TEXT, route_id=TEXT)
+
 # To allow for chains of stateful operators, Spark lets a closed window take pings for one more micro-batch.
 # These queries have a single one, and can drop a window's pings from the moment that it closes.
 _CLOSE_AT_ONCE = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
@@ -60,22 +69,29 @@ def start_density(
 ) -> list[StreamingQuery]:
     """The density job: fill the density table from tumbling windows, and quarantine unreadable messages."""
     table = ResultTables(spark, settings.output).density.create()
-    tumbling = F.window("event_time", f"{windows.seconds} seconds")
-    members = window_members(_inside(spark, topic, zones, windows), tumbling)
-
-    def store(batch: Batch) -> None:
-        batch.store(table, count_members(_with_window_end(batch.rows), zones))
-
-    quarantine = rejected_messages_table(spark, settings.output, JOB)
-    rejects = topic.without_redeliveries(rejected(parse_messages(topic.stream(spark), PING_FIELDS)))
-
-    def keep_rejects(batch: Batch) -> None:
-        quarantine.append(batch.rows, batch.load_id)
-
-    return [
-        start_stream(JOB, members, store, settings, spark_settings=_CLOSE_AT_ONCE),
-        start_stream(f"{JOB}_rejects", rejects, keep_rejects, settings, spark_settings=SKIP_EMPTY_BATCHES),
-    ]
+    rejects = rejected_messages_table(spark, settings.output, JOB)
+    open_windows, fleet_time = settings.state_table(spark, JOB, _OPEN_WINDOWS), FleetTime(spark, settings, JOB)
+    zones = zones.stored()
+
+    def handle(batch: Batch) -> None:
+        pings = to_pings(accepted(batch.rows))
+        was_closed, is_closed = (
+            (F.col("window_end") <= seconds_before(time, windows.delay_seconds)).eqNullSafe(True)
+            for time in fleet_time.advance(batch, pings)
+        )
+        new = window_members(zones.join(pings), window_end("event_time", windows.seconds).alias("window_end"))
+        members = new.where(~was_closed).select(*_OPEN_WINDOWS.names)
+        with cached(members.union(batch.state_in(open_windows)).distinct()) as members:
+            side_by_side(
+                spark,
+                [
+                    lambda: batch.store(table, count_members(members.where(is_closed), zones)),
+                    lambda: open_windows.write(members.where(~is_closed), batch.number),
+                    lambda: rejects.append(rejected(batch.rows), batch.load_id),
+                ],
+            )
+
+    return [ConsumerGroup(spark, topic, settings, JOB).start(handle)]
 
 
 def start_rolling_density(
@@ -89,7 +105,8 @@ def start_rolling_density(
     """Distinct vehicles and routes over the last `span_seconds`, refreshed each time a window ends."""
     table = DayTable(spark, settings.output, ROLLING_DENSITY).create()
     sliding = F.window("event_time", f"{span_seconds} seconds", f"{windows.seconds} seconds")
-    members = window_members(_inside(spark, topic, zones, windows), sliding)
+    group = ConsumerGroup(spark, topic, settings, ROLLING_DENSITY.name)
+    members = window_members(_inside(group, zones, windows), sliding)
 
     def store(batch: Batch) -> None:
         counts = [F.count("vehicle_id").alias("vehicle_count"), F.count("route_id").alias("route_count")]
@@ -105,7 +122,8 @@ def start_counted_pings(
     table = DayTable(spark, settings.output, COUNTED_PINGS).create()
     # Grouping by message removes redeliveries. `dropDuplicates` would also drop old pings whose window is open.
     tumbling = F.window("event_time", f"{windows.seconds} seconds")
-    messages = _inside(spark, topic, zones, windows).groupBy(tumbling, "zone_id", "vehicle_id", *MESSAGE_ID).count()
+    group = ConsumerGroup(spark, topic, settings, COUNTED_PINGS.name)
+    messages = _inside(group, zones, windows).groupBy(tumbling, "zone_id", "vehicle_id", *MESSAGE_ID).count()
 
     def store(batch: Batch) -> None:
         counts = [F.count_distinct("vehicle_id").alias("vehicle_count"), F.count("*").alias("pings")]
@@ -114,10 +132,10 @@ def start_counted_pings(
     return [start_stream(COUNTED_PINGS.name, messages, store, settings, spark_settings=_CLOSE_AT_ONCE)]
 
 
-def _inside(spark: SparkSession, topic: Topic, zones: ZoneIndex, windows: Windows) -> DataFrame:
+def _inside(group: ConsumerGroup, zones: ZoneIndex, windows: Windows) -> DataFrame:
     """The watermark is set before the zone join, so that pings outside every zone advance it too."""
-    pings = message_pings(topic.stream(spark)).withWatermark("event_time", f"{windows.delay_seconds} seconds")
-    return zones.join(pings)
+    pings = message_pings(group.stream()).withWatermark("event_time", f"{windows.delay_seconds} seconds")
+    return zones.stored().join(pings)
 
 
 def _with_window_end(rows: DataFrame) -> DataFrame:

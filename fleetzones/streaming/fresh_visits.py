@@ -13,16 +13,18 @@ from pyspark.sql.types import MapType
 
 from fleetzones.functions.times import whole_seconds
 from fleetzones.operators.geofence import Thresholds
-from fleetzones.operators.messages import message_pings
+from fleetzones.operators.messages import accepted
+from fleetzones.operators.pings import to_pings
 from fleetzones.operators.timeline import max_before, running_sum, scan
 from fleetzones.operators.visits import EXIT, find_visits
 from fleetzones.operators.zone_index import ZoneIndex
 from fleetzones.schemas import DOUBLE, FLAG, INT, LONG, TEXT, TIME, schema
 from fleetzones.session import cached, side_by_side
 from fleetzones.sources.day_table import DayTable, Layout
-from fleetzones.sources.storage import no_rows
 from fleetzones.sources.topic import Topic
-from fleetzones.streaming.runner import SKIP_EMPTY_BATCHES, Batch, StreamSettings, start_stream
+from fleetzones.streaming.consumer import ConsumerGroup
+from fleetzones.streaming.geofence import split_by_activity
+from fleetzones.streaming.runner import Batch, StreamSettings
 
 VISITS = Layout(
     name="finished_visits",
@@ -58,20 +60,20 @@ def start_fresh_visits(
     """Store each visit at its exit. A ping is stale if its vehicle has already reported a later time."""
     table = DayTable(spark, settings.output, VISITS).create()
     vehicles = settings.state_table(spark, VISITS.name, _STATE)
+    zones = zones.stored()
 
     def handle(batch: Batch) -> None:
-        state = vehicles.read(batch.number - 1) if batch.number else no_rows(spark, _STATE)
-        arrived = message_pings(batch.rows).select("vehicle_id", "route_id", *_PLACE, *topic.arrival_order)
+        arrived = to_pings(accepted(batch.rows)).select("vehicle_id", "route_id", *_PLACE, *topic.arrival_order)
+        active, idle = split_by_activity(batch.state_in(vehicles), arrived)
         with (
-            cached(arrived),
-            cached(_hold_stale(arrived, state, topic.arrival_order)) as pings,
+            cached(_hold_stale(arrived, active, topic.arrival_order)) as pings,
             cached(_continued_visits(pings, zones)) as visits,
         ):
-            finished, end_state = _finished(visits, thresholds), _end_state(pings, visits)
+            finished = _finished(visits, thresholds)
+            end_state = _end_state(pings, visits).unionByName(idle).hint("rebalance")
             side_by_side(spark, [lambda: batch.store(table, finished), lambda: vehicles.write(end_state, batch.number)])
 
-    messages = topic.without_redeliveries(topic.stream(spark))
-    return [start_stream(VISITS.name, messages, handle, settings, spark_settings=SKIP_EMPTY_BATCHES)]
+    return [ConsumerGroup(spark, topic, settings, VISITS.name).start(handle)]
 
 
 def _hold_stale(arrived: DataFrame, state: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Spark's per-key state operators hand all of a vehicle's new pings to one Python task, which a shared id would
 swamp. So each micro-batch runs the same sliced DataFrame rules as the backfill, starting from the state table
-that the batch before it wrote. A replayed batch reads the same state and overwrites its own loads.
+that the batch before it wrote. Only vehicles with new pings enter the rules; the others' state is handed on as it is.
+A replayed batch reads the same state and overwrites its own loads.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetzones import schemas
 from fleetzones.operators.geofence import Geofence, Thresholds
-from fleetzones.operators.messages import PING_FIELDS, accepted, parse_messages, rejected
+from fleetzones.operators.messages import accepted, rejected
 from fleetzones.operators.pings import to_pings
 from fleetzones.operators.zone_index import ZoneIndex
-from fleetzones.session import cached, side_by_side
+from fleetzones.session import side_by_side
 from fleetzones.sources.quarantine import rejected_messages_table
 from fleetzones.sources.result_tables import ResultTables
 from fleetzones.sources.topic import Topic
-from fleetzones.streaming.runner import SKIP_EMPTY_BATCHES, Batch, StreamSettings, start_stream
+from fleetzones.streaming.consumer import ConsumerGroup
+from fleetzones.streaming.runner import Batch, StreamSettings
 
-JOB = "geofence"
+JOB = "geofencing"
 
 
 def start_geofence(
@@ -34,22 +36,29 @@ def start_geofence(
     tables = ResultTables(spark, settings.output).create()
     rejects = rejected_messages_table(spark, settings.output, JOB)
     vehicles = settings.state_table(spark, JOB, schemas.GEOFENCE_STATE)
+    zones = zones.stored()
 
     def handle(batch: Batch) -> None:
-        state = vehicles.read(batch.number - 1) if batch.number else initial_state
-        with cached(parse_messages(batch.rows, PING_FIELDS)) as parsed:
-            pings = to_pings(accepted(parsed)).selectExpr("*", "bigint(NULL) AS seq")
-            with Geofence(pings, zones, thresholds, topic.arrival_order, state) as geofence:
-                events, transitions, end_state = geofence.events(), geofence.transitions(), geofence.end_state()
-                side_by_side(
-                    spark,
-                    [
-                        lambda: batch.store(tables.events, events),
-                        lambda: batch.store(tables.transitions, transitions),
-                        lambda: vehicles.write(end_state, batch.number),
-                        lambda: rejects.append(rejected(parsed), batch.load_id),
-                    ],
-                )
-
-    messages = topic.without_redeliveries(topic.stream(spark))
-    return [start_stream(JOB, messages, handle, settings, spark_settings=SKIP_EMPTY_BATCHES)]
+        pings = to_pings(accepted(batch.rows)).selectExpr("*", "bigint(NULL) AS seq")
+        state = batch.state_in(vehicles) if batch.number else initial_state
+        active, idle = (None, None) if state is None else split_by_activity(state, pings)
+        with Geofence(pings, zones, thresholds, topic.arrival_order, active, batch.size) as geofence:
+            events, transitions = geofence.events(), geofence.transitions()
+            end_state = geofence.end_state() if idle is None else geofence.end_state().unionByName(idle)
+            side_by_side(
+                spark,
+                [
+                    lambda: batch.store(tables.events, events),
+                    lambda: batch.store(tables.transitions, transitions),
+                    lambda: vehicles.write(end_state.hint("rebalance"), batch.number),
+                    lambda: rejects.append(rejected(batch.rows), batch.load_id),
+                ],
+            )
+
+    return [ConsumerGroup(spark, topic, settings, JOB).start(handle)]
+
+
+def split_by_activity(state: DataFrame, pings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The state of the vehicles that have `pings`, and that of all others."""
+    heard = pings.select("vehicle_id").distinct()
+    return state.join(heard, "vehicle_id", "left_semi"), state.join(heard, "vehicle_id", "left_anti")

@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetzones.operators.feed import decode_snapshots, failed_snapshots, feed_positions, feed_stats
-from fleetzones.operators.lookup import join_lookup
 from fleetzones.operators.messages import with_message
-from fleetzones.operators.timeline import running_sum, scan
+from fleetzones.operators.timeline import Timeline, running_sum
 from fleetzones.schemas import INT, LONG, TEXT, TIME, schema
-from fleetzones.session import cached, side_by_side
+from fleetzones.session import BROADCAST_BYTES, cached, side_by_side
 from fleetzones.sources.day_table import DayTable, Layout
 from fleetzones.sources.quarantine import failed_snapshots_table
 from fleetzones.sources.snapshots import SnapshotSource
 from fleetzones.sources.topic import Topic
 from fleetzones.streaming.runner import Batch, StreamSettings, start_stream
 
+JOB = "ingest"
+
 # Sent with each message, so that it can be traced to the reply that it came from.
 HEADERS = {"snapshot_id": LONG, "entity_index": INT}
 
@@ -36,8 +37,7 @@ POLLS = Layout(
     sort_columns=("feed_id", "fetched_at"),
 )
 
-# Each micro-batch numbers its messages in a range of its own, so offsets rise without a stored counter.
-_OFFSETS_PER_BATCH = 2**40
+_BYTES_PER_START = 64
 
 
 def start_ingest(
@@ -47,10 +47,12 @@ def start_ingest(
     topic.create(spark)
     polls = DayTable(spark, settings.output, POLLS).create()
     failures = failed_snapshots_table(spark, settings.output)
+    offsets = settings.note(spark, JOB, "next_offset")
 
     def handle(batch: Batch) -> None:
         with cached(decode_snapshots(batch.rows)) as decoded:
-            messages = _numbered_messages(decoded, batch.number * _OFFSETS_PER_BATCH)
+            polled, entities = decoded.agg(F.count("*"), F.sum(F.array_size("entities"))).first()
+            messages = _numbered_messages(decoded, polled, batch.reserve(offsets, entities or 0))
             side_by_side(
                 spark,
                 [
@@ -60,13 +62,16 @@ def start_ingest(
                 ],
             )
 
-    return [start_stream("ingest", source.stream(spark), handle, settings)]
+    return [start_stream(JOB, source.stream(spark), handle, settings, cut_by="fetched_at")]
 
 
-def _numbered_messages(decoded: DataFrame, first_offset: int) -> DataFrame:
-    """Offsets come from a running count over the snapshots, so the far more numerous messages need no ranking."""
+def _numbered_messages(decoded: DataFrame, snapshot_count: int, first_offset: int) -> DataFrame:
+    """Each snapshot gets its first offset before it is taken apart, so the many messages are never shuffled."""
     sizes = decoded.selectExpr("snapshot_id", "fetched_at", "coalesce(array_size(entities), 0) AS size")
-    counted = scan(sizes, [], ["fetched_at", "snapshot_id"], so_far=running_sum(F.col("size")))
+    timeline = Timeline.plan(sizes, [], ["fetched_at", "snapshot_id"], snapshot_count)
+    counted = timeline.scan(timeline.slice(sizes), so_far=running_sum(F.col("size")))
     starts = counted.selectExpr("snapshot_id", f"{first_offset} + so_far - size AS start")
-    positions = join_lookup(feed_positions(decoded), starts, ["snapshot_id"])
+    if snapshot_count * _BYTES_PER_START <= BROADCAST_BYTES.of(decoded.sparkSession):
+        starts = F.broadcast(starts)
+    positions = feed_positions(decoded.join(starts, "snapshot_id"), "start")
     return with_message(positions).selectExpr("*", "start + entity_index AS msg_offset", "fetched_at AS broker_time")

@@ -6,24 +6,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetzones import schemas
 from fleetzones.functions.ids import utf8_text
-from fleetzones.operators.messages import MESSAGE_ID, accepted, message_pings, parse_messages, rejected
+from fleetzones.operators.messages import MESSAGE_ID, accepted, message_pings, rejected
 from fleetzones.operators.pings import to_pings
-from fleetzones.operators.timeline import running_sum, scan
+from fleetzones.operators.timeline import SLICE, Timeline, running_sum
 from fleetzones.operators.zone_index import ZoneIndex
 from fleetzones.schemas import DOUBLE, INT, LONG, TEXT, TEXT_LIST, TIME
-from fleetzones.session import cached, side_by_side
+from fleetzones.session import side_by_side
 from fleetzones.sources.day_table import DayTable, Layout
 from fleetzones.sources.quarantine import rejected_messages_table
-from fleetzones.sources.storage import materialize
-from fleetzones.sources.topic import BROKER_ORDER, Topic
+from fleetzones.sources.topic import Topic
 from fleetzones.sources.versioned_table import VersionedTable
+from fleetzones.streaming.consumer import ConsumerGroup
 from fleetzones.streaming.runner import SKIP_EMPTY_BATCHES, Batch, StreamSettings, start_stream
 
 ARCHIVE = Layout(
     name="position_archive",
-    schema=schemas.extended(schemas.POSITION_FIELDS, partition_no=INT, msg_offset=LONG, msg_key=TEXT, broker_time=TIME),
+    schema=schemas.extended(schemas.VEHICLE_POSITIONS, partition_no=INT, msg_offset=LONG, msg_key=TEXT),
     time_column="broker_time",
     sort_columns=MESSAGE_ID,
+    clustered=False,
 )
 
 REPORTS = Layout(
@@ -50,25 +51,26 @@ LIVE_MAP = schemas.schema(
 
 
 def start_archive(spark: SparkSession, topic: Topic, settings: StreamSettings) -> list[StreamingQuery]:
-    """Store every readable message once as a typed row, and quarantine the others."""
+    """Store every readable message once as a typed row with its arrival number `seq`, and quarantine the others."""
     archive = DayTable(spark, settings.output, ARCHIVE).create()
     rejects = rejected_messages_table(spark, settings.output, ARCHIVE.name)
+    arrivals = settings.note(spark, ARCHIVE.name, "arrivals")
 
     def handle(batch: Batch) -> None:
-        with cached(parse_messages(batch.rows)) as parsed:
-            records = accepted(parsed).withColumn("msg_key", utf8_text("msg_key"))
-            side_by_side(
-                spark, [lambda: batch.store(archive, records), lambda: rejects.append(rejected(parsed), batch.load_id)]
-            )
+        records = accepted(batch.rows).withColumn("msg_key", utf8_text("msg_key"))
+        timeline = Timeline.plan(records, [], topic.arrival_order, batch.size)
+        counted = timeline.scan(timeline.slice(records), seq=running_sum(F.lit(1))).drop(SLICE)
+        numbered = counted.withColumn("seq", F.col("seq") + batch.reserve(arrivals, batch.size))
+        side_by_side(
+            spark, [lambda: batch.store(archive, numbered), lambda: rejects.append(rejected(batch.rows), batch.load_id)]
+        )
 
-    messages = topic.without_redeliveries(topic.stream(spark))
-    return [start_stream(ARCHIVE.name, messages, handle, settings, spark_settings=SKIP_EMPTY_BATCHES)]
+    return [ConsumerGroup(spark, topic, settings, ARCHIVE.name).start(handle, schemas.POSITION_FIELDS.names)]
 
 
 def archived_positions(spark: SparkSession, output: str) -> DataFrame:
-    """What `start_archive` has stored, with the arrival number `seq` that the batch jobs order and identify by."""
-    numbered = scan(DayTable(spark, output, ARCHIVE).read(), [], BROKER_ORDER, seq=running_sum(F.lit(1)))
-    return materialize(numbered.select(*schemas.VEHICLE_POSITIONS.names))
+    """What `start_archive` has stored, as the position records that the batch jobs read."""
+    return DayTable(spark, output, ARCHIVE).read().select(*schemas.VEHICLE_POSITIONS.names)
 
 
 def start_report_dedup(
@@ -80,7 +82,8 @@ def start_report_dedup(
     reports older than that are dropped.
     """
     table = DayTable(spark, settings.output, REPORTS).create()
-    pings = message_pings(topic.stream(spark)).withColumn("batch_time", F.current_timestamp())
+    messages = ConsumerGroup(spark, topic, settings, REPORTS.name).stream()
+    pings = message_pings(messages).withColumn("batch_time", F.current_timestamp())
     if horizon:
         pings = pings.withWatermark("event_time", horizon)
     # Unlike `dropDuplicates`, an aggregate merges a frozen unit's repeats before the shuffle. A report is new
@@ -108,7 +111,7 @@ def start_live_map(
 
     Merging takes a maximum, so replays, redeliveries and the order of batches change nothing.
     """
-    table = live_map_table(spark, settings.output)
+    table, zones = live_map_table(spark, settings.output), zones.stored()
     if not table.exists():
         start = to_pings(archive).selectExpr("*", "'archive' AS origin", "0 AS partition_no", "seq AS number")
         table.write(_newest_per_vehicle(start, zones))
@@ -117,7 +120,7 @@ def start_live_map(
         pings = message_pings(batch.rows).selectExpr("*", "'topic' AS origin", "msg_offset AS number")
         table.write(_newest_per_vehicle(pings.unionByName(table.read(), allowMissingColumns=True), zones))
 
-    return [start_stream("live_map", topic.stream(spark), handle, settings)]
+    return [start_stream("live_map", ConsumerGroup(spark, topic, settings, "live_map").stream(), handle, settings)]
 
 
 def _newest_per_vehicle(pings: DataFrame, zones: ZoneIndex) -> DataFrame:

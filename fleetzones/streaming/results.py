@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetzones.functions.times import utc_day, whole_seconds
+from fleetzones.functions.times import DAY, HOUR, seconds_before, utc_day, whole_seconds
 from fleetzones.operators.geofence import ALERT
 from fleetzones.operators.visits import EXIT
 from fleetzones.schemas import DATE, DOUBLE, LONG, TEXT, TIME, schema
 from fleetzones.session import cached
 from fleetzones.sources.day_table import DayTable, Layout
-from fleetzones.streaming.runner import SKIP_EMPTY_BATCHES, Batch, StreamSettings, start_stream
+from fleetzones.streaming.runner import Batch, StreamSettings, start_stream
 
 RESOLVED_ALERTS = Layout(
     name="resolved_alerts",
@@ -34,38 +34,41 @@ DAILY_MOVES = Layout(
     sort_columns=("from_zone_id", "to_zone_id"),
 )
 
+_SIGNALS = Layout(
+    name="alerts_and_exits",
+    schema=schema(vehicle_id=TEXT, zone_id=TEXT, entry_second=LONG, event_type=TEXT, event_time=TIME, batch=LONG),
+    time_column="event_time",
+    sort_columns=("zone_id", "vehicle_id", "entry_second"),
+)
+
 _VISIT = ["vehicle_id", "zone_id", "entry_second"]
+_SIGNAL = [*_VISIT, "event_type", "event_time"]
 _MOVE = ["service_day", "from_zone_id", "to_zone_id"]
 
 
-def start_alert_resolution(
-    events: DataFrame, settings: StreamSettings, longest_hours: int = 4, lateness: str = "7 days"
-) -> list[StreamingQuery]:
-    """Pair each ALERT in a stream of events with its visit's EXIT, whichever of the two arrives first.
+def start_alert_resolution(events: DataFrame, settings: StreamSettings, longest_hours: int = 4) -> list[StreamingQuery]:
+    """Pair each ALERT in a stream of events with its visit's EXIT, whichever arrives first and however late.
 
-    Events wait for their partner until they are `lateness` old, by default as long as the tables keep them.
+    Both kinds wait in a day-partitioned table, of which a batch reads only the days within reach of its own events.
     """
-    table = DayTable(events.sparkSession, settings.output, RESOLVED_ALERTS).create()
-
-    def side(event_type: str, time: str) -> DataFrame:
-        chosen = events.where((F.col("event_type") == event_type) & F.col("dwell_seconds").isNotNull()).selectExpr(
-            "vehicle_id", "zone_id", "unix_seconds(event_time) - dwell_seconds AS entry_second", f"event_time AS {time}"
-        )
-        return chosen.withWatermark(time, lateness).dropDuplicates()
-
-    pairs = (
-        side(ALERT, "alert_time")
-        .join(side(EXIT, "exit_time"), _VISIT)
-        .where(f"exit_time >= alert_time AND exit_time <= alert_time + INTERVAL {longest_hours:d} HOURS")
-        .withColumn("entry_time", F.timestamp_seconds("entry_second"))
-        .withColumn("open_seconds", whole_seconds("alert_time", "exit_time"))
-        .select(*RESOLVED_ALERTS.schema.names)
-    )
+    spark = events.sparkSession
+    table = DayTable(spark, settings.output, RESOLVED_ALERTS).create()
+    signals = DayTable(spark, settings.checkpoint_of(RESOLVED_ALERTS.name), _SIGNALS).create()
+    reach = longest_hours * HOUR
+    times_in_reach = F.array(*[seconds_before("event_time", shift) for shift in (*range(-reach, reach, DAY), reach)])
 
     def handle(batch: Batch) -> None:
-        batch.store(table, batch.rows)
+        with cached(batch.rows.distinct()) as arrived:
+            days = signals.days_of(arrived.select(F.explode(times_in_reach).alias("event_time")))
+            earlier = signals.read(days).where(F.col("batch") < batch.number).drop("day_key")
+            new = arrived.join(earlier, _SIGNAL, "left_anti").withColumn("batch", F.lit(batch.number))
+            pairs = _pairs_completed_by(batch.number, new.unionByName(earlier), longest_hours)
+            batch.store(table, pairs)
+            signals.append(new, batch.load_id)
 
-    return [start_stream(RESOLVED_ALERTS.name, pairs, handle, settings, spark_settings=SKIP_EMPTY_BATCHES)]
+    timed = events.where(F.col("event_type").isin(ALERT, EXIT) & F.col("dwell_seconds").isNotNull())
+    rows = timed.withColumn("entry_second", F.expr("unix_seconds(event_time) - dwell_seconds")).select(*_SIGNAL)
+    return [start_stream(RESOLVED_ALERTS.name, rows, handle, settings)]
 
 
 def start_daily_moves(transitions: DataFrame, settings: StreamSettings) -> list[StreamingQuery]:
@@ -90,3 +93,19 @@ def start_daily_moves(transitions: DataFrame, settings: StreamSettings) -> list[
             table.upsert(changed, _MOVE)
 
     return [start_stream(DAILY_MOVES.name, totals, handle, settings, "update")]
+
+
+def _pairs_completed_by(batch_number: int, signals: DataFrame, longest_hours: int) -> DataFrame:
+    def side(event_type: str, name: str) -> DataFrame:
+        chosen = signals.where(F.col("event_type") == event_type)
+        return chosen.selectExpr(*_VISIT, f"event_time AS {name}_time", f"batch AS {name}_batch")
+
+    return (
+        side(ALERT, "alert")
+        .join(side(EXIT, "exit"), _VISIT)
+        .where(F.greatest("alert_batch", "exit_batch") == batch_number)
+        .where(f"exit_time >= alert_time AND exit_time <= alert_time + INTERVAL {longest_hours:d} HOURS")
+        .withColumn("entry_time", F.timestamp_seconds("entry_second"))
+        .withColumn("open_seconds", whole_seconds("alert_time", "exit_time"))
+        .select(*RESOLVED_ALERTS.schema.names)
+    )

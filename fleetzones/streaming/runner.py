@@ -1,17 +1,21 @@
 """What all streaming jobs share: their settings, how they start and end, and where their results go."""
 
-from collections.abc import Callable, Mapping, Sequence
+import time
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from fleetzones.functions.times import period_number
 from fleetzones.session import cached, configured, is_local
 from fleetzones.sources.console import print_rows
 from fleetzones.sources.database import Database
-from fleetzones.sources.day_table import DayTable
+from fleetzones.sources.day_table import DayTable, batch_load_id
 from fleetzones.sources.result_tables import ResultLayout
+from fleetzones.sources.storage import Location, Note, new_work_folder, no_rows
 from fleetzones.sources.versioned_table import VersionedTable
 
 # For jobs whose watermark only clears old state: a micro-batch without input would have nothing to emit.
@@ -35,6 +39,10 @@ class StreamSettings:
     A job works off the waiting input and stops, unless `follow` keeps it running every `trigger_seconds`. Either
     way a restart with the same `checkpoints`, by default a folder below `output`, continues where it stopped.
     `console` also prints the results, and `database` also receives those of the three result tables.
+
+    With `batch_seconds`, a backlog is worked off in spans of that much broker or fetch time, oldest first, which bounds
+    what is cached and changes no result. `groups` gives jobs a consumer group other than their own name; a job under a
+    new group starts afresh.
     """
 
     output: str
@@ -44,23 +52,52 @@ class StreamSettings:
     console: bool = False
     database: Database | None = None
     spark_settings: Mapping[str, str] = field(default_factory=dict)
+    batch_seconds: int | None = None
+    groups: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if len(set(self.groups.values())) < len(self.groups):
+            raise ValueError("each job needs a consumer group of its own")
+
+    def group_of(self, job: str) -> str:
+        return self.groups.get(job, job)
 
     def checkpoint_of(self, job: str) -> str:
-        return f"{self.checkpoints or self.output + '/_checkpoints'}/{job}"
+        return f"{self.checkpoints or self.output + '/_checkpoints'}/{self.group_of(job)}"
+
+    def note(self, spark: SparkSession, job: str, name: str) -> Note:
+        return Note(Location(spark, self.checkpoint_of(job)), name)
 
     def state_table(self, spark: SparkSession, job: str, schema: StructType) -> VersionedTable:
         """State that a job hands from batch to batch. It lives with the checkpoint, whose batch numbers it uses."""
-        return VersionedTable(spark, f"{self.checkpoint_of(job)}/vehicles", schema)
+        return VersionedTable(spark, f"{self.checkpoint_of(job)}/handed_on", schema)
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. A replay after a failure has the same rows, `number` and `load_id`."""
+    """A micro-batch, or one span of it. A replay after a failure has the same rows, `number` and `load_id`.
+
+    Batches are numbered from 0. One that `ends_backlog` is the last of the rows that were waiting together, so only
+    then may windows close. `size`, if known, is at least the number of rows.
+    """
 
     rows: DataFrame
     number: int
     load_id: str
     settings: StreamSettings
+    ends_backlog: bool = True
+    size: int | None = None
+
+    def state_in(self, table: VersionedTable) -> DataFrame:
+        """What the batch before wrote to a state table."""
+        return table.read(self.number - 1) if self.number else no_rows(table.spark, table.schema)
+
+    def reserve(self, counter: Note, count: int) -> int:
+        """The first of `count` numbers that no other batch gets. They rise from batch to batch."""
+        last = counter.read()
+        first = last["first"] if last.get("batch") == self.number else last.get("next", 0)
+        counter.write({"batch": self.number, "first": first, "next": first + count})
+        return first
 
     def store(self, table: DayTable, results: DataFrame) -> None:
         """Append this batch's results exactly once. The console and the database get them at least once."""
@@ -83,17 +120,29 @@ def start_stream(
     settings: StreamSettings,
     output_mode: str = "append",
     spark_settings: Mapping[str, str] | None = None,
+    cut_by: str | None = None,
 ) -> StreamingQuery:
-    """Start a checkpointed query that passes each micro-batch of `rows` to `handle`."""
+    """Start a checkpointed query that passes `rows` to `handle`, in spans of the time `cut_by` if settings ask so."""
     spark = rows.sparkSession
     adaptive = spark.conf.get(_ADAPTIVE)
+    begun = settings.note(spark, job, "begun")
 
-    def on_batch(batch_rows: DataFrame, number: int) -> None:
+    def on_batch(batch_rows: DataFrame, micro_batch: int) -> None:
         # The query's id lasts as long as its checkpoint, so a fresh start cannot overwrite an older one's loads.
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        stream = f"{job}-{spark.sparkContext.getLocalProperty('sql.streaming.queryId')[:8]}"
+        # A replay is cut as it was the first time, and continues with the span that was begun last.
+        place = begun.read()
+        if place.get("micro_batch") != micro_batch:
+            seconds = settings.batch_seconds if cut_by else None
+            place = {"micro_batch": micro_batch, "seconds": seconds, "span": 0, "number": place.get("number", -1) + 1}
         # Spark turns adaptive execution off for stateful streams, but the handler's own jobs gain from it.
-        with configured(batch_rows.sparkSession, {_ADAPTIVE: adaptive}):
-            handle(Batch(batch_rows, number, f"{job}-{query_id[:8]}-{number:08d}", settings))
+        with (
+            configured(batch_rows.sparkSession, {_ADAPTIVE: adaptive}),
+            _in_spans(batch_rows, cut_by, place["seconds"]) as spans,
+        ):
+            for number, span in enumerate(range(place["span"], len(spans)), place["number"]):
+                begun.write({**place, "span": span, "number": number})
+                handle(Batch(spans[span], number, batch_load_id(stream, number), settings, span == len(spans) - 1))
 
     trigger = {"processingTime": f"{settings.trigger_seconds} seconds"} if settings.follow else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(on_batch)
@@ -101,17 +150,36 @@ def start_stream(
         return writer.start(checkpointLocation=settings.checkpoint_of(job))
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries end. If one fails, stop the others and raise its error."""
+def await_all(
+    queries: Sequence[StreamingQuery], chore: Callable[[], None] | None = None, every_seconds: float | None = None
+) -> None:
+    """Wait until all queries end, doing a `chore` now and then. On any failure, stop them all and raise its error."""
     try:
-        running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        running, last_done = list(queries), time.monotonic()
+        while running := [query for query in running if not query.awaitTermination(1)]:
+            if every_seconds is not None and time.monotonic() - last_done >= every_seconds:
+                chore()
+                last_done = time.monotonic()
     finally:
         for query in queries:
             query.stop()
 
 
+@contextmanager
+def _in_spans(rows: DataFrame, column: str | None, seconds: int | None) -> Iterator[list[DataFrame]]:
+    """`rows` by periods of a time column, oldest first. They are sorted into folders once, so each is read alone."""
+    if not seconds:
+        yield [rows]
+        return
+    folder = new_work_folder(rows.sparkSession, "backlog")
+    try:
+        rows.withColumn("span", period_number(column, seconds)).write.partitionBy("span").parquet(folder.path)
+        names = sorted(folder.find("span=*"), key=lambda name: int(name.removeprefix("span=")))
+        yield [rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/{name}") for name in names]
+    finally:
+        folder.remove()
+
+
 def _state_defaults(spark: SparkSession) -> dict[str, str]:
     """Unless the session says otherwise: RocksDB on a cluster, and on one machine only a state partition per core."""
     one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}

@@ -2,19 +2,21 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetzones.functions.ids import non_empty
 from fleetzones.functions.times import exact_seconds, period_number
-from fleetzones.operators.messages import message_pings
+from fleetzones.operators.messages import accepted, message_pings
+from fleetzones.operators.pings import to_pings
 from fleetzones.operators.zone_index import ZoneIndex
 from fleetzones.schemas import DOUBLE, FLAG, INT, LONG, TEXT, TEXT_LIST, TIME, extended, schema
 from fleetzones.session import cached, side_by_side
 from fleetzones.sources.day_table import DayTable, Layout
-from fleetzones.sources.storage import no_rows
 from fleetzones.sources.topic import Topic
+from fleetzones.streaming.consumer import ConsumerGroup
+from fleetzones.streaming.fleet_time import FleetTime
 from fleetzones.streaming.runner import Batch, StreamSettings, start_stream
 
 SESSIONS = Layout(
@@ -35,9 +37,6 @@ SILENCES = Layout(
 _PING = schema(event_time=TIME, partition_no=INT, msg_offset=LONG, route_id=TEXT, latitude=DOUBLE, longitude=DOUBLE)
 _LAST_HEARD = extended(_PING, vehicle_id=TEXT, warned=FLAG)
 
-# Merging sessions before the shuffle reduces the pings of a shared vehicle id to a few rows per task.
-_MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-
 
 @dataclass(frozen=True)
 class Silence:
@@ -50,26 +49,31 @@ class Silence:
 def start_sessions(
     spark: SparkSession, topic: Topic, settings: StreamSettings, silence: Silence = Silence()
 ) -> list[StreamingQuery]:
-    """Store each vehicle's spells of service, each once a silence has ended it."""
+    """Store each vehicle's spells of service, each once a silence has ended it.
+
+    The state is the unfinished sessions alone. A ping that arrives after its session would have ended is ignored.
+    """
     table = DayTable(spark, settings.output, SESSIONS).create()
-    # A stream has one watermark, and the sessions need it on ping time rather than broker time.
-    pings = message_pings(topic.without_redeliveries(topic.stream(spark), horizon=None))
-    sessions = (
-        pings.withWatermark("event_time", f"{silence.delay_seconds} seconds")
-        .groupBy("vehicle_id", F.session_window("event_time", f"{silence.gap_seconds} seconds"))
-        .agg(
-            F.min("event_time").alias("session_start"),
-            F.max("event_time").alias("session_end"),
-            F.count("*").alias("pings"),
-            F.sort_array(F.collect_set(non_empty("route_id"))).alias("route_ids"),
-        )
-        .drop("session_window")
-    )
+    unfinished = settings.state_table(spark, SESSIONS.name, SESSIONS.schema)
+    fleet_time = FleetTime(spark, settings, SESSIONS.name)
+
+    def is_over(last_ping: str, now: Column) -> Column:
+        return (exact_seconds(last_ping, now) >= silence.gap_seconds + silence.delay_seconds).eqNullSafe(True)
 
     def handle(batch: Batch) -> None:
-        batch.store(table, batch.rows)
+        pings = to_pings(accepted(batch.rows))
+        before, now = fleet_time.advance(batch, pings)
+        in_time = pings.where(~is_over("event_time", before))
+        with cached(_continued_sessions(in_time, batch.state_in(unfinished), silence)) as sessions:
+            side_by_side(
+                spark,
+                [
+                    lambda: batch.store(table, sessions.where(is_over("session_end", now))),
+                    lambda: unfinished.write(sessions.where(~is_over("session_end", now)), batch.number),
+                ],
+            )
 
-    return [start_stream(SESSIONS.name, sessions, handle, settings, spark_settings=_MERGE_SESSIONS_EARLY)]
+    return [ConsumerGroup(spark, topic, settings, SESSIONS.name).start(handle)]
 
 
 def start_silence_watch(
@@ -82,10 +86,10 @@ def start_silence_watch(
     """
     table = DayTable(spark, settings.output, SILENCES).create()
     vehicles = settings.state_table(spark, SILENCES.name, _LAST_HEARD)
+    zones = zones.stored()
 
     def handle(batch: Batch) -> None:
-        state = vehicles.read(batch.number - 1) if batch.number else no_rows(spark, _LAST_HEARD)
-        with cached(_period_ends(message_pings(batch.rows), state, silence)) as ends:
+        with cached(_period_ends(message_pings(batch.rows), batch.state_in(vehicles), silence)) as ends:
             fleet_time = ends.agg(F.max("event_time")).scalar()
             is_silent = F.coalesce(
                 exact_seconds("event_time", "next_time") > silence.gap_seconds,
@@ -101,7 +105,34 @@ def start_silence_watch(
                 ],
             )
 
-    return [start_stream(SILENCES.name, topic.stream(spark), handle, settings)]
+    messages = ConsumerGroup(spark, topic, settings, SILENCES.name).stream()
+    return [start_stream(SILENCES.name, messages, handle, settings)]
+
+
+def _continued_sessions(pings: DataFrame, unfinished: DataFrame, silence: Silence) -> DataFrame:
+    """No silence fits inside a period as long as the gap, so pings first shrink to a row per vehicle and period."""
+    periods = pings.groupBy("vehicle_id", period_number("event_time", silence.gap_seconds)).agg(
+        F.min("event_time").alias("session_start"),
+        F.max("event_time").alias("session_end"),
+        F.count("*").alias("pings"),
+        F.collect_set(non_empty("route_id")).alias("route_ids"),
+    )
+    in_order = Window.partitionBy("vehicle_id").orderBy("session_start")
+    heard_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        periods.select(*SESSIONS.schema.names)
+        .union(unfinished)
+        .withColumn("after_silence", exact_seconds(heard_until, "session_start") > silence.gap_seconds)
+        .withColumn("session_no", F.count_if("after_silence").over(in_order))
+        .groupBy("vehicle_id", "session_no")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("pings").alias("pings"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set("route_ids")))).alias("route_ids"),
+        )
+        .drop("session_no")
+    )
 
 
 def _period_ends(pings: DataFrame, state: DataFrame, silence: Silence) -> DataFrame:

@@ -1,38 +1,86 @@
-"""The whole system: ingest feeds the topic, and geofencing and density read it independently."""
+"""The whole system: ingest feeds the topic, geofencing and density read it independently, and upkeep runs beside."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from fleetzones.functions.times import HOUR
+from fleetzones.jobs.upkeep import RETENTION_DAYS, compact_results, expire_results
 from fleetzones.operators.geofence import Thresholds
 from fleetzones.operators.zone_index import ZoneIndex
 from fleetzones.sources.result_tables import ResultTables
 from fleetzones.sources.snapshots import SnapshotSource
 from fleetzones.sources.topic import Topic
-from fleetzones.streaming.density import Windows, start_density
-from fleetzones.streaming.geofence import start_geofence
+from fleetzones.streaming import density, geofence
+from fleetzones.streaming.consumer import ConsumerGroup
+from fleetzones.streaming.density import Windows
 from fleetzones.streaming.ingest import start_ingest
 from fleetzones.streaming.runner import StreamSettings, await_all
 
+LIVE_JOBS = (geofence.JOB, density.JOB)
+
+Clock = Callable[[list[ConsumerGroup]], datetime | None]
+
+
+def wall_clock(_: list[ConsumerGroup]) -> datetime:
+    return datetime.now(UTC)
+
+
+def broker_clock(groups: list[ConsumerGroup]) -> datetime | None:
+    """The greatest broker time read so far, which suits the replay of an old dump."""
+    return max(filter(None, (group.newest_broker_time() for group in groups)), default=None)
+
+
+@dataclass(frozen=True)
+class Upkeep:
+    """How long rows are kept, how often they are expired and finished days compacted, and by which clock."""
+
+    retention_days: int = RETENTION_DAYS
+    interval_seconds: float = HOUR
+    clock: Clock = wall_clock
+
 
 def run_system(
     spark: SparkSession,
-    source: SnapshotSource,
+    source: SnapshotSource | None,
     topic: Topic,
     zones: ZoneIndex,
     settings: StreamSettings,
     thresholds: Thresholds = Thresholds(),
     windows: Windows = Windows(),
+    upkeep: Upkeep | None = None,
 ) -> ResultTables:
-    """Run the three jobs until they end. Each has its own checkpoint, so any of them can also be resumed alone."""
+    """Run the jobs until they end. Each has its own checkpoint, so any of them can also be resumed alone.
+
+    Without a `source`, something else fills the topic. `upkeep` runs while the jobs do, and once after they end.
+    """
     tables = ResultTables(spark, settings.output).create()
-    queries = start_ingest(spark, source, topic, settings)
-    if not settings.follow:
-        # A run over a backlog reads only what is on the topic when it starts.
-        await_all(queries)
+    for table in tables:
+        table.finish_interrupted()
+    if source:
+        topic.create(spark)
+    # A new reader of a live topic starts at its end, so both take their place before anything is published.
+    groups = [ConsumerGroup(spark, topic, settings, job).join() for job in LIVE_JOBS]
+
+    def keep_tables() -> None:
+        if upkeep and (now := upkeep.clock(groups)):
+            expire_results(tables, now, upkeep.retention_days)
+            compact_results(tables, now)
+
+    queries: list[StreamingQuery] = start_ingest(spark, source, topic, settings) if source else []
     try:
-        queries += start_geofence(spark, topic, zones, settings, thresholds)
-        queries += start_density(spark, topic, zones, settings, windows)
-        await_all(queries)
+        if not settings.follow:
+            # A run over a backlog reads only what is on the topic when it starts.
+            await_all(queries)
+        zones = zones.stored()
+        queries += geofence.start_geofence(spark, topic, zones, settings, thresholds)
+        queries += density.start_density(spark, topic, zones, settings, windows)
+        await_all(queries, keep_tables, upkeep.interval_seconds if upkeep else None)
     finally:
         for query in queries:
             query.stop()
+    keep_tables()
     return tables

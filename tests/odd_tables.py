@@ -4,6 +4,7 @@ It has ties and fractions in time, values exactly on thresholds, one id with a t
 pole and the date line, NaN, and messages that are corrupted on purpose.
 """
 
+import json
 import math
 import random
 from pathlib import Path
@@ -57,6 +58,7 @@ def write_all(folder: Path) -> str:
         "event_history": _events(chance),
         "transition_history": _transitions(chance),
         "density_history": _density(chance),
+        "result_messages": _result_messages(),
     }
     for name, rows in tables.items():
         builders.write(folder / f"{name}.parquet", chance.sample(rows, len(rows)), INPUT_SCHEMAS[name])
@@ -150,3 +152,22 @@ def _density(chance: random.Random) -> list[dict]:
         for _ in range(400)
     ]
     return rows + rows[:30]
+
+
+def _result_messages() -> list[dict]:
+    """One message of each kind, then each with every field lost or replaced, then text that is not one object."""
+    bus, zone = {"event_time_ms": 1_250, "vehicle_id": "", "route_id": "R1"}, {"zone_id": "A", "zone_name": 'ž"\n'}
+    place = {"event_type": "EXIT", "latitude": 44.34461975097656, "longitude": -33, "dwell_seconds": 5}
+    ends = {"from_zone_id": "A", "from_zone_name": "a", "to_zone_id": "B", "to_zone_name": "b"}
+    wholes = [
+        {"_kind": "zone_event", **bus, **zone, **place, "route_ids": 7},
+        {"_kind": "zone_transition", **bus, **ends, "travel_time_seconds": 0},
+        {"window_end_ms": 0, **zone, "vehicle_count": 2, "route_ids": ["b", "", "a"], "_kind": None},
+    ]
+    values = [None, True, "enter", "zone_density", -1, 2**32 - 1, 2**32, 2**32 * 1_000, 10**30, 1.5]
+    values += [[], [None], [1], {}]
+    objects = wholes + [{**whole, name: value} for whole in wholes for name in whole for value in values]
+    objects += [{name: whole[name] for name in whole if name != lost} for whole in wholes for lost in whole]
+    text = json.dumps(wholes[0], indent=1)
+    texts = [None, "", "null", "7", f"[{text}]", text[:-1], text + text, f"{text},{text}", f"{text}]", f"\r\n{text}\t"]
+    return [{"message_id": n, "message": text} for n, text in enumerate([*map(json.dumps, objects), *texts])]

@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from fleetzones.operators.geofence import find_transitions
+from fleetzones.plans.common import pings, watched_zones
 from fleetzones.plans.registry import QUERIES
 from fleetzones.session import BROADCAST_BYTES, configured
 
@@ -37,3 +39,13 @@ def test_a_catalog_beyond_the_limit_is_not_broadcast(spark, plan_of):
 def test_reports_push_filters_down_and_keep_only_the_top_rows(plan_of):
     assert "EqualTo(vehicle_id,BUS_1002)" in plan_of("vehicle_history")
     assert "TakeOrderedAndProject" in plan_of("latest_alerts")
+
+
+def test_stitching_the_transitions_of_a_cut_vehicle_does_not_read_the_archive_again(spark, data_dir, tiny_slices):
+    transitions = find_transitions(pings(spark, data_dir), watched_zones(spark, data_dir))
+    assert not any("vehicle_positions" in path for path in transitions.inputFiles())
+
+
+def test_a_stored_zone_index_does_not_build_its_grid_again(spark, data_dir):
+    tagged = watched_zones(spark, data_dir).stored().tag(pings(spark, data_dir))
+    assert not any(path.endswith("zones.parquet") for path in tagged.inputFiles())

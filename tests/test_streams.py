@@ -85,7 +85,7 @@ def test_vehicle_state_survives_restarts_and_replayed_batches(spark, site, odd_d
             + fresh_visits.start_fresh_visits(spark, site.topic, zones, site.settings)
         )
         if last == 650:
-            site.forget_last_commit("geofence")
+            site.forget_last_commit("geofencing")
             site.forget_last_commit(fresh_visits.VISITS.name)
 
     expected = f"FROM ({plans.GEOFENCE_STREAM_JOB_SQL}) SELECT vehicle_id, route_id,"
@@ -94,7 +94,7 @@ def test_vehicle_state_survives_restarts_and_replayed_batches(spark, site, odd_d
     assert_matches_sql(site.table(EVENTS).toArrow(), events, odd_dir)
     assert_matches_sql(site.table(TRANSITIONS).toArrow(), moves, odd_dir)
     assert_matches_sql(site.table(fresh_visits.VISITS).toArrow(), plans.STREAM_GEOFENCE_SKIP_STALE_SQL, odd_dir)
-    assert rejected_messages_table(spark, site.settings.output, "geofence").read().count() == 8
+    assert rejected_messages_table(spark, site.settings.output, "geofencing").read().count() == 8
 
 
 def test_geofencing_takes_over_from_a_backfill_and_feeds_console_and_database(spark, site, zones, capsys):
@@ -187,6 +187,24 @@ def test_archive_dedup_and_live_map_recognise_repeats_across_a_restart(spark, si
     assert newest == [("a", 15, ["B"], "topic"), ("old", -5, [], "archive")]
 
 
+def test_no_message_is_dropped_for_its_age_and_no_old_one_is_stored_twice(spark, site):
+    recent, old = (list(map(message, track("bus", "A@0 A@1 A@2", first))) for first in (0, -8 * 86_400))
+    for delivery in (recent[:1], recent[1:], old + recent[:1], old):
+        site.deliver(delivery)
+        await_all(positions.start_archive(spark, site.topic, site.settings))
+    assert [offset for _, offset in site.stored(positions.ARCHIVE, "seq", "msg_offset")] == [
+        sent["msg_offset"] for sent in recent + old
+    ]
+
+
+def test_the_state_of_sessions_is_the_unfinished_ones_alone(spark, site):
+    for start in (0, 200, 400):
+        site.send(a=" ".join(f"A@{second}" for second in range(start, start + 90)))
+        await_all(silence.start_sessions(spark, site.topic, site.settings))
+    state = site.settings.state_table(spark, silence.SESSIONS.name, silence.SESSIONS.schema).read()
+    assert collect(state, "session_start", "session_end", "pings") == [(0, 489, 270)]
+
+
 def test_silences_end_sessions_and_warn_once(spark, site, zones):
     def run():
         await_all(
@@ -216,6 +234,15 @@ def test_alerts_pair_with_exits_once_whichever_comes_first(spark, site):
     assert site.stored(results.RESOLVED_ALERTS, "vehicle_id", "open_seconds") == [("a", 19), ("b", 14_400), ("d", 0)]
 
 
+def test_alerts_pair_the_same_when_ten_days_arrive_in_three_deliveries(spark, site, data_dir):
+    for part in range(3):
+        rows = run_sql(f"FROM event_history WHERE hash(vehicle_id, event_type, processing_time) % 3 = {part}", data_dir)
+        site.deliver(rows.to_pylist(), schemas.ZONE_EVENTS)
+        await_all(results.start_alert_resolution(site.stream(schemas.ZONE_EVENTS), site.settings))
+        site.forget_last_commit(results.RESOLVED_ALERTS.name)
+    assert_matches_sql(site.table(results.RESOLVED_ALERTS).toArrow(), plans.STREAM_ALERT_RESOLUTION_SQL, data_dir)
+
+
 @pytest.mark.parametrize("state_store", [{}, ROCKSDB_STATE], ids=["in memory", "RocksDB"])
 def test_daily_moves_count_late_rows_and_no_replayed_batch(spark, site, state_store):
     settings = replace(site.settings, spark_settings=state_store)

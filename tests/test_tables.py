@@ -8,19 +8,21 @@ import pytest
 
 from fleetzones import schemas
 from fleetzones.jobs import upkeep
-from fleetzones.jobs.backfill import Backfill
+from fleetzones.jobs.backfill import Backfill, handover_table, state_before
 from fleetzones.jobs.catalog import bad_circles_table, catalog_path, merge_catalog
 from fleetzones.jobs.load import load_result_messages, load_results
 from fleetzones.operators.result_messages import encode_results
 from fleetzones.operators.zone_index import ZoneIndex
+from fleetzones.plans import tables as plans
 from fleetzones.session import configured
-from fleetzones.sources import storage
-from fleetzones.sources.day_table import DayTable
-from fleetzones.sources.quarantine import refused_rows_table, unknown_results_table
+from fleetzones.sources import day_table, storage
+from fleetzones.sources.day_table import DayTable, batch_load_id
+from fleetzones.sources.quarantine import refused_rows_table, unrouted_results_table
 from fleetzones.sources.result_tables import EVENTS, ResultTables
 from fleetzones.sources.versioned_table import VersionedTable
 from fleetzones.sources.zones import load_zones
-from tests.builders import ZONES, at, collect, density, event, frame, track, transition
+from tests.builders import ZONES, at, collect, density, event, frame, track, transition, write
+from tests.comparing import assert_same_rows
 
 DAY = 86_400
 
@@ -50,7 +52,7 @@ def stop_while_publishing(monkeypatch, table: DayTable, day: int, job) -> None:
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(DayTable, "_overwrite_partitions", stop)
+        patch.setattr(storage.Location, "merge_into", stop)
         job()
 
 
@@ -82,12 +84,14 @@ def test_result_messages_go_to_the_table_of_their_kind(spark, tables):
     # These messages are made up for the test, and corrupted on purpose.
     strays = ["", "{", '{"_kind": "other", "event_time_ms": 1}', '{"window_end_ms": 1, "vehicle_count": "x"}']
     unknown = frame(spark, [{"message": text} for text in strays], schemas.schema(message=schemas.TEXT))
-    load_result_messages(tables, encode_results(rows).select("message").union(unknown), "messages")
+    messages = encode_results(rows).select("message").union(unknown).selectExpr("*", "xxhash64(message) AS message_id")
+    for _ in range(2):
+        load_result_messages(tables, messages, "messages")
 
     for table in tables:
         columns = [name for name in table.layout.record.names if name != "processing_time"]
         assert sorted(collect(table.read(), *columns)) == collect(rows[table.layout.name], *columns)
-    assert {text for (text,) in collect(unknown_results_table(spark, tables.root).read(), "message")} == set(strays)
+    assert {text for (text,) in collect(unrouted_results_table(spark, tables.root).read(), "message")} == set(strays)
 
 
 def test_a_backfill_replaces_the_days_it_covers_and_no_others(spark, tables):
@@ -101,6 +105,24 @@ def test_a_backfill_replaces_the_days_it_covers_and_no_others(spark, tables):
     assert untouched < files(tables.events)
 
 
+def test_a_backfill_day_by_day_reads_only_its_day_and_equals_one_run(spark, tables, tmp_path):
+    records = track("bus", f"A@{DAY - 130} A@{DAY - 1} A@{DAY} A@{DAY + 70} O@{DAY + 90} B@{2 * DAY}")
+    records += track("no clock", "C@0", DAY + 5, timestamp_s=None)
+    archive = write(tmp_path / "archive.parquet", records, schemas.VEHICLE_POSITIONS)
+    positions, zones = spark.read.parquet(archive), ZoneIndex(frame(spark, ZONES, schemas.ZONES))
+    for day, pings in ((20250310, 2), (20250311, 4), (20250312, 1)):
+        job = Backfill(positions, zones, days=(day, day), start=state_before(spark, tables.root, day))
+        assert job.pings().count() == pings
+        job.run(tables.events, tables.transitions, handover_table(spark, tables.root, day))
+    scan = job.pings()._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    assert "LessThan(timestamp_s" in scan.metadata().apply("PushedFilters")
+
+    whole = ResultTables(spark, str(tmp_path / "whole")).create()
+    Backfill(positions, zones).run(whole.events, whole.transitions)
+    for ours, theirs in zip(tables, whole):
+        assert_same_rows(*(collect(table.read().drop("processing_time")) for table in (ours, theirs)))
+
+
 def test_expiry_removes_old_days_trims_the_boundary_and_spares_the_rest(spark, tables):
     tables.events.append(events(spark, -DAY, 99, 100, 100.001, DAY), "first")
     tables.events.append(events(spark, 50), "second")
@@ -186,17 +208,77 @@ def test_compaction_merges_the_loads_of_finished_days(spark, tables):
     assert [len(files(tables.events, day)) for day in ("20250310", "20250311")] == [1, 3]
 
 
-def test_a_versioned_table_ignores_unfinished_versions_and_prunes_only_its_own(spark, tmp_path):
-    VersionedTable(spark, str(tmp_path)).write(spark.range(1))
+@pytest.mark.parametrize("load_ids", [("b", "a", "c"), [batch_load_id("job", number) for number in (9, 10, 11)]])
+def test_a_load_retried_after_compaction_or_expiry_adds_nothing(spark, tables, load_ids):
+    first, retried, new = load_ids
+    tables.events.append(events(spark, 1), first)
+    for _ in range(2):
+        tables.events.append(events(spark, -DAY, 2, DAY), retried)
+        upkeep.compact(tables.events, before_day=20250311)
+    merged = files(tables.events, "20250310")
+    upkeep.expire_rows(tables.events, at(0))
+    tables.events.append(events(spark, -DAY, 2, DAY), retried)
+    upkeep.compact(tables.events, before_day=20250311)
+    assert times(tables.events) == [1, 2, DAY] and files(tables.events, "20250310") == merged
+    tables.events.append(events(spark, 3), new)
+    assert times(tables.events) == [1, 2, 3, DAY]
+
+
+def test_rows_appended_during_a_rewrite_are_neither_lost_nor_doubled(spark, tables):
+    def append_meanwhile(rows):
+        tables.events.append(events(spark, 1), "first")
+        tables.events.append(events(spark, 2), "second")
+        return rows
+
+    tables.events.append(events(spark, 1), "first")
+    tables.events.rewrite_days([20250310], append_meanwhile)
+    assert times(tables.events) == [1, 2]
+
+
+def test_no_copy_staged_by_a_stopped_rewrite_outlives_retention(spark, tables, monkeypatch):
+    tables.events.append(events(spark, 1, 2), "first")
+    with monkeypatch.context() as patch:
+        patch.setattr(DayTable, "_commit", lambda *_: None)
+        tables.events.rewrite_days([20250310])
+    assert len(list(Path(tables.events.path).rglob("*.parquet"))) == 2
+    upkeep.expire_rows(tables.events, at(DAY))
+    assert not list(Path(tables.events.path).rglob("*.parquet"))
+
+
+def test_a_large_day_is_merged_into_ranges_of_its_sort_order(spark, tables, monkeypatch):
+    monkeypatch.setattr(day_table, "ROWS_PER_FILE", 100)
+    for load in range(5):
+        tables.events.append(events(spark, *range(load, 290, 5), -DAY), f"load-{load}")
+    upkeep.compact(tables.events, before_day=20250311)
+    ranges = sorted(pq.ParquetFile(path).read()["event_time"].to_pylist() for path in files(tables.events, "20250310"))
+    assert len(ranges) == 3 and sum(ranges, []) == [at(second) for second in range(290)]
+    assert len(files(tables.events, "20250309")) == 1
+
+
+@pytest.mark.parametrize("query", [plans.result_tables_compaction, plans.live_upkeep_job])
+def test_finished_days_end_up_in_one_file(spark, data_dir, query):
+    assert {files for finished, files in collect(query(spark, data_dir), "finished", "files") if finished} == {1}
+
+
+def test_a_versioned_table_ignores_unfinished_versions_and_keeps_three_across_restarts(spark, tmp_path):
+    for size in range(1, 7):
+        VersionedTable(spark, str(tmp_path)).write(spark.range(size))
     table = VersionedTable(spark, str(tmp_path))
-    for size in range(2, 7):
-        table.write(spark.range(size))
-    (tmp_path / "version-000000000099-stopped").mkdir()
-    assert table.read().count() == 6 and table.read(0).count() == 1
+    with pytest.raises(Exception, match="stopped"):
+        table.write(spark.range(9).where("assert_true(id < 0, 'stopped') IS NULL"))
+    assert table.read().count() == 6 and table.read(4).count() == 5 and len(list(tmp_path.iterdir())) == 3
     with pytest.raises(FileNotFoundError):
         table.read(1)
 
 
+def test_a_note_survives_a_write_that_was_cut_off(spark, tmp_path):
+    note = storage.Note(storage.Location(spark, str(tmp_path)), "note")
+    for number in range(4):
+        note.write({"number": number})
+    (tmp_path / "note.1.json").write_text('[3, {"num')
+    assert note.read() == {"number": 2}
+
+
 def test_the_merged_catalog_can_be_loaded_by_the_jobs(spark, tmp_path):
     own = tmp_path / "own.csv"
     own.write_text('zone_id,zone_name,lat,lon,radius_m\nA,"The ""A"", new",1,2,30\nD,,1,2,30\nB,x,91,2,30\n')
