@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
+DOCUMENT_KEY = "struct<doc_id long, text_hash long>"
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -20,7 +21,8 @@ def words_of(text: Column) -> Column:
 
 def document_key() -> Column:
     """Names a row in joins even where its `doc_id` is null or repeated. Keys sort by id, null first."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # Stored keys have nullable fields. Any other type would be cast in a join, and so be shuffled once more.
+    return F.struct("doc_id", F.xxhash64("text")).cast(DOCUMENT_KEY)
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

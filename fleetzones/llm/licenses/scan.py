@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetzones.llm.common.batches import Batches, small_chunks
-from fleetzones.llm.common.columns import document_key
+from fleetzones.llm.common.columns import DOCUMENT_KEY, document_key
 from fleetzones.llm.common.words import SPLIT_AT_PUNCTUATION, hash_grams, hash_words
 from fleetzones.llm.licenses.templates import TEMPLATES, Template
 from fleetzones.operators.lookup import fits_broadcast, join_lookup
@@ -40,7 +40,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
     """
     matcher = _Matcher(templates, gram_words)
     texts = docs.select(document_key().alias("key"), "text")
-    hashed = texts.mapInArrow(matcher.grams, "key struct<doc_id long, text_hash long>, grams array<long>")
+    hashed = texts.mapInArrow(matcher.grams, f"key {DOCUMENT_KEY}, grams array<long>")
     grams = hashed.select("key.*", F.posexplode("grams").alias("position", "gram"))
     hits = join_lookup(grams, matcher.template_grams(docs.sparkSession), ["gram"])
     spans = materialize(_voted_spans(hits))

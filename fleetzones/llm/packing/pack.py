@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetzones.llm.common.batches import Batches, small_chunks
-from fleetzones.llm.common.columns import document_key
+from fleetzones.llm.common.columns import DOCUMENT_KEY, document_key
 from fleetzones.llm.common.ragged import Ragged
 from fleetzones.llm.packing.bm25 import CorpusStatistics, InvertedIndex, Terms
 from fleetzones.llm.packing.tokenizer import Encoder, read_definition
@@ -88,7 +88,7 @@ def _placements(texts: DataFrame, statistics: CorpusStatistics, packing: Packing
             sizes = [len(body) + _BYTES_PER_DOCUMENT for body in bodies]
             yield pa.record_batch({"key": chunk["key"], "topic": statistics.topics(Terms.of(bodies)), "size": sizes})
 
-    topics = texts.mapInArrow(draw_topics, "key struct<doc_id long, text_hash long>, topic long, size long")
+    topics = texts.mapInArrow(draw_topics, f"key {DOCUMENT_KEY}, topic long, size long")
     copies = topics.groupBy("key", "topic", "size").count().selectExpr("*", "explode(sequence(0, count - 1)) AS copy")
     with materialized(copies) as stored:
         queued = scan(stored, [], ["copy", "topic", "key"], through=running_sum(F.col("size")))
