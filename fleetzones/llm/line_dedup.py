@@ -54,7 +54,8 @@ def _with_removed_spans(docs: DataFrame, window_lines: int) -> DataFrame:
             marks = later.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("marks"))
             spans = materialize(marks.select("key", _merged(F.col("marks")).alias("removed")))
     nothing = F.array().cast(spans.schema["removed"].dataType)
-    return rows.drop("lines").join(spans, "key", "left").select(
+    # The spans grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
+    return rows.drop("lines").join(spans.hint("shuffle_hash"), "key", "left").select(
         "row", F.split("row.text", "\n").alias("lines"), F.coalesce("removed", nothing).alias("removed")
     )
 
