@@ -34,7 +34,7 @@ _CLOSED_BY_OPENING = {
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _TOKEN = re.compile(
     rf"""((?:[^<]++|<(?![a-z!?/]))++)
-       | <({"|".join(_RAW_TEXT)})(?=[\s/>]){_ATTRIBUTES}(?:(?<=/)>|.*?(?:</\2\s*>|\Z))
+       | <({"|".join(_RAW_TEXT)})(?=[\s/>]){_ATTRIBUTES}(?:(?<=/)>|>?(.*?)(?:</\2\s*>|\Z))
        | <(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?
        | <!--(?:-?>|.*?(?:-->|\Z))
        | <[^>]*+>?""",
@@ -47,13 +47,14 @@ _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 
 @dataclass
 class Tree:
-    """Nodes in page order, each after its parent. Node 0 is the root, and `TEXT` nodes are the leaves."""
+    """Nodes in page order, each after its parent. Node 0 is the body, and `TEXT` nodes are the leaves."""
 
     parents: list[int] = field(default_factory=lambda: [-1])
     tags: list[str] = field(default_factory=lambda: ["#root"])
     attributes: list[str] = field(default_factory=lambda: [""])
     texts: dict[int, str] = field(default_factory=dict)
     linked_chars: dict[int, int] = field(default_factory=dict)
+    title: str = ""
 
     def add(self, parent: int, tag: str, attributes: str) -> int:
         self.parents.append(parent)
@@ -68,13 +69,15 @@ def parse_attributes(source: str) -> dict[str, str]:
 
 def parse_html(html: str) -> Tree:
     reader = _Reader()
-    for text, _, slash, tag, attributes in _TOKEN.findall(html.removeprefix("\ufeff")):
+    for text, raw_tag, raw_text, slash, tag, attributes in _TOKEN.findall(html.removeprefix("\ufeff")):
         if text:
             reader.text(text)
         elif slash:
             reader.close(tag.lower())
         elif tag:
             reader.open(tag.lower(), attributes)
+        elif raw_tag.lower() == "title" and not reader.tree.title:
+            reader.tree.title = " ".join(_decoded(raw_text).split())
     reader.end_block()
     return reader.tree
 
@@ -92,7 +95,7 @@ class _Reader:
 
     def text(self, text: str) -> None:
         if self._open[-1][1] is not None and (self._pieces or not text.isspace()):
-            text = unescape(_HUGE_REFERENCE.sub("\ufffd", text)) if "&" in text else text
+            text = _decoded(text)
             self._pieces.append(text)
             self._linked_chars += len(text.strip()) if self._in_link else 0
 
@@ -106,13 +109,15 @@ class _Reader:
             self._push(tag, None if is_unshown or parent is None else self.tree.add(parent, tag, attributes))
         elif tag in ("br", "hr"):
             self.end_block()
-        elif tag in _VOID or (is_unshown and attributes.endswith("/")):
+        elif tag == "body":
+            self.tree.attributes[0] = attributes
+        elif tag == "html" or tag in _VOID or (is_unshown and attributes.endswith("/")):
             return
-        elif (is_unshown or self._open_counts[tag]) and tag not in ("html", "body"):
+        elif is_unshown or self._open_counts[tag]:
             self._push(tag, None)
         else:
             self._in_link |= tag == "a"
-            if not self._pieces and tag not in ("html", "body"):
+            if not self._pieces:
                 self._inline_attributes = attributes or self._inline_attributes
 
     def close(self, tag: str) -> None:
@@ -144,6 +149,10 @@ class _Reader:
         return tag
 
 
+def _decoded(text: str) -> str:
+    return unescape(_HUGE_REFERENCE.sub("\ufffd", text)) if "&" in text else text
+
+
 def _is_hidden(source: str) -> bool:
     if "hidden" not in source and "none" not in source:
         return False

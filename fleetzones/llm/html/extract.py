@@ -1,7 +1,8 @@
 """Learning what main text looks like from labelled pages, and extracting it from every page without a shuffle."""
 
 import json
-from dataclasses import dataclass
+import re
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from fleetzones.llm.html.tree_model import BOILERPLATE, CONTENT, WRAPPER, Forest
 
 LABEL_ATTRIBUTE = "data-main"
 
+_LABEL = re.compile(rf"\s{LABEL_ATTRIBUTE}=\S+")
+
 
 @dataclass(frozen=True)
 class ContentModel:
@@ -45,7 +48,7 @@ class ContentModel:
 
 
 def fit_content_model(
-    labelled: DataFrame, max_pages: int = 1_000, max_page_nodes: int = 5_000, steps: int = 80
+    labelled: DataFrame, max_pages: int = 1_500, max_page_nodes: int = 5_000, steps: int = 80
 ) -> ContentModel:
     """Learn from `html` in which elements are marked `data-main="true"` or `"false"`. Other elements are as their
     parent is, and unmarked text is not main text.
@@ -90,16 +93,18 @@ def _examples(pages: Batches) -> Batches:
 
 
 def _example(html: str) -> dict:
+    """The features are those of the page without its labels."""
     tree = parse_html(html)
-    return {"parents": tree.parents, "features": node_features(tree), "states": _labelled_states(tree)}
+    unlabelled = replace(tree, attributes=[_LABEL.sub("", source) for source in tree.attributes])
+    return {"parents": tree.parents, "features": node_features(unlabelled), "states": _labelled_states(tree)}
 
 
 def _labelled_states(tree: Tree) -> list[int]:
     """A node with main text below it is content, unless one of its child elements holds all the page's main text."""
     is_main = [False] * len(tree.tags)
-    for node in range(1, len(tree.tags)):
+    for node, parent in enumerate(tree.parents):
         label = parse_attributes(tree.attributes[node]).get(LABEL_ATTRIBUTE)
-        is_main[node] = is_main[tree.parents[node]] if label is None else label == "true"
+        is_main[node] = (parent >= 0 and is_main[parent]) if label is None else label == "true"
     main_blocks = [int(is_main[node] and node in tree.texts) for node in range(len(tree.tags))]
     for node in range(len(tree.tags) - 1, 0, -1):
         main_blocks[tree.parents[node]] += main_blocks[node]

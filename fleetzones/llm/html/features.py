@@ -1,12 +1,15 @@
 """What the model sees of each node: its markup, its text, and its place on the page. Nothing depends on language."""
 
+import math
 import re
+from collections import Counter
 
 from fleetzones.llm.html.dom import TEXT, Tree, parse_attributes
 
 # Words that sites commonly use in the class, id or role of a part of a page. The model learns what each kind is worth.
 _NAMES = {
-    "article": "article articlebody blog body content entry main page post prose story text",
+    "article": "article articlebody entry post prose story text",
+    "page": "blog body content main page primary",
     "title": "headline heading title",
     "menu": "breadcrumb breadcrumbs crumbs links menu menubar nav navbar navigation pager pagination skip tags toc",
     "frame": "banner bottom colophon contentinfo copyright foot footer legal logo masthead topbar",
@@ -26,93 +29,142 @@ _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
 # Elements whose text counts as standing directly in the container around them.
 _FLOW = frozenset([TEXT, *"blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split()])
 _SIDE_TAGS = frozenset(["aside", "dialog", "footer", "nav"])
+_PARAGRAPH_CHARS = 100
 
 
 def node_features(tree: Tree) -> list[list[str]]:
     """The names of each node's features."""
-    parents, tags = tree.parents, tree.tags
-    kinds = [_kinds(source) if source else () for source in tree.attributes]
-    chars, linked, blocks, own_prose, last = _totals(tree)
-
-    is_aside = [False] * len(tags)
-    for node in range(1, len(tags)):
-        named_aside = "article" not in kinds[node] and not _FURNITURE.isdisjoint(kinds[node])
-        is_aside[node] = is_aside[parents[node]] or tags[node] in _SIDE_TAGS or named_aside
-    titles = [node for node, tag in enumerate(tags) if tag == "h1" and chars[node]]
-    title = max(titles, key=lambda node: (not is_aside[node], 2 * linked[node] < chars[node], node), default=None)
-    beside_title = _ancestors(parents, title, 3)
-
-    def promise(node: int) -> float:
-        is_near = title is not None and last[node] >= title and (node in beside_title or parents[node] in beside_title)
-        return own_prose[node] * (0.02 if is_aside[node] else 1) * (4 if is_near else 1)
-
-    core = max((node for node, tag in enumerate(tags) if tag not in _FLOW), key=promise)
-
-    def relation(node: int, anchor: int | None) -> str:
-        if anchor is None or node == anchor:
-            return "none" if anchor is None else "is"
-        if node < anchor:
-            return "holds" if anchor <= last[node] else "before"
-        return "inside" if node <= last[anchor] else "after"
-
-    prose = max(chars[0] - linked[0], 1)
-    features = []
-    for node, tag in enumerate(tags):
-        group = "text" if tag == TEXT else "flow" if tag in _FLOW else "box"
-        to_core, to_title = relation(node, core), relation(node, title)
-        links = -(-4 * linked[node] // chars[node]) if chars[node] else "empty"
+    page = _Page(tree)
+    return [page.features(node) for node in range(len(tree.tags))]
+
+
+class _Page:
+    """Totals per node, and four landmarks that the model learns how far to trust.
+
+    The `headline` is the likeliest title, the `lead` is the container of the first paragraph after it, the `article`
+    is the nearest element around it that calls itself one, and the `core` has the most prose of its own.
+    """
+
+    def __init__(self, tree: Tree):
+        self.tree = tree
+        self.kinds = [_kinds(source) if node and source else [] for node, source in enumerate(tree.attributes)]
+        count = len(tree.tags)
+        self.is_aside = [False] * count
+        for node in range(1, count):
+            named_aside = not _FURNITURE.isdisjoint(self.kinds[node])
+            self.is_aside[node] = tree.tags[node] in _SIDE_TAGS or named_aside
+        self.chars, self.linked, self.blocks, self.own_prose = ([0] * count for _ in range(4))
+        self.last = list(range(count))
+        self._siblings = Counter(zip(tree.parents, tree.tags, tree.attributes))
+        self._add_up()
+        self.headline = self._headline()
+        for node in range(1, count):
+            is_wrapper = self.relation(node, self.headline) == "holds" and 2 * self.chars[node] > self.chars[0]
+            self.is_aside[node] = self.is_aside[tree.parents[node]] or (self.is_aside[node] and not is_wrapper)
+        self.lead = self._lead()
+        self.article = self._article()
+        self.core = max((node for node, tag in enumerate(tree.tags) if tag not in _FLOW), key=self._promise)
+
+    def features(self, node: int) -> list[str]:
+        tags, parent = self.tree.tags, self.tree.parents[node]
+        group = "text" if tags[node] == TEXT else "flow" if tags[node] in _FLOW else "box"
+        core, lead, headline = (self.relation(node, anchor) for anchor in (self.core, self.lead, self.headline))
         found = [
-            f"tag {tag}",
-            f"tag {tag} in {tags[parents[node]] if node else ''}",
-            f"{group} links {links}",
-            f"{group} core {to_core} title {to_title}",
-            f"{group} aside {is_aside[node]}",
+            f"tag {tags[node]}",
+            f"tag {tags[node]} in {tags[parent] if node else ''}",
+            f"{group} links {math.ceil(4 * self.linked[node] / self.chars[node]) if self.chars[node] else 'empty'}",
+            f"{group} core {core} headline {headline}",
+            f"{group} aside {self.is_aside[node]}",
         ]
         if group == "box":
             found += [
-                f"size {min(chars[node].bit_length() // 2, 6)}",
-                f"share {5 * (chars[node] - linked[node]) // prose}",
-                f"blocks {min(blocks[node].bit_length(), 4)}",
-                f"tag {tag} core {to_core}",
+                f"size {min(self.chars[node].bit_length() // 2, 6)}",
+                f"share {5 * (self.chars[node] - self.linked[node]) // max(self.chars[0] - self.linked[0], 1)}",
+                f"blocks {min(self.blocks[node].bit_length(), 4)}",
+                f"tag {tags[node]} core {core}",
+                f"core {core} lead {lead} headline {headline}",
+                f"{core} core, {self._kinship(node, self.core)}",
+                f"{lead} lead, {self._kinship(node, self.lead)}",
+                f"{core} core, article {self.relation(node, self.article)}",
+                f"{core} core, ends the page {self.last[node] == self.last[0]}",
             ]
-            if node != core and parents[node] == parents[core]:
-                is_alike = tag == tags[core] and tree.attributes[node] == tree.attributes[core]
-                found.append(f"{to_core} core as sibling, alike {is_alike}, section {tag == 'section'}")
-        for kind in kinds[node]:
-            found += [f"name {kind}", f"name {kind} core {to_core}"]
-        if not _FURNITURE.isdisjoint(kinds[node]):
-            found.append(f"furniture, around the core {to_core in ('is', 'holds')}")
-        features.append(found)
-    return features
+        for kind in self.kinds[node]:
+            found += [f"name {kind}", f"name {kind} core {core}"]
+        return found
+
+    def relation(self, node: int, anchor: int | None) -> str:
+        if anchor is None or node == anchor:
+            return "none" if anchor is None else "is"
+        if node < anchor:
+            return "holds" if anchor <= self.last[node] else "before"
+        return "inside" if node <= self.last[anchor] else "after"
+
+    def _kinship(self, node: int, anchor: int | None) -> str:
+        tree = self.tree
+        if anchor is None or tree.parents[node] != tree.parents[anchor]:
+            return "apart"
+        is_alike = tree.tags[node] == tree.tags[anchor] and tree.attributes[node] == tree.attributes[anchor]
+        return f"twin {tree.tags[node]}, named {bool(tree.attributes[node])}" if is_alike else "sibling"
+
+    def _add_up(self) -> None:
+        """Per node: characters, linked characters and blocks below it, its own prose, and its last descendant."""
+        tree = self.tree
+        for leaf, text in tree.texts.items():
+            self.chars[leaf], self.linked[leaf], self.blocks[leaf] = len(text), tree.linked_chars[leaf], 1
+            self.own_prose[leaf] = self.chars[leaf] - self.linked[leaf]
+        for node in range(len(tree.tags) - 1, 0, -1):
+            parent = tree.parents[node]
+            self.chars[parent] += self.chars[node]
+            self.linked[parent] += self.linked[node]
+            self.blocks[parent] += self.blocks[node]
+            self.last[parent] = max(self.last[parent], self.last[node])
+            if self._is_paragraph(node) and not self.is_aside[node]:
+                self.own_prose[parent] += self.own_prose[node]
+
+    def _is_paragraph(self, node: int) -> bool:
+        """Whether a node is part of its container's running text, as is a lone block or one of several sections."""
+        tag, parent = self.tree.tags[node], self.tree.parents[node]
+        if tag == "section":
+            return self._siblings[parent, tag, self.tree.attributes[node]] > 1
+        return tag in _FLOW or (tag == "div" and self.blocks[node] == 1 and parent > 0)
+
+    def _headline(self) -> int | None:
+        """A top heading or the block that the page's title repeats, preferably one that a paragraph follows soon."""
+        tree, leaves = self.tree, list(self.tree.texts)
+        merits = {}
+        for place, leaf in enumerate(leaves):
+            text, parent = tree.texts[leaf], tree.parents[leaf]
+            signs = (tree.tags[parent] == "h1") + (3 * len(text) > len(tree.title) and text in tree.title)
+            if signs:
+                around = [parent, tree.parents[parent], tree.parents[max(tree.parents[parent], 0)]]
+                following = [other for other in leaves[place + 1 : place + 3] if not self.is_aside[tree.parents[other]]]
+                signs += 2 * any(tree.tags[node] in ("article", "main") for node in around)
+                signs += any(self.own_prose[other] >= _PARAGRAPH_CHARS for other in following)
+                signs -= any(tree.tags[node] == "header" or "header" in self.kinds[node] for node in around)
+                signs -= any(self.is_aside[node] for node in around[:2]) + (self.linked[leaf] > 0)
+                merits[leaf] = signs + min(len(text), 60) / 30
+        return max(merits, key=merits.get, default=None)
+
+    def _lead(self) -> int | None:
+        later = [leaf for leaf in self.tree.texts if leaf > (self.headline or 0) and not self.is_aside[leaf]]
+        node = next((leaf for leaf in later if self.own_prose[leaf] >= _PARAGRAPH_CHARS), None)
+        while node and self._is_paragraph(node):
+            node = self.tree.parents[node]
+        return node
+
+    def _article(self) -> int | None:
+        node = self.headline
+        while node and self.tree.tags[node] != "article" and self.kinds[node] not in (["article"], ["article", "page"]):
+            node = self.tree.parents[node]
+        return node or None
+
+    def _promise(self, node: int) -> float:
+        is_led = node == self.lead or self.relation(node, self.headline) == "holds"
+        is_astray = self.is_aside[node] or self.relation(node, self.article) in ("before", "after")
+        return self.own_prose[node] * (0.02 if is_astray else 1) * (2 if is_led else 1)
 
 
 def _kinds(source: str) -> list[str]:
     attributes = parse_attributes(source)
     words = _NAME_WORD.findall(" ".join(attributes.get(name, "") for name in _NAMING_ATTRIBUTES))
     return sorted({_KINDS[word] for word in map(str.lower, words) if word in _KINDS})
-
-
-def _totals(tree: Tree) -> tuple[list[int], ...]:
-    """Per node: characters, linked characters and blocks below it, its own unlinked prose, and its last descendant."""
-    count = len(tree.tags)
-    chars, linked, blocks, own_prose, last = [0] * count, [0] * count, [0] * count, [0] * count, list(range(count))
-    for leaf, text in tree.texts.items():
-        chars[leaf], linked[leaf], blocks[leaf] = len(text), tree.linked_chars[leaf], 1
-        own_prose[leaf] = chars[leaf] - linked[leaf]
-    for node in range(count - 1, 0, -1):
-        parent = tree.parents[node]
-        chars[parent] += chars[node]
-        linked[parent] += linked[node]
-        blocks[parent] += blocks[node]
-        last[parent] = max(last[parent], last[node])
-        if tree.tags[node] in _FLOW:
-            own_prose[parent] += own_prose[node]
-    return chars, linked, blocks, own_prose, last
-
-
-def _ancestors(parents: list[int], node: int | None, count: int) -> list[int]:
-    found = []
-    while node and len(found) < count:
-        node = parents[node]
-        found.append(node)
-    return found

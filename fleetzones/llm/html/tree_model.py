@@ -14,7 +14,7 @@ from fleetzones.llm.common.ragged import Ragged
 # A wrapper encloses the article. Content is the article and whatever holds main text inside it.
 BOILERPLATE, WRAPPER, CONTENT = STATES = range(3)
 
-_LEARNING_RATE = 0.15
+_LEARNING_RATE = 0.25
 _PENALTY = 0.3
 
 
@@ -52,7 +52,7 @@ class TreeField:
     def infer(self, forest: Forest) -> tuple[np.ndarray, np.ndarray]:
         """Each node's marginal distribution, and the expected number of edges with each pair of states."""
         edges = np.exp(self.edge_weights)
-        inside = _sum_rows(self.node_weights[forest.features.values], forest.features.owners, len(forest.parents))
+        inside = _sum_rows(self.node_weights, forest.features.values, forest.features.owners, len(forest.parents))
         upward = np.ones_like(inside)
         for nodes in reversed(forest.levels):
             upward[nodes] = _softmax(inside[nodes]) @ edges.T
@@ -75,7 +75,7 @@ def train_field(forest: Forest, states: np.ndarray, feature_count: int, steps: i
     means, squares = ([np.zeros_like(array) for array in weights] for _ in range(2))
     for step in range(1, steps + 1):
         marginals, pairs = field.infer(forest)
-        by_feature = _sum_rows((observed - marginals)[owners], forest.features.values, feature_count)
+        by_feature = _sum_rows(observed - marginals, owners, forest.features.values, feature_count)
         for array, mean, square, surplus in zip(weights, means, squares, [by_feature, observed_pairs - pairs]):
             gradient = surplus - _PENALTY * array
             mean += 0.2 * (gradient - mean)
@@ -85,8 +85,9 @@ def train_field(forest: Forest, states: np.ndarray, feature_count: int, steps: i
     return field
 
 
-def _sum_rows(rows: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
-    return np.stack([np.bincount(groups, column, count) for column in rows.T], axis=1).astype(float)
+def _sum_rows(table: np.ndarray, rows: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
+    """For each of `count` groups, the sum of the `rows` of `table` that are listed with it."""
+    return np.stack([np.bincount(groups, column[rows], count) for column in table.T], axis=1).astype(float)
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
