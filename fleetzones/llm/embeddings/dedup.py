@@ -9,7 +9,6 @@ A tile returns one count and one link per vector, never its pairs.
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

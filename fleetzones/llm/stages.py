@@ -29,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out three-line windows seen earlier, drop documents that have nothing else, and bring `n_chars` up to date."""
+    """Cut out three-line windows seen earlier, drop documents that have nothing else, and update `n_chars`."""
     cleaned = drop_repeated_lines(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
