@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from fleetzones.llm.common.columns import text_or_empty
 from fleetzones.llm.common.skew import join_groups
 from fleetzones.llm.warc.bundles import INDEX, RECORDS, Compression, index_bundles, read_records, write_bundles
+from fleetzones.session import shuffle_partitions
 from fleetzones.sources.storage import materialized
 
 _FRAMES_PER_READ = 8
@@ -68,7 +69,9 @@ class Archive:
         response has its `payload`, and a revisit the id of the page that it `refers_to`. Damage raises an error.
         """
         places = entries.select("bundle", "frame", "offset")
-        dealt = places.repartition("bundle", F.floor(F.col("frame") / _FRAMES_PER_READ))
+        # A fixed number of tasks: Spark would judge by the size of the entries, which is tiny beside their records'.
+        tasks = shuffle_partitions(entries.sparkSession)
+        dealt = places.repartition(tasks, "bundle", F.floor(F.col("frame") / _FRAMES_PER_READ))
         read = partial(read_records, folder=self.bundles_folder)
         return dealt.sortWithinPartitions(*places.columns).mapInArrow(read, from_arrow_schema(RECORDS))
 
