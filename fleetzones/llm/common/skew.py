@@ -1,8 +1,11 @@
-"""Joins and comparisons within groups that stay parallel when one group holds much of the data."""
+"""Joins, running sums and comparisons within groups that stay parallel when one group holds much of the data."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetzones.operators.timeline import SLICE, Timeline, running_sum
 from fleetzones.session import shuffle_partitions
 
 _ROWS_PER_SALT = 128
@@ -28,6 +31,15 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str, ho
     return salted.drop("_salts").join(copies.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 
+def with_running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
+    """Add `so_far` to stored `rows`: the sum of `value` in their group up to and including each of them.
+
+    The rows are narrow and cheap to read twice, so any group that would fill much of a partition is summed in slices.
+    """
+    timeline = Timeline.plan(rows, keys, order, min_slice_rows=_ROWS_PER_SALT)
+    return timeline.scan(timeline.slice(rows), so_far=running_sum(value)).drop(SLICE)
+
+
 def share_of(column: str, shares: Column) -> Column:
     """Which of `shares` even shares a row falls in. A recomputed task deals its rows the same way."""
     return F.pmod(F.xxhash64(column), shares)

@@ -12,10 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetzones.llm.common.columns import document_key, text_or_empty, words_of
+from fleetzones.llm.common.columns import DOCUMENT_KEY, document_key, text_or_empty, words_of
+from fleetzones.llm.common.skew import with_running_sum
 from fleetzones.llm.common.steps import stored_steps
 from fleetzones.operators.lookup import join_lookup
-from fleetzones.operators.timeline import running_sum, scan
 from fleetzones.sources.storage import materialize
 
 _LEAST_QUALITY = 1e-6
@@ -40,8 +40,8 @@ def plain_text_share() -> Column:
 def rotating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A `weight` per `source`, taken from `cycle` in turn, with sources in code point order and null last."""
     sources = materialize(docs.select("source").distinct().withColumn("is_null", F.col("source").isNull()))
-    ranked = scan(sources, [], ["is_null", "source"], rank=running_sum(F.lit(1)))
-    turn = ((F.col("rank") - 1) % len(cycle)).cast("int")
+    ranked = with_running_sum(sources, [], ["is_null", "source"], F.lit(1))
+    turn = ((F.col("so_far") - 1) % len(cycle)).cast("int")
     return ranked.select("source", F.lit([float(weight) for weight in cycle])[turn].alias("weight"))
 
 
@@ -71,7 +71,7 @@ def mix(docs: DataFrame, weights: DataFrame, quality: Column | None = None, reci
 
 
 def _key() -> Column:
-    return F.struct(document_key().alias("document"), "source")
+    return F.struct(document_key(), "source").cast(f"struct<document {DOCUMENT_KEY}, source string>")
 
 
 def _planned(docs: DataFrame, weights: DataFrame, quality: Column | None, recipe: Recipe) -> DataFrame:
@@ -87,10 +87,10 @@ def _planned(docs: DataFrame, weights: DataFrame, quality: Column | None, recipe
         demands = weights.where("weight > 0").groupBy(pool).agg(F.sum(F.col("weight").cast("double")).alias("weight"))
         targets = store(_targets(store(supplies.join(demands, "pool", "left").fillna({"weight": 0.0})), recipe))
 
-        queued = scan(measured, ["pool"], ["draw", "key"], through=running_sum(F.col("size")))
+        queued = with_running_sum(measured, ["pool"], ["draw", "key"], F.col("size"))
         epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
         left_over = F.col("target") - epochs * F.col("source_size")
-        is_drawn = F.col("through") - F.col("size") / 2 < left_over
+        is_drawn = F.col("so_far") - F.col("size") / 2 < left_over
         planned = join_lookup(queued, targets, ["pool"]).withColumn("copies", epochs + is_drawn.cast("long"))
         return materialize(planned.select("key", "size", "source_size", "target", "copies"))
 
