@@ -19,17 +19,16 @@ from pyspark.sql import functions as F
 from fleetzones.llm.common.batches import Batches, small_chunks
 from fleetzones.llm.common.columns import DOCUMENT_KEY, document_key
 from fleetzones.llm.common.ragged import Ragged
+from fleetzones.llm.common.skew import with_running_sum
 from fleetzones.llm.packing.bm25 import CorpusStatistics, InvertedIndex, Terms
 from fleetzones.llm.packing.tokenizer import Encoder, read_definition
-from fleetzones.operators.timeline import running_sum, scan
+from fleetzones.session import shuffle_partitions
 from fleetzones.sources.storage import materialize, materialized
 
 _ID = np.dtype("<u4")
 _BYTES_PER_DOCUMENT = 512
 _SEQUENCES_PER_SHARD = 2**32
-_PIECES = (
-    "doc_id long, copy long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-)
+_PIECES = "doc_id long, copy long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
 @dataclass(frozen=True)
@@ -64,7 +63,8 @@ def pack_documents(docs: DataFrame, packing: Packing = Packing(), tokenizer_path
 
     placed = texts.dropDuplicates(["key"]).join(_placements(texts, statistics, packing), "key")
     rows = placed.select("shard", "place", "key.doc_id", "copy", "text")
-    return rows.repartition("shard").sortWithinPartitions("place").mapInArrow(pack_shards, _PIECES)
+    dealt = rows.repartitionById(shuffle_partitions(docs.sparkSession), F.col("shard").cast("int"))
+    return dealt.sortWithinPartitions("place").mapInArrow(pack_shards, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -91,8 +91,8 @@ def _placements(texts: DataFrame, statistics: CorpusStatistics, packing: Packing
     topics = texts.mapInArrow(draw_topics, f"key {DOCUMENT_KEY}, topic long, size long")
     copies = topics.groupBy("key", "topic", "size").count().selectExpr("*", "explode(sequence(0, count - 1)) AS copy")
     with materialized(copies) as stored:
-        queued = scan(stored, [], ["copy", "topic", "key"], through=running_sum(F.col("size")))
-        placed = queued.selectExpr("key", "copy", "through - size AS place")
+        queued = with_running_sum(stored, [], ["copy", "topic", "key"], F.col("size"))
+        placed = queued.selectExpr("key", "copy", "so_far - size AS place")
         return materialize(placed.selectExpr("*", f"place DIV {packing.shard_bytes:d} AS shard"))
 
 
@@ -107,10 +107,8 @@ def _shards(batches: Batches) -> Iterator[pa.Table]:
 
 
 def _pack_shard(shard: pa.Table, encoder: Encoder, statistics: CorpusStatistics, packing: Packing) -> pa.RecordBatch:
-    tokens, terms = [], []
-    for _, texts in small_chunks(shard.to_batches(), "text"):
-        tokens += map(encoder.encode, texts)
-        terms.append(Terms.of(texts))
+    chunks = [texts for _, texts in small_chunks(shard.to_batches(), "text")]
+    tokens, terms = encoder.encode([text for texts in chunks for text in texts]), [Terms.of(texts) for texts in chunks]
     term_ids = Ragged.of_sizes(*map(np.concatenate, zip(*((part.ids.values, part.ids.sizes) for part in terms))))
     index = InvertedIndex(term_ids, np.concatenate([statistics.weights(part) for part in terms]), packing.query_terms)
     lengths = np.array([len(ids) + 1 for ids in tokens])

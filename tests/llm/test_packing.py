@@ -16,6 +16,8 @@ from fleetzones.llm.packing.tokenizer import Encoder, read_definition
 from fleetzones.llm.queries import packed_pieces, read_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
+AWKWARD_PARTS = [" ", " ", " a", "\n", "'s", "<|endoftext|>", "\x1c", "\x85", "\u180e"]
+
 
 @pytest.fixture(scope="module")
 def ids_of():
@@ -38,21 +40,21 @@ def sequence_lengths(pieces: list) -> list[int]:
 
 
 @settings(database=None, deadline=None, max_examples=300)
-@given(st.lists(st.text(max_size=8) | st.sampled_from([" ", "\n", "'s", "<|endoftext|>", "\x1c", "\x85", "\u180e"])))
-def test_the_encoder_gives_the_ids_of_tokenizers(encoder, ids_of, parts):
-    assert encoder.encode("".join(parts).encode()).tolist() == ids_of("".join(parts))
+@given(st.lists(st.lists(st.text(max_size=8) | st.sampled_from(AWKWARD_PARTS)).map("".join), max_size=4))
+def test_the_encoder_gives_the_ids_of_tokenizers(encoder, ids_of, texts):
+    assert [ids.tolist() for ids in encoder.encode([text.encode() for text in texts])] == list(map(ids_of, texts))
 
 
 def test_the_encoder_agrees_on_every_basic_character_and_on_long_runs(encoder, ids_of):
     characters = [chr(code) for code in range(0x10000) if not 0xD800 <= code < 0xE000]
     for text in (" ".join(f"a{c}'s 1{c}  {c}" for c in characters), " " * 200_000 + "x", "ab" * 100_000):
-        assert encoder.encode(text.encode()).tolist() == ids_of(text)
+        assert encoder.encode([text.encode()])[0].tolist() == ids_of(text)
 
 
 def test_other_kinds_of_tokenizer_work_too():
     definition = read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     expected = Tokenizer.from_str(definition).encode("Some  Words", add_special_tokens=False).ids
-    assert Encoder(definition).encode(b"Some  Words").tolist() == expected
+    assert Encoder(definition).encode([b"Some  Words"])[0].tolist() == expected
 
 
 def test_scores_equal_the_bm25_formula(spark):
