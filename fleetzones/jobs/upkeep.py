@@ -35,16 +35,10 @@ def expire_rows(table: DayTable, cutoff: datetime) -> None:
     """Keep only rows later than a UTC `cutoff`. Of all stored days, only the one that holds the cutoff is read."""
     table.finish_interrupted()
     boundary_day = int(f"{cutoff:%Y%m%d}")
-    stored_days = table.days()
-    expired_days = [day for day in stored_days if day < boundary_day]
-    if boundary_day in stored_days:
-        rows, is_live = table.read([boundary_day]), F.col(table.layout.time_column) > F.lit(cutoff)
-        live, expired = rows.agg(F.count_if(is_live), F.count_if(~is_live)).first()
-        if not live:
-            expired_days.append(boundary_day)
-        elif expired:
-            table.rewrite_days([boundary_day], lambda stored: stored.where(is_live))
-    table.empty_days(expired_days)
+    is_live = F.col(table.layout.time_column) > F.lit(cutoff)
+    if not table.read([boundary_day]).where(~is_live).isEmpty():
+        table.rewrite_days([boundary_day], lambda rows: rows.where(is_live))
+    table.empty_days(day for day in table.days() if day < boundary_day)
 
 
 def compact_results(tables: ResultTables, as_of: datetime) -> None:

@@ -4,8 +4,9 @@ A table is laid out as `day_key=<yyyymmdd>/load_id=<name>/`. An append overwrite
 nothing. A rewrite stages whole days, and then puts them in place of the loads that they were made from. The table's
 journal remembers those loads, so that they are not appended again, and lets a later run finish a stopped rewrite.
 
-One job at a time may rewrite a table. Jobs of the same application may append meanwhile; jobs of other applications
-only to other days. A folder that was not made as such a table is never changed.
+One job at a time may rewrite a table: one that starts while another is staging makes that other fail. Jobs of the same
+application may append meanwhile, and jobs of other applications only to other days. A folder that was not made as such
+a table is never changed.
 """
 
 import math
@@ -121,7 +122,7 @@ class DayTable:
         if not stored:
             self._write(placed, self._folder, "dynamic")
             return self.days()
-        self._write(placed, self._stage, "static")
+        self._stage_days(placed)
         days = _days_in(self._stage)
         self._commit({day: stored.get(day, []) for day in days})
         return days
@@ -137,7 +138,7 @@ class DayTable:
             rows = self.read(replaced)
             self._record(replaced)
         sizes = dict(rows.groupBy("day_key").count().collect())
-        self._write(self._merged(self._placed(change(rows), _new_load(_MERGED)), sizes), self._stage, "static")
+        self._stage_days(self._merged(self._placed(change(rows), _new_load(_MERGED)), sizes))
         self._commit(replaced)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -158,11 +159,20 @@ class DayTable:
     def finish_interrupted(self) -> None:
         """Publish the days that a stopped run had staged completely, or discard what it had staged only in part."""
         self._require_own_table()
-        if pending := self._journal.read().get("pending"):
-            self._publish({int(day): loads for day, loads in pending.items()})
-        elif self._stage.find("*/*/*"):
+        journal = self._journal.read()
+        if "pending" in journal:
+            self._publish({int(day): loads for day, loads in journal["pending"].items()})
+        elif "staging" in journal:
+            self._record({})
             self._write(no_rows(self.spark, self._stored_schema), self._stage, "static")
 
+    def _stage_days(self, placed: DataFrame) -> None:
+        claim = uuid.uuid4().hex
+        self._record({}, staging=claim)
+        self._write(placed, self._stage, "static")
+        if self._journal.read().get("staging") != claim:
+            raise RuntimeError(f"another job began to rewrite {self.path} meanwhile; this one has changed nothing")
+
     def _commit(self, replaced: Loads) -> None:
         """From the moment that the journal names the `replaced` loads as pending, the rewrite counts as made."""
         with self._lock:
@@ -170,35 +180,40 @@ class DayTable:
             self._publish(replaced)
 
     def _publish(self, replaced: Loads) -> None:
-        """Put staged days in place of the loads that they were made from, sparing any that were appended since."""
+        """Put staged days in place of the loads that they were made from. Loads appended since join them first."""
         with self._lock:
-            stored = self._loads()
-            for day in replaced.keys() & set(self.days()):
-                outdated = set(stored.get(day, ())) & set(replaced[day])
-                for load_id in [None] if outdated == set(stored.get(day, ())) else outdated:
-                    self._empty(day, load_id)
+            for day, loads in self._loads().items():
+                spared = sorted(set(loads) - set(replaced.get(day, ())))
+                if len(spared) == len(loads):
+                    continue
+                if spared:
+                    self._record({day: spared}, pending=replaced)
+                for folder in (f"day_key={day}/load_id={load_id}" for load_id in spared):
+                    self._folder.child(folder).merge_into(self._stage.child(folder))
+                self._empty(day)
             for day in _days_in(self._stage):
                 self._stage.child(f"day_key={day}").merge_into(self._folder.child(f"day_key={day}"))
             self._record({})
 
-    def _record(self, absorbed: Loads, pending: Loads | None = None) -> None:
-        known = self._journal.read().get("absorbed", {})
-        for day, loads in absorbed.items():
-            appended = sorted(name for name in (*known.get(str(day), ()), *loads) if not _is_reserved(name))
-            known[str(day)] = list({_BATCH_SUFFIX.sub(".batch", name): name for name in appended}.values())
-        self._journal.write({"absorbed": known, "pending": pending})
+    def _record(self, absorbed: Loads, **progress: Loads | str) -> None:
+        """Note loads that must not be appended again, and how far a rewrite has come."""
+        with self._lock:
+            known = self._journal.read().get("absorbed", {})
+            for day, loads in absorbed.items():
+                appended = sorted(name for name in (*known.get(str(day), ()), *loads) if not _is_reserved(name))
+                known[str(day)] = list({_BATCH_SUFFIX.sub(".batch", name): name for name in appended}.values())
+            self._journal.write({"absorbed": known, **progress})
 
     def _days_that_absorbed(self, load_id: str) -> list[int]:
         return [int(day) for day, loads in self._journal.read().get("absorbed", {}).items() if load_id in loads]
 
-    def _empty(self, day: int, load_id: str | None) -> None:
-        """Overwrite one load of a day, or the whole day, with no rows."""
-        partition = f"day_key = {day:d}, load_id" + (f" = '{_well_formed(load_id)}'" if load_id else "")
-        nothing = ", ".join(["NULL"] * (len(self.layout.schema) + (load_id is None)))
+    def _empty(self, day: int) -> None:
+        """Overwrite a day with no rows."""
+        nothing = ", ".join(["NULL"] * (len(self.layout.schema) + 1))
         view = f"{self.layout.name}_{uuid.uuid4().hex}"
         self._load(self.path, partitionOverwriteMode="static").createTempView(view)
         try:
-            self.spark.sql(f"INSERT OVERWRITE {view} PARTITION ({partition}) SELECT {nothing} LIMIT 0")
+            self.spark.sql(f"INSERT OVERWRITE {view} PARTITION (day_key = {day:d}, load_id) SELECT {nothing} LIMIT 0")
         finally:
             self.spark.catalog.dropTempView(view)
 
@@ -262,10 +277,6 @@ def _is_reserved(load_id: str) -> bool:
 def _checked(load_id: str) -> str:
     if _is_reserved(load_id):
         raise ValueError(f"load ids that start with {_REPLACED!r} or {_MERGED!r} are kept for rewritten days")
-    return _well_formed(load_id)
-
-
-def _well_formed(load_id: str) -> str:
     if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
         raise ValueError("a load id is made of letters, digits, '_', '.' and '-'")
     return load_id

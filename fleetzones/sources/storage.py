@@ -40,6 +40,9 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._hadoop_path)
 
+    def file_bytes(self) -> int:
+        return self._files.getFileStatus(self._hadoop_path).getLen()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._hadoop_path)
 
@@ -66,6 +69,7 @@ class Location:
     def merge_into(self, target: "Location") -> None:
         """Move this folder's files below `target`, which may hold others. A move that was stopped can be repeated."""
         if not target.exists():
+            self._files.mkdirs(target._hadoop_path.getParent())
             if not self._files.rename(self._hadoop_path, target._hadoop_path):
                 raise OSError(f"could not rename {self.path} to {target.path}")
         elif not self.is_file():

@@ -5,9 +5,11 @@ that it has read in a day-partitioned table and drops no message for its age. Ne
 offset seen in their partition; only the others are looked up, in the days of their broker times.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from fleetzones.operators.messages import MESSAGE_ID, PING_FIELDS, parse_message
 from fleetzones.schemas import INT, LONG, TIME, schema
 from fleetzones.session import cached, side_by_side
 from fleetzones.sources.day_table import DayTable, Layout
+from fleetzones.sources.storage import Location, materialized
 from fleetzones.sources.topic import BROKER_ORDER, FolderTopic, Topic
 from fleetzones.streaming.runner import Batch, StreamSettings, await_all, start_stream
 
@@ -48,33 +51,35 @@ class ConsumerGroup:
 
     def join(self) -> "ConsumerGroup":
         """Fix the starting point, unless it is fixed already. No message published after this is missed."""
-        if self._progress.read():
-            return self
+        checkpoint = self.settings.checkpoint_of(self.job)
         if self._reads_folder:
             self._seen.create()
-            if self.topic.live:
-                waiting = self.topic.read(self.spark).withColumn("batch", F.lit(_SKIPPED))
-                self._seen.append(waiting, "skipped")
-                self._advance(waiting)
-                return self
-        else:
+        if self._progress.read() or Location(self.spark, checkpoint).find("offsets/[0-9]*"):
+            return self
+        if not self._reads_folder:
             # Spark stores where a Kafka query starts the first time that it runs.
             writer = self._source().writeStream.trigger(availableNow=True).format("noop")
-            await_all([writer.start(checkpointLocation=self.settings.checkpoint_of(self.job))])
-        self._progress.write({"offsets": {}, "newest_micros": None})
+            await_all([writer.start(checkpointLocation=checkpoint)])
+            self._progress.write({"offsets": {}})
+        elif self.topic.live:
+            waiting = self.topic.read(self.spark).withColumn("batch", F.lit(_SKIPPED))
+            self._seen.append(waiting, "skipped")
+            self._advance(waiting)
         return self
 
     def start(self, handle: Callable[[Batch], None], fields: Sequence[str] = PING_FIELDS) -> StreamingQuery:
         """Pass each message to `handle` once, parsed into `fields`, in cached batches whose `size` is known."""
 
         def read(batch: Batch) -> None:
-            size, doubtful_days = self._advance(batch.rows)
             parsed = parse_messages(batch.rows, fields)
-            with cached(self._unseen(parsed, doubtful_days, batch.number) if self._reads_folder else parsed) as new:
-                steps = [lambda: handle(replace(batch, rows=new, size=size))]
-                if self._reads_folder:
-                    steps.append(lambda: self._seen.append(new.withColumn("batch", F.lit(batch.number)), batch.load_id))
-                side_by_side(self.spark, steps)
+            with cached(parsed.distinct() if self._reads_folder else parsed) as arrived:
+                size, doubtful_days = self._advance(arrived)
+                if not self._reads_folder:
+                    handle(replace(batch, rows=arrived, size=size))
+                    return
+                with self._unseen(arrived, doubtful_days, batch.number) as new:
+                    remember = partial(self._seen.append, new.withColumn("batch", F.lit(batch.number)), batch.load_id)
+                    side_by_side(self.spark, [partial(handle, replace(batch, rows=new, size=size)), remember])
 
         return start_stream(self.job, self.join()._source(), read, self.settings, cut_by="broker_time")
 
@@ -135,9 +140,12 @@ class ConsumerGroup:
         self._progress.write({"offsets": offsets, "newest_micros": newest})
         return size, doubtful_days
 
-    def _unseen(self, parsed: DataFrame, doubtful_days: set[int], number: int) -> DataFrame:
-        """A redelivery is an exact copy. A replayed batch must not take its own first attempt for an earlier one."""
+    @contextmanager
+    def _unseen(self, messages: DataFrame, doubtful_days: set[int], number: int) -> Iterator[DataFrame]:
+        """Those that no earlier batch had. A replayed batch must not take its own first attempt for an earlier one."""
         if not doubtful_days:
-            return parsed.distinct()
+            yield messages
+            return
         earlier = self._seen.read(doubtful_days).where(F.col("batch") < number)
-        return parsed.distinct().join(earlier, list(BROKER_ORDER), "left_anti")
+        with materialized(messages.select(*BROKER_ORDER).join(earlier, list(BROKER_ORDER))) as repeats:
+            yield messages.join(repeats, list(BROKER_ORDER), "left_anti")

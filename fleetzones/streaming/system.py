@@ -58,7 +58,7 @@ def run_system(
     Without a `source`, something else fills the topic. `upkeep` runs while the jobs do, and once after they end.
     """
     tables = ResultTables(spark, settings.output).create()
-    for table in tables:
+    for table in tables if upkeep else ():
         table.finish_interrupted()
     if source:
         topic.create(spark)

@@ -84,6 +84,22 @@ def test_both_jobs_get_the_first_message_on_a_topic_that_starts_at_its_end(spark
     assert collect(lag) == [(1, 2, 0)] and (tmp_path / "out" / "_checkpoints" / "counting").exists()
 
 
+def test_a_broker_group_fixes_its_start_when_it_joins(spark, tmp_path):
+    class StandInBroker(KafkaTopic):
+        def stream(self, spark, group_id=None):
+            return FolderTopic(str(tmp_path / "topic")).stream(spark)
+
+    def send(offset: int) -> None:
+        write(tmp_path / "topic" / f"{offset}.parquet", map(message, track("bus", "A@0", offset)), schemas.MESSAGES)
+
+    group, read = ConsumerGroup(spark, StandInBroker("nowhere"), StreamSettings(str(tmp_path / "out")), "job"), []
+    send(1)
+    group.join()
+    send(2)
+    await_all([group.join().start(lambda batch: read.append((batch.number, collect(batch.rows, "msg_offset"))))])
+    assert read == [(0, [(2,)])]
+
+
 def test_kafka_readers_get_their_group_and_client_options():
     topic = KafkaTopic("broker:9092", client_options={"security.protocol": "SSL", "acks": "all"})
     options = topic.source_options("counting")

@@ -235,6 +235,34 @@ def test_rows_appended_during_a_rewrite_are_neither_lost_nor_doubled(spark, tabl
     assert times(tables.events) == [1, 2]
 
 
+def test_a_load_that_was_set_aside_by_a_stopped_rewrite_is_not_doubled_by_its_retry(spark, tables, monkeypatch):
+    def append_meanwhile(rows):
+        tables.events.append(events(spark, 2), "second")
+        return rows
+
+    tables.events.append(events(spark, 1), "first")
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(DayTable, "_empty", None)
+        tables.events.rewrite_days([20250310], append_meanwhile)
+    append_meanwhile(None)
+    tables.events.finish_interrupted()
+    assert times(tables.events) == [1, 2]
+
+
+def test_a_rewrite_that_another_one_overtakes_fails_and_changes_nothing(spark, tables, monkeypatch):
+    tables.events.append(events(spark, 1, 2), "first")
+    write_rows = tables.events._write
+
+    def write_and_be_overtaken(*arguments) -> None:
+        write_rows(*arguments)
+        ResultTables(spark, tables.root).events.finish_interrupted()
+
+    monkeypatch.setattr(tables.events, "_write", write_and_be_overtaken)
+    with pytest.raises(RuntimeError, match="another job"):
+        tables.events.rewrite_days([20250310])
+    assert times(tables.events) == [1, 2]
+
+
 def test_no_copy_staged_by_a_stopped_rewrite_outlives_retention(spark, tables, monkeypatch):
     tables.events.append(events(spark, 1, 2), "first")
     with monkeypatch.context() as patch:
