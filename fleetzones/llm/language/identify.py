@@ -9,9 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetzones.llm.common.batches import Batches, small_chunks
+from fleetzones.llm.common.batches import small_chunks
 from fleetzones.llm.language.network import ByteNetwork, cut_windows, train_network
-from fleetzones.schemas import DOUBLE, TEXT, schema
 
 UNDETERMINED = "und"
 
@@ -81,26 +80,25 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is `und` with score 0, as is every text if the model knows no language. A tie
     goes to the language that sorts first. Null ids and repeated rows pass through.
     """
-    return _identified(docs, F.col("doc_id"), model).withColumnRenamed("carried", "doc_id")
+    return docs.select("doc_id", _language_of("text", model).alias("found")).select("doc_id", "found.*")
 
 
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Collection[str] | None = None
 ) -> DataFrame:
     """The rows of `docs` that score `min_score` or more for one of `languages`, by default any that was learned."""
-    wanted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
-    identified = _identified(docs, F.struct("*"), model)
-    return identified.where(wanted & (F.col("score") > 0) & (F.col("score") >= min_score)).select("carried.*")
-
-
-def _identified(docs: DataFrame, carried: Column, model: LanguageModel) -> DataFrame:
-    def identify(batches: Batches) -> Batches:
-        for chunk, texts in small_chunks(batches, "text"):
-            has_letter = chunk["has_letter"].fill_null(False).to_numpy(zero_copy_only=False)
-            languages, scores = model.predict(texts)
-            predicted = pa.array(np.where(has_letter, languages, UNDETERMINED), pa.string())
-            yield pa.record_batch({"carried": chunk["carried"], "lang_pred": predicted, "score": scores * has_letter})
-
-    rows = docs.select(carried.alias("carried"), "text", F.col("text").rlike(_LETTER).alias("has_letter"))
-    columns = schema(carried=rows.schema.toNullable()["carried"].dataType, lang_pred=TEXT, score=DOUBLE)
-    return rows.mapInArrow(identify, columns)
+    found = _language_of("text", model)
+    is_wanted = found["lang_pred"].isin(list(model.languages if languages is None else languages))
+    return docs.where(is_wanted & (found["score"] > 0) & (found["score"] >= min_score))
+
+
+def _language_of(column: str, model: LanguageModel) -> Column:
+    @F.arrow_udf("lang_pred string, score double")
+    def identify(texts: pa.Array, letters_found: pa.Array) -> pa.Array:
+        parts = [model.predict(chunk) for _, chunk in small_chunks([pa.record_batch({"text": texts})], "text")]
+        languages, scores = map(np.concatenate, zip(*parts))
+        has_letter = letters_found.fill_null(False).to_numpy(zero_copy_only=False)
+        predicted = pa.array(np.where(has_letter, languages, UNDETERMINED), pa.string())
+        return pa.StructArray.from_arrays([predicted, scores * has_letter], ["lang_pred", "score"])
+
+    return identify(column, F.col(column).rlike(_LETTER))
