@@ -1,14 +1,15 @@
 """Joins of many rows to a table about their keys, such as zones or routes, when one key may hold much of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetzones.session import BROADCAST_BYTES
+from fleetzones.session import BROADCAST_BYTES, shuffle_partitions
 
 _BYTES_PER_FIELD = 16
-_SALTS = 16
+_LEAST_SALTS = 16
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -24,10 +25,11 @@ def join_lookup(
     """An inner, left, semi or anti join that never sends all of a key's `rows` to one task.
 
     A `table` that `fits`, which is measured unless given, is broadcast. A larger one is joined by a shuffle, with
-    each key's rows spread over several salts; adaptive execution can then split what is still too large.
+    each key's rows spread over salts, more of them on a larger cluster. Adaptive execution splits the rest.
     """
     if fits_broadcast(table) if fits is None else fits:
         return rows.join(F.broadcast(table), list(keys), how)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salts = max(_LEAST_SALTS, math.isqrt(shuffle_partitions(rows.sparkSession)))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -64,8 +64,8 @@ def start_fresh_visits(
 
     def handle(batch: Batch) -> None:
         arrived = to_pings(accepted(batch.rows)).select("vehicle_id", "route_id", *_PLACE, *topic.arrival_order)
-        active, idle = split_by_activity(batch.state_in(vehicles), arrived)
         with (
+            split_by_activity(batch.state_in(vehicles), arrived) as (active, idle),
             cached(_hold_stale(arrived, active, topic.arrival_order)) as pings,
             cached(_continued_visits(pings, zones)) as visits,
         ):

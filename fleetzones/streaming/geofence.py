@@ -6,6 +6,9 @@ that the batch before it wrote. Only vehicles with new pings enter the rules; th
 A replayed batch reads the same state and overwrites its own loads.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +20,7 @@ from fleetzones.operators.zone_index import ZoneIndex
 from fleetzones.session import side_by_side
 from fleetzones.sources.quarantine import rejected_messages_table
 from fleetzones.sources.result_tables import ResultTables
+from fleetzones.sources.storage import materialized
 from fleetzones.sources.topic import Topic
 from fleetzones.streaming.consumer import ConsumerGroup
 from fleetzones.streaming.runner import Batch, StreamSettings
@@ -40,11 +44,13 @@ def start_geofence(
 
     def handle(batch: Batch) -> None:
         pings = to_pings(accepted(batch.rows)).selectExpr("*", "bigint(NULL) AS seq")
-        state = batch.state_in(vehicles) if batch.number else initial_state
-        active, idle = (None, None) if state is None else split_by_activity(state, pings)
-        with Geofence(pings, zones, thresholds, topic.arrival_order, active, batch.size) as geofence:
+        state = batch.state_in(vehicles) if batch.number or initial_state is None else initial_state
+        with (
+            split_by_activity(state, pings) as (active, idle),
+            Geofence(pings, zones, thresholds, topic.arrival_order, active, batch.size) as geofence,
+        ):
             events, transitions = geofence.events(), geofence.transitions()
-            end_state = geofence.end_state() if idle is None else geofence.end_state().unionByName(idle)
+            end_state = geofence.end_state().unionByName(idle)
             side_by_side(
                 spark,
                 [
@@ -58,7 +64,11 @@ def start_geofence(
     return [ConsumerGroup(spark, topic, settings, JOB).start(handle)]
 
 
-def split_by_activity(state: DataFrame, pings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The state of the vehicles that have `pings`, and that of all others."""
-    heard = pings.select("vehicle_id").distinct()
-    return state.join(heard, "vehicle_id", "left_semi"), state.join(heard, "vehicle_id", "left_anti")
+@contextmanager
+def split_by_activity(state: DataFrame, pings: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The state of the vehicles that have `pings`, stored because the rules use it often, and that of all others."""
+    if state.isEmpty():
+        yield state, state
+        return
+    with materialized(state.join(pings.select("vehicle_id").distinct(), "vehicle_id", "left_semi")) as active:
+        yield active, state.join(active, "vehicle_id", "left_anti")
