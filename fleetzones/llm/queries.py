@@ -18,13 +18,16 @@ from fleetzones.sources.storage import Location, new_work_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
 
+_ROW_GROUP_BYTES = 2**27
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the folder. A lone file may be a single row group, so its rows are dealt out to all cores."""
-    path = f"{data_dir}/{name}.parquet"
-    rows = spark.read.parquet(path)
-    is_lone_file = Location(spark, path).is_file()
-    return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0]) if is_lone_file else rows
+    """A table of the folder. One small file may be a single row group, so its rows are dealt out to all cores."""
+    table = Location(spark, f"{data_dir}/{name}.parquet")
+    rows = spark.read.parquet(table.path)
+    if table.is_file() and table.file_bytes() <= _ROW_GROUP_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])
+    return rows
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
