@@ -13,16 +13,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetzones.llm.common.columns import WORD_CHARACTER, bind, positions, text_or_empty, words_of
+from fleetzones.operators.quantiles import median, value_counts
 from fleetzones.sources.storage import materialized
 
 # Plain letters and spaces make up most of a text, so they are counted by subtraction and only the rest is searched.
-_PLAIN = r"[a-z \p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+_PLAIN_ASCII, _PLAIN = "[a-z ]+", r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _CAPITALS, _DIGITS, _BREAKS = r"\p{Lu}\p{Lt}", r"\p{N}", r"\s\p{Z}"
 _SENTENCE_MARKS = r""".,;:?'"()\-\p{Pi}\p{Pf}。，、"""
 _SYMBOLS = r"#*$%&|<>"
 
 _LONGEST_COMMON_WORD = 5
 _REPEAT_WORDS = 3
+_SHARE_STEPS = 10_000
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,7 @@ class Rules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_character_distance: float = 0.25
+    max_character_distance: float = 0.18
     max_word_distance: float = 0.25
     noise_margin: float = 1.5
 
@@ -53,16 +55,10 @@ class Rules:
 def fit_references(docs: DataFrame, common_words: int = 12, max_languages: int = 256) -> list[Reference]:
     """The histograms of the `max_languages` largest values of `lang`, counted over all their documents.
 
-    Common words are the most frequent ones of up to five letters, as written. Rows without a language teach nothing.
+    Common words are the most frequent ones of up to five letters, as written. Character shares are medians over the
+    documents, each raised a little so that none is 0. Rows without a language teach nothing.
     """
     texts = docs.where(F.col("lang").isNotNull()).select("lang", text_or_empty().alias("text"))
-    characters = (
-        texts.select("lang", F.posexplode(_character_counts(F.col("text"), _unusual(F.col("text")))))
-        .groupBy("lang", "pos")
-        .agg(F.sum("col").alias("n"))
-        .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "n")))["n"].alias("characters"))
-    )
     words = texts.select("lang", F.explode(words_of(F.col("text"))).alias("word"))
     short_word = F.when(F.length("word") <= _LONGEST_COMMON_WORD, F.col("word")).alias("word")
     with materialized(words.groupBy("lang", short_word).agg(F.count("*").alias("n"))) as counts:
@@ -74,12 +70,12 @@ def fit_references(docs: DataFrame, common_words: int = 12, max_languages: int =
             .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "n"))).alias("common"))
         )
         totals = counts.groupBy("lang").agg(F.sum("n").alias("words"))
-        by_size = totals.join(vocabularies, "lang").join(characters, "lang").orderBy(F.desc("words"), "lang")
-        languages = by_size.limit(max_languages).collect()
+        joined = totals.join(vocabularies, "lang").join(_typical_characters(texts), "lang")
+        languages = joined.orderBy(F.desc("words"), "lang").limit(max_languages).collect()
     return [
         Reference(
             row.lang,
-            _shares(row.characters),
+            _shares([steps + 1 for steps in row.characters]),
             tuple(entry.word for entry in row.common),
             _shares([*(entry.n for entry in row.common), row.words - sum(entry.n for entry in row.common)]),
         )
@@ -135,6 +131,23 @@ def jensen_shannon_distance(counts: Column, shares: Column) -> Column:
     return F.sqrt(F.greatest(bind(_sum(counts), divergence), F.lit(0.0)))
 
 
+def _typical_characters(texts: DataFrame) -> DataFrame:
+    """Per `lang`, as `characters`: each class's median share of a document, which junk among them does not shift."""
+    text = F.col("text")
+    counts = _character_counts(text, _unusual(text))
+    counted = texts.where(text != "").select("lang", F.length(text).alias("length"), counts.alias("counts"))
+    shares = counted.select("lang", "length", F.posexplode("counts").alias("class", "n")).select(
+        "lang", "class", F.round(F.col("n") / F.col("length") * _SHARE_STEPS).alias("share")
+    )
+    return (
+        value_counts(shares, ["lang", "class"], "share")
+        .groupBy("lang", "class")
+        .agg(median("share").alias("share"))
+        .groupBy("lang")
+        .agg(F.sort_array(F.collect_list(F.struct("class", "share")))["share"].alias("characters"))
+    )
+
+
 def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns through a one-row generator, which keeps the optimizer from inlining them into later lambdas."""
     return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
@@ -180,7 +193,7 @@ def _literal(references: Sequence[Reference]) -> Column:
 
 
 def _unusual(text: Column) -> Column:
-    return F.regexp_replace(text, _PLAIN, "")
+    return F.regexp_replace(F.regexp_replace(text, _PLAIN_ASCII, ""), _PLAIN, "")
 
 
 def _count(text: Column, character_class: str) -> Column:
@@ -244,5 +257,5 @@ def _sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
-def _shares(counts: Sequence[int]) -> tuple[float, ...]:
+def _shares(counts: Sequence[float]) -> tuple[float, ...]:
     return tuple(count / sum(counts) for count in counts)

@@ -52,13 +52,14 @@ def test_prose_is_kept_and_each_kind_of_junk_is_not(spark, references):
     rng = random.Random(3)
     clean = [(prose(rng, rng.randrange(50, 400), lang), lang) for lang in LANGUAGES for _ in range(30)]
     words = prose(rng, 200).split()
-    # Deliberately corrupted texts: symbol noise, shouting, a keyword list and numbers.
+    # Deliberately corrupted texts: symbol noise, shouting, keyword lists and numbers.
     junk = ["### ".join(words), " ".join(words).upper(), " ".join(word for word in words if len(word) > 4)]
     junk.append(" ".join(str(rng.randrange(10**6)) if len(word) > 4 else word for word in words))
+    junk.append(" | ".join(word for word in words if len(word) > 4))
     docs = documents(spark, list(enumerate([text for text, _ in clean] + junk)))
     rows = sorted(score_quality(docs, references).collect())
-    assert [(row.kept, row.reference_lang) for row in rows[:-4]] == [(True, lang) for _, lang in clean]
-    assert [(row.kept, row.base_failed) for row in rows[-4:]] == [(False, False)] * 4
+    assert [(row.kept, row.reference_lang) for row in rows[: len(clean)]] == [(True, lang) for _, lang in clean]
+    assert [(row.kept, row.base_failed) for row in rows[len(clean) :]] == [(False, False)] * len(junk)
 
 
 @pytest.mark.parametrize(
