@@ -21,10 +21,10 @@ from fleetzones.operators.components import connected_components
 from fleetzones.sources.storage import materialize
 
 TILE_SIDE = 512
-BLOCK_SHINGLES = 2**17
+BLOCK_SHINGLES = 2**16
+PROBES_PER_BLOCK = 256
 
 _FIRST_TRIES = 3
-_PROBES_PER_PIVOT_COPY = 128
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -74,7 +74,7 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity, stor
 
     placed = store(_in_blocks(nodes.join(texts, "node", "left_semi"), first, store))
     probes = store(_stray_tries(members, placed, similarity, store))
-    links = _confirmed(probes, placed.join(probes.select("block").distinct(), "block", "left_semi"), texts, similarity)
+    links = _confirmed(*_shared_out(probes, placed), texts, similarity)
     return connected_components(links.union(first.toDF("a", "b")))
 
 
@@ -102,7 +102,7 @@ def _pivot_tries(members: DataFrame) -> tuple[DataFrame, DataFrame]:
         ),
     )
     tries = met.select("node", "crowd", F.inline(F.slice(F.sort_array(counted, asc=False), 1, _FIRST_TRIES)))
-    block = F.xxhash64("pivot", share_of("node", F.ceil(F.col("crowd") / _PROBES_PER_PIVOT_COPY)))
+    block = F.xxhash64("pivot", share_of("node", F.ceil(F.col("crowd") / PROBES_PER_BLOCK)))
     tries = tries.where("votes > 1").withColumn("block", block)
     return tries, tries.select("block", F.col("pivot").alias("node")).distinct()
 
@@ -135,6 +135,14 @@ def _stray_tries(members: DataFrame, placed: DataFrame, similarity: Similarity,
     return tiles.mapInArrow(similarity.screen, "block long, node long").distinct()
 
 
+def _shared_out(probes: DataFrame, placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The probes and the blocks that have any. A block with many is copied, and its copies share them."""
+    copies = probes.groupBy("block").agg(F.ceil(F.count("*") / PROBES_PER_BLOCK).alias("copies"))
+    dealt = probes.join(copies, "block").withColumn("copy", share_of("node", F.col("copies")))
+    copied = placed.join(copies, "block").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    return tuple(rows.select(F.xxhash64("block", "copy").alias("block"), "node") for rows in (dealt, copied))
+
+
 def _confirmed(probes: DataFrame, blocks: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links `a`, `b` from probes to members of their blocks. A text travels once per block, not once per pair."""
     rows = blocks.select("block", "node", F.lit(False).alias("is_probe"))

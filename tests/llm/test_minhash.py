@@ -54,6 +54,7 @@ def test_a_sketch_does_not_depend_on_its_batch():
 def test_groups_equal_brute_force_on_a_loose_crowd_a_chain_and_odd_rows(spark, monkeypatch, width):
     monkeypatch.setattr(dedup, "TILE_SIDE", 16)
     monkeypatch.setattr(dedup, "BLOCK_SHINGLES", 2_000)
+    monkeypatch.setattr(dedup, "PROBES_PER_BLOCK", 8)
     rng = random.Random(width)
     crowd, passage, long_text, chain = prose(rng, 150), prose(rng, 100), prose(rng, 150_000), [prose(rng, 100)]
     for _ in range(40):
