@@ -44,6 +44,11 @@ class Ragged:
         """For each value, the number of its list."""
         return np.repeat(np.arange(len(self)), self.sizes)
 
+    def where(self, chosen: np.ndarray) -> "Ragged":
+        """The same lists with only the `chosen` values."""
+        places = np.flatnonzero(chosen)
+        return Ragged(self.values[places], np.searchsorted(places, self.offsets))
+
     def take(self, rows: np.ndarray) -> "Ragged":
         starts = self.offsets[rows]
         sizes = self.offsets[rows + 1] - starts

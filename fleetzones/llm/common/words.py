@@ -57,8 +57,7 @@ def shingle_sets(texts: Sequence[bytes], width: int) -> Ragged:
     is_new = np.ones(len(grams.values), bool)
     is_new[1:] = grams.values[1:] != grams.values[:-1]
     is_new[grams.offsets[:-1][grams.sizes > 0]] = True
-    kept = np.flatnonzero(is_new)
-    return Ragged(grams.values[kept], np.searchsorted(kept, grams.offsets))
+    return grams.where(is_new)
 
 
 def _rolling(values: np.ndarray, width: int) -> np.ndarray:

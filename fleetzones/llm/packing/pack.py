@@ -33,12 +33,11 @@ _PIECES = "doc_id long, copy long, start long, length long, doc_tokens long, seq
 
 @dataclass(frozen=True)
 class Packing:
-    """The length of a sequence, the id that ends each document, and the sizes of a shard's text and of a query."""
+    """The length of a sequence, the id that ends each document, and the size of a shard's text."""
 
     window: int = 1024
     end_id: int = 0
     shard_bytes: int = 2**22
-    query_terms: int = 64
 
 
 def pack_documents(docs: DataFrame, packing: Packing = Packing(), tokenizer_path: str | None = None) -> DataFrame:
@@ -110,7 +109,7 @@ def _pack_shard(shard: pa.Table, encoder: Encoder, statistics: CorpusStatistics,
     chunks = [texts for _, texts in small_chunks(shard.to_batches(), "text")]
     tokens, terms = encoder.encode([text for texts in chunks for text in texts]), [Terms.of(texts) for texts in chunks]
     term_ids = Ragged.of_sizes(*map(np.concatenate, zip(*((part.ids.values, part.ids.sizes) for part in terms))))
-    index = InvertedIndex(term_ids, np.concatenate([statistics.weights(part) for part in terms]), packing.query_terms)
+    index = InvertedIndex(term_ids, np.concatenate([statistics.weights(part) for part in terms]))
     lengths = np.array([len(ids) + 1 for ids in tokens])
     order = np.array(list(_greedy_order(index, lengths.tolist(), shard["copy"].to_numpy(), packing.window)))
 

@@ -69,7 +69,7 @@ class Archive:
         response has its `payload`, and a revisit the id of the page that it `refers_to`. Damage raises an error.
         """
         places = entries.select("bundle", "frame", "offset")
-        # A fixed number of tasks: Spark would judge by the size of the entries, which is tiny beside their records'.
+        # A fixed number of tasks: Spark would go by the size of the entries, which is tiny beside their records'.
         tasks = shuffle_partitions(entries.sparkSession)
         dealt = places.repartition(tasks, "bundle", F.floor(F.col("frame") / _FRAMES_PER_READ))
         read = partial(read_records, folder=self.bundles_folder)

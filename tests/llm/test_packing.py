@@ -59,16 +59,18 @@ def test_other_kinds_of_tokenizer_work_too():
 
 def test_scores_equal_the_bm25_formula(spark):
     rng = random.Random(1)
-    bags = [Counter(rng.choices("a b c d e f g h i j".split(), k=rng.randrange(12))) for _ in range(30)]
+    bags = [Counter(rng.choices("a b c d e f g h i j".split(), k=rng.randrange(12))) for _ in range(60)]
+    for number, bag in enumerate(bags):
+        bag[f"rare{number // 2}"] = number % 3 + 1
     texts = [" ".join(bag.elements()) for bag in bags]
     terms = Terms.of([text.encode() for text in texts])
     statistics = CorpusStatistics.count(documents(spark, list(enumerate(texts))))
-    index = InvertedIndex(terms.ids, statistics.weights(terms), query_terms=64)
+    index = InvertedIndex(terms.ids, statistics.weights(terms))
 
     def weight(word: str, bag: Counter) -> float:
         holders = sum(word in other for other in bags)
-        damping = 1.2 * (0.25 + 0.75 * bag.total() * 30 / sum(other.total() for other in bags))
-        return math.log(1 + (30 - holders + 0.5) / (holders + 0.5)) * bag[word] * 2.2 / (bag[word] + damping)
+        damping = 1.2 * (0.25 + 0.75 * bag.total() * 60 / sum(other.total() for other in bags))
+        return math.log(1 + (60 - holders + 0.5) / (holders + 0.5)) * bag[word] * 2.2 / (bag[word] + damping)
 
     for seed, query in enumerate(bags):
         assert index.scores(seed) == pytest.approx([sum(weight(word, bag) for word in query) for bag in bags], rel=1e-5)
