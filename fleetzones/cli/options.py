@@ -77,7 +77,7 @@ TOPIC = (
     *option("--topic", "name of the topic", DEFAULT_TOPIC),
     *option("--sending-order", "the folder was filled by this library, whose offsets span its partitions", False),
     *option("--from-newest", "a job's first start skips what the folder already holds, as it does on Kafka", False),
-    *option("--kafka-batch-limit", "most Kafka messages per micro-batch", type=int),
+    *option("--kafka-batch-limit", "most Kafka messages per micro-batch; windows close after each", type=int),
     *option("--kafka-option", "NAME=VALUE of a Kafka client option; may be repeated", type=assignment, action="append"),
 )
 

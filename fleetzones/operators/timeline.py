@@ -105,7 +105,7 @@ class Timeline:
         if row_count < 2 * slice_rows:
             return cls(tuple(keys), tuple(order))
         step = min(_SAMPLES_PER_SLICE, slice_rows)
-        sample = rows.select(*keys, F.struct(*order).alias("place")).sample(step / slice_rows, seed=1)
+        sample = rows.select(*keys, F.struct(*order).alias("place")).sample(fraction=step / slice_rows, seed=1)
         cuts = (
             sample.groupBy(*keys)
             .agg(F.expr("sort_array(collect_list(place)) AS places"))

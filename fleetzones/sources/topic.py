@@ -64,7 +64,10 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A live topic, with any further `client_options` by their Kafka names. Spark needs `spark-sql-kafka` for this."""
+    """A live topic, with any further `client_options` by their Kafka names. Spark needs `spark-sql-kafka` for this.
+
+    With `messages_per_batch` a backlog arrives like a live stream, so windows can close before all of it is read.
+    """
 
     servers: str
     name: str = DEFAULT_TOPIC

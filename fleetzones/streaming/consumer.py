@@ -53,7 +53,7 @@ class ConsumerGroup:
         """Fix the starting point, unless it is fixed already. No message published after this is missed."""
         checkpoint = self.settings.checkpoint_of(self.job)
         if self._reads_folder:
-            self._seen.create()
+            self._seen.create().finish_interrupted()
         if self._progress.read() or Location(self.spark, checkpoint).find("offsets/[0-9]*"):
             return self
         if not self._reads_folder:
@@ -78,7 +78,7 @@ class ConsumerGroup:
                     handle(replace(batch, rows=arrived, size=size))
                     return
                 with self._unseen(arrived, doubtful_days, batch.number) as new:
-                    remember = partial(self._seen.append, new.withColumn("batch", F.lit(batch.number)), batch.load_id)
+                    remember = partial(batch.remember, self._seen, new.withColumn("batch", F.lit(batch.number)))
                     side_by_side(self.spark, [partial(handle, replace(batch, rows=new, size=size)), remember])
 
         return start_stream(self.job, self.join()._source(), read, self.settings, cut_by="broker_time")

@@ -54,6 +54,7 @@ def start_alert_resolution(events: DataFrame, settings: StreamSettings, longest_
     spark = events.sparkSession
     table = DayTable(spark, settings.output, RESOLVED_ALERTS).create()
     signals = DayTable(spark, settings.checkpoint_of(RESOLVED_ALERTS.name), _SIGNALS).create()
+    signals.finish_interrupted()
     reach = longest_hours * HOUR
     times_in_reach = F.array(*[seconds_before("event_time", shift) for shift in (*range(-reach, reach, DAY), reach)])
 
@@ -64,7 +65,7 @@ def start_alert_resolution(events: DataFrame, settings: StreamSettings, longest_
             new = arrived.join(earlier, _SIGNAL, "left_anti").withColumn("batch", F.lit(batch.number))
             pairs = _pairs_completed_by(batch.number, new.unionByName(earlier), longest_hours)
             batch.store(table, pairs)
-            signals.append(new, batch.load_id)
+            batch.remember(signals, new)
 
     timed = events.where(F.col("event_type").isin(ALERT, EXIT) & F.col("dwell_seconds").isNotNull())
     rows = timed.withColumn("entry_second", F.expr("unix_seconds(event_time) - dwell_seconds")).select(*_SIGNAL)

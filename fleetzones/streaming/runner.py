@@ -29,6 +29,8 @@ ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+BATCHES_PER_MERGE = 360
+
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
@@ -99,6 +101,12 @@ class Batch:
         counter.write({"batch": self.number, "first": first, "next": first + count})
         return first
 
+    def remember(self, table: DayTable, rows: DataFrame) -> None:
+        """Append to a table that this job alone uses, merging its loads now and then so that lookups stay cheap."""
+        table.append(rows, self.load_id)
+        if (self.number + 1) % BATCHES_PER_MERGE == 0:
+            table.rewrite_days(table.scattered_days())
+
     def store(self, table: DayTable, results: DataFrame) -> None:
         """Append this batch's results exactly once. The console and the database get them at least once."""
         database = self.settings.database if isinstance(table.layout, ResultLayout) else None

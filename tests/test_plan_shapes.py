@@ -41,8 +41,8 @@ def test_reports_push_filters_down_and_keep_only_the_top_rows(plan_of):
     assert "TakeOrderedAndProject" in plan_of("latest_alerts")
 
 
-def test_stitching_the_transitions_of_a_cut_vehicle_does_not_read_the_archive_again(spark, data_dir, tiny_slices):
-    transitions = find_transitions(pings(spark, data_dir), watched_zones(spark, data_dir))
+def test_stitching_the_transitions_of_a_cut_vehicle_does_not_read_the_archive_again(spark, odd_dir, tiny_slices):
+    transitions = find_transitions(pings(spark, odd_dir), watched_zones(spark, odd_dir))
     assert not any("vehicle_positions" in path for path in transitions.inputFiles())
 
 

@@ -18,7 +18,7 @@ from fleetzones.sources.quarantine import failed_snapshots_table, rejected_messa
 from fleetzones.sources.result_tables import DENSITY, EVENTS, TRANSITIONS
 from fleetzones.sources.snapshots import SnapshotSource
 from fleetzones.sources.topic import FolderTopic
-from fleetzones.streaming import density, fresh_visits, ingest, positions, results, silence
+from fleetzones.streaming import density, fresh_visits, ingest, positions, results, runner, silence
 from fleetzones.streaming.geofence import start_geofence
 from fleetzones.streaming.runner import ROCKSDB_STATE, StreamSettings, await_all
 from tests.builders import ZONES, collect, event, feed, frame, message, raw_message, snapshot, track, transition, write
@@ -187,7 +187,8 @@ def test_archive_dedup_and_live_map_recognise_repeats_across_a_restart(spark, si
     assert newest == [("a", 15, ["B"], "topic"), ("old", -5, [], "archive")]
 
 
-def test_no_message_is_dropped_for_its_age_and_no_old_one_is_stored_twice(spark, site):
+def test_no_message_is_dropped_for_its_age_and_no_old_one_is_stored_twice(spark, site, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_MERGE", 2)
     recent, old = (list(map(message, track("bus", "A@0 A@1 A@2", first))) for first in (0, -8 * 86_400))
     for delivery in (recent[:1], recent[1:], old + recent[:1], old):
         site.deliver(delivery)
@@ -234,7 +235,8 @@ def test_alerts_pair_with_exits_once_whichever_comes_first(spark, site):
     assert site.stored(results.RESOLVED_ALERTS, "vehicle_id", "open_seconds") == [("a", 19), ("b", 14_400), ("d", 0)]
 
 
-def test_alerts_pair_the_same_when_ten_days_arrive_in_three_deliveries(spark, site, data_dir):
+def test_alerts_pair_the_same_when_ten_days_arrive_in_three_deliveries(spark, site, data_dir, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_MERGE", 2)
     for part in range(3):
         rows = run_sql(f"FROM event_history WHERE hash(vehicle_id, event_type, processing_time) % 3 = {part}", data_dir)
         site.deliver(rows.to_pylist(), schemas.ZONE_EVENTS)
