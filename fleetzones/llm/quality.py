@@ -106,7 +106,7 @@ def score_quality(docs: DataFrame, references: Sequence[Reference], rules: Rules
         n_dup_lines=_duplicate_lines(text).cast("long"),
         n_repeat_words=_words_in_repeats(words).cast("long"),
         characters=_character_counts(text, unusual),
-        common=F.filter(words, lambda word: word.isin(known_words)),
+        common=_tally(F.filter(words, lambda word: word.isin(known_words))),
     )
     scored = _computed_once(measured, nearest=_nearest_reference(references, rules))
     n_words = F.col("n_words")
@@ -161,7 +161,7 @@ def _nearest_reference(references: Sequence[Reference], rules: Rules) -> Column:
         return distance**2 <= limit**2 + rules.noise_margin * (bins - 1) / (8 * math.log(2) * sample)
 
     def word_distance(reference: Column) -> Column:
-        counts = F.transform(reference["common_words"], lambda w: F.size(common) - F.size(F.array_remove(common, w)))
+        counts = F.transform(reference["common_words"], lambda word: F.coalesce(common[word], F.lit(0)))
         with_others = bind(counts, lambda found: F.array_append(found, (n_words - _sum(found)).cast("int")))
         return bind(with_others, lambda histogram: jensen_shannon_distance(histogram, reference["word_shares"]))
 
@@ -192,6 +192,18 @@ def _literal(references: Sequence[Reference]) -> Column:
     return F.array(*entries).cast(f"array<struct<{fields}>>")
 
 
+def _tally(words: Column) -> Column:
+    """A map from each word to how often it occurs."""
+
+    def counted(found: Column) -> Column:
+        def entry(word: Column) -> Column:
+            return F.struct(word, F.size(found) - F.size(F.array_remove(found, word)))
+
+        return F.map_from_entries(F.transform(F.array_distinct(found), entry))
+
+    return bind(words, counted)
+
+
 def _unusual(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, _PLAIN_ASCII, ""), _PLAIN, "")
 
