@@ -26,7 +26,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     table = Location(spark, f"{data_dir}/{name}.parquet")
     rows = spark.read.parquet(table.path)
     if table.is_file() and table.file_bytes() <= _ROW_GROUP_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])
+        return rows.repartition(spark.sparkContext.defaultParallelism)
     return rows
 
 
