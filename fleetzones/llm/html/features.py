@@ -131,20 +131,29 @@ class _Page:
     def _headline(self) -> int | None:
         """A top heading or the block that the page's title repeats, preferably one that a paragraph follows soon."""
         tree, leaves = self.tree, list(self.tree.texts)
-        merits = {}
+        merits, subheadings = {}, 0
         for place, leaf in enumerate(leaves):
             text, parent = tree.texts[leaf], tree.parents[leaf]
             signs = (tree.tags[parent] == "h1") + (3 * len(text) > len(tree.title) and text in tree.title)
+            if not signs and tree.tags[parent] == "h2":
+                subheadings += 1
+                signs = -subheadings
             if signs:
-                around = [parent, tree.parents[parent], tree.parents[max(tree.parents[parent], 0)]]
-                following = [other for other in leaves[place + 1 : place + 3] if not self.is_aside[tree.parents[other]]]
-                signs += 2 * any(tree.tags[node] in ("article", "main") for node in around)
-                signs += any(self.own_prose[other] >= _PARAGRAPH_CHARS for other in following)
-                signs -= any(tree.tags[node] == "header" or "header" in self.kinds[node] for node in around)
-                signs -= any(self.is_aside[node] for node in around[:2]) + (self.linked[leaf] > 0)
-                merits[leaf] = signs + min(len(text), 60) / 30
+                merits[leaf] = signs + self._looks_like_a_headline(leaf, leaves[place + 1 : place + 3])
         return max(merits, key=merits.get, default=None)
 
+    def _looks_like_a_headline(self, leaf: int, following: list[int]) -> float:
+        tags, parents = self.tree.tags, self.tree.parents
+        around = [parents[leaf], parents[parents[leaf]], parents[max(parents[parents[leaf]], 0)]]
+        return (
+            2 * any(tags[node] in ("article", "main") for node in around)
+            + any(self.own_prose[node] >= _PARAGRAPH_CHARS and not self.is_aside[parents[node]] for node in following)
+            + min(self.chars[leaf], 60) / 30
+            - any(tags[node] == "header" or "header" in self.kinds[node] for node in around)
+            - any(self.is_aside[node] for node in around[:2])
+            - (self.linked[leaf] > 0)
+        )
+
     def _lead(self) -> int | None:
         later = [leaf for leaf in self.tree.texts if leaf > (self.headline or 0) and not self.is_aside[leaf]]
         node = next((leaf for leaf in later if self.own_prose[leaf] >= _PARAGRAPH_CHARS), None)

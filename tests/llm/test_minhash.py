@@ -10,6 +10,7 @@ from fleetzones.llm.minhash.dedup import drop_near_duplicates, near_duplicate_gr
 from fleetzones.llm.minhash.sketch import sketch_sets
 from fleetzones.llm.minhash.tasks import Similarity
 from fleetzones.llm.queries import near_duplicate_documents, read_table
+from fleetzones.session import SINGLE_TASK_EDGES, configured
 from tests.llm.corpora import ODD_TEXTS, documents, edited, least_reachable, lower_ascii, prose, split_words
 
 
@@ -67,6 +68,14 @@ def test_groups_equal_brute_force_on_a_loose_crowd_a_chain_and_odd_rows(spark, m
     assert groups_of(near_duplicate_groups(documents(spark, rows), Similarity(width))) == brute_force(rows, width)
 
 
+def test_groups_are_the_same_when_their_links_do_not_fit_one_task(spark):
+    rng = random.Random(7)
+    originals = [prose(rng, 200) for _ in range(3)]
+    rows = [(number, edited(rng, originals[number % 3], rng.randrange(7))) for number in range(150)]
+    with configured(spark, {SINGLE_TASK_EDGES.key: "10"}):
+        assert groups_of(near_duplicate_groups(documents(spark, rows))) == brute_force(rows, 5)
+
+
 def test_the_threshold_is_inclusive(spark):
     rows = [(1, "a b c d e"), (2, "a b c d e f"), (3, "p q r s"), (4, "p q r s t")]
     found = near_duplicate_groups(documents(spark, rows), Similarity(shingle_words=2))
