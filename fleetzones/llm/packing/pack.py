@@ -59,6 +59,8 @@ def pack_documents(docs: DataFrame, packing: Packing = Packing(), tokenizer_path
         for shard in _shards(batches):
             encoder = encoder or Encoder(definition)
             yield _pack_shard(shard, encoder, statistics, packing)
+        # The worker process lives on, and would keep its last shard's buffers.
+        pa.default_memory_pool().release_unused()
 
     placed = texts.dropDuplicates(["key"]).join(_placements(texts, statistics, packing), "key")
     rows = placed.select("shard", "place", "key.doc_id", "copy", "text")

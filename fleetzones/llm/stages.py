@@ -19,12 +19,15 @@ from fleetzones.sources.storage import new_work_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn the languages that `docs` are labelled with, and drop documents that are not mostly in one of them.
 
     Texts that are null or have no letter go. A row's own label may be null; if all are, no language is known.
     """
+    _prefer_small_batches(spark)
     return keep_identified(docs, fit_language_model(docs))
 
 
@@ -36,6 +39,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group whose five-word shingles overlap by 80% or more."""
+    _prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -46,6 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The pieces of 1024-token sequences, with their `ids` and a checksum of those."""
+    _prefer_small_batches(spark)
     return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -59,3 +64,9 @@ def run_stages(spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, S
             previous.remove()
         docs, previous = spark.read.parquet(folder.path), folder
     return docs
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, texts go to Python 4 MB at a time, which both processes have to hold."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(2**22))
