@@ -1,39 +1,51 @@
 """Lexical retrieval packing (after Zhao and others, 2024): fill each window with its first document's neighbours.
 
-BM25 statistics come from the whole corpus. Every document draws a topic term, and the corpus, in order of topic, is cut
-into shards of equal size, so related documents tend to share a shard however common their topic is. Each shard builds
-an inverted index. The document that opens a window is its seed, and the unused documents that score best for the seed
-follow until the window is full. The last one is cut there, and its remainder seeds the next window.
+The document that opens a window is its seed, and the unused documents of the whole corpus that score best for the seed
+by BM25 follow until the window is full. The last one is cut there. It goes on through the windows that it fills alone,
+and its remainder counts as unused and is first in line as a seed.
+
+One pass over the shards ranks the corpus for thousands of seeds, which then take their neighbours in turn. A seed whose
+list earlier seeds have used up waits for another pass, so none settles for a worse document. Scoring takes time
+quadratic in the number of documents, and the application keeps a few numbers for each of them in memory.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetzones.llm.common.batches import Batches, small_chunks
-from fleetzones.llm.common.columns import DOCUMENT_KEY, document_key
+from fleetzones.llm.common.batches import Batches, long_batch, small_chunks
+from fleetzones.llm.common.columns import document_key
 from fleetzones.llm.common.ragged import Ragged
 from fleetzones.llm.common.skew import with_running_sum
-from fleetzones.llm.packing.bm25 import CorpusStatistics, InvertedIndex, Terms
+from fleetzones.llm.packing.bm25 import CorpusStatistics, Terms
+from fleetzones.llm.packing.search import Neighbours, best_neighbours
 from fleetzones.llm.packing.tokenizer import Encoder, read_definition
-from fleetzones.session import shuffle_partitions
-from fleetzones.sources.storage import materialize, materialized
+from fleetzones.session import Limit, shuffle_partitions
+from fleetzones.sources.storage import materialize, materialized, new_work_folder
+
+NEIGHBOURS_PER_PASS = Limit("spark.fleetzones.neighboursPerPass", 2**21)
 
 _ID = np.dtype("<u4")
 _BYTES_PER_DOCUMENT = 512
-_SEQUENCES_PER_SHARD = 2**32
+_SEED_BYTES_PER_PASS = 2**25
+_FIRST_DEPTH, _LEAST_PER_SHARD = 256, 16
+_INDEXED = "number long, copy long, size long, doc_tokens long, terms binary, saturations binary"
+_RUNS = "number long, start long, length long, position long"
 _PIECES = "doc_id long, copy long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
 @dataclass(frozen=True)
 class Packing:
-    """The length of a sequence, the id that ends each document, and the size of a shard's text."""
+    """The length of a sequence, the id that ends each document, and the size of text that is worth a shard of its own.
+
+    Shards only divide the work, among as many tasks as there are cores at most. Every seed searches all of them.
+    """
 
     window: int = 1024
     end_id: int = 0
@@ -44,28 +56,34 @@ def pack_documents(docs: DataFrame, packing: Packing = Packing(), tokenizer_path
     """One row per piece of a document, with its `ids` as little-endian unsigned 32-bit integers.
 
     A piece is ids `start` to `start + length` of the `doc_tokens` ids of `doc_id`, and lies at `offset` in sequence
-    `sequence_id`. Every id lies in exactly one piece, and only the last sequence of a shard can be short.
+    `sequence_id`. Every id lies in exactly one piece. Sequences are numbered as they are filled, and only the last one
+    can be short.
 
     A null text is empty, so it consists of the end id; a long one spans many sequences. Rows that are equal in id
     (null too) and text are numbered by `copy`, from 0, and only documents of one copy number are retrieved for each
-    other, which keeps the epochs of a mix apart. Equal scores go to the first document by topic and id.
+    other, which keeps the epochs of a mix apart. Equal scores go to the next document by id after the seed.
     """
     texts = docs.select(document_key().alias("key"), "text")
     statistics = CorpusStatistics.count(texts)
     definition = read_definition(tokenizer_path)
+    mean_length = statistics.mean_length
+
+    def index(batches: Batches) -> Batches:
+        for chunk, bodies, tokens in _encoded(batches, definition):
+            yield _indexed(chunk, bodies, tokens, mean_length)
 
-    def pack_shards(batches: Batches) -> Batches:
-        encoder = None
-        for shard in _shards(batches):
-            encoder = encoder or Encoder(definition)
-            yield _pack_shard(shard, encoder, statistics, packing)
-        # The worker process lives on, and would keep its last shard's buffers.
-        pa.default_memory_pool().release_unused()
+    def cut(batches: Batches) -> Batches:
+        for chunk, _, tokens in _encoded(batches, definition):
+            yield _pieces(chunk, tokens, packing)
 
-    placed = texts.dropDuplicates(["key"]).join(_placements(texts, statistics, packing), "key")
-    rows = placed.select("shard", "place", "key.doc_id", "copy", "text")
-    dealt = rows.repartitionById(shuffle_partitions(docs.sparkSession), F.col("shard").cast("int"))
-    return dealt.sortWithinPartitions("place").mapInArrow(pack_shards, _PIECES)
+    numbers = _numbers(texts)
+    distinct = texts.repartition(shuffle_partitions(docs.sparkSession), "key").dropDuplicates(["key"])
+    numbered = distinct.join(numbers, "key").select("number", "copy", "text")
+    with materialized(numbered.mapInArrow(index, _INDEXED)) as indexed:
+        runs = _runs(indexed, statistics, packing)
+    by_document = runs.groupBy("number").agg(F.collect_list(F.array("start", "length", "position")).alias("runs"))
+    placed = distinct.join(numbers.join(by_document, "number"), "key")
+    return placed.select("key.doc_id", "copy", "runs", "text").mapInArrow(cut, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -81,69 +99,104 @@ def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -
     return sequences.select("sequence_id", "n_tokens", padded.alias("ids"), F.col("pieces.offset").alias("offsets"))
 
 
-def _placements(texts: DataFrame, statistics: CorpusStatistics, packing: Packing) -> DataFrame:
-    """For each `copy` of each `key`: its `place`, the bytes before it in order of copy and topic, and its `shard`."""
+def _numbers(texts: DataFrame) -> DataFrame:
+    """For each `copy` of each `key`: its `number`, from 0 in order of copy and key."""
+    copies = texts.groupBy("key").count().selectExpr("key", "explode(sequence(0, count - 1)) AS copy")
+    with materialized(copies) as stored:
+        queued = with_running_sum(stored, [], ["copy", "key"], F.lit(1))
+        return materialize(queued.selectExpr("key", "copy", "so_far - 1 AS number"))
 
-    def draw_topics(batches: Batches) -> Batches:
-        for chunk, bodies in small_chunks(batches, "text"):
-            sizes = [len(body) + _BYTES_PER_DOCUMENT for body in bodies]
-            yield pa.record_batch({"key": chunk["key"], "topic": statistics.topics(Terms.of(bodies)), "size": sizes})
 
-    topics = texts.mapInArrow(draw_topics, f"key {DOCUMENT_KEY}, topic long, size long")
-    copies = topics.groupBy("key", "topic", "size").count().selectExpr("*", "explode(sequence(0, count - 1)) AS copy")
-    with materialized(copies) as stored:
-        queued = with_running_sum(stored, [], ["copy", "topic", "key"], F.col("size"))
-        placed = queued.selectExpr("key", "copy", "so_far - size AS place")
-        return materialize(placed.selectExpr("*", f"place DIV {packing.shard_bytes:d} AS shard"))
-
-
-def _shards(batches: Batches) -> Iterator[pa.Table]:
-    def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
-        for batch in batches:
-            for shard, start, size in zip(*np.unique(batch["shard"], return_index=True, return_counts=True)):
-                yield shard, batch.slice(start, size)
-
-    for _, parts in groupby(runs(), itemgetter(0)):
-        yield pa.Table.from_batches([part for _, part in parts])
-
-
-def _pack_shard(shard: pa.Table, encoder: Encoder, statistics: CorpusStatistics, packing: Packing) -> pa.RecordBatch:
-    chunks = [texts for _, texts in small_chunks(shard.to_batches(), "text")]
-    tokens, terms = encoder.encode([text for texts in chunks for text in texts]), [Terms.of(texts) for texts in chunks]
-    term_ids = Ragged.of_sizes(*map(np.concatenate, zip(*((part.ids.values, part.ids.sizes) for part in terms))))
-    index = InvertedIndex(term_ids, np.concatenate([statistics.weights(part) for part in terms]))
-    lengths = np.array([len(ids) + 1 for ids in tokens])
-    order = np.array(list(_greedy_order(index, lengths.tolist(), shard["copy"].to_numpy(), packing.window)))
-
-    end = np.array([packing.end_id], _ID)
-    stream = Ragged.of_sizes(np.concatenate([ids for row in order for ids in (tokens[row], end)]), lengths[order])
-    cuts = np.union1d(stream.offsets, np.arange(0, len(stream.values), packing.window))
-    turns = np.searchsorted(stream.offsets, cuts[:-1], side="right") - 1
-    buffers = [None, pa.py_buffer((cuts * _ID.itemsize).astype(np.int32)), pa.py_buffer(stream.values.astype(_ID))]
+def _encoded(batches: Batches, definition: str) -> Iterator[tuple[pa.RecordBatch, list[bytes], list[np.ndarray]]]:
+    encoder = None
+    for chunk, bodies in small_chunks(batches, "text"):
+        encoder = encoder or Encoder(definition)
+        yield chunk, bodies, encoder.encode(bodies)
+    # The worker process lives on, and would keep its last batch's buffers.
+    pa.default_memory_pool().release_unused()
+
+
+def _indexed(chunk: pa.RecordBatch, texts: list[bytes], tokens: list[np.ndarray], mean_length: float) -> pa.RecordBatch:
+    terms = Terms.of(texts)
     return pa.record_batch(
         {
-            "doc_id": shard["doc_id"].take(order[turns]).combine_chunks(),
-            "copy": shard["copy"].to_numpy()[order[turns]],
-            "start": cuts[:-1] - stream.offsets[turns],
-            "length": np.diff(cuts),
-            "doc_tokens": stream.sizes[turns],
-            "sequence_id": shard["shard"][0].as_py() * _SEQUENCES_PER_SHARD + cuts[:-1] // packing.window,
-            "offset": cuts[:-1] % packing.window,
-            "ids": pa.Array.from_buffers(pa.binary(), len(turns), buffers),
+            "number": chunk["number"],
+            "copy": chunk["copy"],
+            "size": [len(text) + _BYTES_PER_DOCUMENT for text in texts],
+            "doc_tokens": [len(ids) + 1 for ids in tokens],
+            "terms": [ids.tobytes() for ids in terms.ids],
+            "saturations": [own.tobytes() for own in Ragged(terms.saturations(mean_length), terms.ids.offsets)],
         }
     )
 
 
-def _greedy_order(index: InvertedIndex, lengths: list[int], copies: np.ndarray, window: int) -> Iterator[int]:
-    """The documents of a shard in the order in which they are laid into its windows."""
-    filled = 0
-    for copy in np.unique(copies):
-        unused = copies == copy
-        scores = np.where(unused, 0.0, -1.0)
-        for turn in range(unused.sum()):
-            document = int(scores.argmax())
-            yield document
-            unused[document], scores[document] = False, -1
-            if turn == 0 or filled == 0 or filled + lengths[document] > window:
-                scores = np.where(unused, index.scores(document), -1)
-            filled = (filled + lengths[document]) % window
+def _runs(indexed: DataFrame, statistics: CorpusStatistics, packing: Packing) -> DataFrame:
+    """Runs of `length` ids from `start` of document `number`, and their `position` in all sequences laid end to end."""
+    spark = indexed.sparkSession
+    measures = indexed.select("number", "copy", "size", "doc_tokens").toArrow().sort_by("number")
+    _, copies, sizes, lengths = (column.to_numpy() for column in measures.columns)
+    tasks = min(int(sizes.sum()) // packing.shard_bytes + 1, spark.sparkContext.defaultParallelism)
+    shards = indexed.coalesce(tasks)
+    tasks = shards.rdd.getNumPartitions()
+
+    folder = new_work_folder(spark, "runs")
+    folder.make_folder()
+    folder.remove_at_exit()
+    layout, depth, listed = _Layout(lengths, packing.window), _FIRST_DEPTH, NEIGHBOURS_PER_PASS.of(spark)
+    while len(unused := np.flatnonzero(layout.left)):
+        per_shard = min(max(math.ceil(max(depth, listed / len(unused)) / tasks), _LEAST_PER_SHARD), len(unused))
+        queue = unused[np.lexsort((layout.left[unused] == lengths[unused], copies[unused]))]
+        seeds = queue[: math.ceil(listed / (per_shard * tasks))]
+        seeds = seeds[: np.searchsorted(np.cumsum(sizes[seeds]), _SEED_BYTES_PER_PASS) + 1]
+        runs = list(layout.fill(best_neighbours(shards, statistics, seeds, layout.left > 0, per_shard)))
+        if runs:
+            batch = long_batch(**dict(zip(("number", "start", "length", "position"), zip(*runs))))
+            spark.createDataFrame(pa.table(batch)).coalesce(1).write.mode("append").parquet(folder.path)
+        else:
+            depth *= 2
+    return spark.read.schema(_RUNS).parquet(folder.path)
+
+
+class _Layout:
+    """The sequences so far, and how many ids each document has `left` outside them."""
+
+    def __init__(self, lengths: np.ndarray, window: int):
+        self.left = lengths.copy()
+        self._lengths, self._window, self._position = lengths, window, 0
+
+    def fill(self, neighbours: dict[int, Neighbours]) -> Iterator[tuple[int, int, int, int]]:
+        """The runs that fill the windows of all those seeds whose lists are long enough for it."""
+        for seed in neighbours:
+            while seed in neighbours and self.left[seed]:
+                found = neighbours[seed]
+                documents = np.append(seed, found.numbers[self.left[found.numbers] > 0])
+                ends = self._position + np.cumsum(self.left[documents])
+                last = np.searchsorted(ends, ends[0] + -ends[0] % self._window)
+                if last < len(ends):
+                    ends[last] -= ends[last] % self._window
+                elif not found.is_complete:
+                    break
+                for document, end in zip(documents[: last + 1].tolist(), ends[: last + 1].tolist()):
+                    yield self._place(document, end)
+                    seed = document
+
+    def _place(self, document: int, end: int) -> tuple[int, int, int, int]:
+        run = document, int(self._lengths[document] - self.left[document]), end - self._position, self._position
+        self.left[document] -= end - self._position
+        self._position = end
+        return run
+
+
+def _pieces(chunk: pa.RecordBatch, tokens: list[np.ndarray], packing: Packing) -> pa.RecordBatch:
+    """The `runs` of some documents, cut at the ends of windows."""
+    window, pieces = packing.window, []
+    for row, (body, runs) in enumerate(zip(tokens, chunk["runs"].to_pylist())):
+        ids = np.append(body, packing.end_id).astype(_ID)
+        for first, length, position in runs:
+            cuts = range(first + window - position % window, first + length, window)
+            for start, end in pairwise([first, *cuts, first + length]):
+                place = divmod(position + start - first, window)
+                pieces.append((row, start, end - start, len(ids), *place, ids[start:end].tobytes()))
+    rows, *columns = map(pa.array, zip(*pieces))
+    names = ["doc_id", "copy", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
+    return pa.record_batch([chunk["doc_id"].take(rows), chunk["copy"].take(rows), *columns], names)

@@ -14,6 +14,7 @@ from fleetzones.llm.packing.bm25 import CorpusStatistics, InvertedIndex, Terms
 from fleetzones.llm.packing.pack import Packing, assemble_sequences, pack_documents
 from fleetzones.llm.packing.tokenizer import Encoder, read_definition
 from fleetzones.llm.queries import packed_pieces, read_table
+from fleetzones.session import configured
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 AWKWARD_PARTS = [" ", " ", " a", "\n", "'s", "<|endoftext|>", "\x1c", "\x85", "\u180e"]
@@ -65,7 +66,7 @@ def test_scores_equal_the_bm25_formula(spark):
     texts = [" ".join(bag.elements()) for bag in bags]
     terms = Terms.of([text.encode() for text in texts])
     statistics = CorpusStatistics.count(documents(spark, list(enumerate(texts))))
-    index = InvertedIndex(terms.ids, statistics.weights(terms))
+    scores = InvertedIndex(terms.ids, statistics).scores(terms.ids, terms.saturations(statistics.mean_length))
 
     def weight(word: str, bag: Counter) -> float:
         holders = sum(word in other for other in bags)
@@ -73,10 +74,10 @@ def test_scores_equal_the_bm25_formula(spark):
         return math.log(1 + (60 - holders + 0.5) / (holders + 0.5)) * bag[word] * 2.2 / (bag[word] + damping)
 
     for seed, query in enumerate(bags):
-        assert index.scores(seed) == pytest.approx([sum(weight(word, bag) for word in query) for bag in bags], rel=1e-5)
+        assert scores[:, seed] == pytest.approx([sum(weight(word, bag) for word in query) for bag in bags], rel=1e-5)
 
 
-def test_every_id_lies_in_one_piece_and_only_shard_ends_are_short(spark, ids_of, tiny_slices):
+def test_every_id_lies_in_one_piece_and_only_one_sequence_is_short(spark, ids_of, tiny_slices):
     rng = random.Random(2)
     texts = [prose(rng, rng.randrange(300)) for _ in range(200)] + ["the same"] * 200 + ODD_TEXTS + [prose(rng, 60_000)]
     rows = [*enumerate(texts), (7, texts[7]), (7, texts[7]), (None, "no id")]
@@ -89,7 +90,7 @@ def test_every_id_lies_in_one_piece_and_only_shard_ends_are_short(spark, ids_of,
     assert rebuilt == {(row[0], copy): [*ids_of(row[1]), 0] for row in copies for copy in range(copies[row])}
     assert all(piece.doc_tokens == len(rebuilt[piece.doc_id, piece.copy]) for piece in pieces)
     lengths = sequence_lengths(pieces)
-    assert max(lengths) == 128 and 5 < sum(length < 128 for length in lengths) < 20
+    assert max(lengths) == 128 and sum(length < 128 for length in lengths) == 1
 
 
 def test_windows_are_filled_with_documents_on_the_seeds_subject(spark):
@@ -102,6 +103,33 @@ def test_windows_are_filled_with_documents_on_the_seeds_subject(spark):
     assert np.mean([len(found) == 1 for found in windows.values()]) > 0.8
 
 
+@pytest.mark.parametrize("neighbours_per_pass", [2**23, 5000])
+def test_each_seed_gets_the_best_unused_documents_of_all_shards(spark, neighbours_per_pass):
+    rng = random.Random(4)
+    vocabulary, shares = [f"w{rank}" for rank in range(500)], [1 / (rank + 1) for rank in range(500)]
+    bags = [Counter(rng.choices(vocabulary, shares, k=rng.randrange(30))) for _ in range(300)]
+    docs = documents(spark, [(number, " ".join(bag.elements())) for number, bag in enumerate(bags)])
+    with configured(spark, {"spark.fleetzones.neighboursPerPass": str(neighbours_per_pass)}):
+        pieces = pack_documents(docs, Packing(window=64, shard_bytes=10_000)).collect()
+    holders, mean_length = Counter(word for bag in bags for word in bag), np.mean([bag.total() for bag in bags])
+    idf = {word: math.log(1 + (len(bags) - count + 0.5) / (count + 0.5)) for word, count in holders.items()}
+
+    def score(query: Counter, bag: Counter) -> float:
+        damping = 1.2 * (0.25 + 0.75 * bag.total() / mean_length)
+        return sum(idf[word] * bag[word] * 2.2 / (bag[word] + damping) for word in query.keys() & bag.keys())
+
+    unused, is_best = dict(enumerate(bags)), []
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        if piece.offset == 0:
+            query = unused[piece.doc_id]
+        else:
+            best = max(score(query, bag) for bag in unused.values())
+            is_best.append(score(query, unused[piece.doc_id]) == pytest.approx(best, rel=1e-5))
+        if piece.start + piece.length == piece.doc_tokens:
+            del unused[piece.doc_id]
+    assert not unused and len(is_best) > 200 and np.mean(is_best) == 1
+
+
 @pytest.mark.parametrize("words, last_length", [(19, 4), (20, 16)])
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, ids_of, words, last_length):
     pieces = pack_documents(documents(spark, [(1, " a" * words)]), Packing(window=16))
