@@ -77,6 +77,14 @@ def test_scores_equal_the_bm25_formula(spark):
         assert scores[:, seed] == pytest.approx([sum(weight(word, bag) for word in query) for bag in bags], rel=1e-5)
 
 
+def test_document_frequencies_stay_exact_in_a_vocabulary_of_millions(spark):
+    texts = [" ".join(f"d{number}w{word}" for word in range(100_000)) for number in range(20)] + ["d0w0"]
+    statistics = CorpusStatistics.count(documents(spark, list(enumerate(texts))))
+    for text, holders in ((" ".join(texts[1].split()[:1000]), 1), ("d0w0", 2)):
+        idf = statistics.idf(Terms.of([text.encode()]).ids.values)
+        assert idf == pytest.approx(math.log(1 + (len(texts) - holders + 0.5) / (holders + 0.5)))
+
+
 def test_every_id_lies_in_one_piece_and_only_one_sequence_is_short(spark, ids_of, tiny_slices):
     rng = random.Random(2)
     texts = [prose(rng, rng.randrange(300)) for _ in range(200)] + ["the same"] * 200 + ODD_TEXTS + [prose(rng, 60_000)]
