@@ -42,7 +42,8 @@ class Rules:
     """The guards, and the largest distances (0 to 1) that a long document may have.
 
     A short document strays from the reference by chance alone, so its squared limits are raised by `noise_margin`
-    times the divergence expected of a sample of its length.
+    times the divergence expected of a sample of its length. The raised word limit stays below the distance of a text
+    without any common word, so that being short does not excuse a keyword list.
     """
 
     min_words: int = 50
@@ -168,7 +169,10 @@ def _nearest_reference(references: Sequence[Reference], rules: Rules) -> Column:
     def verdict(best: Column) -> Column:
         reference, by_words = best["reference"], best["distance"]
         by_characters = jensen_shannon_distance(characters, reference["character_shares"])
-        words_fit = within(by_words, rules.max_word_distance, F.size(reference["word_shares"]), n_words)
+        only_others = F.array_append(F.array_repeat(F.lit(0), F.size(reference["common_words"])), 1)
+        beats_keywords = by_words < jensen_shannon_distance(only_others, reference["word_shares"])
+        within_noise = within(by_words, rules.max_word_distance, F.size(reference["word_shares"]), n_words)
+        words_fit = (by_words <= rules.max_word_distance) | (within_noise & beats_keywords)
         characters_fit = within(by_characters, rules.max_character_distance, F.size(characters), _sum(characters))
         return F.struct(
             reference["lang"].alias("reference_lang"),

@@ -62,6 +62,18 @@ def test_prose_is_kept_and_each_kind_of_junk_is_not(spark, references):
     assert [(row.kept, row.base_failed) for row in rows[len(clean) :]] == [(False, False)] * len(junk)
 
 
+def test_short_keyword_lists_are_dropped_and_prose_as_short_is_kept(spark, data_dir):
+    docs = read_table(spark, data_dir, "documents")
+    good = docs.join(read_table(spark, data_dir, "labels").where("quality = 1"), "doc_id").where("n_chars > 2000")
+    texts = [split_words(text) for _, text in good.groupBy("lang").agg(F.min_by("text", "doc_id")).collect()]
+    clean = [" ".join(words[:60]) for words in texts]
+    # Deliberately corrupted texts, made up for the test: keyword lists without symbols.
+    junk = [" ".join([word for word in words if len(word) > 4][:size]) for words in texts for size in (50, 60, 130)]
+    rows = sorted(score_quality(documents(spark, list(enumerate(clean + junk))), fit_references(docs)).collect())
+    assert texts and not any(row.base_failed for row in rows)
+    assert [row.kept for row in rows] == [True] * len(clean) + [False] * len(junk)
+
+
 @pytest.mark.parametrize(
     "counts, shares, distance",
     [([2, 6], [0.25, 0.75], 0), ([5, 0], [0.0, 1.0], 1), ([1, 0], [0.5, 0.5], math.sqrt(1.5 - 0.75 * math.log2(3)))],
