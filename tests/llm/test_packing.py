@@ -1,6 +1,7 @@
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 
 from fleetzones.llm.packing.bm25 import CorpusStatistics, InvertedIndex, Terms
 from fleetzones.llm.packing.pack import Packing, assemble_sequences, pack_documents
+from fleetzones.llm.packing.search import best_neighbours
 from fleetzones.llm.packing.tokenizer import Encoder, read_definition
 from fleetzones.llm.queries import packed_pieces, read_table
 from fleetzones.session import configured
@@ -138,6 +140,25 @@ def test_each_seed_gets_the_best_unused_documents_of_all_shards(spark, neighbour
     assert not unused and len(is_best) > 200 and np.mean(is_best) == 1
 
 
+def test_the_application_never_holds_the_terms_of_its_seeds(spark):
+    rng = random.Random(5)
+    vocabulary = [f"w{rank}" for rank in range(20_000)]
+    texts = [" ".join(rng.sample(vocabulary, 3000)) for _ in range(150)] * 2
+    statistics = CorpusStatistics.count(documents(spark, list(enumerate(texts))))
+    terms = Terms.of([text.encode() for text in texts])
+    saturations = terms.saturations(statistics.mean_length).reshape(len(texts), -1)
+    rows = [(number, 0, ids.tobytes(), saturations[number].tobytes()) for number, ids in enumerate(terms.ids)]
+    shards = spark.createDataFrame(rows, "number long, copy long, terms binary, saturations binary").coalesce(2)
+    tracemalloc.start()
+    try:
+        found = best_neighbours(shards, statistics, np.arange(300), np.ones(300, bool), per_shard=4)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [found[seed].numbers[0] for seed in range(300)] == [*range(150, 300), *range(150)]
+    assert peak_bytes < terms.ids.values.nbytes
+
+
 @pytest.mark.parametrize("words, last_length", [(19, 4), (20, 16)])
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, ids_of, words, last_length):
     pieces = pack_documents(documents(spark, [(1, " a" * words)]), Packing(window=16))
