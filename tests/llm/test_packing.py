@@ -87,6 +87,16 @@ def test_document_frequencies_stay_exact_in_a_vocabulary_of_millions(spark):
         assert idf == pytest.approx(math.log(1 + (len(texts) - holders + 0.5) / (holders + 0.5)))
 
 
+def test_looking_up_frequencies_leaves_no_table_in_the_applications_memory(spark):
+    statistics = CorpusStatistics.count(documents(spark, [(1, "shared"), (2, "shared"), (3, "alone")]))
+    ids = Terms.of([" ".join(["shared", *(f"w{rank}" for rank in range(500_000))]).encode()]).ids.values
+    memory = spark.sparkContext._jsc.sc().env().memoryManager()
+    before = memory.storageMemoryUsed()
+    idf = statistics.idf(ids)
+    assert memory.storageMemoryUsed() - before < ids.nbytes
+    assert ids[idf < idf.max()].tolist() == Terms.of([b"shared"]).ids.values.tolist()
+
+
 def test_every_id_lies_in_one_piece_and_only_one_sequence_is_short(spark, ids_of, tiny_slices):
     rng = random.Random(2)
     texts = [prose(rng, rng.randrange(300)) for _ in range(200)] + ["the same"] * 200 + ODD_TEXTS + [prose(rng, 60_000)]
