@@ -97,7 +97,8 @@ def find_visits(
     if passages.timeline.is_cut:
         # Only a slice's first and last span can continue in another slice; all others stay groups of their own.
         apart = visits.selectExpr("*", "if(at_edge, NULL, entry_seq) AS _apart")
-        visits = _join_spans(apart, "_apart", (SLICE, "entry_time", "entry_seq"), merged, bridge_seconds)
+        dealt = passages.timeline.deal(apart, "_apart", "zone_id")
+        visits = _join_spans(dealt, "_apart", (SLICE, "entry_time", "entry_seq"), merged, bridge_seconds)
     return (
         visits.withColumn("exit_time", F.expr("if(exits = entries, exit_time, NULL)"))
         .withColumn("dwell_seconds", whole_seconds("entry_time", "exit_time"))

@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetzones.operators.geofence import find_transitions
 from fleetzones.plans.common import pings, watched_zones
-from fleetzones.plans.registry import QUERIES
-from fleetzones.session import BROADCAST_BYTES, configured
+from fleetzones.plans.registry import QUERIES, sql_of
+from fleetzones.session import BROADCAST_BYTES, MIN_SLICE_ROWS, configured
+from tests.comparing import assert_matches_sql
 
 
 @pytest.fixture
@@ -49,3 +51,12 @@ def test_stitching_the_transitions_of_a_cut_vehicle_does_not_read_the_archive_ag
 def test_a_stored_zone_index_does_not_build_its_grid_again(spark, data_dir):
     tagged = watched_zones(spark, data_dir).stored().tag(pings(spark, data_dir))
     assert not any(path.endswith("zones.parquet") for path in tagged.inputFiles())
+
+
+@pytest.mark.parametrize("slice_rows", [1, 10**9], ids=["cut", "whole"])
+def test_visits_get_more_tasks_as_the_pings_grow(spark, data_dir, slice_rows):
+    task_rows = pings(spark, data_dir).count() // 24
+    with configured(spark, {"spark.fleetzones.taskRows": str(task_rows), MIN_SLICE_ROWS.key: str(slice_rows)}):
+        visits = QUERIES["stop_visits"](spark, data_dir).withColumn("task", F.spark_partition_id()).toArrow()
+    assert len(visits["task"].unique()) > 12
+    assert_matches_sql(visits.drop_columns("task"), sql_of("stop_visits"), data_dir)

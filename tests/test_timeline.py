@@ -60,6 +60,14 @@ def test_the_sample_and_so_the_number_of_slices_do_not_grow_with_the_table(spark
     assert 12 <= Timeline.plan(spark.range(size), [], ["id"]).slice_count <= 21
 
 
+@pytest.mark.parametrize("size", [20_000, 80_000])
+def test_the_slices_of_a_hot_key_fit_a_task_however_large_the_table(spark, tiny_slices, size):
+    rows = spark.range(size).withColumn("key", F.lit("hot"))
+    with configured(spark, {"spark.fleetzones.taskRows": "1000"}):
+        sliced = Timeline.plan(rows, ["key"], ["id"]).slice(rows)
+    assert max(count for _, count in sliced.groupBy(SLICE).count().collect()) <= 1000
+
+
 def test_cuts_planned_before_copies_are_removed_lose_no_neighbour(spark, tiny_slices):
     rows = spark.range(90).selectExpr("'key' AS key", "if(id < 60, id, 30) AS n")
     compared = Timeline.plan(rows, ["key"], ["n"]).with_previous(rows.distinct(), before="n")
