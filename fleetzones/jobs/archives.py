@@ -9,7 +9,7 @@ from fleetzones.schemas import FLAG, INT, LONG, TIME
 from fleetzones.session import cached, side_by_side
 from fleetzones.sources.day_table import DayTable, Layout
 from fleetzones.sources.quarantine import failed_snapshots_table, rejected_messages_table
-from fleetzones.sources.topic import Topic
+from fleetzones.sources.topic import Topic, in_sending_ranges
 
 ENTITIES = Layout(
     name="feed_entities",
@@ -53,4 +53,5 @@ def quarantine_rejects(messages: DataFrame, output: str, load_id: str) -> DayTab
 def republish(positions: DataFrame, topic: Topic, load_id: str) -> None:
     """Send the archived records that have coordinates to the topic again, in their order of arrival."""
     located = positions.where("latitude IS NOT NULL AND longitude IS NOT NULL")
-    topic.publish(with_message(located).withColumnRenamed("seq", "msg_offset"), load_id)
+    dealt = in_sending_ranges(located, "seq", located.count())
+    topic.publish(with_message(dealt).withColumnRenamed("seq", "msg_offset"), load_id)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from fleetzones import schemas
+from fleetzones.session import sorting_tasks
 from fleetzones.sources.inputs import stream_parquet
 from fleetzones.sources.storage import Location, OwnFolder
 
@@ -107,6 +108,15 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
+def in_sending_ranges(records: DataFrame, order: str, message_count: int) -> DataFrame:
+    """Deal `records` into short ranges of their sending `order`, since a task sorts all the messages it publishes.
+
+    This is for records that are not yet encoded, which are far smaller to shuffle than their messages.
+    """
+    tasks = sorting_tasks(records.sparkSession, message_count)
+    return records.repartitionByRange(tasks, order) if tasks else records
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     return records.select("offset", "partition", "topic", "key", "value", "timestamp").toDF(*schemas.MESSAGES.names)
 

@@ -12,7 +12,7 @@ from fleetzones.session import BROADCAST_BYTES, cached, side_by_side
 from fleetzones.sources.day_table import DayTable, Layout
 from fleetzones.sources.quarantine import failed_snapshots_table
 from fleetzones.sources.snapshots import SnapshotSource
-from fleetzones.sources.topic import Topic
+from fleetzones.sources.topic import Topic, in_sending_ranges
 from fleetzones.streaming.runner import Batch, StreamSettings, start_stream
 
 JOB = "ingest"
@@ -52,7 +52,7 @@ def start_ingest(
     def handle(batch: Batch) -> None:
         with cached(decode_snapshots(batch.rows)) as decoded:
             polled, entities = decoded.agg(F.count("*"), F.sum(F.array_size("entities"))).first()
-            messages = _numbered_messages(decoded, polled, batch.reserve(offsets, entities or 0))
+            messages = _numbered_messages(decoded, polled, entities or 0, batch.reserve(offsets, entities or 0))
             side_by_side(
                 spark,
                 [
@@ -65,7 +65,7 @@ def start_ingest(
     return [start_stream(JOB, source.stream(spark), handle, settings, cut_by="fetched_at")]
 
 
-def _numbered_messages(decoded: DataFrame, snapshot_count: int, first_offset: int) -> DataFrame:
+def _numbered_messages(decoded: DataFrame, snapshot_count: int, entity_count: int, first_offset: int) -> DataFrame:
     """Each snapshot gets its first offset before it is taken apart, so the many messages are never shuffled."""
     sizes = decoded.selectExpr("snapshot_id", "fetched_at", "coalesce(array_size(entities), 0) AS size")
     timeline = Timeline.plan(sizes, [], ["fetched_at", "snapshot_id"], snapshot_count)
@@ -73,5 +73,5 @@ def _numbered_messages(decoded: DataFrame, snapshot_count: int, first_offset: in
     starts = counted.selectExpr("snapshot_id", f"{first_offset} + so_far - size AS start")
     if snapshot_count * _BYTES_PER_START <= BROADCAST_BYTES.of(decoded.sparkSession):
         starts = F.broadcast(starts)
-    positions = feed_positions(decoded.join(starts, "snapshot_id"), "start")
+    positions = feed_positions(in_sending_ranges(decoded.join(starts, "snapshot_id"), "start", entity_count), "start")
     return with_message(positions).selectExpr("*", "start + entity_index AS msg_offset", "fetched_at AS broker_time")

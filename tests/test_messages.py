@@ -3,11 +3,14 @@ import math
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from fleetzones import schemas
+from fleetzones.jobs.archives import republish
 from fleetzones.operators.messages import parse_messages
 from fleetzones.plans import messages as plans
+from fleetzones.session import configured
 from fleetzones.sources.topic import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
 from tests.builders import collect, frame, message, raw_message, track, write
 from tests.comparing import assert_same_rows, run_sql
@@ -134,6 +137,16 @@ def test_published_positions_parse_back_exactly(spark, tmp_path):
         assert list(json.loads(sent[record["seq"]][3]).items()) == list(wanted.items())
 
 
+@pytest.mark.parametrize("size", [400, 1200])
+def test_a_larger_archive_is_published_by_more_tasks_in_the_same_order(spark, tmp_path, size):
+    positions = frame(spark, track("bus", " ".join(["A@0"] * size))[::-1], schemas.VEHICLE_POSITIONS).coalesce(1)
+    with configured(spark, {"spark.fleetzones.taskRows": "50"}):
+        republish(positions, FolderTopic(str(tmp_path)), "archive")
+    files = [pq.read_table(path)["msg_offset"].to_pylist() for path in sorted(tmp_path.rglob("*.parquet"))]
+    assert max(map(len, files)) <= 100
+    assert [offset for offsets in files for offset in offsets] == list(range(size))
+
+
 def test_a_load_is_published_to_a_folder_once(spark, tmp_path):
     topic = FolderTopic(str(tmp_path))
     messages = frame(spark, map(message, track("bus", "A@0 A@1")), schemas.MESSAGES)
