@@ -169,6 +169,46 @@ def test_the_application_never_holds_the_terms_of_its_seeds(spark):
     assert peak_bytes < terms.ids.values.nbytes
 
 
+def test_the_application_receives_merged_lists_instead_of_every_shards_report(spark):
+    texts = [f"shared pair{number % 300}" for number in range(600)]
+    statistics = CorpusStatistics.count(documents(spark, list(enumerate(texts))))
+    terms = Terms.of([text.encode() for text in texts])
+    saturations = terms.saturations(statistics.mean_length).reshape(len(texts), -1)
+    rows = [(number, 0, ids.tobytes(), saturations[number].tobytes()) for number, ids in enumerate(terms.ids)]
+    shards = spark.createDataFrame(rows, "number long, copy long, terms binary, saturations binary").repartition(4)
+    tracemalloc.start()
+    try:
+        found = best_neighbours(shards, statistics, np.arange(600), np.ones(600, bool), per_shard=600)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    for seed in range(600):
+        expected = [(seed + gap) % 600 for gap in (300, *range(1, 300), *range(301, 600))]
+        assert found[seed].numbers.tolist() == expected and found[seed].is_complete
+    reported_bytes = 4 * 600 * 600 * 8
+    assert peak_bytes < reported_bytes / 2
+
+
+def test_the_application_never_fetches_a_row_for_every_document(spark, monkeypatch):
+    docs = documents(spark, [(number, "abcd"[number % 4]) for number in range(3000)])
+    fetched = []
+
+    def counting(fetch):
+        def counted(rows):
+            found = fetch(rows)
+            fetched.append(len(found))
+            return found
+
+        return counted
+
+    for name in ("collect", "toArrow"):
+        monkeypatch.setattr(type(docs), name, counting(getattr(type(docs), name)))
+    with configured(spark, {"spark.fleetzones.neighboursPerPass": "1024"}):
+        pieces = pack_documents(docs, Packing(window=500))
+    assert max(fetched) < 1500
+    assert sequence_lengths(pieces.collect()) == [500] * 12
+
+
 @pytest.mark.parametrize("words, last_length", [(19, 4), (20, 16)])
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, ids_of, words, last_length):
     pieces = pack_documents(documents(spark, [(1, " a" * words)]), Packing(window=16))
