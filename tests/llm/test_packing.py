@@ -216,6 +216,29 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, ids_o
     assert found == [ids_of(" a" * 16), (ids_of(" a" * (words - 16)) + [0] + [9] * 16)[:last_length]]
 
 
+def test_workers_count_index_and_search_a_large_shard_in_small_batches(spark, monkeypatch):
+    rng = random.Random(6)
+    vocabulary = [f"w{rank}" for rank in range(20_000)]
+    docs = documents(spark, [(number, " ".join(rng.sample(vocabulary, 2000))) for number in range(300)]).coalesce(1)
+    small, large = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    map_in_arrow = type(docs).mapInArrow
+
+    def weighed(batches):
+        for batch in batches:
+            (small if batch.nbytes < 3 * 2**20 else large).add(1)
+            yield batch
+
+    def map_weighed(rows, work, schema):
+        return map_in_arrow(rows, lambda batches: work(weighed(batches)), schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", map_weighed)
+    with configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**26)}):
+        before = spark.conf.getAll
+        pack_documents(docs, Packing(shard_bytes=2**30))
+        assert spark.conf.getAll == before
+    assert small.value > 0 and large.value == 0
+
+
 def test_an_empty_table_has_no_pieces(spark):
     assert pack_documents(documents(spark, [])).count() == 0
 
