@@ -189,6 +189,34 @@ def test_the_application_receives_merged_lists_instead_of_every_shards_report(sp
     assert peak_bytes < reported_bytes / 2
 
 
+def test_unused_documents_scattered_over_many_batches_are_scored_in_a_few_bounded_blocks(spark, monkeypatch):
+    texts = [f"shared group{number % 99}" for number in range(6000)]
+    statistics = CorpusStatistics.count(documents(spark, list(enumerate(texts))))
+    terms = Terms.of([text.encode() for text in texts])
+    saturations = terms.saturations(statistics.mean_length).reshape(len(texts), -1)
+    rows = [(number, number % 3, ids.tobytes(), saturations[number].tobytes()) for number, ids in enumerate(terms.ids)]
+    random.Random(7).shuffle(rows)
+    shards = spark.createDataFrame(rows, "number long, copy long, terms binary, saturations binary").coalesce(1)
+    bounded, large = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    score = InvertedIndex.scores
+
+    def counted(index, ids, weights):
+        scores = score(index, ids, weights)
+        (bounded if scores.nbytes <= 2**25 else large).add(1)
+        return scores
+
+    monkeypatch.setattr(InvertedIndex, "scores", counted)
+    unused = np.arange(6000) % 2 == 0
+    seeds = np.flatnonzero(unused)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        found = best_neighbours(shards, statistics, seeds, unused, per_shard=40)
+    for seed in seeds.tolist():
+        others = seeds[(seeds != seed) & (seeds % 3 == seed % 3)]
+        expected = others[np.lexsort(((others - seed) % 6000, others % 99 != seed % 99))]
+        assert found[seed].numbers.tolist() == expected[:40].tolist()
+    assert (bounded.value, large.value) == (2, 0)
+
+
 def test_the_application_never_fetches_a_row_for_every_document(spark, monkeypatch):
     docs = documents(spark, [(number, "abcd"[number % 4]) for number in range(3000)])
     fetched = []
@@ -209,6 +237,23 @@ def test_the_application_never_fetches_a_row_for_every_document(spark, monkeypat
     assert sequence_lengths(pieces.collect()) == [500] * 12
 
 
+def test_a_length_is_fetched_once_however_many_passes_list_its_document(spark, monkeypatch):
+    rng = random.Random(8)
+    docs = documents(spark, [(number, prose(rng, rng.randrange(40))) for number in range(120)])
+    fetched, to_arrow = [], type(docs).toArrow
+
+    def recorded(rows):
+        found = to_arrow(rows)
+        if "doc_tokens" in rows.columns:
+            fetched.extend(found["number"].to_pylist())
+        return found
+
+    monkeypatch.setattr(type(docs), "toArrow", recorded)
+    with configured(spark, {"spark.fleetzones.neighboursPerPass": "3000"}):
+        pack_documents(docs, Packing(window=64))
+    assert sorted(fetched) == list(range(120))
+
+
 @pytest.mark.parametrize("words, last_length", [(19, 4), (20, 16)])
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, ids_of, words, last_length):
     pieces = pack_documents(documents(spark, [(1, " a" * words)]), Packing(window=16))
