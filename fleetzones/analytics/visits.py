stop_visits: shuffle most pings once, and narrow

Symptom: stop_visits shuffled 233 MB to read 0.04 GB of positions.
Evidence: One vehicle cut into slices sent all 3,039,857 visits through a second shuffle (123 MB) that joined ten of them; the first (107 MB) carried stop id lists and an unused route.
Fix: Stitch only the visits of cut vehicles, match the other pings to stops after their shuffle, and leave the route out; the planning sample now also gives the row count, so the split adds no pass over the archive.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 708 -> 430 s, shuffle 1.91 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.89 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 411 -> 252 MB; at 6 GB of input CPU 3220 -> 1955 s, shuffle 13.24 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 5.26 GB, longest task 37 -> 5 s, peak JVM execution memory of a task 746 -> 453 MB; with hot keys, at 1 GB of input CPU 532 -> 466 s, shuffle 2.10 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.91 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 570 -> 285 MB.

@@ -40,7 +40,8 @@ def zone_visits(pings: DataFrame, zones: ZoneIndex) -> DataFrame:
 
 def stop_visits(pings: DataFrame, stops: ZoneIndex) -> DataFrame:
     """One row per stay at a stop; `announced` tells whether the bus named that stop while it was there."""
-    visits = find_visits(pings, stops, greatest={"announced": f"move <> '{EXIT}' AND stop_id <=> zone_id"})
+    announced = f"move <> '{EXIT}' AND stop_id <=> zone_id"
+    visits = find_visits(pings, stops, greatest={"announced": announced}, from_entry=(), overlapping=True)
     return visits.select("entry_seq", "zone_id", "vehicle_id", "entry_time", "dwell_seconds", "pings", "announced")
 
 

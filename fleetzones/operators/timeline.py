@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetzones.session import BROADCAST_BYTES, MIN_SLICE_ROWS, shuffle_partitions, sorting_tasks
+from fleetzones.session import BROADCAST_BYTES, MIN_SLICE_ROWS, TASK_ROWS, cached, shuffle_partitions, sorting_tasks
 
 SLICE = "_slice"
 
@@ -121,6 +121,19 @@ class Timeline:
         slices = [len(places) + 1 for places in cuts["_cuts"]]
         return cls(tuple(keys), tuple(order), spark.createDataFrame(cuts), sum(slices), max(slices), tasks)
 
+    @classmethod
+    def plan_in_one_pass(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
+        """`plan` for rows with keys, without counting them: the sample that gives the cuts also tells their number."""
+        spark = rows.sparkSession
+        slice_rows, task_rows = MIN_SLICE_ROWS.of(spark), TASK_ROWS.of(spark)
+        one_in = max(min(slice_rows, task_rows) // _SAMPLES_PER_SLICE, 1)
+        with cached(rows.select(*keys, *order).sample(fraction=1 / one_in, seed=0)) as sample:
+            row_count = sample.count() * one_in
+            # Once every shuffle partition has a full task, more rows get more tasks instead of longer slices.
+            rows_at_once = min(row_count, task_rows * shuffle_partitions(spark))
+            timeline = cls.plan(sample, keys, order, rows_at_once // one_in, slice_rows // one_in)
+        return replace(timeline, tasks=sorting_tasks(spark, row_count))
+
     @property
     def is_cut(self) -> bool:
         return self.cuts is not None

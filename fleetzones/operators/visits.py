@@ -20,7 +20,6 @@ _UNCHANGED = "zone_ids = zones_before"
 _ENTERS = f"move = '{ENTER}'"
 _EXITS = f"move = '{EXIT}'"
 _INSIDE = f"move <> '{EXIT}'"
-_ENTRY = ("entry_seq", "entry_time", "route_id")
 
 
 class Passages:
@@ -36,8 +35,11 @@ class Passages:
         )
 
     @classmethod
-    def of(cls, pings: DataFrame, zones: ZoneIndex, order: Sequence[str] = TIME_ORDER) -> "Passages":
-        return cls(zones.tag(pings), Timeline.plan(pings, ["vehicle_id"], order))
+    def of(
+        cls, pings: DataFrame, zones: ZoneIndex, order: Sequence[str] = TIME_ORDER, timeline: Timeline | None = None
+    ) -> "Passages":
+        """The passages of `pings` along a `timeline`, by default one that is planned on them in `order`."""
+        return cls(zones.tag(pings), timeline or Timeline.plan(pings, ["vehicle_id"], order))
 
     def changes(self) -> DataFrame:
         """Every ping with `time_before` and the zones that it has `entered`, `exited` and `stayed` in."""
@@ -69,12 +71,18 @@ def find_visits(
     bridge_seconds: int | None = None,
     counted: Mapping[str, str] | None = None,
     greatest: Mapping[str, str] | None = None,
+    from_entry: Sequence[str] = ("route_id",),
+    overlapping: bool = False,
 ) -> DataFrame:
     """One row per run of a vehicle's pings inside a zone. The exit is the first ping after it, if there is one.
 
     With `bridge_seconds`, a run that starts at most that long after the previous exit from the zone continues the
     same visit, and `entries` counts its runs. `counted` and `greatest` add columns from SQL expressions over the
-    visit's moves, the exit included: how many meet a condition, and the greatest value.
+    visit's moves, the exit included: how many meet a condition, and the greatest value. `from_entry` names the
+    columns that a visit takes from its first ping.
+
+    `overlapping` changes no result. It says that pings tend to lie in several zones, so that their coordinates are
+    smaller to shuffle than their zone ids.
     """
     counted = {"pings": _INSIDE, "entries": _ENTERS, "exits": _EXITS, **(counted or {})}
     greatest = {
@@ -82,32 +90,49 @@ def find_visits(
         "exit_time": f"if({_EXITS}, event_time, NULL)",
         **(greatest or {}),
     }
-    passages = Passages.of(pings, zones)
-    spans = passages.moves().selectExpr(
-        "*",
-        f"if({_ENTERS}, seq, NULL) AS entry_seq",
-        f"if({_ENTERS}, event_time, NULL) AS entry_time",
-        *[f"if({condition}, 1, 0) AS {name}" for name, condition in counted.items()],
-        *[f"{value} AS {name}" for name, value in greatest.items()],
-    )
+    entry = ("entry_seq", "entry_time", *from_entry)
     merged = [F.expr(f"sum({name}) AS {name}") for name in counted]
     merged += [F.expr(f"max({name}) AS {name}") for name in greatest]
 
-    visits = _join_spans(spans, SLICE, TIME_ORDER, merged, bridge_seconds)
-    if passages.timeline.is_cut:
+    def within_slices(rows: DataFrame, along: Timeline) -> DataFrame:
+        passages = Passages.of(rows, zones, timeline=along)
+        spans = passages.moves().selectExpr(
+            "*",
+            f"if({_ENTERS}, seq, NULL) AS entry_seq",
+            f"if({_ENTERS}, event_time, NULL) AS entry_time",
+            *[f"if({condition}, 1, 0) AS {name}" for name, condition in counted.items()],
+            *[f"{value} AS {name}" for name, value in greatest.items()],
+        )
+        return _join_spans(spans, SLICE, TIME_ORDER, entry, merged, bridge_seconds)
+
+    timeline = Timeline.plan_in_one_pass(pings, ["vehicle_id"], TIME_ORDER)
+    whole = timeline.whole(pings) if timeline.is_cut else pings
+    if overlapping and zones.is_broadcast:
+        visits = within_slices(timeline.deal(whole), Timeline(timeline.keys, TIME_ORDER))
+    else:
+        visits = within_slices(whole, Timeline(timeline.keys, TIME_ORDER, tasks=timeline.tasks))
+    if timeline.is_cut:
+        # The visits of whole vehicles are complete, so only those of cut ones are shuffled again to be stitched.
+        cut = within_slices(timeline.oversized(pings), timeline)
         # Only a slice's first and last span can continue in another slice; all others stay groups of their own.
-        apart = visits.selectExpr("*", "if(at_edge, NULL, entry_seq) AS _apart")
-        dealt = passages.timeline.deal(apart, "_apart", "zone_id")
-        visits = _join_spans(dealt, "_apart", (SLICE, "entry_time", "entry_seq"), merged, bridge_seconds)
+        apart = cut.selectExpr("*", "if(at_edge, NULL, entry_seq) AS _apart")
+        dealt = timeline.deal(apart, "_apart", "zone_id")
+        stitched = _join_spans(dealt, "_apart", (SLICE, "entry_time", "entry_seq"), entry, merged, bridge_seconds)
+        visits = visits.drop(SLICE).unionByName(stitched.drop("_apart"))
     return (
         visits.withColumn("exit_time", F.expr("if(exits = entries, exit_time, NULL)"))
         .withColumn("dwell_seconds", whole_seconds("entry_time", "exit_time"))
-        .drop(SLICE, "_apart", "at_edge", "exits")
+        .drop(SLICE, "at_edge", "exits")
     )
 
 
 def _join_spans(
-    spans: DataFrame, part: str, order: Sequence[str], merged: Sequence[Column], bridge_seconds: int | None
+    spans: DataFrame,
+    part: str,
+    order: Sequence[str],
+    entry: Sequence[str],
+    merged: Sequence[Column],
+    bridge_seconds: int | None,
 ) -> DataFrame:
     """Within each vehicle, zone and `part`, add every span that opens no visit to the span before it."""
     group = ("vehicle_id", part, "zone_id")
@@ -119,8 +144,8 @@ def _join_spans(
         opens &= F.col("exit_before").isNull() | (exact_seconds("exit_before", "entry_time") > bridge_seconds)
     labelled = spans.withColumns(
         {
-            **{name: F.last(F.when(opens, F.col(name)), ignorenulls=True).over(so_far) for name in _ENTRY},
+            **{name: F.last(F.when(opens, F.col(name)), ignorenulls=True).over(so_far) for name in entry},
             "at_edge": F.lag("pings").over(window).isNull() | F.lead("pings").over(window).isNull(),
         }
     )
-    return labelled.groupBy(*group, *_ENTRY).agg(*merged, F.expr("any(at_edge) AS at_edge"))
+    return labelled.groupBy(*group, *entry).agg(*merged, F.expr("any(at_edge) AS at_edge"))

@@ -53,6 +53,11 @@ class ZoneIndex:
         self._grids = [(tier.side_m, _circles_by_cube(sized, tier, circle)) for tier in tiers]
         self._is_stored = False
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether a lookup leaves the points in their partitions."""
+        return self._cubes_fit
+
     def stored(self) -> "ZoneIndex":
         """This index with its grids built once and written to the shared folder, for a job that uses it many times."""
         if self._is_stored:
