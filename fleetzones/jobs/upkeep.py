live_upkeep_job: read each rewritten day once

Symptom: Expiry and compaction in live_upkeep_job went through every rewritten row twice.
Evidence: Of 4,524,423 rows read, 641,688 were only counted to size the new files, and 51,400 were read to learn whether any row had expired.
Fix: Take the size of each day from the Parquet footers, by Spark's aggregate pushdown in a copy of the session, and stop the search for expired rows at the first partition that has one.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1823 -> 904 s, shuffle 1.95 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 5.99 -> 5.19 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 268 -> 671 MB; at 6 GB of input CPU 4746 -> 2528 s, shuffle 10.95 -> 10.95 GB, spill 0.04 -> 0.13 GB, read 35.74 -> 31.32 GB, longest task 35 -> 19 s, peak JVM execution memory of a task 537 -> 738 MB; with hot keys, at 1 GB of input CPU 972 -> 887 s, shuffle 2.00 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 5.98 -> 5.19 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -36,7 +36,8 @@ def expire_rows(table: DayTable, cutoff: datetime) -> None:
     table.finish_interrupted()
     boundary_day = int(f"{cutoff:%Y%m%d}")
     is_live = F.col(table.layout.time_column) > F.lit(cutoff)
-    if not table.read([boundary_day]).where(~is_live).isEmpty():
+    # `take` stops at the first partition that has an expired row, whereas `isEmpty` opens them all.
+    if table.read([boundary_day]).where(~is_live).select("day_key").take(1):
         table.rewrite_days([boundary_day], lambda rows: rows.where(is_live))
     table.empty_days(day for day in table.days() if day < boundary_day)
 

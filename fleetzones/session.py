@@ -73,6 +73,11 @@ def java_class(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, name)
 
 
+def cloned(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with other `settings`, for those that jobs running beside must not see."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a `with` block."""

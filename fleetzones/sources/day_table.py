@@ -12,9 +12,10 @@ a table is never changed.
 import math
 import re
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from fleetzones.functions.times import day_key
 from fleetzones.schemas import INT, TEXT, extended
+from fleetzones.session import cloned
 from fleetzones.sources.storage import Location, Note, no_rows
 
 ROWS_PER_FILE = 2_000_000
@@ -31,6 +33,8 @@ _SCHEMA_FILE = "_schema.json"
 _REPLACED, _MERGED = "base", "merged"
 _BATCH_SUFFIX = re.compile(r"\.batch\d{12}\Z")
 _LOCKS: dict[str, RLock] = {}
+# Only Spark's newer Parquet reader can take row counts from the files' footers.
+_COUNT_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
 Loads = dict[int, list[str]]
 
@@ -84,8 +88,7 @@ class DayTable:
         """The stored rows with their `day_key`, of all days or of the given ones, whose files alone are then listed."""
         if days is None:
             return self._load(self.path).drop("load_id")
-        folders = [f"{self.path}/day_key={day}" for day in set(days) & set(self.days())]
-        return self._load(*folders, basePath=self.path).drop("load_id")
+        return self._load_days(self.spark, days).drop("load_id")
 
     def days(self) -> list[int]:
         """The stored days, from the folder names alone."""
@@ -135,10 +138,10 @@ class DayTable:
             replaced = {day: stored.get(day, []) for day in days}
             if not replaced:
                 return
-            rows = self.read(replaced)
+            rows = self._load_days(self._rewriting_session, replaced)
             self._record(replaced)
-        sizes = dict(rows.groupBy("day_key").count().collect())
-        self._stage_days(self._merged(self._placed(change(rows), _new_load(_MERGED)), sizes))
+        sizes = _rows_by_day(rows)
+        self._stage_days(self._merged(self._placed(change(rows.drop("load_id")), _new_load(_MERGED)), sizes))
         self._commit(replaced)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -166,6 +169,10 @@ class DayTable:
             self._record({})
             self._write(no_rows(self.spark, self._stored_schema), self._stage, "static")
 
+    @cached_property
+    def _rewriting_session(self) -> SparkSession:
+        return cloned(self.spark, _COUNT_FROM_FOOTERS)
+
     def _stage_days(self, placed: DataFrame) -> None:
         claim = uuid.uuid4().hex
         self._record({}, staging=claim)
@@ -257,6 +264,18 @@ class DayTable:
     def _load(self, *paths: str, **options: str) -> DataFrame:
         return self.spark.read.schema(self._stored_schema).options(**options).parquet(*paths)
 
+    def _load_days(self, spark: SparkSession, days: Iterable[int]) -> DataFrame:
+        folders = [f"{self.path}/day_key={day}" for day in set(days) & set(self.days())]
+        return spark.read.schema(self._stored_schema).option("basePath", self.path).parquet(*folders)
+
+
+def _rows_by_day(stored: DataFrame) -> dict[int, int]:
+    """Footers answer a count only if it is grouped by all partition columns, so the loads are added up here."""
+    sizes = Counter()
+    for day, _, count in stored.groupBy("day_key", "load_id").count().collect():
+        sizes[day] += count
+    return sizes
+
 
 def _days_in(folder: Location) -> list[int]:
     return [_day_of(name) for name in folder.find("day_key=*")]

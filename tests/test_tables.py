@@ -23,6 +23,7 @@ from fleetzones.sources.versioned_table import VersionedTable
 from fleetzones.sources.zones import load_zones
 from tests.builders import ZONES, at, collect, density, event, frame, track, transition, write
 from tests.comparing import assert_same_rows
+from tests.measuring import measured
 
 DAY = 86_400
 
@@ -208,6 +209,26 @@ def test_compaction_merges_the_loads_of_finished_days(spark, tables):
     assert [len(files(tables.events, day)) for day in ("20250310", "20250311")] == [1, 3]
 
 
+def test_compaction_reads_each_row_once(spark, tables):
+    for load in range(2):
+        tables.events.append(events(spark, *range(-100, 100)), f"load-{load}")
+    with measured(spark) as work:
+        upkeep.compact(tables.events, before_day=20250311)
+    assert 400 <= work.rows_read < 440 and len(files(tables.events)) == 2
+    assert "parquet" in spark.conf.get("spark.sql.sources.useV1SourceList")
+
+
+def test_a_rewrite_keeps_nulls_and_repeats_and_accepts_days_without_rows(spark, tables):
+    odd = [event(1, zone_id=None, vehicle_id=None), event(2, zone_id="", event_type=None), event(3), event(3)]
+    for load, rows in enumerate((odd, [], odd)):
+        tables.events.append(events(spark, *rows), f"load-{load}")
+    before = collect(tables.events.read())
+    for days in ([20250301], [20250301, 20250310]):
+        tables.events.rewrite_days(days)
+        assert_same_rows(collect(tables.events.read()), before)
+    assert len(before) == 8 and len(files(tables.events)) == 1
+
+
 @pytest.mark.parametrize("load_ids", [("b", "a", "c"), [batch_load_id("job", number) for number in (9, 10, 11)]])
 def test_a_load_retried_after_compaction_or_expiry_adds_nothing(spark, tables, load_ids):
     first, retried, new = load_ids
