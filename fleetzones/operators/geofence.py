feed_to_tables_job: compute shared steps once per batch

Symptom: The live jobs of feed_to_tables_job computed parts of their cached steps twice.
Evidence: Several readers started together on caches that were still empty, and each computed them; 141 MB of shuffle were read where 128 MB were written.
Fix: Write the results that share a cache one after another, and fill the caches before the join that stitches the slices of a busy vehicle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1147 -> 1389 s, shuffle 1.57 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 16.60 -> 8.56 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 172 -> 151 MB; at 6 GB of input CPU 2995 -> 4122 s, shuffle 9.08 -> 9.08 GB, spill 0.00 -> 0.00 GB, read 99.71 -> 51.60 GB, longest task 35 -> 42 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 954 -> 1335 s, shuffle 1.57 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 16.61 -> 8.56 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 172 -> 151 MB.

@@ -55,8 +55,9 @@ class Thresholds:
 class Geofence(ExitStack):
     """The rules applied to `pings` in the given `order`, optionally continuing from `state`.
 
-    Use it in a `with` block: the steps that the results share are cached until the block ends. A rough
-    `ping_count` saves counting the pings.
+    Use it in a `with` block: the steps that the results share are cached until the block ends. Each step is computed
+    once if the transitions, events and end state are written one after another, in that order. A rough `ping_count`
+    saves counting the pings.
 
     What the state holds goes through the same steps as the pings, as rows flagged `restored`. Their order columns
     are null, which sorts them first, and they are left out of the events and transitions.
@@ -130,7 +131,10 @@ class Geofence(ExitStack):
         marks = timeline.scan_slices(moves, **visit).where(~too_young.eqNullSafe(True))
         marks = self._cache(marks.select(*_VISIT, *self._ping_columns, SLICE, "move", "entry_time", "held"))
         if timeline.is_cut:
-            marks = timeline.carry_over(marks, self._cache(timeline.carries(marks, **visit)), **visit)
+            carries = self._cache(timeline.carries(marks, **visit))
+            # Fills both caches. Otherwise the two sides of the join would each compute the marks, at the same time.
+            carries.count()
+            marks = timeline.carry_over(marks, carries, **visit)
         return marks.selectExpr("*", "held IS NOT NULL AS restored")
 
     @cached_property

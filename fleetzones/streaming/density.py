@@ -73,6 +73,11 @@ def start_density(
     open_windows, fleet_time = settings.state_table(spark, JOB, _OPEN_WINDOWS), FleetTime(spark, settings, JOB)
     zones = zones.stored()
 
+    def store(batch: Batch, closed: DataFrame, still_open: DataFrame) -> None:
+        # In turn, so that the second write finds the members cached instead of computing them too.
+        batch.store(table, count_members(closed, zones))
+        open_windows.write(still_open, batch.number)
+
     def handle(batch: Batch) -> None:
         pings = to_pings(accepted(batch.rows))
         was_closed, is_closed = (
@@ -85,8 +90,7 @@ def start_density(
             side_by_side(
                 spark,
                 [
-                    lambda: batch.store(table, count_members(members.where(is_closed), zones)),
-                    lambda: open_windows.write(members.where(~is_closed), batch.number),
+                    lambda: store(batch, members.where(is_closed), members.where(~is_closed)),
                     lambda: rejects.append(rejected(batch.rows), batch.load_id),
                 ],
             )

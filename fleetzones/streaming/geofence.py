@@ -42,6 +42,12 @@ def start_geofence(
     vehicles = settings.state_table(spark, JOB, schemas.GEOFENCE_STATE)
     zones = zones.stored()
 
+    def store(batch: Batch, geofence: Geofence, idle: DataFrame) -> None:
+        # In turn, since writes that start together on an empty cache each compute the steps that they share.
+        batch.store(tables.transitions, geofence.transitions())
+        batch.store(tables.events, geofence.events())
+        vehicles.write(geofence.end_state().unionByName(idle).hint("rebalance"), batch.number)
+
     def handle(batch: Batch) -> None:
         pings = to_pings(accepted(batch.rows)).selectExpr("*", "bigint(NULL) AS seq")
         state = batch.state_in(vehicles) if batch.number or initial_state is None else initial_state
@@ -49,14 +55,10 @@ def start_geofence(
             split_by_activity(state, pings) as (active, idle),
             Geofence(pings, zones, thresholds, topic.arrival_order, active, batch.size) as geofence,
         ):
-            events, transitions = geofence.events(), geofence.transitions()
-            end_state = geofence.end_state().unionByName(idle)
             side_by_side(
                 spark,
                 [
-                    lambda: batch.store(tables.events, events),
-                    lambda: batch.store(tables.transitions, transitions),
-                    lambda: vehicles.write(end_state.hint("rebalance"), batch.number),
+                    lambda: store(batch, geofence, idle),
                     lambda: rejects.append(rejected(batch.rows), batch.load_id),
                 ],
             )

@@ -2,9 +2,10 @@
 
 import json
 import tempfile
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -14,12 +15,15 @@ from fleetzones.session import java_class
 
 @dataclass
 class Work:
-    """Totals over all tasks. A scan of a cache counts each batch of its rows as one row read."""
+    """Totals over all tasks. A scan of a cache counts each batch of its rows as one row read.
+
+    `cache_fills` has the number of stages that were run to fill each cache.
+    """
 
     rows_read: int = 0
     bytes_read: int = 0
     rows_shuffled: int = 0
-    rows_fetched: int = 0
+    cache_fills: Counter = field(default_factory=Counter)
 
 
 @contextmanager
@@ -30,11 +34,15 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         with _event_log(spark, Path(folder), "events"):
             yield work
         for line in Path(folder, "events").read_bytes().splitlines():
-            if task := json.loads(line).get("Task Metrics"):
+            event = json.loads(line)
+            if task := event.get("Task Metrics"):
                 work.rows_read += task["Input Metrics"]["Records Read"]
                 work.bytes_read += task["Input Metrics"]["Bytes Read"]
                 work.rows_shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
-                work.rows_fetched += task["Shuffle Read Metrics"]["Total Records Read"]
+            elif event["Event"] == "SparkListenerStageCompleted":
+                result = event["Stage Info"]["RDD Info"][0]
+                if result["Storage Level"]["Use Memory"]:
+                    work.cache_fills[result["RDD ID"]] += 1
 
 
 @contextmanager

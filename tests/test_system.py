@@ -12,6 +12,7 @@ from fleetzones import schemas
 from fleetzones.operators.zone_index import ZoneIndex
 from fleetzones.plans import streams as plans
 from fleetzones.plans.common import snapshots, stored, topic_dump, watched_zones
+from fleetzones.session import MIN_SLICE_ROWS, configured
 from fleetzones.sources.result_tables import ResultTables
 from fleetzones.sources.snapshots import SnapshotSource
 from fleetzones.sources.topic import SENDING_ORDER, FolderTopic, KafkaTopic
@@ -21,6 +22,7 @@ from fleetzones.streaming.runner import StreamSettings, await_all
 from fleetzones.streaming.system import Upkeep, broker_clock, run_system
 from tests.builders import ZONES, collect, event, feed, frame, message, snapshot, track, write
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.measuring import measured
 
 DAY = 86_400
 
@@ -42,6 +44,23 @@ def test_a_backlog_in_bounded_batches_gives_the_same_tables(spark, data_dir, tmp
     assert len({path.name for path in tmp_path.glob("cut/zone_events/day_key=*/load_id=*")}) >= 3
 
 
+@pytest.mark.parametrize("slice_rows", [16, 10**9], ids=["cut", "whole"])
+def test_the_steps_that_results_share_are_computed_once_also_for_odd_pings(spark, zones, tmp_path, slice_rows):
+    records = track(None, "A@0 " * 60 + "A@200 N@210 O@220 B@400") + track("bus", "A@10")
+    polls = [snapshot(1, feed(records)), snapshot(2, None), snapshot(3, feed([]))]
+    source = SnapshotSource(write(tmp_path / "polls.parquet", polls, schemas.FEED_SNAPSHOTS))
+    topic = FolderTopic(str(tmp_path / "topic"), arrival_order=SENDING_ORDER)
+    with configured(spark, {MIN_SLICE_ROWS.key: str(slice_rows)}), measured(spark) as work:
+        tables = run_system(spark, source, topic, zones, StreamSettings(str(tmp_path / "out")))
+
+    unknown = [("ENTER", "A", 0), ("DWELL", "A", 200), ("ALERT", "A", 200), ("EXIT", "A", 220), ("ENTER", "B", 400)]
+    events = collect(tables.events.read(), "vehicle_id", "event_type", "zone_id", "event_time")
+    assert_same_rows(events, [("bus", "ENTER", "A", 10), *[("unknown", *row) for row in unknown]])
+    assert collect(tables.transitions.read(), "from_zone_id", "to_zone_id", "travel_time_seconds") == [("A", "B", 180)]
+    assert collect(tables.density.read(), "zone_id", "window_end", "vehicle_count") == [("A", 300, 2)]
+    assert set(work.cache_fills.values()) == {1}
+
+
 def test_visits_and_sessions_do_not_depend_on_the_bound(spark, data_dir, tmp_path):
     settings, topic = StreamSettings(str(tmp_path), batch_seconds=3_600), topic_dump(data_dir)
     await_all(
