feed_to_tables_job: make fewer passes over cached batches

Symptom: feed_to_tables_job scanned 1,070 MB, nearly all from its caches, for 0.01 GB of snapshots.
Evidence: Ingest went six times over the 113 MB of decoded snapshots, three of them only for sizes and ranges; geofencing built its dwell candidates once more to count them, and stitched visits for transitions, which do not use them.
Fix: Use what is already at hand in place of another pass: sizes from the per-poll figures, sending ranges from the offsets, the dwell plan from a count of stays, and crossings from the moves before they are stitched.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1147 -> 1389 s, shuffle 1.57 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 16.60 -> 8.56 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 172 -> 151 MB; at 6 GB of input CPU 2995 -> 4122 s, shuffle 9.08 -> 9.08 GB, spill 0.00 -> 0.00 GB, read 99.71 -> 51.60 GB, longest task 35 -> 42 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 954 -> 1335 s, shuffle 1.57 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 16.61 -> 8.56 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 172 -> 151 MB.

@@ -21,7 +21,7 @@ from fleetzones import schemas
 from fleetzones.functions.times import MICROS, processing_time, whole_seconds
 from fleetzones.operators.anchors import AnchorRule, with_anchors
 from fleetzones.operators.pings import TIME_ORDER
-from fleetzones.operators.timeline import SLICE, Timeline, latest, latest_before, running_sum
+from fleetzones.operators.timeline import SLICE, Measure, Timeline, latest, latest_before, running_sum
 from fleetzones.operators.visits import ENTER, EXIT, STAY, Passages
 from fleetzones.operators.zone_index import ZoneIndex
 from fleetzones.session import cached
@@ -79,6 +79,8 @@ class Geofence(ExitStack):
         self._ping_columns = tuple(dict.fromkeys((*order, *_PING)))
         self._pings = pings.select("vehicle_id", *self._ping_columns)
         self._timeline = Timeline.plan(self._pings, ["vehicle_id"], order, ping_count)
+        self._zone_timeline = self._timeline.per("zone_id", zones.zone_count)
+        self._cut_stays = 0
 
     def events(self) -> DataFrame:
         """Rows for the event table, stamped with the time of processing."""
@@ -116,27 +118,30 @@ class Geofence(ExitStack):
         return open_visits.unionByName(pending_exits, allowMissingColumns=True).select(*schemas.GEOFENCE_STATE.names)
 
     @cached_property
-    def _marks(self) -> DataFrame:
-        """The moves that can give a result, with their visit's `visit_no` and `entry_time`."""
+    def _slice_marks(self) -> DataFrame:
+        """The moves that can give a result, with `visit_no` and `entry_time` as if each slice stood alone."""
         moves = Passages(self._tagged_pings(), self._timeline).moves().withColumn("held", F.expr("held[zone_id]"))
-        enters = F.col("move") == ENTER
-        visit = {
-            "visit_no": running_sum(enters),
-            "entry_time": latest(F.when(enters, F.coalesce("held.since", "event_time"))),
-        }
-        timeline = self._timeline.per("zone_id", self._zones.zone_count)
         soonest = min(self._thresholds.dwell_seconds, self._thresholds.alert_seconds)
         # A stay whose entry lies in an earlier slice has no entry time yet, and is kept until it gets one.
         too_young = (F.col("move") == STAY) & (_age() < soonest)
-        marks = timeline.scan_slices(moves, **visit).where(~too_young.eqNullSafe(True))
+        marks = self._zone_timeline.scan_slices(moves, **_visit_measures()).where(~too_young.eqNullSafe(True))
         marks = self._cache(marks.select(*_VISIT, *self._ping_columns, SLICE, "move", "entry_time", "held"))
-        if timeline.is_cut:
-            carries = self._cache(timeline.carries(marks, **visit))
-            # Fills both caches. Otherwise the two sides of the join would each compute the marks, at the same time.
-            carries.count()
-            marks = timeline.carry_over(marks, carries, **visit)
+        if self._timeline.is_cut:
+            # Counting also fills the cache, which both sides of a join across slices would otherwise compute at once.
+            self._cut_stays = marks.where(f"{SLICE} > 0 AND move = '{STAY}'").count()
         return marks.selectExpr("*", "held IS NOT NULL AS restored")
 
+    @cached_property
+    def _marks(self) -> DataFrame:
+        """The same moves with their whole visit's `visit_no` and `entry_time`."""
+        marks, timeline, visit = self._slice_marks, self._zone_timeline, _visit_measures()
+        if not timeline.is_cut:
+            return marks
+        carries = self._cache(timeline.carries(marks, **visit))
+        # Filled now, because alerts and dwells start to read it together.
+        carries.count()
+        return timeline.carry_over(marks, carries, **visit)
+
     @cached_property
     def _signals(self) -> DataFrame:
         """One row per ENTER, EXIT, ALERT and DWELL of each visit, named by `move`."""
@@ -147,7 +152,8 @@ class Geofence(ExitStack):
     @cached_property
     def _crossings(self) -> DataFrame:
         """The new entries and exits, preceded by the exits that were pending."""
-        new = self._marks.where(f"move <> '{STAY}' AND NOT restored").selectExpr("*", "event_time AS crossed_at")
+        marks = self._slice_marks.selectExpr("*", "event_time AS crossed_at")
+        new = marks.where(f"move <> '{STAY}' AND NOT restored").drop("visit_no", "entry_time")
         if self._state is None:
             return new
         pending = self._state.where(F.col("kind") == PENDING_EXIT).select(
@@ -186,8 +192,8 @@ class Geofence(ExitStack):
 
         visits = Timeline(_VISIT, self._timeline.order)
         if self._timeline.is_cut:
-            # Only an oversized vehicle can have an oversized visit.
-            visits = Timeline.plan(self._timeline.oversized(instants), visits.keys, visits.order)
+            # Only an oversized vehicle can have an oversized visit, and its stays roughly count its instants.
+            visits = Timeline.plan(self._timeline.oversized(instants), visits.keys, visits.order, self._cut_stays)
         gap = self._thresholds.dwell_repeat_seconds * MICROS
         too_soon = AnchorRule("dwell_at", ("dwell_at",), lambda last, ping: ping["dwell_at"] - last["dwell_at"] < gap)
         return (
@@ -232,6 +238,14 @@ def _transitions(crossings: DataFrame, timeline: Timeline, zones: ZoneIndex) ->
     return zones.with_names(moves, "from_zone", "to_zone").select("seq", *schemas.ZONE_TRANSITIONS.names)
 
 
+def _visit_measures() -> dict[str, Measure]:
+    enters = F.col("move") == ENTER
+    return {
+        "visit_no": running_sum(enters),
+        "entry_time": latest(F.when(enters, F.coalesce("held.since", "event_time"))),
+    }
+
+
 def _age() -> Column:
     """Whole seconds from a visit's entry to the ping."""
     return whole_seconds("entry_time", "event_time")

@@ -108,13 +108,18 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
-def in_sending_ranges(records: DataFrame, order: str, message_count: int) -> DataFrame:
+def in_sending_ranges(records: DataFrame, order: str, message_count: int, first: int | None = None) -> DataFrame:
     """Deal `records` into short ranges of their sending `order`, since a task sorts all the messages it publishes.
 
     This is for records that are not yet encoded, which are far smaller to shuffle than their messages.
+    If `order` numbers the messages without gaps, its `first` value saves the pass that samples the ranges.
     """
     tasks = sorting_tasks(records.sparkSession, message_count)
-    return records.repartitionByRange(tasks, order) if tasks else records
+    if not tasks:
+        return records
+    if first is None:
+        return records.repartitionByRange(tasks, order)
+    return records.repartitionById(tasks, F.expr(f"int(({order} - {first}) * {tasks} DIV {message_count + 1})"))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -50,28 +50,31 @@ def start_ingest(
     offsets = settings.note(spark, JOB, "next_offset")
 
     def handle(batch: Batch) -> None:
-        with cached(decode_snapshots(batch.rows)) as decoded:
-            polled, entities = decoded.agg(F.count("*"), F.sum(F.array_size("entities"))).first()
-            messages = _numbered_messages(decoded, polled, entities or 0, batch.reserve(offsets, entities or 0))
+        with cached(decode_snapshots(batch.rows)) as decoded, cached(feed_stats(decoded)) as stats:
+            polled, entities = stats.agg(F.count("*"), F.sum("entities")).first()
+            messages = _numbered_messages(decoded, stats, polled, entities or 0, batch.reserve(offsets, entities or 0))
             side_by_side(
                 spark,
                 [
                     lambda: topic.publish(messages, batch.load_id, tuple(HEADERS)),
                     lambda: failures.append(failed_snapshots(decoded), batch.load_id),
-                    lambda: batch.store(polls, feed_stats(decoded)),
+                    lambda: batch.store(polls, stats.select(*POLLS.schema.names)),
                 ],
             )
 
     return [start_stream(JOB, source.stream(spark), handle, settings, cut_by="fetched_at")]
 
 
-def _numbered_messages(decoded: DataFrame, snapshot_count: int, entity_count: int, first_offset: int) -> DataFrame:
+def _numbered_messages(
+    decoded: DataFrame, stats: DataFrame, snapshot_count: int, entity_count: int, first_offset: int
+) -> DataFrame:
     """Each snapshot gets its first offset before it is taken apart, so the many messages are never shuffled."""
-    sizes = decoded.selectExpr("snapshot_id", "fetched_at", "coalesce(array_size(entities), 0) AS size")
+    sizes = stats.selectExpr("snapshot_id", "fetched_at", "coalesce(entities, 0) AS size")
     timeline = Timeline.plan(sizes, [], ["fetched_at", "snapshot_id"], snapshot_count)
     counted = timeline.scan(timeline.slice(sizes), so_far=running_sum(F.col("size")))
     starts = counted.selectExpr("snapshot_id", f"{first_offset} + so_far - size AS start")
     if snapshot_count * _BYTES_PER_START <= BROADCAST_BYTES.of(decoded.sparkSession):
         starts = F.broadcast(starts)
-    positions = feed_positions(in_sending_ranges(decoded.join(starts, "snapshot_id"), "start", entity_count), "start")
+    dealt = in_sending_ranges(decoded.join(starts, "snapshot_id"), "start", entity_count, first_offset)
+    positions = feed_positions(dealt, "start")
     return with_message(positions).selectExpr("*", "start + entity_index AS msg_offset", "fetched_at AS broker_time")

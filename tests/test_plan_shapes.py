@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from fleetzones.operators.geofence import find_transitions
+from fleetzones.operators.geofence import Geofence, find_transitions
 from fleetzones.plans.common import pings, watched_zones
 from fleetzones.plans.registry import QUERIES, sql_of
 from fleetzones.session import BROADCAST_BYTES, MIN_SLICE_ROWS, configured
@@ -48,6 +48,16 @@ def test_stitching_the_transitions_of_a_cut_vehicle_does_not_read_the_archive_ag
     assert not any("vehicle_positions" in path for path in transitions.inputFiles())
 
 
+def test_the_transitions_of_a_cut_vehicle_do_not_stitch_its_visits(spark, odd_dir, capsys):
+    with (
+        configured(spark, {MIN_SLICE_ROWS.key: "10"}),
+        Geofence(pings(spark, odd_dir), watched_zones(spark, odd_dir)) as geofence,
+    ):
+        geofence.transitions().explain("formatted")
+    plan = capsys.readouterr().out
+    assert "_carried_before" in plan and "_carried_visit_no" not in plan
+
+
 def test_a_stored_zone_index_does_not_build_its_grid_again(spark, data_dir):
     tagged = watched_zones(spark, data_dir).stored().tag(pings(spark, data_dir))
     assert not any(path.endswith("zones.parquet") for path in tagged.inputFiles())

@@ -12,12 +12,13 @@ from fleetzones import schemas
 from fleetzones.operators.zone_index import ZoneIndex
 from fleetzones.plans import streams as plans
 from fleetzones.plans.common import snapshots, stored, topic_dump, watched_zones
-from fleetzones.session import MIN_SLICE_ROWS, configured
+from fleetzones.session import MIN_SLICE_ROWS, TASK_ROWS, configured
 from fleetzones.sources.result_tables import ResultTables
 from fleetzones.sources.snapshots import SnapshotSource
 from fleetzones.sources.topic import SENDING_ORDER, FolderTopic, KafkaTopic
 from fleetzones.streaming import fresh_visits, silence
 from fleetzones.streaming.consumer import ConsumerGroup
+from fleetzones.streaming.ingest import HEADERS, start_ingest
 from fleetzones.streaming.runner import StreamSettings, await_all
 from fleetzones.streaming.system import Upkeep, broker_clock, run_system
 from tests.builders import ZONES, collect, event, feed, frame, message, snapshot, track, write
@@ -61,6 +62,24 @@ def test_the_steps_that_results_share_are_computed_once_also_for_odd_pings(spark
     assert set(work.cache_fills.values()) == {1}
 
 
+def test_ingest_passes_three_times_over_its_decoded_snapshots_and_numbers_odd_ones_in_order(spark, tmp_path):
+    settings, topic = StreamSettings(str(tmp_path / "out")), FolderTopic(str(tmp_path / "topic"))
+    # The long ids are made up for the test, so that the decoded reports outweigh all else that is read.
+    reports = feed(track(None, "A@0 " * 10, trip_id="x" * 10_000))
+    contents = [reports, None, reports, reports, feed([]), reports, feed([])]
+    for first in (0, 10):
+        polls = [snapshot(first + place, content) for place, content in enumerate(contents)]
+        write(tmp_path / "polls" / f"{first}.parquet", polls, schemas.FEED_SNAPSHOTS)
+        with configured(spark, {TASK_ROWS.key: "10"}), measured(spark) as work:
+            await_all(start_ingest(spark, SnapshotSource(str(tmp_path / "polls")), topic, settings))
+        assert work.bytes_read < 4 * contents.count(reports) * len(reports)
+
+    sent = topic.read(spark, **HEADERS)
+    origins = [(poll, index) for poll in (0, 2, 3, 5, 10, 12, 13, 15) for index in range(10)]
+    assert sorted(collect(sent, "msg_offset", *HEADERS)) == [(offset, *origin) for offset, origin in enumerate(origins)]
+    assert set(collect(sent.groupBy("_metadata.file_path").count(), "count")) == {(10,)}
+
+
 def test_visits_and_sessions_do_not_depend_on_the_bound(spark, data_dir, tmp_path):
     settings, topic = StreamSettings(str(tmp_path), batch_seconds=3_600), topic_dump(data_dir)
     await_all(
